@@ -18,6 +18,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file, and not a folder, is there."""
+        return self.exists(path) and self._files.getFileStatus(self._path(path)).isFile()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it does not exist."""
         if not self.exists(folder):

@@ -146,6 +146,7 @@ LOADER_TABLES = {
         [
             _LOAD_ID,
             _LABEL,
+            LOAD_REQUESTS["requested_at"],
             _column("outcome", StringType(), "superseded, missing, invalid, empty, unchanged or versioned"),
             _VERSION,
             _column("unmodified_rows", LongType(), "Postings found on their old line"),

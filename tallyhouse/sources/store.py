@@ -102,7 +102,7 @@ class Draft(Edition):
         for name, table_rows in rows.items():
             self.declare(name, table_rows.schema)
         # Small tables leave most of a cluster idle, so the writes run side by side.
-        with ThreadPoolExecutor(len(rows)) as pool:
+        with ThreadPoolExecutor() as pool:
             writes = {
                 name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, table_rows)
                 for name, table_rows in rows.items()
