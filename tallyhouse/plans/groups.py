@@ -150,3 +150,10 @@ def number_rows(rows: DataFrame, order: Ordering, name: str, after: int = 0) ->
     one_group = materialize(rows.withColumn("_all", F.lit(0)))
     numbered = running(one_group, ["_all"], order, _place=row_count())
     return numbered.withColumn(name, F.col("_place") + after).drop("_all", "_place")
+
+
+def latest_before(rows: DataFrame, events: DataFrame, by: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """An as-of join: add to each row the ``value`` of the last event before it in its group, or null."""
+    stamped = events.select(*by, *order, F.struct(*order, value).alias("_event"))
+    both = running(rows.unionByName(stamped, allowMissingColumns=True), by, order, _latest=maximum("_event"))
+    return both.where(F.col("_event").isNull()).select(*rows.columns, f"_latest.{value}")

@@ -1,0 +1,70 @@
+"""Splicing included journals into the journals that include them."""
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.postings import has
+from tallyhouse.plans.groups import row_count, running
+from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.scratch import materialize, materialize_step
+
+INCLUDE = r"^!?include[ \t]+([^;]*[^; \t])"
+
+
+def _normalized(path: Column) -> Column:
+    """A path as a list of names, with ``.`` and ``..`` resolved."""
+
+    def enter(names: Column, name: Column) -> Column:
+        parent = F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))
+        return F.when(name.isin("", "."), names).when(name == "..", parent).otherwise(F.array_append(names, name))
+
+    return F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), enter)
+
+
+def _directives(lines: DataFrame, filenames: DataFrame) -> DataFrame:
+    """``load_id``, ``line_no`` and the ``target`` file of each include whose path names a known file."""
+    wanted = F.regexp_extract("line", INCLUDE, 1)
+    beside_own_file = F.concat(F.col("filename"), F.lit("/../"), wanted)
+    path = _normalized(F.when(wanted.startswith("/"), wanted).otherwise(beside_own_file))
+    includes = lookup(lines.where(F.col("line").rlike(INCLUDE)), filenames, ["load_id"]).withColumn("path", path)
+    newest = filenames.groupBy(_normalized(F.col("filename")).alias("path")).agg(F.max("load_id").alias("target"))
+    return lookup(includes, newest, ["path"]).select("load_id", "line_no", "target")
+
+
+def expand_includes(lines: DataFrame, filenames: DataFrame) -> DataFrame:
+    """Put the lines of each included file behind its directive, and number all lines of a journal afresh.
+
+    ``filenames`` gives the ``filename`` of each ``load_id``; of several files with one name the newest
+    is included. A directive that was followed becomes a blank line. One that names no known file, or a
+    file that it is itself part of, stays as it is. There is one step per level of nesting.
+    """
+    directives = materialize(_directives(lines, filenames))
+    if directives.isEmpty():
+        return lines
+
+    # One row for every appearance of a file in a journal, with the directives that lead to it.
+    level = lines.select("load_id").distinct().withColumns(
+        {"file_id": F.col("load_id"), "via_lines": F.array().cast("array<long>"), "via_files": F.array("load_id")}
+    )
+    links = directives.withColumnRenamed("load_id", "file_id")
+    is_followed = has("target") & ~F.array_contains("via_files", F.col("target"))
+    appearances, steps = level, count(1)
+    while not level.isEmpty():
+        deeper = lookup(level, links, ["file_id"]).where(is_followed).select(
+            "load_id",
+            F.col("target").alias("file_id"),
+            F.array_append("via_lines", F.col("line_no")).alias("via_lines"),
+            F.array_append("via_files", F.col("target")).alias("via_files"),
+        )
+        level = materialize_step(deeper, next(steps))
+        appearances = appearances.unionByName(level)
+
+    marked = lines.withColumnRenamed("load_id", "file_id").join(links, ["file_id", "line_no"], "left")
+    spliced = lookup(marked, appearances, ["file_id"]).select(
+        "load_id",
+        F.array_append("via_lines", F.col("line_no")).alias("place"),
+        F.when(is_followed, "").otherwise(F.col("line")).alias("line"),
+    )
+    return running(materialize(spliced), ["load_id"], ["place"], line_no=row_count()).select(*lines.columns)

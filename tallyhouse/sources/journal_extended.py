@@ -1,0 +1,251 @@
+"""Journals in the extended language, flattened to the postings that a load would store.
+
+On top of the strict grammar of `tallyhouse.sources.journal`, a journal may use:
+
+=================================  ==============================================================
+``include other.journal``          the lines of another file, by a path relative to this one
+``alias rent=Expenses:Rent``       a short name for a whole account, or for its first name
+``P 2024/06/01 EUR $1.10``         a market price, which gives a cost to postings from that day on
+``2 FUNDQ @ $41``, ``@@ $82``      a price per unit or in total, at which the posting balances
+``-2 FUNDQ {$41} [2024/01/05]``    a lot, whose own price is the cost even if it is sold at another
+``($30.00 * 4)``, ``-$1,200.00``   formulas, grouped digits, and a commodity on either side
+``= /^Income/``                    a rule: its postings are added for each later posting whose
+                                   account matches, a bare number being a factor
+=================================  ==============================================================
+
+Postings may have their own ``*`` or ``!``, and an omitted amount takes the rest of every commodity.
+Second dates, balance assertions, periodic transactions (``~``) and declarations are accepted and ignored.
+
+Each feature is a join of the postings to the directives of their journal.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.functions import casts
+from tallyhouse.functions.amounts import QUANTITY, any_amount, plain_amount
+from tallyhouse.functions.postings import HOME_CURRENCY, has
+from tallyhouse.functions.text import strip_blanks
+from tallyhouse.plans.groups import latest_before, maximum, row_count, running
+from tallyhouse.plans.joins import lookup, without
+from tallyhouse.plans.scratch import materialize
+from tallyhouse.schemas import MONEY
+from tallyhouse.sources.includes import INCLUDE, expand_includes
+from tallyhouse.sources.journal import ParsedJournals, header_fields, posting_columns, split_lines, split_postings
+
+_COMMENT = r"^[#%|*]"
+_IGNORED = r"^(?:~|(?:account|commodity|payee|tag|D|N)[ \t])"
+_ALIAS = r"^alias[ \t]+([^=]+)=(.+)\z"
+_PRICE = r'^P[ \t]+(\S+)(?:[ \t]+[0-9]{2}:[0-9:]+)?[ \t]+("[^"]+"|\S+)[ \t]+(.+)\z'
+_RULE = r"^=[ \t]*/?(.+?)/?\z"
+_SECOND_DATE = r"^([0-9/-]{10})=[0-9/-]+"
+_POSTING_STATE = r"^([ \t]+)([*!])[ \t]+"
+# Groups: quantity, lot brackets, lot price, @ or @@, price.
+_ANNOTATED_AMOUNT = (
+    r"^([^{\[@=]*[^{\[@=\s])\s*(?:(\{\{?)=?([^{}]+)\}\}?\s*)?(?:\[[0-9/-]+\]\s*)?(?:\([^()]*\)\s*)?"
+    r"(?:(@@?)([^@=]+))?(?:=[^=]+)?\z"
+)
+
+_TRANSACTION = ["load_id", "header_line"]
+
+
+def parse_extended_journals(lines: DataFrame, filenames: DataFrame) -> ParsedJournals:
+    """Parse numbered lines. ``filenames`` has the ``filename`` of each ``load_id``, for includes.
+
+    Line numbers count the lines of included files too. The problems are those of the strict grammar, and
+    ``include`` for a file that cannot be included.
+    """
+    read = materialize(_read_lines(expand_includes(lines, filenames)))
+    opener = F.when(~F.col("indented"), F.struct("line_no", "kind", "header", "pattern"))
+    placed = running(read, ["load_id"], ["line_no"], opener=maximum(opener))
+    placed = materialize(placed.where(F.col("indented") & ~F.col("opener.kind").eqNullSafe("ignored")))
+    entries = materialize(_apply_aliases(_read_amounts(placed), read.where("kind = 'alias'")))
+
+    sound = entries.where(~has("problem"))
+    completed = materialize(_fill_omitted(sound.where("under = 'header'")))
+    postings = materialize(completed.unionByName(_apply_rules(completed, sound.where("under = 'rule'"))))
+
+    line_errors = read.where(~F.col("indented") & F.col("kind").isin("syntax", "include")).select(
+        "load_id", "line_no", F.col("kind").alias("problem")
+    )
+    faulty = entries.where(has("problem"))
+    errors = materialize(
+        line_errors.union(faulty.select(*line_errors.columns)).union(
+            _check_transactions(postings).join(faulty, _TRANSACTION, "left_anti")
+        )
+    )
+
+    accepted = without(postings, "load_id", errors.select("load_id").distinct())
+    valued = _apply_market_prices(accepted, read.where("kind = 'price'"))
+    order = ["header_line", "rule_line", "line_no", "amount.commodity"]
+    numbered = running(materialize(valued), ["load_id"], order, entry=row_count())
+    flat = numbered.withColumns(
+        {
+            "header": F.col("header").withField("cleared", F.coalesce("cleared", "header.cleared")),
+            "commodity": F.col("amount.commodity"),
+            "amount": F.col("amount.quantity").try_cast(MONEY),
+        }
+    )
+    return ParsedJournals(posting_columns(flat), errors)
+
+
+def _read_lines(lines: DataFrame) -> DataFrame:
+    """Give each line its ``kind`` and the fields that such a line has."""
+    body = F.col("body")
+    parts = split_lines(lines.where(~F.col("line").rlike(_COMMENT))).withColumns(
+        {
+            "cleared": F.nullif(F.regexp_extract(body, _POSTING_STATE, 2), F.lit("")) == "*",
+            "body": F.regexp_replace(F.regexp_replace(body, _POSTING_STATE, "$1"), _SECOND_DATE, "$1"),
+        }
+    )
+
+    def fields(pattern: str, *names: str) -> Column:
+        groups = [strip_blanks(F.regexp_extract(body, pattern, n)).alias(name) for n, name in enumerate(names, 1)]
+        return F.when(body.rlike(pattern), F.struct(*groups))
+
+    parts = split_postings(parts).withColumns(
+        {
+            "header": F.when(~F.col("indented"), header_fields(body, F.col("note"))),
+            "alias": fields(_ALIAS, "name", "account"),
+            "quote": fields(_PRICE, "date", "commodity", "price"),
+            "pattern": F.concat(F.lit("(?iu)"), fields(_RULE, "text")["text"]),
+        }
+    )
+    is_price = casts.to_date(F.col("quote.date")).isNotNull() & plain_amount(F.col("quote.price")).isNotNull()
+    # A pattern that does not compile must refuse its own journal, not fail the job for all of them.
+    compiles = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), F.col("pattern")).isNotNull()
+    kind = (
+        F.when(F.col("indented"), "posting")
+        .when(body == "", "blank")
+        .when(has("header"), "header")
+        .when(has("alias"), "alias")
+        .when(has("quote") & is_price, "price")
+        .when(has("pattern") & compiles, "rule")
+        .when(body.rlike(_IGNORED), "ignored")
+        .when(body.rlike(INCLUDE), "include")
+        .otherwise("syntax")
+    )
+    return parts.withColumn("kind", kind).drop("line", "body")
+
+
+def _read_amounts(placed: DataFrame) -> DataFrame:
+    """Each indented line with its ``amount``, the ``value`` at which it balances, and any ``problem``."""
+    quantity, lot_mark, lot_price, price_mark, price = (
+        F.nullif(strip_blanks(F.regexp_extract("amount_text", _ANNOTATED_AMOUNT, n)), F.lit("")) for n in range(1, 6)
+    )
+    texts = placed.withColumns(
+        {"amount": quantity, "price": F.coalesce(lot_price, price), "mark": F.coalesce(lot_mark, price_mark)}
+    )
+    # Only the few lines with a formula go through Python.
+    needs_python = F.col("amount_text").contains("(").eqNullSafe(True)
+    plain = texts.where(~needs_python).withColumns({name: plain_amount(F.col(name)) for name in ("amount", "price")})
+    formulas = texts.where(needs_python).withColumns({name: any_amount(F.col(name)) for name in ("amount", "price")})
+
+    units = F.when(F.length("mark") == 1, F.col("amount.quantity")).otherwise(F.signum("amount.quantity").cast("int"))
+    valued = plain.union(formulas).withColumn("value", F.when(has("mark"), _times(F.col("price"), units)).otherwise(F.col("amount")))
+    under = F.col("opener.kind")
+    needs_amount = has("amount_text") | (under == "rule")
+    problem = F.when(needs_amount & ~has("value.quantity"), "syntax").when(~under.isin("header", "rule").eqNullSafe(True), "stray")
+    return valued.select(
+        "load_id",
+        "line_no",
+        under.alias("under"),
+        F.col("opener.line_no").alias("header_line"),
+        "opener.header",
+        "opener.pattern",
+        *["account", "brackets", "cleared", "note", "amount", "value"],
+        problem.alias("problem"),
+    )
+
+
+def _times(amount: Column, factor: Column) -> Column:
+    return amount.withField("quantity", F.try_multiply(amount["quantity"], factor).try_cast(QUANTITY))
+
+
+def _apply_aliases(entries: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Expand each account by the latest alias above it for the whole account, or else for its first name."""
+    if aliases.isEmpty():
+        return entries
+    names = aliases.select("load_id", "line_no", "alias.name", F.col("alias.account").alias("meaning"))
+    account, first_name = F.col("account"), F.substring_index("account", ":", 1)
+    for name, column in ((account, "whole"), (first_name, "head")):
+        named = materialize(entries.withColumn("name", name))
+        entries = latest_before(named, names, ["load_id", "name"], ["line_no"], "meaning").withColumnRenamed("meaning", column)
+    extended = F.concat("head", F.substr(account, F.length(first_name) + 1))
+    return entries.withColumn("account", F.coalesce("whole", extended, account)).drop("name", "whole", "head")
+
+
+def _imbalances(postings: DataFrame) -> DataFrame:
+    """The ``net`` value of each transaction's balancing postings, per ``commodity``."""
+    balancing = postings.where((F.col("brackets") != "()") & has("value"))
+    return balancing.groupBy(*_TRANSACTION, "value.commodity").agg(F.sum("value.quantity").alias("net"))
+
+
+def _fill_omitted(postings: DataFrame) -> DataFrame:
+    """Give a transaction's one open posting the rest of each commodity. Other open postings stay open."""
+    open_postings = postings.where(~has("amount"))
+    solvable = open_postings.groupBy(*_TRANSACTION).agg(F.count("*").alias("open"), F.max("brackets").alias("brackets"))
+    solvable = solvable.where("open = 1 AND brackets <> '()'").select(*_TRANSACTION)
+
+    rests = _imbalances(postings).join(solvable, _TRANSACTION)
+    # A commodity that balances already gets no posting, unless all do; then the first one does.
+    leading = rests.groupBy(*_TRANSACTION).agg(F.min(F.struct(F.col("net") == 0, "commodity"))["commodity"].alias("first"))
+    rests = lookup(rests, leading, _TRANSACTION).where("net <> 0 OR commodity = first")
+    rest = F.struct((-F.col("net")).try_cast(QUANTITY).alias("quantity"), "commodity").alias("rest")
+    filled = lookup(open_postings, rests.select(*_TRANSACTION, rest), _TRANSACTION, "left")
+    filled = filled.withColumns({"amount": F.col("rest"), "value": F.col("rest")}).drop("rest")
+    return postings.where(has("amount")).unionByName(filled).withColumn("rule_line", F.lit(0).cast("long"))
+
+
+def _apply_rules(postings: DataFrame, rule_postings: DataFrame) -> DataFrame:
+    """The postings that rules add. Patterns are tried on a journal's distinct accounts, not on each posting."""
+    template = F.struct("line_no", "account", "brackets", "cleared", "note", "amount", "value").alias("template")
+    accounts = postings.select("load_id", "account").distinct()
+    matches = lookup(accounts, rule_postings.select("load_id", "pattern", template), ["load_id"])
+    matches = matches.where(F.regexp_like("account", "pattern")).drop("pattern")
+    hits = lookup(postings, matches, ["load_id", "account"]).where("template.line_no < line_no")
+
+    def derived(name: str) -> Column:
+        scaled = _times(F.col(name), F.col("template.amount.quantity"))
+        return F.when(F.col("template.amount.commodity") == "", scaled).otherwise(F.col(f"template.{name}"))
+
+    added = hits.withColumns(
+        {
+            "rule_line": F.col("template.line_no"),
+            "account": F.replace("template.account", F.lit("$account"), "account"),
+            **{name: F.col(f"template.{name}") for name in ("brackets", "cleared", "note")},
+            **{name: derived(name) for name in ("amount", "value")},
+        }
+    )
+    return added.drop("template")
+
+
+def _check_transactions(postings: DataFrame) -> DataFrame:
+    """The transactions that still lack an amount, or do not balance to the cent."""
+    lacking = postings.where(F.col("amount.quantity").try_cast(MONEY).isNull())
+    uneven = _imbalances(postings).where(F.round("net", 2) != 0)
+    problems = lacking.select(*_TRANSACTION, F.lit("omitted").alias("problem")).union(
+        uneven.select(*_TRANSACTION, F.lit("unbalanced"))
+    )
+    return problems.groupBy(*_TRANSACTION).agg(F.min("problem").alias("problem"))
+
+
+def _apply_market_prices(postings: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Add ``cost``: the value in the home currency, at the latest market price if need be, or the amount."""
+    price = plain_amount(F.col("quote.price"))
+    prices = quotes.where(price["commodity"] == HOME_CURRENCY).select(
+        "load_id",
+        F.btrim("quote.commodity", F.lit('"')).alias("unit"),
+        casts.to_date(F.col("quote.date")).alias("date"),
+        F.lit(False).alias("is_posting"),
+        "line_no",
+        price["quantity"].alias("rate"),
+    )
+    at_home = F.col("value.commodity") == HOME_CURRENCY
+    foreign = postings.where(~at_home).withColumns(
+        {"unit": F.col("value.commodity"), "date": F.col("header.date"), "is_posting": F.lit(True)}
+    )
+    rated = latest_before(foreign, prices, ["load_id", "unit"], ["date", "is_posting", "line_no"], "rate")
+    converted = F.coalesce(F.try_multiply("value.quantity", "rate"), "amount.quantity")
+    home = postings.where(at_home).withColumn("cost", F.col("value.quantity").try_cast(MONEY))
+    return home.union(rated.select(*postings.columns, converted.try_cast(MONEY)))

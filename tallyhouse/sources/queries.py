@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources import register, staged, text_files
 from tallyhouse.sources.journal import ParsedJournals, parse_journals
+from tallyhouse.sources.journal_extended import parse_extended_journals
 from tallyhouse.sources.tables import open_tables
 
 
@@ -24,6 +25,23 @@ def journal_errors(spark: SparkSession, location: str) -> DataFrame:
     return _journals(spark, location).errors
 
 
+def _extended_journals(spark: SparkSession, location: str) -> ParsedJournals:
+    tables = open_tables(spark, location)
+    texts = tables["journal_files"]
+    filenames = tables.requests.select("load_id", "filename").join(texts, "load_id", "left_semi").distinct()
+    return parse_extended_journals(text_files.lines_of_texts(texts, "journal_text"), filenames)
+
+
+def journal_full_syntax(spark: SparkSession, location: str) -> DataFrame:
+    """The postings of every journal that is sound once includes, prices, formulas and rules are allowed."""
+    return _extended_journals(spark, location).postings
+
+
+def journal_full_syntax_errors(spark: SparkSession, location: str) -> DataFrame:
+    """The faults that remain in the extended language, such as an include whose file was never sent."""
+    return _extended_journals(spark, location).errors
+
+
 def register_csv_scan(spark: SparkSession, location: str) -> DataFrame:
     """Unpack the CSV exports to files and read their records in order, marking those that are malformed."""
     inbox = scratch_folder(spark, "exports")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.postings import is_live
 from tallyhouse.schemas import JOURNAL_ORDER, REGISTER_FIELDS, REGISTER_RECORD
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.staged import bad_values
 from tallyhouse.sources.text_files import line_number, measure_splits
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and commas.
@@ -27,6 +28,14 @@ def parse_register(lines: DataFrame) -> DataFrame:
     return parsed.select("load_id", F.col("line_no").alias("record_no"), "record.*", "malformed")
 
 
+def register_faults(lines: DataFrame) -> DataFrame:
+    """``load_id``, ``line_no`` and ``problem`` for each malformed record and each value that cannot be typed."""
+    records = parse_register(lines).withColumnRenamed("record_no", "row_pos")
+    malformed = records.where("malformed").select("load_id", "row_pos", F.lit("malformed"))
+    values = bad_values(records.where("NOT malformed")).select("load_id", "row_pos", "field_name")
+    return malformed.union(values).toDF("load_id", "line_no", "problem")
+
+
 def register_record() -> Column:
     """A posting as one register line. Every field is quoted, and null is written like empty text."""
 

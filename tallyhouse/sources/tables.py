@@ -15,7 +15,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.edition.tables:
-            raise KeyError(f"{self.edition.location} has no table {name}")
+            raise FileNotFoundError(f"{self.edition.location} has no table {name}")
         rows = self.edition.read(name)
         return self._with_closures(rows) if name == "ledger_content" else rows
 

@@ -54,17 +54,22 @@ def apply_loads(
     read: SnapshotReader,
     *,
     refresh: bool = True,
+    allow_empty: bool = False,
     progress: Callable[[str], None] = _log.info,
 ) -> DataFrame:
     """Apply the requests that are not yet in the log, and return the log rows of all of them.
 
-    With ``refresh``, the stored reports change in the same instant as the postings. ``progress`` is
-    told of each stage that is done. If the run stops anywhere, it can simply be started again.
+    With ``refresh``, the stored reports change in the same instant as the postings. With ``allow_empty``,
+    a file without postings is accepted and closes all postings of its source. ``progress`` is told of
+    each stage that is done. If the run stops anywhere, it can simply be started again.
     """
     with warehouse.transaction() as draft:
         pending = materialize(_pending_requests(requests, draft.read("load_log")))
         if not pending.isEmpty():
-            _apply(draft, pending, read, progress)
+            brought = read(pending.where("NOT superseded").select("load_id"))
+            loads = materialize(_check_inputs(pending, brought, allow_empty))
+            progress("inputs checked")
+            _apply(draft, loads, brought.postings, progress)
         if refresh:
             write_reports(draft)
             progress("reports written")
@@ -73,15 +78,18 @@ def apply_loads(
     return warehouse.tables()["load_log"].join(requests.select("load_id"), "load_id", "left_semi")
 
 
-def load_file(warehouse: Warehouse, label: str, path: str, input_kind: str = "journal") -> Row:
+def load_file(
+    warehouse: Warehouse, label: str, path: str, input_kind: str = "journal", *, allow_empty: bool = False
+) -> Row:
     """Load one journal or register CSV as the books of ``label``, now and as the current user."""
     spark = warehouse.spark
     if not FileSystem(spark, path).is_file(path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"There is no file at {path}")
     load_id = records.highest(warehouse.tables()["load_log"], "load_id") + 1
     values = (load_id, label, datetime.now(UTC), input_kind, path, socket.gethostname(), getpass.getuser())
     request = spark.range(1).select(*map(F.lit, values)).toDF(*LOAD_REQUESTS.names).to(LOAD_REQUESTS)
-    return apply_loads(warehouse, request, FILE_READERS[input_kind](read_file(spark, path, load_id))).first()
+    read = FILE_READERS[input_kind](read_file(spark, path, load_id))
+    return apply_loads(warehouse, request, read, allow_empty=allow_empty).first()
 
 
 def register_sources(warehouse: Warehouse, requests: DataFrame) -> None:
@@ -93,14 +101,10 @@ def register_sources(warehouse: Warehouse, requests: DataFrame) -> None:
             draft.append(ledger_sources=added)
 
 
-def _apply(draft: Draft, pending: DataFrame, read: SnapshotReader, progress: Callable[[str], None]) -> None:
+def _apply(draft: Draft, loads: DataFrame, postings: DataFrame, progress: Callable[[str], None]) -> None:
     tables = Tables(draft)
-    brought = read(pending.where("NOT superseded").select("load_id"))
-    loads = materialize(_check_inputs(pending, brought))
     accepted = loads.where(~has("refusal"))
-    progress("inputs checked")
-
-    changes = plan_changes(accepted, brought.postings, tables.sources, tables.content)
+    changes = plan_changes(accepted, postings, tables.sources, tables.content)
     last_version = records.highest(tables.versions, "ledger_version")
     versions = number_rows(count_changes(changes), ["load_id"], "ledger_version", last_version)
     _register_labels(draft, accepted)
@@ -128,12 +132,13 @@ def _pending_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
     return lookup(unseen, newest, ["ledger_label"], "left").withColumn("superseded", superseded)
 
 
-def _check_inputs(pending: DataFrame, brought: Snapshots) -> DataFrame:
+def _check_inputs(pending: DataFrame, brought: Snapshots, allow_empty: bool) -> DataFrame:
     """Add each request's totals and its ``refusal``, which is null if the load is accepted."""
     loads = pending.join(brought.inputs, "load_id", "left")
     loads = loads.join(records.snapshot_totals(brought.postings), "load_id", "left")
-    refusal = F.when(~has("row_count"), F.coalesce("refusal", F.lit("missing")))
-    return loads.withColumn("refusal", F.when(F.col("superseded"), "superseded").otherwise(refusal))
+    usable = has("row_count") | (F.lit(allow_empty) & F.col("refusal").eqNullSafe("empty"))
+    refusal = F.when(F.col("superseded"), "superseded").when(~usable, F.coalesce("refusal", F.lit("missing")))
+    return loads.withColumn("refusal", refusal).fillna(0, ["row_count", "accounts"])
 
 
 def _register_labels(draft: Draft, accepted: DataFrame) -> None:

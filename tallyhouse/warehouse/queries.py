@@ -146,6 +146,11 @@ def load_snapshots(spark: SparkSession, location: str) -> DataFrame:
     return history.select("ledger_label", "version_from", "version_to", *POSTING_COLUMNS)
 
 
+def load_outcomes(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the backlog of staged snapshots, and say what became of each request, refused ones included."""
+    return _load_staged(Warehouse.working_copy(spark, location), refresh=False).drop("requested_at")
+
+
 def load_to_balances(spark: SparkSession, location: str) -> DataFrame:
     """The nightly run from end to end: apply the staged snapshots and read the refreshed balances."""
     warehouse = Warehouse.working_copy(spark, location)
@@ -175,7 +180,7 @@ def load_restart(spark: SparkSession, location: str) -> DataFrame:
     if _visible_counts(warehouse.tables()) != _visible_counts(original):
         raise RuntimeError("Readers can see rows of a load that did not finish")
 
-    restarted = Warehouse(spark, warehouse.location)
+    restarted = Warehouse.open(spark, warehouse.location)
     _load_staged(restarted, refresh=False)
     log = _load_staged(restarted, refresh=False).where(has("ledger_version"))
 

@@ -13,7 +13,7 @@ _HISTORY_TAKEN_OVER = "history_taken_over"
 
 
 class Warehouse(TableStore):
-    """The warehouse at ``location``. Use `create` for a place that may not hold one yet."""
+    """The warehouse at ``location``. Get one from `create`, `open` or `working_copy`."""
 
     @classmethod
     def create(cls, spark: SparkSession, location: str) -> "Warehouse":
@@ -26,6 +26,14 @@ class Warehouse(TableStore):
                 draft.declare(name, schema)
         return warehouse
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> "Warehouse":
+        """A warehouse that must exist already."""
+        warehouse = cls(spark, location)
+        if "ledger_content" not in warehouse.current().tables:
+            raise FileNotFoundError(f"There is no warehouse at {location}")
+        return warehouse
+
     @classmethod
     def working_copy(cls, spark: SparkSession, origin: str, location: str | None = None) -> "Warehouse":
         """A warehouse that starts with the tables at ``origin``, made without copying their data.

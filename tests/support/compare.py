@@ -58,3 +58,9 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None
     columns, expected = run_sql(folder, definition(name))
     assert result.dtypes == columns
     assert_same_rows(rows_of(result), expected)
+
+
+def assert_has_records(result: DataFrame, records: Iterable[dict]) -> None:
+    """The rows must be the records, cut down to the result's columns. An absent field stands for null."""
+    columns = result.columns
+    assert_same_rows(rows_of(result), [tuple(map(record.get, columns)) for record in records])
