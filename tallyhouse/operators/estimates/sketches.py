@@ -66,7 +66,8 @@ def approx_frequent_payees(content: DataFrame, min_share: float = 0.005) -> Data
         F.count("*").alias("postings"),
     )
     at_most = min(ceil(2 / threshold), _PAYEES_TRACKED)
-    merged = partial.agg(
+    # Grouped by a constant, no postings give no row. A global aggregate would fail on having no sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_PAYEES_TRACKED}), {at_most})").alias("top"),
         F.sum("postings").alias("total_postings"),
     )

@@ -50,6 +50,8 @@ def _dense_k_means(points: DataFrame, segments: int) -> DataFrame:
     vectors = points.groupBy("profile", "weight").agg(array_to_vector(F.array(*shares)).alias("features"))
     # A fixed order lets the seeds draw the same starting points in every run.
     vectors = materialize(vectors.sortWithinPartitions("profile"))
+    if vectors.select("features").distinct().limit(2).count() < 2:
+        return vectors.select("profile", "weight", F.lit(0).alias("segment"))
     k_means = KMeans(k=segments, maxIter=100, weightCol="weight", predictionCol="segment")
     best = min((k_means.setSeed(seed).fit(vectors) for seed in _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")

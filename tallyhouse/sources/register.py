@@ -15,6 +15,8 @@ _SOUND_RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(REGISTER_FIELDS) - 1}}}\z"
 # No line holds a line feed, so naming it switches a special character off. This keeps "" from being
 # read as null, and a carriage return or NUL inside a field from being interpreted.
 _CSV_OPTIONS = {"escape": '"', "nullValue": "\n", "lineSep": "\n", "charToEscapeQuoteEscaping": "\n"}
+# Spark names a file after the task that wrote it and its place among that task's files.
+_PART_FILE = r"/source_id=(-?[0-9]+)/part-([0-9]+)-[^/]*c([0-9]+)\.txt\z"
 
 
 def parse_register(lines: DataFrame) -> DataFrame:
@@ -23,9 +25,10 @@ def parse_register(lines: DataFrame) -> DataFrame:
     Spark's CSV parser guesses at broken quoting, so a pattern decides first which lines are sound.
     """
     checked = lines.withColumn("malformed", ~F.col("line").rlike(_SOUND_RECORD))
-    record = F.from_csv(F.when(~F.col("malformed"), F.col("line")), REGISTER_RECORD.toDDL(), _CSV_OPTIONS)
-    parsed = checked.withColumn("record", record)
-    return parsed.select("load_id", F.col("line_no").alias("record_no"), "record.*", "malformed")
+    # The parser swallows a byte order mark at the very start, so the line gets an empty field in front.
+    padded = F.when(~F.col("malformed"), F.concat(F.lit(","), "line"))
+    parsed = checked.withColumn("record", F.from_csv(padded, f"pad STRING, {REGISTER_RECORD.toDDL()}", _CSV_OPTIONS))
+    return parsed.select("load_id", F.col("line_no").alias("record_no"), "record.*", "malformed").drop("pad")
 
 
 def register_faults(lines: DataFrame) -> DataFrame:
@@ -73,15 +76,12 @@ def write_registers(content: DataFrame, folder: str) -> None:
 
 def read_registers(spark: SparkSession, folder: str) -> DataFrame:
     """``source_id``, ``record_no`` and ``csv_line`` of the records that `write_registers` wrote."""
-    scan = spark.read.schema("value string, source_id long").text(folder, lineSep="\n")
-    numbers = [
-        F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long")
-        for pattern in (r"^part-([0-9]+)", r"\.c([0-9]+)\.")
-    ]
+    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    source_id, task, part = (F.regexp_extract("_metadata.file_path", _PART_FILE, n).cast("long") for n in (1, 2, 3))
     rows = scan.select(
-        "source_id",
+        source_id.alias("source_id"),
         F.col("value").alias("csv_line"),
-        F.array(*numbers, "_metadata.file_block_start").alias("split"),
+        F.array(task, part, "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row_id"),
     )
     numbered = rows.join(measure_splits(rows, "source_id"), ["source_id", "split"])

@@ -43,11 +43,23 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def split_hot_groups(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Sets session options that are otherwise unset, for the length of one test."""
+    keys = []
+
+    def set_option(key: str, value: str) -> None:
+        keys.append(key)
+        spark.conf.set(key, value)
+
+    yield set_option
+    for key in keys:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def split_hot_groups(configure: Callable[[str, str], None]) -> None:
     """Treat every group that dominates its table as hot, however small the table is."""
-    spark.conf.set(HOT_GROUP_ROWS, "0")
-    yield
-    spark.conf.unset(HOT_GROUP_ROWS)
+    configure(HOT_GROUP_ROWS, "0")
 
 
 @pytest.fixture(params=["sample", "awkward"])
