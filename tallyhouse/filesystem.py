@@ -7,7 +7,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -28,6 +28,10 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def size_of(self, folder: str) -> int:
+        """The bytes in all files below a folder."""
+        return self._files.getContentSummary(self._path(folder)).getLength()
+
     def make_temporary_folder(self, folder: str) -> None:
         """Create a folder that is removed when the application ends. It must not exist yet."""
         if self.exists(folder):

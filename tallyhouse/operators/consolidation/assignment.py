@@ -20,9 +20,10 @@ from tallyhouse.operators.consolidation.transfers import (
     ranked_transfer_postings,
     transfer_legs,
 )
-from tallyhouse.plans.groups import Windows, per_group, row_count, split_hot_groups
+from tallyhouse.plans.groups import Windows, per_group, row_count
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.skew import split_hot_groups
 from tallyhouse.session import shuffle_partitions
 
 

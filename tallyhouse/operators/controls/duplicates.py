@@ -1,6 +1,6 @@
 """Things that were booked twice within one set of books."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.digests import content_digest, multiset_digest
@@ -20,9 +20,8 @@ _CHARGE = ["source_id", "ledger_commodity", "ledger_amount"]
 def repeated_transactions(content: DataFrame) -> DataFrame:
     """Live transactions that hold exactly the postings of one on an earlier line of the same source."""
     digested = content.where(is_live()).select("source_id", "ledger_line", content_digest().alias("digest"))
-    transactions = digested.groupBy("source_id", "ledger_line").agg(
-        multiset_digest("digest").alias("body"), F.count("*").alias("postings")
-    )
+    lines = digested.groupBy("source_id", "ledger_line")
+    transactions = materialize(lines.agg(multiset_digest("digest").alias("body"), F.count("*").alias("postings")))
     alike = ["source_id", "body", "postings"]
     sets = transactions.groupBy(*alike).agg(F.min("ledger_line").alias("first_line"), F.count("*").alias("copies"))
     repeats = lookup(transactions, sets.where(F.col("copies") > 1), alike).where("ledger_line > first_line")
@@ -54,13 +53,23 @@ def near_duplicate_payments(content: DataFrame, max_days: int = 5, max_edits: in
     payments = content.where(is_payment() & has("ledger_date", "ledger_commodity")).select(
         *_CHARGE, *JOURNAL_ORDER, F.unix_date("ledger_date").alias("day"), plain_form("ledger_payee").alias("form")
     )
-    bundles = materialize(bundle(payments.where(F.col("form") != ""), [*_CHARGE, "form", "day"], JOURNAL_ORDER))
-    similar = _similar_payees(bundles.select(*_CHARGE, "form").distinct(), max_edits)
+    payments = payments.where(F.col("form") != "")
+    # Most charges occur on one line only, and can be in no pair.
+    repeated = payments.groupBy(*_CHARGE).agg((F.min("ledger_line") < F.max("ledger_line")).alias("repeated"))
+    suspects = materialize(lookup(payments, repeated.where("repeated"), _CHARGE, "left_semi"))
+    bundles = materialize(bundle(suspects, [*_CHARGE, "form", "day"], JOURNAL_ORDER))
+    similar = _similar_payees(materialize(bundles.select(*_CHARGE, "form").distinct()), max_edits)
+
+    def period(day: Column) -> Column:
+        """Periods are so long that the days within reach of any day fall into at most two."""
+        return F.floor(day / (2 * max_days + 1))
 
-    earlier = lookup(bundles, similar, [*_CHARGE, "form"]).withColumnRenamed("members", "a")
-    earlier = earlier.withColumn("other_day", F.explode(F.sequence(F.col("day") - max_days, F.col("day") + max_days)))
-    later = bundles.select(*_CHARGE, "form", "day", "members").toDF(*_CHARGE, "other_form", "other_day", "b")
-    tiles = earlier.join(later, [*_CHARGE, "other_form", "other_day"])
+    in_reach = F.explode(F.sequence(period(F.col("day") - max_days), period(F.col("day") + max_days)))
+    first = lookup(bundles, similar, [*_CHARGE, "form"]).withColumnRenamed("members", "a").withColumn("period", in_reach)
+    second = bundles.select(*_CHARGE, "form", "day", period(F.col("day")), "members")
+    second = second.toDF(*_CHARGE, "other_form", "other_day", "period", "b")
+    tiles = first.join(second, [*_CHARGE, "other_form", "period"]).withColumn("days_apart", F.expr("abs(day - other_day)"))
+    tiles = tiles.where(F.col("days_apart") <= max_days)
     tiles = tiles.where(F.element_at("a", 1)["ledger_line"] < F.element_at("b", -1)["ledger_line"])
     pairs = expand(tiles, "a", "b").where("a.ledger_line < b.ledger_line")
     return pairs.select(
@@ -71,6 +80,6 @@ def near_duplicate_payments(content: DataFrame, max_days: int = 5, max_edits: in
             for column in ("version_from", "ledger_line", "ledger_entry")
         ],
         "ledger_amount",
-        F.abs(F.col("day") - F.col("other_day")).alias("days_apart"),
+        "days_apart",
         "edits",
     )

@@ -44,7 +44,7 @@ def _balances_per_period(postings: DataFrame, books: Sequence[str]) -> DataFrame
     spans = active.withColumns(
         {"balance": F.sum("moved").over(in_order).cast(BALANCE), "until": F.lead("active").over(in_order) - 1}
     )
-    spans = lookup(spans, active.groupBy(*books).agg(F.max("active").alias("last")), books)
+    spans = lookup(spans, postings.groupBy(*books).agg(F.max("period").alias("last")), books)
     filled = spans.withColumn("period", F.explode(F.sequence("active", F.coalesce("until", "last"))))
     movement = F.when(F.col("period") == F.col("active"), F.col("moved")).otherwise(0)
     return filled.select(*series, "period", movement.cast(TOTAL).alias("movement"), "balance")

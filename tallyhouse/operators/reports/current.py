@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.postings import has, is_live, ledger_month
+from tallyhouse.functions.postings import is_live, ledger_month
 from tallyhouse.plans.joins import lookup
 from tallyhouse.schemas import BALANCE, REPORT_TABLES, TOTAL
 
@@ -17,15 +17,10 @@ def with_labels(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def newest_versions(sources: DataFrame, versions: DataFrame) -> DataFrame:
     """Label, highest version and its time, for each listed source that has a version."""
-    # Spark estimates the size of a join as a product and that of a union as a sum. Stacking the two
-    # tables lets it see in advance when the result is small, and leave the postings unshuffled.
-    stacked = sources.unionByName(versions, allowMissingColumns=True)
-    newest = stacked.groupBy("source_id").agg(
-        F.max("ledger_label").alias("ledger_label"),
-        F.max("ledger_version").alias("ledger_version"),
-        F.max_by("created_on", "ledger_version").alias("created_on"),
+    newest = versions.groupBy("source_id").agg(
+        F.max("ledger_version").alias("ledger_version"), F.max_by("created_on", "ledger_version").alias("created_on")
     )
-    return newest.where(has("ledger_label", "ledger_version"))
+    return newest.join(sources.select("source_id", "ledger_label"), "source_id")
 
 
 def latest_ledger(sources: DataFrame, versions: DataFrame, content: DataFrame) -> DataFrame:

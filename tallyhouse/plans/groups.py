@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.skew import split_hot_groups
 from tallyhouse.session import shuffle_partitions
 
-# A group is hot if it exceeds both this many rows and an even share of a shuffle.
-HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 50_000
-_BUCKETS_PER_PARTITION = 16
-
 Ordering = Sequence[Column | str]
 
 
@@ -109,23 +105,6 @@ class SplitGroups:
         return lookup(rows, results, by, null_safe=True)
 
 
-def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows into groups that fit a task and the others, which are None if there are none.
-
-    Sizes are counted per hash bucket. That takes one pass over the key columns, and returns a number
-    of rows that depends on the session's shuffle partitions alone.
-    """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(int(spark.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS))), sum(sizes.values()) / partitions)
-    hot = [number for number, size in sizes.items() if size > limit]
-    if not hot:
-        return rows, None
-    return rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))
-
-
 def per_group(
     rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame, Windows], DataFrame]
 ) -> DataFrame:

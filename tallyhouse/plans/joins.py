@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import set_default
+from tallyhouse.plans.scratch import materialize, stored_bytes
+from tallyhouse.plans.skew import measure_skew
+from tallyhouse.session import broadcast_limit
 
 
 def lookup(
@@ -13,20 +15,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on equally named keys, without sending a hot key to one task.
 
-    No broadcast is forced, since every table here grows with the data: Spark broadcasts ``table``
-    while it is below the session's threshold. Beyond that, adaptive execution splits the oversized
-    partitions of ``rows``. It can only do so if both sides come straight from the join's own shuffle,
-    so the rebalance hint keeps a table that was just aggregated by ``keys`` from being joined in place.
+    Every table here grows with the data, so ``table`` is computed and measured first. Within the session's
+    broadcast threshold it is broadcast, and ``rows`` is not shuffled at all. Beyond it both are shuffled,
+    and hot keys are salted: their rows are cut into pieces, each of which meets a copy of the table's row.
 
-    With ``null_safe``, a null key matches a null key.
+    Adaptive execution alone is not enough. It splits no join that it has turned into a broadcast after
+    the shuffle, and it judges by compressed bytes, of which a great many equal postings have few.
+
+    ``how`` is an inner or left join type. With ``null_safe``, a null key matches a null key.
     """
-    set_default(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-    table = table.hint("rebalance")
+    table, keys = materialize(table), list(keys)
+    if stored_bytes(table) <= broadcast_limit(rows.sparkSession):
+        table = F.broadcast(table)
+    elif skew := measure_skew(rows, keys):
+        # Unlike a random number, a row's partition is the same when a lost task is run again.
+        rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), skew.piece_count()))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), skew.piece_count() - 1)))
+        keys.append("_salt")
+
     if not null_safe:
-        return rows.join(table, list(keys), how)
+        return rows.join(table, keys, how).drop("_salt")
     renamed = {key: f"_table_{key}" for key in keys}
     matching = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), matching, how).drop("_salt", *renamed.values())
 
 
 def without(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

@@ -33,6 +33,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_bytes(materialized: DataFrame) -> int:
+    """The size on storage of a result of `materialize`."""
+    folder = materialized._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    return FileSystem(materialized.sparkSession, folder).size_of(folder)
+
+
 def spill(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Write rows to a scratch table and read them back, optionally in another session."""
     folder = f"{scratch_folder(rows.sparkSession, 'spill')}/rows"

@@ -33,6 +33,11 @@ def requests_of_kind(requests: DataFrame, input_kind: str) -> DataFrame:
     return requests.where(F.col("input_kind") == input_kind).distinct()
 
 
+def of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows whose ``load_id`` is among those of ``loads``."""
+    return lookup(rows, loads.select("load_id"), ["load_id"], "left_semi")
+
+
 def cast_rows(rows: DataFrame) -> DataFrame:
     """Add a typed ``ledger_`` column for each ``tx_`` field, and ``is_bad`` if any of them failed."""
     typed = {_typed_name(f): _CASTS[f](F.col(f)) if f in _CASTS else F.col(f) for f in REGISTER_FIELDS}
@@ -57,7 +62,7 @@ def typed_postings(register_rows: DataFrame) -> DataFrame:
 def rows_of_failed_loads(register_rows: DataFrame) -> DataFrame:
     """All raw rows, good ones too, of the loads that hold a bad value. Each row comes once."""
     failed = cast_rows(register_rows).where("is_bad").select("load_id").distinct()
-    return lookup(register_rows, failed, ["load_id"], "left_semi").distinct()
+    return of_loads(register_rows, failed).distinct()
 
 
 def bad_values(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Dry runs: what waiting loads would do, each compared on its own with the stored books."""
+"""Dry runs: what waiting loads would do, each compared on its own with the stored books.
+
+The functions take ``requests``, each once, and the typed ``postings`` of those requests.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +19,10 @@ _SHOWN = ["ledger_account", "ledger_amount"]
 def _both_sides(requests: DataFrame, postings: DataFrame, sources: DataFrame, content: DataFrame) -> DataFrame:
     """Each load's postings, which are ``incoming``, stacked with the live postings of its label."""
     columns = [content_digest().alias("digest"), "ledger_line", "ledger_entry", *_SHOWN]
-    requested = lookup(postings, requests.select("load_id"), ["load_id"], "left_semi")
-    incoming = materialize(requested.select("load_id", *columns, F.lit(True).alias("incoming")))
+    incoming = materialize(postings.select("load_id", *columns, F.lit(True).alias("incoming")))
 
     loads = requests.join(incoming.select("load_id").distinct(), "load_id")
-    targets = materialize(loads.join(sources, "ledger_label").select("source_id", "load_id"))
+    targets = loads.join(sources, "ledger_label").select("source_id", "load_id")
     live = lookup(content.where(is_live()), targets, ["source_id"])
     stored = materialize(live.select("load_id", *columns, F.lit(False).alias("incoming"), "version_from"))
     return incoming.unionByName(stored, allowMissingColumns=True)

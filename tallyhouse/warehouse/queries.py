@@ -16,7 +16,7 @@ from tallyhouse.functions.times import utc_midnight
 from tallyhouse.operators.reports.current import with_labels
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.schemas import BALANCE, BASE_TABLES, POSTING_COLUMNS, REPORT_TABLES
-from tallyhouse.sources.staged import requests_of_kind, typed_postings
+from tallyhouse.sources.staged import of_loads, requests_of_kind, typed_postings
 from tallyhouse.sources.tables import Tables, open_tables
 from tallyhouse.sources.text_files import read_inbox, unpack_texts
 from tallyhouse.warehouse import loader, maintenance, preview, records, refresh, summary
@@ -89,7 +89,8 @@ def load_metadata(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _staged_loads(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    return requests_of_kind(tables.requests, "staged"), typed_postings(tables["register_rows"])
+    requests = requests_of_kind(tables.requests, "staged")
+    return requests, typed_postings(of_loads(tables["register_rows"], requests))
 
 
 def diff_existence(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.plans.groups import HOT_GROUP_ROWS
+from tallyhouse.plans.skew import HOT_GROUP_ROWS
 from tallyhouse.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.builders import write_tables
@@ -58,8 +58,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def split_hot_groups(configure: Callable[[str, str], None]) -> None:
-    """Treat every group that dominates its table as hot, however small the table is."""
+    """Plan as for huge tables: nothing is broadcast, and every key that dominates its table is hot."""
     configure(HOT_GROUP_ROWS, "0")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
 @pytest.fixture(params=["sample", "awkward"])

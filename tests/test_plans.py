@@ -57,15 +57,26 @@ def test_a_hot_group_is_spread_over_tasks(spark, configure):
 def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
-    configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     rows = skewed(spark, 300_000)
     sizes = rows.groupBy("key").count()
     assert largest_task_share(rows.join(sizes, "key", "left")) > 1 / 3
     assert largest_task_share(lookup(rows, sizes, ["key"], "left")) < 0.2
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, split_hot_groups, how):
+    rows = skewed(spark, 9000).fillna(7, ["key"])
+    table = spark.range(1000).selectExpr("CAST(id % 500 AS INT) AS key", "id AS found")
+    assert_same_rows(rows_of(lookup(rows, table, ["key"], how)), rows_of(rows.join(table, "key", how)))
+
+
+def test_lookup_broadcasts_only_a_table_that_it_found_small(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    small, large = (lookup(skewed(spark, 10**5), spark.range(size).toDF("key"), ["key"]) for size in (100, 10**5))
+    assert "Broadcast" in plan_of(small, capsys)
+    assert "Broadcast" not in plan_of(large, capsys)
+
+
 def test_pairs_of_one_large_group_are_made_by_many_tasks(spark):
     bundles = pairs.bundle(spark.range(1000).withColumn("key", F.col("id") * 0), ["key"], ["id"]).drop("bundle_no")
     expanded = pairs.expand(bundles.toDF("key", "a").join(bundles.toDF("key", "b"), "key"), "a", "b")
