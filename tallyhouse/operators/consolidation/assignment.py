@@ -6,7 +6,7 @@ partner form an arena; within it they are ranked, and runs of interchangeable on
 Only the lots are dealt in order, and the deals are turned back into pairs by joining on rank.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -20,36 +20,37 @@ from tallyhouse.operators.consolidation.transfers import (
     ranked_transfer_postings,
     transfer_legs,
 )
-from tallyhouse.plans.groups import Windows, per_group, row_count
+from tallyhouse.plans.groups import Windows, minimum, per_group, row_count
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.scratch import materialize
+from tallyhouse.plans.scratch import materialize, spill
 from tallyhouse.plans.skew import split_hot_groups
 from tallyhouse.session import shuffle_partitions
 
+# A task deals at most this many debit lots of an arena, and twice as many credit lots of each of its days.
+FRONT_LOTS = 100_000
+
 
 def transfer_assignment(sources: DataFrame, content: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
     """Every transfer posting with its partner, or with nulls if it stays open."""
     postings = materialize(ranked_transfer_postings(sources, content))
+    legs = transfer_legs(postings).select(*SUM_MOVED, "day", "is_debit", "source_id", "posting")
     distances = range(max_days + 1)
 
-    ordinary, common = split_hot_groups(transfer_legs(postings), SUM_MOVED)
-    partners = _assign(ordinary.withColumn("arena", F.to_json(F.struct(*SUM_MOVED))), distances)
-    if common is not None:
+    common_sums = materialize(legs.groupBy(*SUM_MOVED).count().where(F.col("count") > FRONT_LOTS))
+    ordinary = lookup(legs, common_sums, SUM_MOVED, "left_anti")
+    ranked = _rank(ordinary.withColumn("arena", F.to_json(F.struct(*SUM_MOVED))))
+    partners = _partners(_deal(_lots(ranked), distances), ranked)
+
+    if not common_sums.isEmpty():
         # A very common sum is too large for one arena. At any single distance it falls apart by day.
+        free = lookup(legs, common_sums, SUM_MOVED, "left_semi")
         for distance in distances:
-            found = materialize(_assign(_arenas_at(common, distance), [distance]))
-            common = materialize(common.join(found, "posting", "left_anti"))
-            partners = partners.union(found)
+            free = spill(free)
+            for found in _assign_front_by_front(_arenas_at(free, distance), distance):
+                partners, free = partners.union(found), free.join(found, "posting", "left_anti")
 
-    return postings.join(partners, "posting", "left").select(
-        "ledger_label",
-        "version_from",
-        "ledger_line",
-        "ledger_entry",
-        "ledger_date",
-        "ledger_amount",
-        *identify("partner", "ledger_label"),
-    )
+    own = ["ledger_label", "version_from", "ledger_line", "ledger_entry", "ledger_date", "ledger_amount"]
+    return postings.join(partners, "posting", "left").select(*own, *identify("partner", "ledger_label"))
 
 
 def _arenas_at(legs: DataFrame, distance: int) -> DataFrame:
@@ -64,23 +65,62 @@ def _arenas_at(legs: DataFrame, distance: int) -> DataFrame:
     return lookup(legs, arenas, cell)
 
 
-def _assign(legs: DataFrame, distances: Sequence[int]) -> DataFrame:
-    """``posting`` and ``partner`` for both sides of each match within the legs' arenas."""
+def _assign_front_by_front(legs: DataFrame, distance: int) -> Iterator[DataFrame]:
+    """Deal arenas of any size. One that has more lots than a task may hold takes several passes."""
+    while not legs.isEmpty():
+        ranked = _rank(legs)
+        deals = materialize(_deal(_fronts(materialize(_lots(ranked))), [distance]))
+        found = materialize(_partners(deals.where("size > 0"), ranked))
+        yield found
+        unfinished = lookup(ranked, deals.where("size = 0"), ["arena"]).where("NOT is_debit OR place >= debit_place")
+        legs = spill(unfinished.join(found, "posting", "left_anti").select(*legs.columns))
+
+
+def _rank(legs: DataFrame) -> DataFrame:
+    """Add each leg's ``place`` on its side of its arena, and a ``run`` number that tells its lot."""
     side = ["arena", "is_debit"]
-    alike = [*side, "source_id", "day"]
 
     def line_up(rows: DataFrame, windows: Windows) -> DataFrame:
         rows = windows.running(rows, side, ["posting"], place=row_count())
-        return windows.running(rows, alike, ["posting"], place_among_alike=row_count())
+        rows = windows.running(rows, [*side, "source_id", "day"], ["posting"], place_among_alike=row_count())
+        return rows.withColumn("run", F.col("place") - F.col("place_among_alike"))
+
+    return materialize(per_group(legs, ["arena"], line_up))
+
+
+def _lots(ranked: DataFrame) -> DataFrame:
+    runs = ranked.groupBy("arena", "is_debit", "source_id", "day", "run")
+    return runs.agg(F.min("place").alias("place"), F.count("*").alias("size")).drop("run")
+
+
+def _fronts(lots: DataFrame) -> DataFrame:
+    """The first lots of each queue, and a fence where there are more.
+
+    The credits of a day's leading source count as a queue of their own. That source's debits can therefore
+    always see past them, and every pass gets further than the last.
+    """
+    queue = ["arena", "credit_day"]
+
+    def cut(rows: DataFrame, windows: Windows) -> DataFrame:
+        rows = windows.overall(rows, queue, head=minimum(F.struct("place", "source_id")))
+        rows = rows.withColumn("leads", F.expr("NOT is_debit AND source_id = head.source_id"))
+        return windows.running(rows, [*queue, "leads"], ["place"], turn=row_count())
+
+    queued = per_group(lots.withColumn("credit_day", F.when(~F.col("is_debit"), F.col("day"))), queue, cut)
+    fronts = queued.where(F.col("turn") <= FRONT_LOTS + 1).withColumn("is_fence", F.col("turn") > FRONT_LOTS)
+    # A fence before the lots of various sources belongs to none, so that no debit skips it.
+    source_id = F.when(F.col("leads") | ~F.col("is_fence"), F.col("source_id"))
+    return fronts.withColumn("source_id", source_id).select(*lots.columns, "is_fence")
+
+
+def _deal(lots: DataFrame, distances: Sequence[int]) -> DataFrame:
+    in_order = lots.repartition("arena").sortWithinPartitions("arena", "place")
+    return in_order.mapInArrow(partial(deal_lots, distances=distances), DEALS)
 
-    ranked = materialize(per_group(legs, ["arena"], line_up))
-    lots = ranked.groupBy(*alike, (F.col("place") - F.col("place_among_alike")).alias("run")).agg(
-        F.min("place").alias("place"), F.count("*").alias("size")
-    )
-    in_order = lots.drop("run").repartition("arena").sortWithinPartitions("arena", "place")
-    deals = in_order.mapInArrow(partial(deal_lots, distances=distances), DEALS)
 
-    spread = deals.repartition(shuffle_partitions(legs.sparkSession))
+def _partners(deals: DataFrame, ranked: DataFrame) -> DataFrame:
+    """``posting`` and ``partner`` for both sides of every pair that the deals make."""
+    spread = deals.repartition(shuffle_partitions(deals.sparkSession))
     pairs = spread.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
     for name, is_debit in (("debit", True), ("credit", False)):
         ranks = ranked.where(F.col("is_debit") == is_debit).select("arena", "place", F.col("posting").alias(name))

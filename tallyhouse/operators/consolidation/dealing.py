@@ -8,7 +8,7 @@ import sys
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby, islice
+from itertools import chain, groupby, islice, product
 from operator import attrgetter
 
 import pyarrow as pa
@@ -25,64 +25,82 @@ _BATCH_ROWS = 10_000
 
 @dataclass
 class Lot:
-    """``size`` free postings, the first of which has rank ``place`` on its side of the arena."""
+    """``size`` free postings, the first of which has rank ``place`` on its side of the arena.
+
+    A lot that ``is_fence`` stands in for lots that the task was not given, and cannot be dealt.
+    """
 
     arena: str
     is_debit: bool
-    source_id: int
+    source_id: int | None
     day: int
     place: int
     size: int
-
-
-class _CreditQueues:
-    """The free credit lots of each day in rank order, in blocks so that a source is skipped in one step."""
-
-    def __init__(self, lots: Iterable[Lot]) -> None:
-        self._days: dict[int, deque[deque[Lot]]] = defaultdict(deque)
-        for lot in lots:
-            blocks = self._days[lot.day]
-            if not blocks or blocks[-1][0].source_id != lot.source_id:
-                blocks.append(deque())
-            blocks[-1].append(lot)
-
-    def take(self, debit: Lot, distance: int) -> tuple[int, int] | None:
-        """Place and number of the best credits that a debit lot can have, which are then no longer free."""
-        offers = []
-        for day in {debit.day - distance, debit.day + distance} & self._days.keys():
-            others = ((block[0].place, day, n) for n, block in enumerate(self._days[day]) if block[0].source_id != debit.source_id)
-            offers.extend(islice(others, 1))
-        if not offers:
-            return None
-        place, day, n = min(offers)
-        block = self._days[day][n]
-        size = min(debit.size, block[0].size, _MAX_DEAL)
-        _use(block[0], size)
-        if block[0].size == 0:
-            block.popleft()
-        if not block:
-            del self._days[day][n]
-        return place, size
-
-
-def _use(lot: Lot, size: int) -> None:
-    lot.place += size
-    lot.size -= size
-
-
-def _deal(lots: list[Lot], distances: Sequence[int]) -> Iterator[dict]:
-    credits = _CreditQueues(lot for lot in lots if not lot.is_debit)
-    for distance in distances:
-        for debit in filter(attrgetter("is_debit"), lots):
-            while debit.size and (taken := credits.take(debit, distance)):
-                place, size = taken
-                yield {"arena": debit.arena, "debit_place": debit.place, "credit_place": place, "size": size}
-                _use(debit, size)
+    is_fence: bool = False
+
+    def use(self, size: int) -> None:
+        """Take the first postings out of the lot."""
+        self.place += size
+        self.size -= size
+
+
+class _CreditQueue:
+    """One day's credit lots in rank order, in blocks so that a whole source is skipped in one step."""
+
+    def __init__(self) -> None:
+        self._blocks: deque[deque[Lot]] = deque()
+
+    def add(self, lot: Lot) -> None:
+        if not self._blocks or self._blocks[-1][0].source_id != lot.source_id:
+            self._blocks.append(deque())
+        self._blocks[-1].append(lot)
+
+    def first_not_of(self, source_id: int) -> Lot | None:
+        """The first lot that has free postings and belongs to another source."""
+        index = 0
+        while index < len(self._blocks):
+            block = self._blocks[index]
+            if not block:
+                del self._blocks[index]
+            elif block[0].size == 0:
+                block.popleft()
+            elif block[0].source_id == source_id:
+                index += 1
+            else:
+                return block[0]
+        return None
+
+
+def _deal(lots: Iterable[Lot], distances: Sequence[int]) -> Iterator[tuple]:
+    debits, queues = [], defaultdict(_CreditQueue)
+    for lot in lots:
+        if lot.is_debit:
+            debits.append(lot)
+        else:
+            queues[lot.day].add(lot)
+
+    for distance, debit in product(distances, debits):
+        while debit.size:
+            offers = (queues[day].first_not_of(debit.source_id) for day in (debit.day - distance, debit.day + distance))
+            credit = min(filter(None, offers), key=attrgetter("place"), default=None)
+            if debit.is_fence or (credit and credit.is_fence):
+                yield debit.arena, debit.place, 0, 0
+                return
+            if credit is None:
+                break
+            size = min(debit.size, credit.size, _MAX_DEAL)
+            yield debit.arena, debit.place, credit.place, size
+            debit.use(size)
+            credit.use(size)
 
 
 def deal_lots(batches: Iterator[pa.RecordBatch], distances: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """For ``mapInArrow``: match lots, sorted by arena and place, at each of the distances in turn."""
+    """For ``mapInArrow``: match lots, sorted by arena and place, at each of the distances in turn.
+
+    A deal pairs ``size`` debits with as many credits, from the given places on. A deal of size 0 says that
+    dealing reached a fence, and has to be resumed at its ``debit_place``.
+    """
     lots = (Lot(**row) for batch in batches for row in batch.to_pylist())
-    deals = chain.from_iterable(_deal(list(arena), distances) for _, arena in groupby(lots, attrgetter("arena")))
+    deals = chain.from_iterable(_deal(arena, distances) for _, arena in groupby(lots, attrgetter("arena")))
     while rows := list(islice(deals, _BATCH_ROWS)):
-        yield pa.RecordBatch.from_pylist(rows)
+        yield pa.record_batch(list(zip(*rows)), names=["arena", "debit_place", "credit_place", "size"])

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.operators.consolidation import queries
+from tallyhouse.operators.consolidation import assignment, queries
 from tallyhouse.operators.controls.duplicates import DIRECT_COMPARISON_LIMIT
 from tallyhouse.operators.controls.queries import near_duplicate_payments
 from tests.support.builders import posting, read_table, source
@@ -44,8 +44,9 @@ def test_assignment_is_the_greedy_one(spark, data):
     assert_has_records(queries.transfer_assignment(spark, data), greedy_assignment(data))
 
 
-@pytest.mark.parametrize("sources, days", [(2, 1), (3, 25), (40, 60)])
-def test_transfers_that_all_move_the_same_sum(spark, folder_with, split_hot_groups, sources, days):
+@pytest.mark.parametrize("sources, days, front_lots", [(2, 1, 499), (3, 25, 1000), (3, 12, 20), (200, 2, 40)])
+def test_transfers_that_all_move_the_same_sum(spark, folder_with, monkeypatch, sources, days, front_lots):
+    monkeypatch.setattr(assignment, "FRONT_LOTS", front_lots)
     random = Random(sources)
     debit_shares = [random.random() for _ in range(days)]
     content = []
