@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,13 @@ class FileSystem:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
 
+    def last_name(self, folder: str, suffix: str) -> str | None:
+        """The name that sorts last among a folder's entries with a suffix; None if there is none."""
+        # A glob comes back sorted, so a long listing costs no more calls into the JVM than a short one.
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        matches = self._files.globStatus(self._path(f"{literal_folder}/*{suffix}"))
+        return matches[-1].getPath().getName() if matches else None
+
     def size_of(self, folder: str) -> int:
         """The bytes in all files below a folder."""
         return self._files.getContentSummary(self._path(folder)).getLength()

@@ -87,3 +87,9 @@ def version_events() -> Column:
     opening = F.struct(F.col("version_from").alias("ledger_version"), F.lit(1).alias("sign"))
     closing = F.struct(F.col("version_to").alias("ledger_version"), F.lit(-1).alias("sign"))
     return F.inline(F.when(is_live(), F.array(opening)).otherwise(F.array(opening, closing)))
+
+
+def places_of(side: str, *owner: str) -> list[Column]:
+    """The columns that locate the posting in struct ``side``, such as ``debit_label`` and ``debit_line``."""
+    fields = [*owner, "version_from", "ledger_line", "ledger_entry"]
+    return [F.col(f"{side}.{field}").alias(f"{side}_{field.removeprefix('ledger_')}") for field in fields]

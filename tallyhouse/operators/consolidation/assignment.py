@@ -12,18 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.postings import places_of
 from tallyhouse.operators.consolidation.dealing import DEALS, deal_lots
-from tallyhouse.operators.consolidation.transfers import (
-    MAX_DAYS,
-    SUM_MOVED,
-    identify,
-    ranked_transfer_postings,
-    transfer_legs,
-)
+from tallyhouse.operators.consolidation.transfers import MAX_DAYS, SUM_MOVED, ranked_transfer_postings, transfer_legs
 from tallyhouse.plans.groups import Windows, minimum, per_group, row_count
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize, spill
-from tallyhouse.plans.skew import split_hot_groups
 from tallyhouse.session import shuffle_partitions
 
 # A task deals at most this many debit lots of an arena, and twice as many credit lots of each of its days.
@@ -50,7 +44,7 @@ def transfer_assignment(sources: DataFrame, content: DataFrame, max_days: int =
                 partners, free = partners.union(found), free.join(found, "posting", "left_anti")
 
     own = ["ledger_label", "version_from", "ledger_line", "ledger_entry", "ledger_date", "ledger_amount"]
-    return postings.join(partners, "posting", "left").select(*own, *identify("partner", "ledger_label"))
+    return postings.join(partners, "posting", "left").select(*own, *places_of("partner", "ledger_label"))
 
 
 def _arenas_at(legs: DataFrame, distance: int) -> DataFrame:

@@ -8,13 +8,14 @@ sources are compared. A thousand copies of one set of books then cost one item e
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import with_greatest
 from tallyhouse.functions.digests import content_digest, multiset_digest
 from tallyhouse.functions.postings import is_live
 from tallyhouse.operators.reports.current import with_labels
 from tallyhouse.plans.graphs import connected_components
 from tallyhouse.plans.groups import running, total
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.pairs import bundle, expand, is_mixed
+from tallyhouse.plans.pairs import Blocks, bundle, expand, is_mixed
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import CONTENT_COLUMNS
 
@@ -54,8 +55,9 @@ def shared_items(sets: DataFrame) -> DataFrame:
 def intersections(sets: DataFrame) -> DataFrame:
     """``source_a``, ``source_b`` and the number of ``shared`` items, for the pairs that share any."""
     bundles = bundle(shared_items(sets), ["item", "weight"], ["source_id"])
-    tiles = bundles.toDF("item", "weight", "a_no", "a").join(bundles.toDF("item", "weight", "b_no", "b"), ["item", "weight"])
-    pairs = expand(tiles.where("a_no <= b_no"), "a", "b").where("a.source_id < b.source_id")
+    left, right = (bundles.toDF("item", "weight", f"{side}_no", side) for side in "ab")
+    tiles = left.join(right, ["item", "weight"]).where("a_no <= b_no")
+    pairs = expand(tiles, "a", "b").where("a.source_id < b.source_id")
     return pairs.groupBy(F.col("a.source_id").alias("source_a"), F.col("b.source_id").alias("source_b")).agg(
         F.sum("weight").alias("shared")
     )
@@ -98,15 +100,15 @@ def overlap_clusters(content: DataFrame) -> DataFrame:
     commonest_first = running(held, ["source_id"], [F.desc("holders"), "item"], covered=total("weight"))
     probes = materialize(commonest_first.where("2 * covered >= size"))
 
-    fullest = held.groupBy("item").agg(F.max(F.struct("size", "source_id"))["source_id"].alias("other_id"))
+    fullest = held.groupBy("item").agg(with_greatest("source_id", "size").alias("other_id"))
     families = connected_components(_confirmed_links(lookup(probes, fullest, ["item"]), held))
     bridges = _confirmed_links(_pairs_across_clusters(probes, held, families), held)
     members = _with_cluster(sizes, connected_components(families.union(bridges)))
 
     clusters = members.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_size"), F.min(F.struct(-F.col("size"), "source_id")).alias("fullest")
+        F.count("*").alias("cluster_size"), with_greatest("source_id", "size").alias("fullest")
     )
-    is_fullest = (F.col("source_id") == F.col("fullest.source_id")).alias("is_fullest")
+    is_fullest = (F.col("source_id") == F.col("fullest")).alias("is_fullest")
     return lookup(members, clusters, ["cluster_id"]).select(
         "source_id", F.col("size").alias("contents"), "cluster_id", "cluster_size", is_fullest
     )
@@ -118,11 +120,12 @@ def _with_cluster(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _pairs_across_clusters(probes: DataFrame, held: DataFrame, components: DataFrame) -> DataFrame:
-    def bundled(rows: DataFrame, name: str) -> DataFrame:
-        bundles = bundle(_with_cluster(rows, components), ["item"], ["cluster_id", "source_id", "size"])
-        return bundles.select("item", F.col("members").alias(name))
-
-    tiles = bundled(probes, "a").join(bundled(held, "b"), "item").where(is_mixed("a", "b", "cluster_id"))
+    seekers, holders = (
+        Blocks(_with_cluster(rows, components), ["item"], ["cluster_id", "source_id", "size"])
+        for rows in (probes, held)
+    )
+    matches = seekers.named("a").join(holders.named("b"), "item").where(is_mixed("a", "b"))
+    tiles = holders.fill(seekers.fill(matches, "a"), "b")
     pairs = expand(tiles, "a", "b").where("a.cluster_id <> b.cluster_id AND a.size <= b.size")
     return pairs.select("a.source_id", F.col("b.source_id").alias("other_id"))
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import with_greatest
 from tallyhouse.functions.digests import text_digest
 from tallyhouse.functions.postings import is_live
 from tallyhouse.functions.text import plain_form, without_character
@@ -43,7 +44,6 @@ def payee_clusters(content: DataFrame, min_length: int = MIN_LENGTH_FOR_SLIPS) -
     members = payees.join(connected_components(_slip_links(long_forms)), "node", "left")
     members = members.withColumn("component", F.coalesce("component", "node"))
     clusters = members.groupBy("component").agg(
-        F.count("*").alias("spellings"),
-        F.min(F.struct(-F.col("postings"), "ledger_payee"))["ledger_payee"].alias("canonical_payee"),
+        F.count("*").alias("spellings"), with_greatest("ledger_payee", "postings").alias("canonical_payee")
     )
     return lookup(members, clusters, ["component"]).select("ledger_payee", "postings", "spellings", "canonical_payee")

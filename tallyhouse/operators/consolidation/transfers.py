@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import amount_if, sum_or_zero
-from tallyhouse.functions.postings import has, is_debit, is_live, transfer_counterparty
+from tallyhouse.functions.postings import has, is_debit, is_live, places_of, transfer_counterparty
 from tallyhouse.operators.reports.current import with_labels
-from tallyhouse.plans.pairs import bundle, expand, is_mixed
+from tallyhouse.plans.pairs import Blocks, expand, is_mixed
 from tallyhouse.schemas import JOURNAL_ORDER, POSTING_KEY
 
 # The two sides of a transfer are dated at most this many days apart.
@@ -36,12 +36,6 @@ def transfer_legs(postings: DataFrame) -> DataFrame:
     return legs.drop("ledger_date", "ledger_amount")
 
 
-def identify(side: str, owner: str) -> list[Column]:
-    """The columns that name the posting in struct ``side``, such as ``debit_label`` and ``debit_line``."""
-    fields = [owner, "version_from", "ledger_line", "ledger_entry"]
-    return [F.col(f"{side}.{field}").alias(f"{side}_{field.removeprefix('ledger_')}") for field in fields]
-
-
 def _join_nearby_days(debits: DataFrame, credits: DataFrame, max_days: int) -> DataFrame:
     """An equi-join on the credit's day, so that a common amount spreads over the calendar."""
     reaching = debits.withColumn("days_apart", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
@@ -70,23 +64,21 @@ def transfer_matches(sources: DataFrame, content: DataFrame, max_days: int = MAX
 
     mutual = candidates.withColumn("mutual", prefers("debit", "credit") & prefers("credit", "debit"))
     return mutual.where("mutual").select(
-        *identify("debit", "ledger_label"), *identify("credit", "ledger_label"), *SUM_MOVED, "days_apart"
+        *places_of("debit", "ledger_label"), *places_of("credit", "ledger_label"), *SUM_MOVED, "days_apart"
     )
 
 
 def transfer_candidates(legs: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
     """Every debit and credit among `transfer_legs` that could be one transfer, if either ``is_new``."""
-    bundles = bundle(legs, [*SUM_MOVED, "day", "is_debit", "is_new"], POSTING_KEY)
-
-    def side(name: str, condition: str) -> DataFrame:
-        return bundles.where(condition).select(
-            *SUM_MOVED, "day", F.col("members").alias(name), F.col("is_new").alias(f"{name}_is_new")
-        )
+    blocks = Blocks(legs, [*SUM_MOVED, "day", "is_debit", "is_new"], POSTING_KEY)
+    debits = blocks.named("debit").where("is_debit").select(*SUM_MOVED, "day", "debit")
+    credits = blocks.named("credit").where("NOT is_debit").select(*SUM_MOVED, "day", "credit")
+    nearby = _join_nearby_days(debits, credits, max_days)
+    matches = nearby.where(F.expr("debit.is_new OR credit.is_new") & is_mixed("debit", "credit"))
 
-    tiles = _join_nearby_days(side("debit", "is_debit"), side("credit", "NOT is_debit"), max_days)
-    tiles = tiles.where("debit_is_new OR credit_is_new").where(is_mixed("debit", "credit", "source_id"))
+    tiles = blocks.fill(blocks.fill(matches, "debit"), "credit")
     pairs = expand(tiles, "debit", "credit").where("debit.source_id <> credit.source_id")
-    return pairs.select(*identify("debit", "source_id"), *identify("credit", "source_id"), *SUM_MOVED, "days_apart")
+    return pairs.select(*places_of("debit", "source_id"), *places_of("credit", "source_id"), *SUM_MOVED, "days_apart")
 
 
 def transfer_reconciliation(sources: DataFrame, content: DataFrame) -> DataFrame:

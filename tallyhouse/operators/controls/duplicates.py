@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.digests import content_digest, multiset_digest
-from tallyhouse.functions.postings import has, is_live, is_payment
+from tallyhouse.functions.postings import has, is_live, is_payment, places_of
 from tallyhouse.functions.text import plain_form, without_character
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.pairs import bundle, expand
+from tallyhouse.plans.pairs import Blocks, expand
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import JOURNAL_ORDER
 
@@ -57,29 +57,20 @@ def near_duplicate_payments(content: DataFrame, max_days: int = 5, max_edits: in
     # Most charges occur on one line only, and can be in no pair.
     repeated = payments.groupBy(*_CHARGE).agg((F.min("ledger_line") < F.max("ledger_line")).alias("repeated"))
     suspects = materialize(lookup(payments, repeated.where("repeated"), _CHARGE, "left_semi"))
-    bundles = materialize(bundle(suspects, [*_CHARGE, "form", "day"], JOURNAL_ORDER))
-    similar = _similar_payees(materialize(bundles.select(*_CHARGE, "form").distinct()), max_edits)
+    blocks = Blocks(suspects, [*_CHARGE, "form", "day"], JOURNAL_ORDER)
+    similar = _similar_payees(materialize(suspects.select(*_CHARGE, "form").distinct()), max_edits)
 
     def period(day: Column) -> Column:
         """Periods are so long that the days within reach of any day fall into at most two."""
         return F.floor(day / (2 * max_days + 1))
 
-    in_reach = F.explode(F.sequence(period(F.col("day") - max_days), period(F.col("day") + max_days)))
-    first = lookup(bundles, similar, [*_CHARGE, "form"]).withColumnRenamed("members", "a").withColumn("period", in_reach)
-    second = bundles.select(*_CHARGE, "form", "day", period(F.col("day")), "members")
-    second = second.toDF(*_CHARGE, "other_form", "other_day", "period", "b")
-    tiles = first.join(second, [*_CHARGE, "other_form", "period"]).withColumn("days_apart", F.expr("abs(day - other_day)"))
-    tiles = tiles.where(F.col("days_apart") <= max_days)
-    tiles = tiles.where(F.element_at("a", 1)["ledger_line"] < F.element_at("b", -1)["ledger_line"])
+    day = F.col("day")
+    in_reach = F.explode(F.sequence(period(day - max_days), period(day + max_days)))
+    first = lookup(blocks.named("a"), similar, [*_CHARGE, "form"]).withColumn("period", in_reach)
+    second = blocks.named("b").select(*_CHARGE, F.col("form").alias("other_form"), period(day).alias("period"), "b")
+    near = first.join(second, [*_CHARGE, "other_form", "period"]).withColumn("days_apart", F.expr("abs(a.day - b.day)"))
+    matches = near.where((F.col("days_apart") <= max_days) & (F.col("a.low") < F.col("b.high")))
+
+    tiles = blocks.fill(blocks.fill(matches, "a"), "b")
     pairs = expand(tiles, "a", "b").where("a.ledger_line < b.ledger_line")
-    return pairs.select(
-        "source_id",
-        *[
-            F.col(f"{side}.{column}").alias(f"{side}_{column.removeprefix('ledger_')}")
-            for side in "ab"
-            for column in ("version_from", "ledger_line", "ledger_entry")
-        ],
-        "ledger_amount",
-        "days_apart",
-        "edits",
-    )
+    return pairs.select("source_id", *places_of("a"), *places_of("b"), "ledger_amount", "days_apart", "edits")

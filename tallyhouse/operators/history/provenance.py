@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import newest_version
 from tallyhouse.functions.digests import content_digest
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.postings import has, is_live
@@ -65,7 +66,7 @@ def booking_lag(versions: DataFrame, content: DataFrame) -> DataFrame:
 
 def source_freshness(sources: DataFrame, versions: DataFrame, requests: DataFrame, today: date) -> DataFrame:
     """For every source: its newest version, its longest pause between versions and its waiting loads."""
-    newest = [F.max("ledger_version").alias("ledger_version"), F.max_by("created_on", "ledger_version").alias("created_on")]
+    newest = newest_version()
     days = versions.groupBy("source_id", utc_date("created_on").alias("day")).agg(F.count("*").alias("made"), *newest)
     gap = F.datediff("day", F.lag("day").over(Window.partitionBy("source_id").orderBy("day")))
     loaded = (

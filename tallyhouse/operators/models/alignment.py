@@ -1,14 +1,17 @@
 """Mapping every source's accounts onto one chart of accounts, which is itself read off the books.
 
 The chart is the part of the account tree that many sources use, whatever their case and spacing. An
-account that is on the chart, or below one of its leaves, is placed by its name. These accounts then teach
+account that is on the chart, or below one of its leaves, is settled by its name. The settled accounts teach
 where on the chart each payee's debits and credits go. Any other account is placed at the deepest node for
 which most of the evidence speaks: that of its payees and that of the names in its path.
+
+A node of the tree is a list of plain names, and an account's anchor is its deepest node on the chart.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import with_greatest
 from tallyhouse.functions.postings import has, is_debit, is_live
 from tallyhouse.functions.text import plain_form
 from tallyhouse.plans.joins import flag_members, lookup
@@ -18,6 +21,7 @@ from tallyhouse.plans.scratch import materialize
 _MIN_CLUE_SHARE = 0.2
 _MIN_CONFIDENCE = 0.5
 _ACCOUNT = ["source_id", "ledger_account"]
+_CLUE = ["kind", "clue"]
 
 
 def chart_alignment(content: DataFrame, min_source_share: float = 0.1) -> DataFrame:
@@ -27,79 +31,98 @@ def chart_alignment(content: DataFrame, min_source_share: float = 0.1) -> DataFr
     nearest chart account above it) or ``none``, in which case there is no standard account.
     """
     postings = content.where(is_live() & has("ledger_account"))
-    accounts = materialize(postings.groupBy(*_ACCOUNT).agg(F.count("*").alias("postings")))
-    chart = materialize(standard_chart(accounts, min_source_share))
+    counted = postings.groupBy(*_ACCOUNT).agg(F.count("*").alias("postings"))
+    accounts = materialize(counted.withColumn("names", F.split(plain_form("ledger_account"), " ?: ?")))
+    chart = materialize(_standard_chart(accounts, min_source_share))
+    anchored = materialize(_anchor(accounts, chart))
+
+    payees = materialize(lookup(_payee_clues(postings), anchored, _ACCOUNT))
+    votes = materialize(_learn_votes(payees.where("settled"), chart))
+    evidence = payees.unionByName(_name_clues(anchored)).where("NOT settled")
+    placed = anchored.join(_best_nodes(evidence, votes), _ACCOUNT, "left")
+
+    basis = F.when(F.col("anchor") == F.col("names"), "name").when(has("node"), "learned").when(has("anchor"), "parent")
+    decided = placed.withColumns(
+        {
+            "basis": basis.otherwise("none"),
+            "node": F.coalesce("node", "anchor"),
+            "confidence": F.coalesce("confidence", has("anchor").cast("double")),
+        }
+    )
+    spelt = lookup(decided, chart, ["node"], "left")
+    return spelt.select(*_ACCOUNT, "postings", "standard_account", "basis", "confidence")
 
-    above = lookup(_with_nodes(accounts, _names()), chart, ["node"], "left")
-    anchor = F.max(F.when(has("standard_account"), F.struct("node", "is_leaf")))
-    anchored = above.groupBy(*_ACCOUNT, "postings").agg(anchor["node"].alias("anchor"), anchor["is_leaf"].alias("below_leaf"))
-    on_chart = F.col("anchor").eqNullSafe(_names())
-    anchored = materialize(anchored.withColumn("settled", on_chart | F.col("below_leaf").eqNullSafe(True)))
 
-    placed = anchored.join(_learned_places(postings, anchored, chart), _ACCOUNT, "left")
-    basis = F.when(on_chart, "name").when(has("node"), "learned").when(has("anchor"), "parent").otherwise("none")
-    placed = placed.withColumns({"basis": basis, "node": F.coalesce("node", "anchor")})
-    confidence = F.coalesce("confidence", has("anchor").cast("double")).alias("confidence")
-    return lookup(placed, chart, ["node"], "left").select(*_ACCOUNT, "postings", "standard_account", "basis", confidence)
+def _with_nodes(rows: DataFrame, path: str) -> DataFrame:
+    """Repeat each row for every ``node`` on the way from the top of the tree down to ``path``."""
+    levels = rows.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(path))))
+    return levels.withColumn("node", F.slice(path, 1, F.col("depth"))).drop("depth")
 
 
-def standard_chart(accounts: DataFrame, min_source_share: float) -> DataFrame:
-    """Each widely used ``node``, a list of plain names, with its usual spelling and whether it ``is_leaf``."""
+def _standard_chart(accounts: DataFrame, min_source_share: float) -> DataFrame:
+    """Each widely used ``node``, with its usual spelling, its number of ``sources`` and ``has_children``."""
     needed = max(2, min_source_share * accounts.select("source_id").distinct().count())
-    spelling = F.array_join(F.slice(F.split("ledger_account", ":"), 1, F.size("node")), ":").alias("spelling")
-    uses = _with_nodes(accounts, _names()).select("node", spelling, "source_id", (F.col("node") == _names()).alias("direct"))
-    nodes = uses.groupBy("node", "source_id").agg(F.max("direct").alias("direct")).groupBy("node").agg(
-        F.count("*").alias("sources"), F.count_if("direct").alias("direct_sources")
+    uses = _with_nodes(accounts, "names")
+    nodes = uses.groupBy("node").agg(
+        F.count_distinct("source_id").alias("sources"),
+        F.count_distinct(F.when(F.col("node") == F.col("names"), F.col("source_id"))).alias("posting_sources"),
     )
     common = materialize(nodes.where(F.col("sources") >= needed).withColumn("root", F.col("node")[0]))
     # A top name that many stray into, without agreeing on any account below it, is not part of the chart.
-    roots = common.where(F.col("direct_sources") >= needed).select("root").distinct()
+    roots = common.where(F.col("posting_sources") >= needed).select("root").distinct()
     parents = common.select(F.slice("node", 1, F.size("node") - 1)).distinct()
     chart = flag_members(lookup(common, roots, ["root"]), "node", parents, "has_children")
 
-    usual = F.min(F.struct(-F.col("count"), "spelling"))["spelling"].alias("standard_account")
-    spellings = uses.groupBy("node", "spelling").count().groupBy("node").agg(usual)
-    return chart.join(spellings, "node").select("node", "standard_account", "sources", (~F.col("has_children")).alias("is_leaf"))
+    spelling = F.array_join(F.slice(F.split("ledger_account", ":"), 1, F.size("node")), ":").alias("spelling")
+    spellings = lookup(uses, chart, ["node"]).groupBy("node", "sources", "has_children", spelling).count()
+    usual = with_greatest("spelling", "count").alias("standard_account")
+    return spellings.groupBy("node", "sources", "has_children").agg(usual)
+
 
+def _anchor(accounts: DataFrame, chart: DataFrame) -> DataFrame:
+    """Add each account's ``anchor``, which may be null, and whether that has ``settled`` its place."""
+    above = lookup(_with_nodes(accounts, "names"), chart, ["node"], "left")
+    settles = has("sources") & ((F.col("node") == F.col("names")) | ~F.col("has_children"))
+    return above.groupBy(*accounts.columns).agg(
+        F.max(F.when(has("sources"), F.col("node"))).alias("anchor"), F.bool_or(settles).alias("settled")
+    )
 
-def _names() -> Column:
-    return F.split(plain_form("ledger_account"), " ?: ?")
 
+def _payee_clues(postings: DataFrame) -> DataFrame:
+    """How often each account is debited or credited for each payee."""
+    clue = F.concat(F.when(is_debit(), "+").otherwise("-"), plain_form("ledger_payee")).alias("clue")
+    return postings.where(F.trim("ledger_payee") != "").groupBy(*_ACCOUNT, F.lit("payee").alias("kind"), clue).count()
 
-def _with_nodes(rows: DataFrame, names: Column) -> DataFrame:
-    """Repeat each row for every ``node`` on the way from the top of the tree down to ``names``."""
-    paths = rows.withColumn("node", names)
-    levels = paths.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("node"))))
-    return levels.withColumn("node", F.slice("node", 1, F.col("depth"))).drop("depth")
 
+def _name_clues(anchored: DataFrame) -> DataFrame:
+    """The names of each account that its anchor does not account for."""
+    rest = F.array_except("names", F.coalesce("anchor", F.array()))
+    return anchored.withColumn("clue", F.explode(rest)).withColumns({"kind": F.lit("name"), "count": F.lit(1)})
 
-def _learned_places(postings: DataFrame, anchored: DataFrame, chart: DataFrame) -> DataFrame:
-    """``node`` and ``confidence`` for the unsettled accounts that evidence takes below their anchor."""
-    clue = ["kind", "clue"]
-    use = F.concat(F.when(is_debit(), "+").otherwise("-"), plain_form("ledger_payee"))
-    named = postings.where(F.trim("ledger_payee") != "")
-    payees = named.groupBy(*_ACCOUNT, F.lit("payee").alias("kind"), use.alias("clue")).count()
-    payees = materialize(lookup(payees, anchored, _ACCOUNT))
 
+def _learn_votes(settled_payees: DataFrame, chart: DataFrame) -> DataFrame:
+    """The ``share`` of each clue's uses that lies at or below a ``node``."""
     chart_names = chart.select(F.lit("name"), F.element_at("node", -1), "node", "sources")
-    examples = payees.where("settled").select(*clue, "anchor", "count").union(chart_names)
-    totals = materialize(examples.groupBy(*clue).agg(F.sum("count").alias("uses")))
-    at_nodes = _with_nodes(examples, F.col("anchor")).groupBy(*clue, "node").agg(F.sum("count").alias("here"))
-    votes = at_nodes.join(totals, clue).select(*clue, "node", F.expr("here / uses").alias("share"))
+    examples = settled_payees.select(*_CLUE, "anchor", "count").union(chart_names)
+    everywhere = examples.groupBy(*_CLUE).agg(F.sum("count").alias("uses"))
+    at_nodes = _with_nodes(examples, "anchor").groupBy(*_CLUE, "node").agg(F.sum("count").alias("here"))
+    return at_nodes.join(everywhere, _CLUE).select(*_CLUE, "node", F.expr("here / uses").alias("share"))
+
+
+def _is_below_anchor() -> Column:
+    return ~has("anchor") | F.expr("size(node) > size(anchor) AND slice(node, 1, size(anchor)) = anchor")
 
-    unmatched_names = F.array_except(_names(), F.coalesce("anchor", F.array()))
-    names = anchored.where("NOT settled").withColumns({"kind": F.lit("name"), "count": F.lit(1)})
-    evidence = payees.where("NOT settled").unionByName(names.withColumn("clue", F.explode(unmatched_names)))
-    known = materialize(lookup(evidence, totals, clue, "left_semi"))
 
+def _best_nodes(evidence: DataFrame, votes: DataFrame) -> DataFrame:
+    """``node`` and ``confidence`` for the accounts that the evidence takes further than their anchor."""
+    known = materialize(lookup(evidence, votes.select(*_CLUE).distinct(), _CLUE, "left_semi"))
     # Each kind of evidence that an account has gets an equal say, shared among its clues by their use.
     kinds = known.groupBy(*_ACCOUNT, "kind").agg(F.sum("count").alias("of_kind"))
     kinds = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy(*_ACCOUNT)))
-    ballots = lookup(lookup(known, kinds, [*_ACCOUNT, "kind"]), votes.where(F.col("share") >= _MIN_CLUE_SHARE), clue)
-    below_anchor = ~has("anchor") | F.expr("size(node) > size(anchor) AND slice(node, 1, size(anchor)) = anchor")
-    scores = ballots.where(below_anchor).groupBy(*_ACCOUNT, "node").agg(
-        F.round(F.sum(F.expr("share * count / of_kind / kinds")), 6).alias("confidence")
-    )
+    weighted = lookup(known, kinds, [*_ACCOUNT, "kind"]).withColumn("say", F.expr("count / of_kind / kinds"))
+
+    ballots = lookup(weighted, votes.where(F.col("share") >= _MIN_CLUE_SHARE), _CLUE).where(_is_below_anchor())
+    scores = ballots.groupBy(*_ACCOUNT, "node").agg(F.round(F.sum(F.expr("say * share")), 6).alias("confidence"))
     deepest = F.max(F.struct(F.size("node"), "confidence", "node")).alias("best")
     best = scores.where(F.col("confidence") > _MIN_CONFIDENCE).groupBy(*_ACCOUNT).agg(deepest)
     return best.select(*_ACCOUNT, "best.node", "best.confidence")

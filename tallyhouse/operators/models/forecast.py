@@ -31,7 +31,9 @@ def expense_forecast(content: DataFrame, year: int) -> DataFrame:
     """Predict each month of ``year`` from the years before it, beside what was spent then and a year earlier."""
     payments = content.where(is_payment() & in_home_currency() & has("ledger_date"))
     months = payments.groupBy(
-        account_group().alias("expense_group"), F.year("ledger_date").alias("year"), F.month("ledger_date").alias("month")
+        account_group().alias("expense_group"),
+        F.year("ledger_date").alias("year"),
+        F.month("ledger_date").alias("month"),
     )
     spending = materialize(months.agg(F.sum("ledger_amount").alias("spent")))
 
@@ -70,7 +72,8 @@ def _history(spending: DataFrame, last_year: int) -> DataFrame:
 def _yearly_growth(history: DataFrame) -> float:
     """The median growth from year to year of the groups that existed in both."""
     levels = history.where("month = 1").withColumn("earlier", F.lag("level").over(_per_group().orderBy("year")))
-    ratios = levels.where(has("earlier")).groupBy("year").agg(F.try_divide(F.sum("level"), F.sum("earlier")).alias("ratio"))
+    ratio = F.try_divide(F.sum("level"), F.sum("earlier")).alias("ratio")
+    ratios = levels.where(has("earlier")).groupBy("year").agg(ratio)
     growth = ratios.agg(F.coalesce(F.median("ratio"), F.lit(1.0))).first()[0]
     return min(max(growth, _GROWTH_RANGE[0]), _GROWTH_RANGE[1])
 

@@ -65,8 +65,8 @@ def _refine(points: DataFrame, assigned: DataFrame, segments: int) -> DataFrame:
         unsettled = F.sum(F.when(F.col("nearest") != F.col("segment"), F.col("weight")).otherwise(0))
         share, used = measured.agg(unsettled / F.sum("weight"), F.collect_set("segment")).first()
         if empty := set(range(segments)).difference(used):
-            farthest = measured.orderBy(F.desc("distance"), "profile").limit(1).select("profile", F.lit(min(empty)).alias("next"))
-            moved = measured.join(farthest, "profile", "left")
+            farthest = measured.orderBy(F.desc("distance"), "profile").limit(1)
+            moved = measured.join(farthest.select("profile", F.lit(min(empty)).alias("next")), "profile", "left")
             assigned = moved.select("profile", "weight", F.coalesce("next", "segment").alias("segment"))
         elif share > _UNSETTLED_SHARE:
             assigned = measured.select("profile", "weight", F.col("nearest").alias("segment"))
@@ -85,8 +85,8 @@ def _measure(points: DataFrame, assigned: DataFrame, segments: int) -> DataFrame
 
     # |p - c|^2 = |c|^2 + the sum of p * (p - 2c), which needs only the groups that the profile has.
     squares = [lengths[n] + F.sum(F.col("share") * (F.col("share") - 2 * F.col("centre")[n])) for n in range(segments)]
-    profiles = lookup(placed, centres, ["group"]).groupBy("profile", "weight", "segment").agg(F.array(*squares).alias("squares"))
+    profiles = lookup(placed, centres, ["group"]).groupBy(*assigned.columns).agg(F.array(*squares).alias("squares"))
     own, least = F.get("squares", "segment"), F.array_min("squares")
     nearest = F.when(own - least < 1e-12, F.col("segment")).otherwise(F.array_position("squares", least) - 1)
     distance = F.sqrt(F.greatest(own, F.lit(0.0)))
-    return profiles.select("profile", "weight", "segment", nearest.cast("int").alias("nearest"), distance.alias("distance"))
+    return profiles.select(*assigned.columns, nearest.cast("int").alias("nearest"), distance.alias("distance"))

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import with_greatest
 from tallyhouse.functions.postings import account_group, has, is_expense, is_live
 from tallyhouse.functions.text import words
 from tallyhouse.plans.joins import lookup
@@ -43,7 +44,7 @@ def fit_clues(training: DataFrame) -> DataFrame:
     """``clue``, its ``suggested_group`` and ``reliability``, from postings with a ``booked_group``."""
     seen = training.select("booked_group", F.explode(_clues()).alias("clue")).groupBy("clue", "booked_group").count()
     return seen.groupBy("clue").agg(
-        F.min(F.struct(-F.col("count"), "booked_group"))["booked_group"].alias("suggested_group"),
+        with_greatest("booked_group", "count").alias("suggested_group"),
         # One imagined counter-example keeps a clue that was seen once from looking certain.
         (F.max("count") / (F.sum("count") + 1)).alias("reliability"),
     )

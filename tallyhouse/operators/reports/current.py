@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import newest_version
 from tallyhouse.functions.postings import is_live, ledger_month
 from tallyhouse.plans.joins import lookup
 from tallyhouse.schemas import BALANCE, REPORT_TABLES, TOTAL
@@ -17,9 +18,7 @@ def with_labels(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 def newest_versions(sources: DataFrame, versions: DataFrame) -> DataFrame:
     """Label, highest version and its time, for each listed source that has a version."""
-    newest = versions.groupBy("source_id").agg(
-        F.max("ledger_version").alias("ledger_version"), F.max_by("created_on", "ledger_version").alias("created_on")
-    )
+    newest = versions.groupBy("source_id").agg(*newest_version())
     return newest.join(sources.select("source_id", "ledger_label"), "source_id")
 
 

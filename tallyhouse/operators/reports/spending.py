@@ -14,7 +14,6 @@ from tallyhouse.functions.postings import (
     ledger_month,
 )
 from tallyhouse.plans.groups import Windows, per_group, total
-from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.pairs import expand, pack
 
 

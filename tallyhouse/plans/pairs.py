@@ -1,8 +1,9 @@
 """Results that list pairs of rows.
 
-Some reports must name every pair from two matching groups, so their size is given by the data. What
-can be chosen is where the pairs are made. Groups are packed into bundles of bounded size, bundles are
-matched instead of rows, and the resulting tiles are dealt out over the cluster before they are expanded.
+Some reports must name every pair from two matching groups, so their size is given by the data. What can
+be chosen is where the pairs are made, and that no others are. Groups are packed into bundles of bounded
+size, bundles are matched instead of rows, and the resulting tiles are dealt out over the cluster before
+they are expanded.
 """
 
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.groups import Windows, per_group, row_count
+from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.session import shuffle_partitions
 
 BUNDLE_ROWS = 256
@@ -32,13 +35,36 @@ def bundle(rows: DataFrame, by: Sequence[str], members: Sequence[str]) -> DataFr
     return per_group(rows, by, lambda part, windows: pack(part, windows, by, members))
 
 
-def is_mixed(left: str, right: str, field: str) -> Column:
-    """Whether two bundles hold more than one value of ``field``, by which both must be sorted first."""
-    ends = [F.element_at(side, end)[field] for side in (left, right) for end in (1, -1)]
-    return F.least(*ends) != F.greatest(*ends)
-
-
 def expand(tiles: DataFrame, left: str, right: str) -> DataFrame:
     """Replace two bundle columns by their members, with one row per pair of members."""
     dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession))
     return dealt.withColumn(left, F.explode(left)).withColumn(right, F.explode(right))
+
+
+class Blocks:
+    """Groups of rows that pair up only where they differ in the first of their ``members`` columns.
+
+    All bundles of a group that span the same values of that column form one block. A great many rows with
+    one value, which make no pair among themselves, are thus ruled out by a single comparison.
+    """
+
+    def __init__(self, rows: DataFrame, by: Sequence[str], members: Sequence[str]) -> None:
+        low, high = (F.element_at("members", end)[members[0]] for end in (1, -1))
+        block = F.struct(*by, low.alias("low"), high.alias("high"))
+        self._by = by
+        self._bundles = materialize(bundle(rows, by, members).select(block.alias("block"), "members"))
+
+    def named(self, name: str) -> DataFrame:
+        """One row per block: the ``by`` columns, and a struct ``name`` of these with ``low`` and ``high``."""
+        blocks = self._bundles.select(F.col("block").alias(name)).distinct()
+        return blocks.select(*[f"{name}.{column}" for column in self._by], name)
+
+    def fill(self, matches: DataFrame, name: str) -> DataFrame:
+        """Replace the block in column ``name`` by each of its bundles. Filling both sides makes tiles."""
+        filled = lookup(self._bundles.withColumnRenamed("block", name), matches, [name])
+        return filled.drop(name).withColumnRenamed("members", name)
+
+
+def is_mixed(left: str, right: str) -> Column:
+    """Whether two blocks hold more than one value between them."""
+    return F.least(f"{left}.low", f"{right}.low") != F.greatest(f"{left}.high", f"{right}.high")

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.sources import register, staged, text_files
-from tallyhouse.sources.journal import ParsedJournals, parse_journals
-from tallyhouse.sources.journal_extended import parse_extended_journals
+from tallyhouse.sources.journals.extended import parse_extended_journals
+from tallyhouse.sources.journals.lines import ParsedJournals
+from tallyhouse.sources.journals.strict import parse_journals
 from tallyhouse.sources.tables import open_tables
 
 

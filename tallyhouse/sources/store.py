@@ -126,10 +126,10 @@ class TableStore:
 
     def current(self) -> Edition:
         """The newest complete edition. It has number 0 and no tables if nothing was written yet."""
-        names = self._files.names_in(f"{self.location}/{_MANIFESTS}")
-        number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
-        if number == 0:
+        newest = self._files.last_name(f"{self.location}/{_MANIFESTS}", ".json")
+        if newest is None:
             return Edition(self.spark, self.location, 0, {}, {})
+        number = int(newest.removesuffix(".json"))
         manifest = json.loads(self._files.read_text(self._manifest(number)))
         tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
         return Edition(self.spark, self.location, number, tables, manifest["marks"])
@@ -149,7 +149,10 @@ class TableStore:
             raise ConcurrentWriteError(f"Edition {draft.number} of {self.location} exists already")
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced contents and stopped runs. Deleting them is left to the store's owner."""
+        """Folders of replaced contents and stopped runs.
+
+        Deleting them is left to the store's owner, who knows when no run and no older reader needs them.
+        """
         edition = self.current()
         return sorted(
             f"{self.location}/{name}/{folder}"

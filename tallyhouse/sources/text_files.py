@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import FileSystem
 from tallyhouse.functions.money import or_zero
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -104,7 +106,8 @@ def unpack_texts(texts: DataFrame, text_column: str, folder: str, extension: str
     Spark's text writer would add a line end, so the tasks write through Arrow's file systems. Each file
     gets its name only when it is complete, which makes a repeated or lost task harmless.
     """
-    uri = folder.replace("s3a://", "s3://", 1)
+    address = FileSystem(texts.sparkSession, folder).absolute(folder)
+    uri = quote(address.replace("s3a://", "s3://", 1), safe=":/@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = ArrowFileSystem.from_uri(uri)

@@ -15,7 +15,11 @@ from tallyhouse.sources.store import Draft, TableStore
 # A table that grows by one folder per batch is folded into one when it has this many.
 MAX_FOLDERS = 32
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it is kept on disk rather than on the heap, and checkpointed by its changes.
+_STATE_STORE_DEFAULTS = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -46,9 +50,8 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as ``"1 minute"``. Without one, catch up and stop."""
-        # State is never evicted, so it is kept on disk rather than on the heap.
-        set_default(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
-        set_default(stream.sparkSession, "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        for option, value in _STATE_STORE_DEFAULTS.items():
+            set_default(stream.sparkSession, f"spark.sql.streaming.stateStore.{option}", value)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=f"{self.store.location}/_checkpoints/{self.name}")
@@ -84,9 +87,8 @@ class TableJob(StreamingJob):
                 batch.write.format("noop").mode("append").save()
 
 
-def append_and_fold(draft: Draft, name: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> None:
-    """Append rows to a table that is read through ``fold``, and now and then store it folded."""
-    draft.append(**{name: rows})
+def fold_if_due(draft: Draft, name: str, fold: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace a table by its ``fold``, which must mean the same to readers, once it has many folders."""
     if len(draft.paths(name)) >= MAX_FOLDERS:
         draft.replace(**{name: fold(draft.read(name))})
 
@@ -98,7 +100,8 @@ class UpsertJob(TableJob):
     output_mode = "update"
 
     def write(self, draft: Draft, batch: DataFrame) -> None:
-        append_and_fold(draft, self.name, batch.withColumn("edition", F.lit(draft.number)), self._newest)
+        draft.append(**{self.name: batch.withColumn("edition", F.lit(draft.number))})
+        fold_if_due(draft, self.name, self._newest)
 
     def groups(self) -> DataFrame:
         """The stored aggregate, with one row per group."""

@@ -12,7 +12,7 @@ from tallyhouse.plans.scratch import materialize, spill
 from tallyhouse.schemas import CONTENT_COLUMNS, REGISTER_FIELDS, TOTAL
 from tallyhouse.sources.staged import cast_rows
 from tallyhouse.sources.store import Draft
-from tallyhouse.streaming.job import StreamingJob, TableJob, append_and_fold
+from tallyhouse.streaming.job import StreamingJob, TableJob, fold_if_due
 from tallyhouse.warehouse.loader import apply_loads
 from tallyhouse.warehouse.snapshots import from_staged_rows
 from tallyhouse.warehouse.storage import Warehouse
@@ -67,8 +67,9 @@ class RegisterValidation(TableJob):
                 F.when(is_bad, F.struct("row_pos", *REGISTER_FIELDS)).alias("raw"),
             )
         )
-        draft.append(quarantine=rows.where("bad_rows > 0").select("load_id", "raw.*"))
-        append_and_fold(draft, self.name, self._per_load(rows), self._per_load)
+        bad_rows = rows.where("bad_rows > 0").select("load_id", "raw.*")
+        draft.append(quarantine=bad_rows, **{self.name: self._per_load(rows)})
+        fold_if_due(draft, self.name, self._per_load)
 
     def result(self) -> DataFrame:
         """Counts and sums for each load, and whether it is ``loadable`` so far."""

@@ -17,7 +17,7 @@ from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize, spill
 from tallyhouse.schemas import BALANCE, SERIES, TOTAL
 from tallyhouse.sources.store import Draft, TableStore
-from tallyhouse.streaming.job import TableJob, UpsertJob
+from tallyhouse.streaming.job import TableJob, UpsertJob, fold_if_due
 
 
 class MonthlySummary(UpsertJob):
@@ -86,7 +86,9 @@ class TransferCandidates(TableJob):
         draft.declare("transfer_legs", arrived.schema)
         waiting = lookup(draft.read("transfer_legs"), arrived.select(*SUM_MOVED).distinct(), SUM_MOVED, "left_semi")
         legs = arrived.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
-        draft.append(transfer_legs=arrived, transfer_candidates=transfer_candidates(legs))
+        draft.append(transfer_legs=arrived, **{self.name: transfer_candidates(legs)})
+        for name in ("transfer_legs", self.name):
+            fold_if_due(draft, name, lambda rows: rows.hint("rebalance"))
 
     def result(self) -> DataFrame:
         """All pairs found so far."""

@@ -19,8 +19,9 @@ versioned   a new version was made
 import getpass
 import logging
 import socket
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from tallyhouse.functions.postings import has
 from tallyhouse.plans.groups import number_rows
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize
-from tallyhouse.schemas import LOAD_REQUESTS
+from tallyhouse.schemas import LOAD_REQUESTS, POSTING_KEY
 from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.text_files import read_file
@@ -95,10 +96,7 @@ def load_file(
 def register_sources(warehouse: Warehouse, requests: DataFrame) -> None:
     """Make a source of every requested label that is none yet, without waiting for its load."""
     with warehouse.transaction() as draft:
-        sources = draft.read("ledger_sources")
-        added = records.new_sources(sources, requests, records.highest(sources, "source_id"))
-        if not added.isEmpty():
-            draft.append(ledger_sources=added)
+        _register_labels(draft, requests, ["ledger_sources"])
 
 
 def _apply(draft: Draft, loads: DataFrame, postings: DataFrame, progress: Callable[[str], None]) -> None:
@@ -107,7 +105,8 @@ def _apply(draft: Draft, loads: DataFrame, postings: DataFrame, progress: Callab
     changes = plan_changes(accepted, postings, tables.sources, tables.content)
     last_version = records.highest(tables.versions, "ledger_version")
     versions = number_rows(count_changes(changes), ["load_id"], "ledger_version", last_version)
-    _register_labels(draft, accepted)
+    # Rows whose source was lost still carry its id, which the books of a new source must not inherit.
+    _register_labels(draft, accepted, ["ledger_sources", "ledger_versions", "ledger_content"])
     log = materialize(_log_rows(loads, versions, tables.sources))
     versioned = log.where(has("ledger_version"))
     progress("changes planned")
@@ -141,11 +140,12 @@ def _check_inputs(pending: DataFrame, brought: Snapshots, allow_empty: bool) ->
     return loads.withColumn("refusal", refusal).fillna(0, ["row_count", "accounts"])
 
 
-def _register_labels(draft: Draft, accepted: DataFrame) -> None:
-    # Rows whose source was lost still carry its id, which a new source must not inherit.
-    sources, versions, content = (draft.read(f"ledger_{name}") for name in ("sources", "versions", "content"))
-    in_use = sources.select("source_id").union(versions.select("source_id")).union(content.select("source_id"))
-    draft.append(ledger_sources=records.new_sources(sources, accepted, records.highest(in_use, "source_id")))
+def _register_labels(draft: Draft, requests: DataFrame, id_holders: Sequence[str]) -> None:
+    """Add the unknown labels as sources, with ids above all that the ``id_holders`` tables have."""
+    unknown = materialize(records.unknown_labels(draft.read("ledger_sources"), requests))
+    if not unknown.isEmpty():
+        ids = reduce(DataFrame.union, [draft.read(name).select("source_id") for name in id_holders])
+        draft.append(ledger_sources=number_rows(unknown, ["load_id"], "source_id", records.highest(ids, "source_id")))
 
 
 def _log_rows(loads: DataFrame, versions: DataFrame, sources: DataFrame) -> DataFrame:
@@ -168,7 +168,10 @@ def _write_postings(draft: Draft, changes: DataFrame, versioned: DataFrame) -> N
     )
     dated = lookup(changes, closers, ["closed_by"], "left")
     opened = lookup(dated.drop("source_id", "version_from"), openers, ["opened_by"])
-    draft.append(
-        ledger_content=opened.select("source_id", "version_from", "version_to", "ledger_line", "ledger_entry", "content.*"),
-        posting_closures=dated.where(~has("opened_by")),
-    )
+    stored = opened.select(*POSTING_KEY, "version_to", "content.*")
+    draft.append(ledger_content=_by_source(stored), posting_closures=_by_source(dated.where(~has("opened_by"))))
+
+
+def _by_source(rows: DataFrame) -> DataFrame:
+    """Lay rows out in files of even size in which a source lies together, so that later loads can skip it."""
+    return rows.hint("rebalance", "source_id").sortWithinPartitions(*POSTING_KEY)

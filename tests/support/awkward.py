@@ -16,22 +16,27 @@ LABELS = ["head office", "club", "Club", "club ", "o'neil's", "société", "lab:
 UNLISTED_SOURCE = len(LABELS) + 1
 
 _PAYEES = [
-    None, "", "  ", "Corner Shop", "corner  shop ", "Cörner Shop", "Corner Shp", "Northern Railways", "northern railway",
-    "Northern Rallways", "Northern Rallwayz", "Northern \U0001f686ailways", 'The "Best" Café', "Café du Nord",
+    None, "", "  ", "Corner Shop", "corner  shop ", "Cörner Shop", "Corner Shp", "Northern Railways",
+    "northern railway", "Northern Rallways", "Northern Rallwayz", "Northern \U0001f686ailways", 'The "Best" Café',
+    "Café du Nord",
 ]
 _ACCOUNTS = [
     None, "", "Expenses", "Expenses:", "expenses:office", "Expenses:Office", "Expenses:Office:Rent", "Expenses:Meals",
     "Expenses:Unsorted", "Income", "Income:Gifts", "Assets:Bank", "Assets:Bank:Main", "Assets:Banking", "Assets::Cash",
     "Assets:Receivable", "Assets:Receivable", "Assets:Receivable", "Assets:Holdings",
 ]
-_AMOUNTS = [None, "0.00", "0.01", "-0.50", "10.00", "-10.00", "12.50", "-7.25", "2500.00", "-2500.00", "999999999999.99"]
-_DAYS = [date(2019, 12, 31), date(2020, 2, 29), date(2022, 12, 26), date(2023, 6, 30), date(2024, 6, 29), date(2024, 9, 30)]
-_INSTANTS = [datetime(*day, tzinfo=UTC) for day in [(2020, 4, 1), (2023, 4, 1), (2023, 7, 1), (2024, 1, 1), (2024, 7, 1)]]
+_AMOUNTS = [
+    None, "0.00", "0.01", "-0.50", "10.00", "-10.00", "12.50", "-7.25", "2500.00", "-2500.00", "999999999999.99",
+]
+_DAYS = [(2019, 12, 31), (2020, 2, 29), (2022, 12, 26), (2023, 6, 30), (2024, 6, 29), (2024, 9, 30)]
+_CUT_OFF_DAYS = [(2020, 4, 1), (2023, 4, 1), (2023, 7, 1), (2024, 1, 1), (2024, 7, 1)]
 _NOTES = [None, "", "", "", " padded ", 'said "no", twice', "back\\slash\\", "two\r\nlines\rand\nmore"]
 _LOAD_DATES = [
-    None, "2020-11-01 14:58:23 -0500", "2024-02-29 23:59:59 +1345", "2023-02-29 10:00:00 +0000", "2020-11-01 24:00:00 +0000",
-    "2020-11-01 14:58:23 +2500", "2020-11-01 14:58:23 +0560", "2020-11-01 14:58:23", " 2020-11-01 14:58:23 -0500",
+    None, "2020-11-01 14:58:23 -0500", "2024-02-29 23:59:59 +1345", "2023-02-29 10:00:00 +0000",
+    "2020-11-01 24:00:00 +0000", "2020-11-01 14:58:23 +2500", "2020-11-01 14:58:23 +0560", "2020-11-01 14:58:23",
+    " 2020-11-01 14:58:23 -0500",
 ]
+_STATISTICS = ["batch lines", "batch unique accounts", "batch sum of debits", "batch sum of credits"]
 _GOOD_SPELLINGS = {
     "tx_line": [" 7 ", "007", "999999999999999999"],
     "tx_date": ["2024/02/29", " 2024-01-05 "],
@@ -46,8 +51,8 @@ _BAD_SPELLINGS = {
     "tx_cost": ["NaN"],
 }
 _HEADERS = [
-    "2024/01/05 * (101) Corner Shop  ; gift", "2024-02-10", "2024/02/10 !\tHostco ", "2024/03/01 *Star", "2024/03/01 (7)x",
-    "2024/03/02 * ( 8 )", "2024/03/03 ()  Two  Spaces;note; more", "2024/03/04 (open Payee",
+    "2024/01/05 * (101) Corner Shop  ; gift", "2024-02-10", "2024/02/10 !\tHostco ", "2024/03/01 *Star",
+    "2024/03/01 (7)x", "2024/03/02 * ( 8 )", "2024/03/03 ()  Two  Spaces;note; more", "2024/03/04 (open Payee",
 ]
 _SOUND_BODIES = [
     ["    Assets:Bank  $100.00", "\tIncome:Gifts"],
@@ -83,11 +88,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 def _instant(random: Random) -> datetime:
     offsets = [timedelta(0), timedelta(microseconds=-1), timedelta(minutes=30), timedelta(minutes=60, microseconds=1)]
-    return random.choice(_INSTANTS) + random.choice([*offsets, timedelta(days=random.randrange(-99, 99), hours=13)])
+    midnight = datetime(*random.choice(_CUT_OFF_DAYS), tzinfo=UTC)
+    return midnight + random.choice([*offsets, timedelta(days=random.randrange(-99, 99), hours=13)])
 
 
 def _random_posting(random: Random, **fields) -> dict:
-    day = random.choice(_DAYS) + timedelta(days=random.choice([0, 0, 1, 2, 3, 6, 31, 62]))
+    day = date(*random.choice(_DAYS)) + timedelta(days=random.choice([0, 0, 1, 2, 3, 6, 31, 62]))
     amount = random.choice(_AMOUNTS)
     drawn = {
         "line": random.randrange(1, 25),
@@ -114,21 +120,23 @@ def _content(random: Random, versions: list[dict]) -> list[dict]:
     def draw(source_id: int | None = None, **fields) -> dict:
         source_id = source_id or random.randrange(1, UNLISTED_SOURCE + 1)
         version_to = random.choice([None, None, None, version_of(source_id)])
-        return _random_posting(random, source_id=source_id, version_from=version_of(source_id), version_to=version_to, **fields)
+        links = {"source_id": source_id, "version_from": version_of(source_id), "version_to": version_to}
+        return _random_posting(random, **links, **fields)
 
     rows = [draw() for _ in range(450)]
     for _ in range(200):
         account = f"{random.choice(['Assets', 'Liabilities', 'Other'])}:Transfer:{random.choice([*LABELS, 'bank'])}"
         rows.append(draw(account=account, amount=random.choice(["10.00", "-10.00"] * 6 + _AMOUNTS)))
     rows += [draw(1, account="Assets:Receivable", payee=None, commodity="$") for _ in range(60)]
-    rows += [draw(1, account="Expenses:Meals", commodity="$", amount=Decimal(random.randrange(1, 5) ** 5)) for _ in range(60)]
+    rows += [draw(1, account="Expenses:Meals", commodity="$", amount=random.randrange(1, 5) ** 5) for _ in range(60)]
 
     for start in random.sample(rows, 60):
         for _ in range(random.randrange(1, 7)):
             start["version_to"] = start["version_from"] + 10
             change = random.choice([{"ledger_line": start["ledger_line"] + 1}, {"ledger_note": random.choice(_NOTES)}])
             rows.append(start := start | change | {"version_from": start["version_to"], "version_to": None})
-    rows += [row | {"ledger_line": row["ledger_line"] + 100} for row in rows if row["source_id"] == 3 and row["ledger_line"] < 6]
+    entered_twice = [row for row in rows if row["source_id"] == 3 and row["ledger_line"] < 6]
+    rows += [row | {"ledger_line": row["ledger_line"] + 100} for row in entered_twice]
     for original, copy, share in [(3, 20, 1.0), (3, 21, 0.7), (4, 21, 0.6), (5, 6, 0.3), (7, 8, 0.6), (7, 22, 0.1)]:
         rows += [row | {"source_id": copy} for row in rows if row["source_id"] == original and random.random() < share]
 
@@ -140,12 +148,12 @@ def _content(random: Random, versions: list[dict]) -> list[dict]:
 
 
 def _version_records(random: Random, versions: list[dict]) -> dict[str, list[dict]]:
+    def link(row: dict) -> dict:
+        owner = random.choice([row["source_id"]] * 8 + [None, 3, 99])
+        return {"source_id": owner, "ledger_version": row["ledger_version"]}
+
     metadata, stats = [], []
     for row in [*versions, version(15), version(25)]:
-        def link() -> dict:
-            owner = random.choice([row["source_id"]] * 8 + [None, 3, 99])
-            return {"source_id": owner, "ledger_version": row["ledger_version"]}
-
         facts = {
             "hostname": random.choice(["shell.umbrella.example", "Shell.umbrella.example", "desk.example", None]),
             "user": random.choice(["keeper", None]),
@@ -155,10 +163,10 @@ def _version_records(random: Random, versions: list[dict]) -> dict[str, list[dic
             "label": "club",
         }
         for label in random.sample(sorted(facts), 5):
-            metadata.append(link() | {"metadata_label": label, "metadata_value": facts[label]})
-        for label in random.sample(["batch lines", "batch unique accounts", "batch sum of debits", "batch sum of credits"], 3):
+            metadata.append(link(row) | {"metadata_label": label, "metadata_value": facts[label]})
+        for label in random.sample(_STATISTICS, 3):
             value = random.choice([None, Decimal("0.50"), Decimal("-0.51"), Decimal(random.randrange(15))])
-            stats.append(link() | {"stats_label": label, "stats_value": value})
+            stats.append(link(row) | {"stats_label": label, "stats_value": value})
     return {"ledger_metadata": metadata, "ledger_stats": stats}
 
 
@@ -194,14 +202,16 @@ def _loads(random: Random, content: list[dict]) -> dict[str, list[dict]]:
         if load_id % 100 == 0:
             label, kind = LABELS[0], "staged"
         user = random.choice(["keeper", "keeper", "Keeper", None])
-        tables["load_requests"] += [request(load_id, label, kind, requested_at=_instant(random), username=user)] * random.choice([1, 1, 2])
+        asked = request(load_id, label, kind, requested_at=_instant(random), username=user)
+        tables["load_requests"] += [asked] * random.choice([1, 1, 2])
 
         history = states[label]
         history.append(random.choice([revised(random, history[-1])] * 4 + [history[-1], random.choice(history)]))
         rows = staged_rows(load_id, history[-1])
-        for spellings in random.choice([[], [], [_GOOD_SPELLINGS] * 4, [_BAD_SPELLINGS] * 4]) if 0 < len(rows) < 200 else []:
-            field = random.choice(sorted(spellings))
-            random.choice(rows)[field] = random.choice(spellings[field])
+        if 0 < len(rows) < 200 and (spellings := random.choice([None, None, _GOOD_SPELLINGS, _BAD_SPELLINGS])):
+            for _ in range(4):
+                field = random.choice(sorted(spellings))
+                random.choice(rows)[field] = random.choice(spellings[field])
 
         if load_id % 13 == 0:
             continue
@@ -227,7 +237,7 @@ def _csv_text(random: Random, rows: list[dict]) -> str:
     lines = [",".join(quoted(row[field]) for field in REGISTER_FIELDS) for row in rows]
     if lines and random.random() < 0.3:
         line = lines[0]
-        lines.insert(0, random.choice(["", line[:-3], f"{line},", f" {line}", f"﻿{line}", 'a"b' + "," * 10]))
+        lines.insert(0, random.choice(["", line[:-3], f"{line},", f" {line}", f"\ufeff{line}", 'a"b' + "," * 10]))
     return _file_text(random, random.choice([lines] * 12 + [[]]))
 
 

@@ -38,15 +38,17 @@ class LoadModel:
         self.log, self.stats = [], []
 
         inputs, parse = self._inputs(folder, input_kind)
-        requests = {row["load_id"]: row for row in read_table(folder, "load_requests") if row["input_kind"] == input_kind}
+        requests = {row["load_id"]: row for row in read_table(folder, "load_requests")}
         for load_id, request in sorted(requests.items()):
-            self.log.append(request | self._load(request, inputs.get(load_id), parse))
+            if request["input_kind"] == input_kind:
+                self.log.append(request | self._load(request, inputs.get(load_id), parse))
         self.history = [row | {"ledger_label": label} for label, rows in self._books.items() for row in rows]
 
     @staticmethod
     def _inputs(folder: str, input_kind: str) -> tuple[dict, Callable]:
         if input_kind == "journal":
-            return {row["load_id"]: row["journal_text"] for row in read_table(folder, "journal_files")}, _journal_postings
+            texts = {row["load_id"]: row["journal_text"] for row in read_table(folder, "journal_files")}
+            return texts, _journal_postings
         if input_kind == "csv":
             texts = {row["load_id"]: row["csv_text"] for row in read_table(folder, "export_files")}
             return texts, lambda text: parsers.typed_rows(parsers.register_rows(text))

@@ -17,8 +17,8 @@ def exact(folder: str, statement: str, key_columns: int) -> dict[tuple, tuple]:
 def test_distinct_counts(spark, data):
     truth = exact(
         data,
-        f"""SELECT grain, if(grain = 'all', NULL, date_trunc(replace(grain, 'all', 'year'), ledger_date)::DATE), count(*),
-                   count(DISTINCT ledger_account), count(DISTINCT ledger_payee), count(DISTINCT source_id)
+        f"""SELECT grain, if(grain = 'all', NULL, date_trunc(replace(grain, 'all', 'year'), ledger_date)::DATE),
+                   count(*), count(DISTINCT ledger_account), count(DISTINCT ledger_payee), count(DISTINCT source_id)
             FROM (SELECT *, unnest(['month', 'year', 'all']) AS grain FROM {LIVE} AND ledger_date IS NOT NULL)
             GROUP BY ALL""",
         2,
@@ -69,7 +69,8 @@ def test_frequent_payees_among_more_than_the_sketch_can_hold(spark, folder_with)
 
 
 def assert_similar_sources_found(spark, folder: str) -> None:
-    truth = exact(folder, f"SELECT source_a, source_b, size_a, size_b, jaccard FROM ({definition('source_overlap')})", 2)
+    overlap = definition("source_overlap")
+    truth = exact(folder, f"SELECT source_a, source_b, size_a, size_b, jaccard FROM ({overlap})", 2)
     rows = rows_of(queries.approx_similar_sources(spark, folder))
     assert {row[:2] for row in rows} >= {pair for pair, (*_, jaccard) in truth.items() if jaccard >= 0.65} > set()
     for a, b, size_a, size_b, estimate in rows:
@@ -85,5 +86,5 @@ def test_similar_sources(spark, data):
 
 def test_similar_sources_that_are_larger_than_their_sketches(spark, folder_with):
     starts = [0, 0, 300, 1000, 2000, 4000]
-    content = [posting(n, entry=amount, amount=amount) for n, at in enumerate(starts) for amount in range(at, at + 5000)]
+    content = [posting(n, entry=k, amount=start + k) for n, start in enumerate(starts) for k in range(5000)]
     assert_similar_sources_found(spark, folder_with(ledger_content=content))

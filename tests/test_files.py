@@ -12,7 +12,8 @@ from tests.support import parsers
 from tests.support.builders import posting, staged_rows
 from tests.support.compare import assert_has_records, assert_matches_definition, assert_same_rows, rows_of
 
-TEXTS = ["", "\n", "a", "a\r", "a\r\n\r\n", "é\rb\n\nc", "﻿a\n", "﻿a", "".join(f"{n}\r\n" for n in range(9000))]
+LONG_TEXT = "".join(f"{n}\r\n" for n in range(9000))
+TEXTS = ["", "\n", "a", "a\r", "a\r\n\r\n", "é\rb\n\nc", "\ufeffa\n", "\ufeffa", LONG_TEXT]
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def test_random_records_are_split_like_the_plain_parser(spark):
     random = Random(3)
 
     def field() -> str:
-        text = "".join(random.choices('a" ,\\\r\t\0#é﻿', k=random.randrange(5)))
+        text = "".join(random.choices('a" ,\\\r\t\0#é\ufeff', k=random.randrange(5)))
         quoted, bare = '"' + text.replace('"', '""') + '"', text.replace('"', "").replace(",", "")
         return random.choice([quoted] * 20 + [bare] * 20 + [text])
 

@@ -65,8 +65,8 @@ def _within_one_edit(a: str, b: str) -> bool:
 
 
 def test_payee_clusters_miss_no_link(spark, data):
-    content = read_table(data, "ledger_content")
-    counts = Counter(row["ledger_payee"] for row in content if row["version_to"] is None and (row["ledger_payee"] or "").strip(" "))
+    payees = [row["ledger_payee"] for row in read_table(data, "ledger_content") if row["version_to"] is None]
+    counts = Counter(payee for payee in payees if payee and payee.strip(" "))
     forms = {payee: re.sub(" +", " ", payee.encode().lower().decode()).strip(" ") for payee in counts}
     long_forms = {form for form in forms.values() if len(form) >= 12}
     cluster_of = components(pair for pair in combinations(long_forms, 2) if _within_one_edit(*pair))
@@ -84,8 +84,8 @@ def test_payee_clusters_miss_no_link(spark, data):
 def test_near_duplicates_among_too_many_payees_to_compare_directly(spark, folder_with):
     random = Random(4)
     content = [
-        posting(line=line, payee="".join(random.choices("abé", k=random.randrange(1, 9))), date=date(2024, 1, line % 9 + 1))
-        for line in range(10 * DIRECT_COMPARISON_LIMIT)
+        posting(line=n, payee="".join(random.choices("abé", k=random.randrange(1, 9))), date=date(2024, 1, n % 9 + 1))
+        for n in range(10 * DIRECT_COMPARISON_LIMIT)
     ]
     folder = folder_with(ledger_content=content)
     assert_matches_definition(near_duplicate_payments(spark, folder), "near_duplicate_payments", folder)
@@ -98,6 +98,7 @@ def test_overlap_when_every_source_holds_one_common_posting(spark, folder_with,
         for source_id in range(300)
         for amount in {0, *(source_id * 2 + random.randrange(9) for _ in range(random.randrange(2, 9)))}
     ]
-    folder = folder_with(ledger_content=[row for row in content if sum(r["source_id"] == row["source_id"] for r in content) > 2])
+    sizes = Counter(row["source_id"] for row in content)
+    folder = folder_with(ledger_content=[row for row in content if sizes[row["source_id"]] > 2])
     assert_matches_definition(queries.overlap_clusters(spark, folder), "overlap_clusters", folder)
     assert_matches_definition(queries.source_overlap(spark, folder), "source_overlap", folder)

@@ -55,7 +55,7 @@ def test_suggestions_beat_each_payees_usual_group(spark, sample_data):
 
 def test_suggestions_do_not_look_at_the_account(spark, folder_with):
     old = [posting(entry=n, date=date(2023, 1, 1), account="Expenses:Office") for n in range(2)]
-    new = [posting(entry=n, account="Expenses:Meals", payee=payee) for n, payee in enumerate(["Corner Shop", None] * 9, 2)]
+    new = [posting(entry=n, account="Expenses:Meals", payee=None if n % 2 else "Corner Shop") for n in range(2, 20)]
     suggestions = queries.account_suggestion(spark, folder_with(ledger_content=old + new))
     assert [row.suggested_group for row in suggestions.collect()] == ["Office"] * len(new)
     assert queries.account_suggestion(spark, folder_with(ledger_content=new)).collect() == []
@@ -64,7 +64,8 @@ def test_suggestions_do_not_look_at_the_account(spark, folder_with):
 def test_forecast_beats_the_year_before(spark, sample_data):
     spent = Counter()
     for row in live_expenses(sample_data):
-        if row["ledger_commodity"] == "$" and row["ledger_date"] and (row["ledger_amount"] or 0) > 0 and not row["ledger_virtual"]:
+        is_payment = (row["ledger_amount"] or 0) > 0 and not row["ledger_virtual"]
+        if is_payment and row["ledger_commodity"] == "$" and row["ledger_date"]:
             spent[row["group"], row["ledger_date"].replace(day=1)] += row["ledger_amount"]
     active = Counter(group for group, month in spent if month.year < 2023)
     expected = [
@@ -82,13 +83,15 @@ def test_forecast_beats_the_year_before(spark, sample_data):
 
 def test_forecast_learns_a_groups_own_season_and_ignores_the_future(spark, folder_with):
     def spending(group: str, years: range, amounts: list[int]) -> list[dict]:
+        account = f"Expenses:{group}"
         return [
-            posting(len(group), line=year, entry=month, date=date(year, month, 1), account=f"Expenses:{group}", amount=amount)
+            posting(len(group), line=year, entry=month, date=date(year, month, 1), account=account, amount=amount)
             for year in years
             for month, amount in enumerate(amounts, 1)
         ]
 
-    past = spending("Rent", range(2019, 2023), [1000] * 12) + spending("Heating", range(2020, 2023), [90] * 3 + [10] * 9)
+    winters = [90] * 3 + [10] * 9
+    past = spending("Rent", range(2019, 2023), [1000] * 12) + spending("Heating", range(2020, 2023), winters)
     past += spending("Ended", range(2019, 2020), [5] * 12) + spending("Recent", range(2022, 2023), [7] * 12)
     future = spending("Rent", range(2023, 2025), [99_999] * 12)
     with_future, without = (
@@ -97,7 +100,7 @@ def test_forecast_learns_a_groups_own_season_and_ignores_the_future(spark, folde
     )
     assert_same_rows(with_future, without)
     assert all(forecast >= 0 for *_, forecast in without) and len(without) == 48
-    assert [forecast for group, _, forecast in sorted(without) if group == "Heating"] == pytest.approx([90] * 3 + [10] * 9)
+    assert [forecast for group, _, forecast in sorted(without) if group == "Heating"] == pytest.approx(winters)
 
 
 def check_segments(spark, folder: str) -> float:
@@ -148,7 +151,8 @@ def test_alignment_recovers_accounts_whose_names_were_hidden(spark, sample_data,
     true_name = {alias: name for name, alias in hidden.items()}
 
     rows = records_of(queries.chart_alignment(spark, folder_with(ledger_content=content)))
-    accounts = {(row["source_id"], row["ledger_account"]) for row in content if not row["version_to"] and row["ledger_account"] is not None}
+    live = [row for row in content if row["version_to"] is None and row["ledger_account"] is not None]
+    accounts = {(row["source_id"], row["ledger_account"]) for row in live}
     assert sorted((row["source_id"], row["ledger_account"]) for row in rows) == sorted(accounts)
     verdicts = Counter()
     for row in rows:
@@ -159,7 +163,8 @@ def test_alignment_recovers_accounts_whose_names_were_hidden(spark, sample_data,
 
 def test_alignment_says_what_each_mapping_rests_on(spark, folder_with):
     usual = {"Expenses:Office:Rent": "Landlord", "Expenses:Meals": "Bistro"}
-    own = {"expenses: meals": "Diner", "Expenses:Meals:Tea": "Diner", "Miete": "landlord", "Costs:Office": "", "Misc": "Who"}
+    own = {"expenses: meals": "Diner", "Expenses:Meals:Tea": "Diner"}
+    own |= {"Miete": "landlord", "Costs:Office": "", "Misc": "Who"}
     content = [
         posting(source_id, entry=entry, account=account, payee=payee)
         for source_id, accounts in enumerate([usual, usual, own])

@@ -67,7 +67,8 @@ def test_a_load_records_its_provenance(warehouse):
 def test_queries_run_on_a_warehouse_and_find_it_sound(spark, warehouse):
     assert integrity_audit(spark, warehouse.location).where("violations > 0").collect() == []
     assert stats_reconciliation(spark, warehouse.location).collect() == []
-    assert {row.ledger_line for row in postings_as_of(spark, warehouse.location, utc_midnight(2025, 1, 2)).collect()} == {1, 5}
+    earlier = postings_as_of(spark, warehouse.location, utc_midnight(2025, 1, 2))
+    assert {row.ledger_line for row in earlier.collect()} == {1, 5}
 
 
 def test_a_late_request_cannot_undo_a_newer_unchanged_one(warehouse):
@@ -113,14 +114,15 @@ def test_compacting_changes_no_row(warehouse):
 
 def test_the_incremental_summary_follows_loads_and_rollbacks(warehouse):
     def merged() -> dict[str, tuple[Decimal, str]]:
-        return {row.ledger_account: (row.ledger_amount, row.action) for row in summary.merge_changes(warehouse).collect()}
+        groups = summary.merge_changes(warehouse).collect()
+        return {row.ledger_account.split(":")[1]: (row.ledger_amount, row.action) for row in groups}
 
     summary.store_summary(warehouse, warehouse.tables().versions)
     load(warehouse, 9, GIFT, refresh=False)
-    assert merged() == {"Assets:Bank": (100, "updated"), "Income:Gifts": (-100, "kept"), "Expenses:Rent": (0, "deleted")}
-    assert merged() == {"Assets:Bank": (100, "kept"), "Income:Gifts": (-100, "kept")}
+    assert merged() == {"Bank": (100, "updated"), "Gifts": (-100, "kept"), "Rent": (0, "deleted")}
+    assert merged() == {"Bank": (100, "kept"), "Gifts": (-100, "kept")}
     maintenance.roll_back(warehouse, utc_midnight(2025, 1, 9))
-    assert merged()["Assets:Bank"] == (70, "inserted")
+    assert merged()["Bank"] == (70, "inserted")
 
 
 def test_taking_over_a_history_twice_copies_it_once_with_comments(spark, awkward_data, tmp_path):
