@@ -16,6 +16,10 @@ class FileSystem:
         """The path with its scheme, independent of the working directory."""
         return self._files.makeQualified(self._path(path)).toString()
 
+    def beside(self, file: str, path: str) -> str:
+        """The absolute form of a path that is relative to the folder of ``file``."""
+        return self.absolute(self._path(self._path(file).getParent(), path).toString())
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path(path))

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.filesystem import FileSystem
+from tallyhouse.session import is_local
 
 _CHECKPOINTS_PER_SPILL = 4
 
@@ -14,7 +15,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if shared is None and context.master.split("[")[0] != "local":
+        if shared is None and not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()

@@ -1,6 +1,7 @@
 """Spark sessions set up for the library."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -11,6 +12,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load runs more generated classes than the usual cache holds, and a stream runs them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,10 +27,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def set_default(spark: SparkSession, key: str, value: str) -> None:
-    """Set a runtime option, unless the session's owner has already chosen a value."""
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)
+@contextmanager
+def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, set those runtime options for which the session's owner has chosen no value."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

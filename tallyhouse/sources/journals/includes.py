@@ -1,26 +1,49 @@
 """Splicing included journals into the journals that include them."""
 
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import FileSystem
 from tallyhouse.functions.postings import has
 from tallyhouse.plans.groups import row_count, running
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize, materialize_step
+from tallyhouse.sources.text_files import TextFiles, read_file
 
 INCLUDE = r"^!?include[ \t]+([^;]*[^; \t])"
 
 
+def read_with_includes(spark: SparkSession, path: str, load_id: int) -> tuple[TextFiles, DataFrame]:
+    """One journal and all existing files that it includes, with the ``filename`` of each ``load_id``.
+
+    The included files get ids that count down from the journal's own.
+    """
+    files = FileSystem(spark, path)
+    paths, texts = [files.absolute(path)], []
+    while len(texts) < len(paths):
+        current = paths[len(texts)]
+        texts.append(read_file(spark, current, load_id - len(texts)))
+        named = texts[-1].lines.select(F.regexp_extract("line", INCLUDE, 1).alias("name")).where("name <> ''")
+        found = {files.beside(current, row.name) for row in named.distinct().collect()}
+        paths += sorted(filter(files.is_file, found.difference(paths)))
+
+    lines = reduce(DataFrame.union, [text.lines for text in texts])
+    listed = spark.range(1).select(F.posexplode(F.lit(paths)).alias("index", "filename"))
+    return TextFiles(lines, texts[0].files), listed.withColumn("load_id", load_id - F.col("index").cast("long"))
+
+
 def _normalized(path: Column) -> Column:
-    """A path as a list of names, with ``.`` and ``..`` resolved."""
+    """A path as a list of names, without its file system and with ``.`` and ``..`` resolved."""
 
     def enter(names: Column, name: Column) -> Column:
         parent = F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))
         return F.when(name.isin("", "."), names).when(name == "..", parent).otherwise(F.array_append(names, name))
 
-    return F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), enter)
+    names = F.split(F.regexp_replace(path, r"^\w+:(//[^/]*)?", ""), "/")
+    return F.aggregate(names, F.array().cast("array<string>"), enter)
 
 
 def _directives(lines: DataFrame, filenames: DataFrame) -> DataFrame:

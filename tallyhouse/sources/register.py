@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.postings import is_live
+from tallyhouse.plans.joins import lookup
 from tallyhouse.schemas import JOURNAL_ORDER, REGISTER_FIELDS, REGISTER_RECORD
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.staged import bad_values
-from tallyhouse.sources.text_files import line_number, measure_splits
+from tallyhouse.sources.text_files import line_number, measure_splits, pin_order
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -78,11 +79,7 @@ def read_registers(spark: SparkSession, folder: str) -> DataFrame:
     """``source_id``, ``record_no`` and ``csv_line`` of the records that `write_registers` wrote."""
     scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     source_id, task, part = (F.regexp_extract("_metadata.file_path", _PART_FILE, n).cast("long") for n in (1, 2, 3))
-    rows = scan.select(
-        source_id.alias("source_id"),
-        F.col("value").alias("csv_line"),
-        F.array(task, part, "_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row_id"),
-    )
-    numbered = rows.join(measure_splits(rows, "source_id"), ["source_id", "split"])
+    split = F.array(task, part, "_metadata.file_block_start").alias("split")
+    rows = pin_order(scan.select(source_id.alias("source_id"), split, F.col("value").alias("csv_line")))
+    numbered = lookup(rows, measure_splits(rows, "source_id"), ["source_id", "split"])
     return numbered.select("source_id", line_number().alias("record_no"), "csv_line")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import FileSystem
 from tallyhouse.functions.money import or_zero
+from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.scratch import materialize
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -52,11 +54,19 @@ def read_file(spark: SparkSession, path: str, load_id: int) -> TextFiles:
     return _number_lines(spark.read.text(path, lineSep="\n"), F.lit(load_id).cast("long"))
 
 
+def pin_order(scan: DataFrame) -> DataFrame:
+    """Give scanned lines a ``row_id``, which is consecutive within each split of a file, and materialize them.
+
+    Spark sizes splits by the cores at hand, so scanning twice could give other splits and other ids.
+    """
+    return materialize(scan.withColumn("row_id", F.monotonically_increasing_id()))
+
+
 def measure_splits(rows: DataFrame, key: str, *extras: Column) -> DataFrame:
-    """One row per ``key`` and ``split`` of a scan, saying where the split starts.
+    """One row per ``key`` and ``split`` of the rows from `pin_order`, saying where the split starts.
 
-    Many tasks may share one large file, but within a split Spark's ``row_id`` values are consecutive.
-    Joining these few rows back therefore numbers the lines without sorting them; see `line_number`.
+    Joining these few rows back numbers the lines without sorting them, although many tasks may share
+    one large file; see `line_number`.
     """
     splits = rows.groupBy(key, "split").agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("lines"), *extras
@@ -71,13 +81,13 @@ def line_number() -> Column:
 
 
 def _number_lines(scan: DataFrame, load_id: Column) -> TextFiles:
-    rows = scan.select(
+    located = scan.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_size").alias("size"),
-        F.monotonically_increasing_id().alias("row_id"),
-    ).withColumn("load_id", load_id)
+    )
+    rows = pin_order(located.withColumn("load_id", load_id).drop("path"))
 
     line_bytes = F.sum(F.octet_length("line") + 1).alias("bytes")
     splits = measure_splits(rows, "load_id", line_bytes, F.max("size").alias("file_bytes"))
@@ -85,12 +95,12 @@ def _number_lines(scan: DataFrame, load_id: Column) -> TextFiles:
     # The reader hides a byte order mark (3 bytes) and the lack of a last line feed (-1). The size tells.
     unexplained = F.col("file_bytes") - F.sum("bytes").over(whole_file)
     line_feeds = F.sum("lines").over(whole_file) - unexplained.isin(-1, 2).cast("int")
-    splits = splits.withColumns({"has_mark": unexplained.isin(2, 3), "file_lines": line_feeds})
+    splits = materialize(splits.withColumns({"has_mark": unexplained.isin(2, 3), "file_lines": line_feeds}))
 
     ends_in_crlf = F.col("line").endswith("\r") & (F.col("line_no") <= F.col("file_lines"))
     text = F.when(ends_in_crlf, F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
     mark = F.when(F.col("has_mark") & (F.col("line_no") == 1), _BYTE_ORDER_MARK).otherwise("")
-    numbered = rows.join(splits, ["load_id", "split"]).withColumn("line_no", line_number())
+    numbered = lookup(rows, splits, ["load_id", "split"]).withColumn("line_no", line_number())
     lines = numbered.select("load_id", "line_no", F.concat(mark, text).alias("line"))
 
     # An empty file yields no row, so only the scan's listing knows of it.

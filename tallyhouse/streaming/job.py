@@ -9,17 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.plans.scratch import scratch_folder
-from tallyhouse.session import set_default
+from tallyhouse.session import defaults, is_local
 from tallyhouse.sources.store import Draft, TableStore
 
 # A table that grows by one folder per batch is folded into one when it has this many.
 MAX_FOLDERS = 32
 
-# State is never evicted, so it is kept on disk rather than on the heap, and checkpointed by its changes.
-_STATE_STORE_DEFAULTS = {
-    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "rocksdb.changelogCheckpointing.enabled": "true",
-}
+_STATE_STORE = "spark.sql.streaming.stateStore"
+
+
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """State is never evicted, so it is kept on disk rather than on the heap, and checkpointed by its changes."""
+    options = {
+        f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every shuffle partition is a database of its own, of which one machine needs no more than it has cores.
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return options
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -50,11 +58,10 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as ``"1 minute"``. Without one, catch up and stop."""
-        for option, value in _STATE_STORE_DEFAULTS.items():
-            set_default(stream.sparkSession, f"spark.sql.streaming.stateStore.{option}", value)
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.handle)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.store.location}/_checkpoints/{self.name}")
+        with defaults(stream.sparkSession, _stream_defaults(stream.sparkSession)):
+            return writer.start(checkpointLocation=f"{self.store.location}/_checkpoints/{self.name}")
 
     def replay(self, rows: DataFrame, deliveries: int = 3) -> DataFrame:
         """Backfill a new job from a stored table, and return its result.

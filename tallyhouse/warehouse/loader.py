@@ -26,7 +26,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.filesystem import FileSystem
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.postings import has
 from tallyhouse.plans.groups import number_rows
@@ -35,16 +34,14 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import LOAD_REQUESTS, POSTING_KEY
 from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Tables
-from tallyhouse.sources.text_files import read_file
-from tallyhouse.warehouse import records, snapshots
+from tallyhouse.warehouse import records
 from tallyhouse.warehouse.refresh import write_reports
-from tallyhouse.warehouse.snapshots import SnapshotReader, Snapshots
+from tallyhouse.warehouse.snapshots import SnapshotReader, Snapshots, from_file
 from tallyhouse.warehouse.storage import Warehouse
 from tallyhouse.warehouse.versioning import count_changes, plan_changes
 
 ACCEPTED = ("unchanged", "versioned")
 POSTINGS_WRITTEN = "postings written"
-FILE_READERS = {"journal": snapshots.from_journal_files, "csv": snapshots.from_register_files}
 
 _log = logging.getLogger(__name__)
 
@@ -82,14 +79,16 @@ def apply_loads(
 def load_file(
     warehouse: Warehouse, label: str, path: str, input_kind: str = "journal", *, allow_empty: bool = False
 ) -> Row:
-    """Load one journal or register CSV as the books of ``label``, now and as the current user."""
+    """Load one journal or register CSV as the books of ``label``, now and as the current user.
+
+    The load takes the next id after the highest in the log, so a warehouse that is also fed from a table
+    of requests must leave that id free.
+    """
     spark = warehouse.spark
-    if not FileSystem(spark, path).is_file(path):
-        raise FileNotFoundError(f"There is no file at {path}")
     load_id = records.highest(warehouse.tables()["load_log"], "load_id") + 1
     values = (load_id, label, datetime.now(UTC), input_kind, path, socket.gethostname(), getpass.getuser())
     request = spark.range(1).select(*map(F.lit, values)).toDF(*LOAD_REQUESTS.names).to(LOAD_REQUESTS)
-    read = FILE_READERS[input_kind](read_file(spark, path, load_id))
+    read = from_file(spark, path, input_kind, load_id)
     return apply_loads(warehouse, request, read, allow_empty=allow_empty).first()
 
 

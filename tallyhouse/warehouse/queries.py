@@ -20,7 +20,7 @@ from tallyhouse.sources.staged import of_loads, requests_of_kind, typed_postings
 from tallyhouse.sources.tables import Tables, open_tables
 from tallyhouse.sources.text_files import read_inbox, unpack_texts
 from tallyhouse.warehouse import loader, maintenance, preview, records, refresh, summary
-from tallyhouse.warehouse.snapshots import from_staged_rows
+from tallyhouse.warehouse.snapshots import FILE_READERS, from_staged_rows
 from tallyhouse.warehouse.storage import Warehouse
 
 YEAR_START = utc_midnight(2024, 1, 1)
@@ -114,7 +114,7 @@ def _load_files(warehouse: Warehouse, input_kind: str, table: str, text_column:
     spark, tables = warehouse.spark, warehouse.tables()
     inbox = scratch_folder(spark, "inbox")
     unpack_texts(tables[table], text_column, inbox, input_kind)
-    read = loader.FILE_READERS[input_kind](read_inbox(spark, inbox, input_kind))
+    read = FILE_READERS[input_kind](read_inbox(spark, inbox, input_kind))
     return loader.apply_loads(warehouse, requests_of_kind(tables.requests, input_kind), read)
 
 
