@@ -28,15 +28,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def _stored_at(rows: DataFrame) -> str | None:
+    """The folder of the reliable checkpoint that ``rows`` reads as it is, if it does."""
+    plan = rows._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRDD":
+        return None
+    folder = plan.rdd().getCheckpointFile()
+    return folder.get() if folder.isDefined() else None
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage with a reliable checkpoint."""
     _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return rows if _stored_at(rows) else rows.checkpoint()
 
 
 def stored_bytes(materialized: DataFrame) -> int:
     """The size on storage of a result of `materialize`."""
-    folder = materialized._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    folder = _stored_at(materialized)
     return FileSystem(materialized.sparkSession, folder).size_of(folder)
 
 

@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.plans.skew import HOT_GROUP_ROWS
 from tallyhouse.session import build_session
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import AS_IF_HUGE, awkward_tables
 from tests.support.builders import write_tables
 
 
@@ -58,9 +57,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def split_hot_groups(configure: Callable[[str, str], None]) -> None:
-    """Plan as for huge tables: nothing is broadcast, and every key that dominates its table is hot."""
-    configure(HOT_GROUP_ROWS, "0")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    """Plan as for huge tables."""
+    for key, value in AS_IF_HUGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(params=["sample", "awkward"])

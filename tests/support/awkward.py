@@ -8,9 +8,13 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from random import Random
 
+from tallyhouse.plans.skew import HOT_GROUP_ROWS
 from tallyhouse.schemas import POSTING_KEY, REGISTER_FIELDS
 from tests.support.builders import posting, request, source, staged_rows, version
 
+# With these options nothing is broadcast, and every key that dominates its table counts as hot.
+AS_IF_HUGE = {HOT_GROUP_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # The last two sort differently by code point than by UTF-16 unit. Sources 2 and 9 share a label.
 LABELS = ["head office", "club", "Club", "club ", "o'neil's", "société", "lab:7", "guild", "club", "～", "\U0001f4d2"]
 UNLISTED_SOURCE = len(LABELS) + 1

@@ -1,24 +1,45 @@
-"""Every query that has an SQL statement returns exactly what the statement does."""
+"""Queries return exactly what their SQL statements do, and all of them cope with empty tables."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tallyhouse.catalog import QUERIES
 from tallyhouse.definitions import has_definition
+from tests.support.awkward import AS_IF_HUGE
+from tests.support.builders import write_tables
 from tests.support.compare import assert_matches_definition
 
-DEFINED = [name for name in QUERIES if has_definition(name)]
+CASES = [
+    (name, tables)
+    for tables in ("sample", "awkward", "empty")
+    for name in QUERIES
+    if has_definition(name) or tables == "empty"
+]
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_data, awkward_data, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
+    """Runs the selected cases side by side, since a small query leaves most cores idle."""
+    folders = {"sample": sample_data, "awkward": awkward_data, "empty": write_tables(tmp_path_factory.mktemp("empty"))}
 
+    def check(name: str, tables: str) -> None:
+        session = spark.newSession()
+        for key, value in AS_IF_HUGE.items() if tables == "awkward" else ():
+            session.conf.set(key, value)
+        result = QUERIES[name](session, folders[tables])
+        if has_definition(name):
+            assert_matches_definition(result, name, folders[tables])
+        else:
+            assert result.collect() == []
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_statement(spark, data, name):
-    assert_matches_definition(QUERIES[name](spark, data), name, data)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case: pool.submit(check, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, folder_with, name):
-    folder = folder_with()
-    result = QUERIES[name](spark, folder)
-    if has_definition(name):
-        assert_matches_definition(result, name, folder)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_returns_what_is_stated(checks, case):
+    checks[case].result()
