@@ -5,6 +5,11 @@ import re
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path escaped for Spark's readers, which would take a name like ``books [2024]`` for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -37,8 +42,7 @@ class FileSystem:
     def last_name(self, folder: str, suffix: str) -> str | None:
         """The name that sorts last among a folder's entries with a suffix; None if there is none."""
         # A glob comes back sorted, so a long listing costs no more calls into the JVM than a short one.
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-        matches = self._files.globStatus(self._path(f"{literal_folder}/*{suffix}"))
+        matches = self._files.globStatus(self._path(f"{literal(folder)}/*{suffix}"))
         return matches[-1].getPath().getName() if matches else None
 
     def size_of(self, folder: str) -> int:

@@ -10,11 +10,14 @@ from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.pairs import Blocks, expand
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import JOURNAL_ORDER
+from tallyhouse.session import shuffle_partitions
 
-# Up to this many payees of one charge are compared directly. More are matched through an index.
+# Up to this many payees in one vicinity are compared directly. More are matched through an index.
 DIRECT_COMPARISON_LIMIT = 32
 
 _CHARGE = ["source_id", "ledger_commodity", "ledger_amount"]
+# The payments of one charge that are within reach of one period.
+_VICINITY = [*_CHARGE, "period"]
 
 
 def repeated_transactions(content: DataFrame) -> DataFrame:
@@ -29,21 +32,22 @@ def repeated_transactions(content: DataFrame) -> DataFrame:
 
 
 def _similar_payees(forms: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of ``form`` and ``other_form`` of one charge that are at most ``max_edits`` apart, both ways round.
+    """Pairs of ``form`` and ``other_form`` in one vicinity that are at most ``max_edits`` apart, in both orders.
 
     Two texts within n edits can be made equal by deleting at most n characters from each. So where a
-    charge has many payees, only those that share such a remnant are compared, and no pair is missed.
+    vicinity has many payees, only those that share such a remnant are compared, and no pair is missed.
     """
-    sized = lookup(forms, forms.groupBy(*_CHARGE).count(), _CHARGE)
+    sized = lookup(forms, forms.groupBy(*_VICINITY).count(), _VICINITY)
+    sized = sized.repartition(shuffle_partitions(forms.sparkSession))
     crowded = F.col("count") > DIRECT_COMPARISON_LIMIT
     remnants = sized.withColumns({"remnant": F.when(crowded, F.col("form")).otherwise(""), "cut": F.length("form")})
     for _ in range(max_edits):
         # Cuts go from right to left, so that no two orders of the same cuts are tried.
         cut = F.explode(F.sequence(F.lit(0), F.least("cut", F.length("remnant"))))
         remnants = remnants.withColumn("cut", cut).withColumn("remnant", without_character("remnant", F.col("cut")))
-    index = remnants.select(*_CHARGE, "form", F.xxhash64("remnant").alias("key")).distinct()
+    index = remnants.select(*_VICINITY, "form", F.xxhash64("remnant").alias("key")).distinct()
 
-    candidates = index.join(index.withColumnRenamed("form", "other_form"), [*_CHARGE, "key"])
+    candidates = index.join(index.withColumnRenamed("form", "other_form"), [*_VICINITY, "key"])
     measured = candidates.withColumn("edits", F.levenshtein("form", "other_form", max_edits))
     return measured.where(F.col("edits") >= 0).drop("key").distinct()
 
@@ -58,7 +62,6 @@ def near_duplicate_payments(content: DataFrame, max_days: int = 5, max_edits: in
     repeated = payments.groupBy(*_CHARGE).agg((F.min("ledger_line") < F.max("ledger_line")).alias("repeated"))
     suspects = materialize(lookup(payments, repeated.where("repeated"), _CHARGE, "left_semi"))
     blocks = Blocks(suspects, [*_CHARGE, "form", "day"], JOURNAL_ORDER)
-    similar = _similar_payees(materialize(suspects.select(*_CHARGE, "form").distinct()), max_edits)
 
     def period(day: Column) -> Column:
         """Periods are so long that the days within reach of any day fall into at most two."""
@@ -66,9 +69,11 @@ def near_duplicate_payments(content: DataFrame, max_days: int = 5, max_edits: in
 
     day = F.col("day")
     in_reach = F.explode(F.sequence(period(day - max_days), period(day + max_days)))
-    first = lookup(blocks.named("a"), similar, [*_CHARGE, "form"]).withColumn("period", in_reach)
+    reaching = blocks.named("a").withColumn("period", in_reach)
+    similar = _similar_payees(materialize(reaching.select(*_VICINITY, "form").distinct()), max_edits)
+    first = lookup(reaching, similar, [*_VICINITY, "form"])
     second = blocks.named("b").select(*_CHARGE, F.col("form").alias("other_form"), period(day).alias("period"), "b")
-    near = first.join(second, [*_CHARGE, "other_form", "period"]).withColumn("days_apart", F.expr("abs(a.day - b.day)"))
+    near = first.join(second, [*_VICINITY, "other_form"]).withColumn("days_apart", F.expr("abs(a.day - b.day)"))
     matches = near.where((F.col("days_apart") <= max_days) & (F.col("a.low") < F.col("b.high")))
 
     tiles = blocks.fill(blocks.fill(matches, "a"), "b")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.filesystem import FileSystem
+from tallyhouse.filesystem import FileSystem, literal
 
 _MANIFESTS = "_manifests"
 
@@ -62,7 +62,7 @@ class Edition:
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
-        table, paths = self.tables[name], self.paths(name)
+        table, paths = self.tables[name], [literal(path) for path in self.paths(name)]
         schema = StructType.fromJson(table.schema)
         if not paths:
             return empty_table(self.spark, schema)

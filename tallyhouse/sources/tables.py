@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import FileSystem
 from tallyhouse.schemas import BASE_TABLES, INPUT_TABLES, POSTING_KEY
 from tallyhouse.sources.store import Edition, StoredTable, TableStore
 
@@ -62,6 +63,8 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     """The tables of the warehouse at ``location``, or else its files named ``<table>.parquet``."""
     edition = TableStore(spark, location).current()
     if edition.number == 0:
+        if not FileSystem(spark, location).exists(location):
+            raise FileNotFoundError(f"There is nothing at {location}")
         edition.tables = {
             name: StoredTable(schema.jsonValue(), folders=[f"{name}.parquet"])
             for name, schema in (BASE_TABLES | INPUT_TABLES).items()

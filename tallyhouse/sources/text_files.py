@@ -10,7 +10,7 @@ from pyarrow.fs import FileSystem as ArrowFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.filesystem import FileSystem
+from tallyhouse.filesystem import FileSystem, literal
 from tallyhouse.functions.money import or_zero
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize
@@ -45,13 +45,13 @@ def measure_texts(texts: DataFrame, text_column: str) -> DataFrame:
 
 def read_inbox(spark: SparkSession, folder: str, extension: str) -> TextFiles:
     """Read the files named ``<load_id>.<extension>`` in a folder. Other files are ignored."""
-    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*.{extension}")
+    scan = spark.read.text(literal(folder), lineSep="\n", pathGlobFilter=f"*.{extension}")
     return _number_lines(scan, F.regexp_extract("path", rf"/(-?[0-9]+)\.{extension}\z", 1).try_cast("long"))
 
 
 def read_file(spark: SparkSession, path: str, load_id: int) -> TextFiles:
     """Read one file of any name as the input of a load."""
-    return _number_lines(spark.read.text(path, lineSep="\n"), F.lit(load_id).cast("long"))
+    return _number_lines(spark.read.text(literal(path), lineSep="\n"), F.lit(load_id).cast("long"))
 
 
 def pin_order(scan: DataFrame) -> DataFrame:

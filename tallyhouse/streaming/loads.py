@@ -37,7 +37,8 @@ class LoadStream(StreamingJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         requests = spill(batch, self.warehouse.spark)
-        apply_loads(self.warehouse, requests, from_staged_rows(self.staged_rows()), refresh=self.refresh)
+        if not requests.isEmpty():
+            apply_loads(self.warehouse, requests, from_staged_rows(self.staged_rows()), refresh=self.refresh)
 
     def result(self) -> DataFrame:
         """The live postings by label, line and content, with their number of ``copies``."""

@@ -15,11 +15,15 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import TOTAL
 from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Tables
+from tallyhouse.warehouse.records import highest
 from tallyhouse.warehouse.storage import Warehouse
 
 SUMMARY = "posting_summary"
 _REFLECTED = "posting_summary_versions"
 _GROUP = ["source_id", "ledger_month", *SUMMARY_DETAIL]
+_INPUT = ["source_id", "version_from", "version_to", "ledger_date", "ledger_amount", *SUMMARY_DETAIL]
+# The highest version at the last merge. Only postings that a higher one touched need to be looked at.
+_MERGED_UP_TO = "summary_merged_up_to"
 
 
 def _mark_counted(content: DataFrame, reflected: DataFrame) -> DataFrame:
@@ -39,6 +43,7 @@ def store_summary(warehouse: Warehouse, versions: DataFrame) -> None:
     """Start the summary afresh, as it would be if only ``versions`` had been loaded."""
     reflected = versions.select("ledger_version")
     with warehouse.transaction() as draft:
+        forget_summary(draft)
         counted = _mark_counted(Tables(draft).content, reflected).where("counted")
         draft.replace(**{SUMMARY: _summarize(counted, F.lit(1)), _REFLECTED: reflected})
 
@@ -48,9 +53,13 @@ def merge_changes(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as draft:
         tables = Tables(draft)
         reflected, stored = tables[_REFLECTED], tables[SUMMARY]
-        marked = _mark_counted(tables.content, reflected)
-        news = marked.where(~F.col("opened") | ~(is_live() | F.col("closed")))
-        news = materialize(news.drop("ledger_line", "ledger_entry", "ledger_payee", "ledger_note", "ledger_code"))
+        postings = tables.content.select(*_INPUT)
+        if _MERGED_UP_TO in draft.marks:
+            postings = postings.where(F.greatest("version_from", "version_to") > draft.marks[_MERGED_UP_TO])
+        draft.marks[_MERGED_UP_TO] = highest(tables.versions, "ledger_version")
+
+        is_news = ~F.col("opened") | ~(is_live() | F.col("closed"))
+        news = materialize(_mark_counted(postings, reflected).where(is_news))
         if news.isEmpty():
             return stored.withColumn("action", F.lit("kept"))
 
@@ -79,5 +88,6 @@ def _merge(stored: DataFrame, deltas: DataFrame) -> DataFrame:
 
 def forget_summary(draft: Draft) -> None:
     """Empty the summary, so that the next merge rebuilds it. Deleted postings leave no change to merge."""
+    draft.marks.pop(_MERGED_UP_TO, None)
     for name in {SUMMARY, _REFLECTED} & draft.tables.keys():
         draft.clear(name)
