@@ -12,7 +12,7 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import JOURNAL_ORDER
 from tallyhouse.session import shuffle_partitions
 
-# Up to this many payees in one vicinity are compared directly. More are matched through an index.
+# Up to this many payees that might be alike are compared directly. More are matched through an index.
 DIRECT_COMPARISON_LIMIT = 32
 
 _CHARGE = ["source_id", "ledger_commodity", "ledger_amount"]
@@ -31,25 +31,35 @@ def repeated_transactions(content: DataFrame) -> DataFrame:
     return repeats.select("source_id", "ledger_line", "first_line", "copies", "postings")
 
 
+def _band(value: Column, reach: int) -> Column:
+    """Cut numbers into bands so wide that all within ``reach`` of any number fall into at most two."""
+    return F.floor(value / (2 * reach + 1))
+
+
+def _bands_in_reach(value: Column, reach: int) -> Column:
+    return F.explode(F.sequence(_band(value - reach, reach), _band(value + reach, reach)))
+
+
 def _similar_payees(forms: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of ``form`` and ``other_form`` in one vicinity that are at most ``max_edits`` apart, in both orders.
 
-    Two texts within n edits can be made equal by deleting at most n characters from each. So where a
-    vicinity has many payees, only those that share such a remnant are compared, and no pair is missed.
+    Two texts within n edits can be made equal by deleting at most n characters from each. So where many
+    payees have about the same length, only those that share such a remnant are compared. No pair is missed.
     """
-    sized = lookup(forms, forms.groupBy(*_VICINITY).count(), _VICINITY)
-    sized = sized.repartition(shuffle_partitions(forms.sparkSession))
+    crowd = [*_VICINITY, "length_band"]
+    banded = forms.withColumn("length_band", _bands_in_reach(F.length("form"), max_edits))
+    sized = lookup(banded, banded.groupBy(*crowd).count(), crowd).repartition(shuffle_partitions(forms.sparkSession))
     crowded = F.col("count") > DIRECT_COMPARISON_LIMIT
     remnants = sized.withColumns({"remnant": F.when(crowded, F.col("form")).otherwise(""), "cut": F.length("form")})
     for _ in range(max_edits):
         # Cuts go from right to left, so that no two orders of the same cuts are tried.
         cut = F.explode(F.sequence(F.lit(0), F.least("cut", F.length("remnant"))))
         remnants = remnants.withColumn("cut", cut).withColumn("remnant", without_character("remnant", F.col("cut")))
-    index = remnants.select(*_VICINITY, "form", F.xxhash64("remnant").alias("key")).distinct()
+    index = remnants.select(*crowd, "form", F.xxhash64("remnant").alias("key")).distinct()
 
-    candidates = index.join(index.withColumnRenamed("form", "other_form"), [*_VICINITY, "key"])
+    candidates = index.join(index.withColumnRenamed("form", "other_form"), [*crowd, "key"])
     measured = candidates.withColumn("edits", F.levenshtein("form", "other_form", max_edits))
-    return measured.where(F.col("edits") >= 0).drop("key").distinct()
+    return measured.where(F.col("edits") >= 0).drop("length_band", "key").distinct()
 
 
 def near_duplicate_payments(content: DataFrame, max_days: int = 5, max_edits: int = 2) -> DataFrame:
@@ -63,16 +73,11 @@ def near_duplicate_payments(content: DataFrame, max_days: int = 5, max_edits: in
     suspects = materialize(lookup(payments, repeated.where("repeated"), _CHARGE, "left_semi"))
     blocks = Blocks(suspects, [*_CHARGE, "form", "day"], JOURNAL_ORDER)
 
-    def period(day: Column) -> Column:
-        """Periods are so long that the days within reach of any day fall into at most two."""
-        return F.floor(day / (2 * max_days + 1))
-
     day = F.col("day")
-    in_reach = F.explode(F.sequence(period(day - max_days), period(day + max_days)))
-    reaching = blocks.named("a").withColumn("period", in_reach)
+    reaching = blocks.named("a").withColumn("period", _bands_in_reach(day, max_days))
     similar = _similar_payees(materialize(reaching.select(*_VICINITY, "form").distinct()), max_edits)
     first = lookup(reaching, similar, [*_VICINITY, "form"])
-    second = blocks.named("b").select(*_CHARGE, F.col("form").alias("other_form"), period(day).alias("period"), "b")
+    second = blocks.named("b").withColumn("period", _band(day, max_days)).withColumnRenamed("form", "other_form")
     near = first.join(second, [*_VICINITY, "other_form"]).withColumn("days_apart", F.expr("abs(a.day - b.day)"))
     matches = near.where((F.col("days_apart") <= max_days) & (F.col("a.low") < F.col("b.high")))
 

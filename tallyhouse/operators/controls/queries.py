@@ -18,7 +18,7 @@ def integrity_audit(spark: SparkSession, location: str) -> DataFrame:
 def stats_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """The versions whose recorded statistics the stored postings no longer bear out."""
     tables = open_tables(spark, location)
-    return integrity.stats_reconciliation(tables.versions, tables.stats, tables.content)
+    return integrity.stats_reconciliation(tables.versions, tables.stats, tables.history)
 
 
 def unbalanced_transactions(spark: SparkSession, location: str) -> DataFrame:

@@ -17,45 +17,45 @@ STATUS_DATE = date(2024, 10, 1)
 def postings_as_of(spark: SparkSession, location: str, instant: datetime = AS_OF) -> DataFrame:
     """Time travel: all books as the warehouse held them at a past instant."""
     tables = open_tables(spark, location)
-    return timeline.postings_as_of(tables.versions, tables.content, instant)
+    return timeline.postings_as_of(tables.versions, tables.history, instant)
 
 
 def version_history(spark: SparkSession, location: str) -> DataFrame:
     """The growth of each source's books, version by version."""
     tables = open_tables(spark, location)
-    return timeline.version_history(tables.versions, tables.content)
+    return timeline.version_history(tables.versions, tables.history)
 
 
 def restated_months(spark: SparkSession, location: str) -> DataFrame:
     """The loads that altered the totals of months that had already been reported."""
     tables = open_tables(spark, location)
-    return timeline.restated_months(tables.versions, tables.content)
+    return timeline.restated_months(tables.versions, tables.history)
 
 
 def year_end_then_and_now(spark: SparkSession, location: str, years: Sequence[int] = BALANCE_YEARS) -> DataFrame:
     """The year-end balances that have changed since the spring in which they were first known."""
     tables = open_tables(spark, location)
-    return timeline.year_end_then_and_now(tables.versions, tables.content, years)
+    return timeline.year_end_then_and_now(tables.versions, tables.history, years)
 
 
 def version_change_feed(spark: SparkSession, location: str) -> DataFrame:
     """A feed of new, moved and removed postings per version, for systems downstream."""
-    return changes.version_change_feed(open_tables(spark, location).content)
+    return changes.version_change_feed(open_tables(spark, location).history)
 
 
 def posting_edits(spark: SparkSession, location: str) -> DataFrame:
     """The audit trail of corrections, field by field."""
-    return changes.posting_edits(open_tables(spark, location).content)
+    return changes.posting_edits(open_tables(spark, location).history)
 
 
 def content_lifetimes(spark: SparkSession, location: str) -> DataFrame:
     """For how long each posting was in the books, wherever it stood, and whether it came back."""
-    return changes.content_lifetimes(open_tables(spark, location).content)
+    return changes.content_lifetimes(open_tables(spark, location).history)
 
 
 def posting_lineage(spark: SparkSession, location: str) -> DataFrame:
     """The first ancestor of each current posting."""
-    return changes.posting_lineage(open_tables(spark, location).content)
+    return changes.posting_lineage(open_tables(spark, location).history)
 
 
 def posting_provenance(spark: SparkSession, location: str) -> DataFrame:
@@ -67,7 +67,7 @@ def posting_provenance(spark: SparkSession, location: str) -> DataFrame:
 def booking_lag(spark: SparkSession, location: str) -> DataFrame:
     """How long each source takes to get its postings into the warehouse."""
     tables = open_tables(spark, location)
-    return provenance.booking_lag(tables.versions, tables.content)
+    return provenance.booking_lag(tables.versions, tables.history)
 
 
 def source_freshness(spark: SparkSession, location: str, today: date = STATUS_DATE) -> DataFrame:

@@ -30,17 +30,17 @@ def monthly_balances(spark: SparkSession, location: str) -> DataFrame:
 
 def date_dimension(spark: SparkSession, location: str) -> DataFrame:
     """A calendar to join reports to, from a year before the first posting to two after the last."""
-    return periods.date_dimension(open_tables(spark, location).content)
+    return periods.date_dimension(open_tables(spark, location).history)
 
 
 def period_lists(spark: SparkSession, location: str) -> DataFrame:
     """The days, months and years that the books span, showing which of them are empty."""
-    return periods.period_lists(open_tables(spark, location).content)
+    return periods.period_lists(open_tables(spark, location).history)
 
 
 def calendar_activity(spark: SparkSession, location: str) -> DataFrame:
     """How spending is spread over seasons, weekends and holidays."""
-    return periods.calendar_activity(open_tables(spark, location).content)
+    return periods.calendar_activity(open_tables(spark, location).history)
 
 
 def account_register(spark: SparkSession, location: str) -> DataFrame:

@@ -157,6 +157,9 @@ LOADER_TABLES = {
     ),
 }
 
+# Postings closed long ago: the columns of ``ledger_content`` and ``archive_year``. It exists once it is used.
+ARCHIVE = "ledger_archive"
+
 # The fields of a register record, in file order. All are text until they are typed.
 REGISTER_FIELDS = [
     "tx_line",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import FileSystem
-from tallyhouse.schemas import BASE_TABLES, INPUT_TABLES, POSTING_KEY
+from tallyhouse.schemas import ARCHIVE, BASE_TABLES, INPUT_TABLES, POSTING_KEY
 from tallyhouse.sources.store import Edition, StoredTable, TableStore
 
 
@@ -50,9 +50,16 @@ class Tables:
 
     @property
     def content(self) -> DataFrame:
-        """Every posting ever stored, live or closed."""
+        """The live postings, and the closed ones that have not been archived."""
         return self["ledger_content"]
 
+    @property
+    def history(self) -> DataFrame:
+        """Every posting ever stored, archived ones included."""
+        if ARCHIVE not in self.edition.tables:
+            return self.content
+        return self.content.unionByName(self[ARCHIVE].drop("archive_year"))
+
     @property
     def requests(self) -> DataFrame:
         """The loads that wait to be applied. A request may have been delivered twice."""

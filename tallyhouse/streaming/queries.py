@@ -38,7 +38,7 @@ def stream_monthly_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_account_balances(spark: SparkSession, location: str) -> DataFrame:
     """Each account's balance at every version that moved it, with a flag where it went into the red."""
-    return AccountBalances(_new_store(spark)).replay(open_tables(spark, location).content)
+    return AccountBalances(_new_store(spark)).replay(open_tables(spark, location).history)
 
 
 def stream_transfer_candidates(spark: SparkSession, location: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Pruning and reorganizing a warehouse. Each job changes all of its tables in one step.
 
 Rows disappear from the tables at once. Their files stay on storage until the owner deletes the folders
-that `Warehouse.unused_folders` lists.
+that `Warehouse.unused_folders` lists. The stored reports follow at their next refresh.
 """
 
 from datetime import datetime
@@ -13,14 +13,12 @@ from tallyhouse.functions.postings import has
 from tallyhouse.functions.times import utc_date
 from tallyhouse.plans.joins import flag_members, lookup, without
 from tallyhouse.plans.scratch import spill
-from tallyhouse.schemas import BASE_TABLES, POSTING_KEY
+from tallyhouse.schemas import ARCHIVE, BASE_TABLES, POSTING_KEY
 from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse.storage import Warehouse
 from tallyhouse.warehouse.summary import forget_summary
 
-ARCHIVE = "ledger_archive"
-
 # The columns through which each table names a version.
 _VERSION_COLUMNS = {
     "ledger_versions": ["ledger_version"],

@@ -15,7 +15,7 @@ from tallyhouse.functions.postings import has, version_events
 from tallyhouse.functions.times import utc_midnight
 from tallyhouse.operators.reports.current import with_labels
 from tallyhouse.plans.scratch import scratch_folder
-from tallyhouse.schemas import BALANCE, BASE_TABLES, POSTING_COLUMNS, REPORT_TABLES
+from tallyhouse.schemas import ARCHIVE, BALANCE, BASE_TABLES, POSTING_COLUMNS, REPORT_TABLES
 from tallyhouse.sources.staged import of_loads, requests_of_kind, typed_postings
 from tallyhouse.sources.tables import Tables, open_tables
 from tallyhouse.sources.text_files import read_inbox, unpack_texts
@@ -240,7 +240,7 @@ def archive_closed_history(spark: SparkSession, location: str, before: datetime
     tables = warehouse.tables()
     rows = tables.content.withColumn("archive_year", F.lit(None).cast("int"))
     if archived:
-        rows = rows.unionByName(tables[maintenance.ARCHIVE])
+        rows = rows.unionByName(tables[ARCHIVE])
     return rows.groupBy("source_id", "archive_year").agg(
         F.count("*").alias("row_count"), sum_or_zero(debit_amount()).alias("debits")
     )

@@ -54,14 +54,14 @@ class Warehouse(TableStore):
         """The tables as they are now."""
         return Tables(self.current())
 
-    def take_over(self, history: Tables) -> None:
+    def take_over(self, origin: Tables) -> None:
         """Copy the five base tables of an existing history into a new warehouse. Repeating it does nothing."""
         with self.transaction() as draft:
             if _HISTORY_TAKEN_OVER in draft.marks:
                 return
             if not draft.read("ledger_sources").isEmpty():
                 raise ValueError(f"{self.location} has sources of its own, whose ids would clash")
-            draft.replace(**{name: history[name] for name in BASE_TABLES})
+            draft.replace(**{name: origin[name] for name in BASE_TABLES} | {"ledger_content": origin.history})
             draft.marks[_HISTORY_TAKEN_OVER] = draft.number
 
     def set_org_units(self, org_units: DataFrame) -> None:

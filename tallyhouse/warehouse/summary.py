@@ -44,7 +44,7 @@ def store_summary(warehouse: Warehouse, versions: DataFrame) -> None:
     reflected = versions.select("ledger_version")
     with warehouse.transaction() as draft:
         forget_summary(draft)
-        counted = _mark_counted(Tables(draft).content, reflected).where("counted")
+        counted = _mark_counted(Tables(draft).history, reflected).where("counted")
         draft.replace(**{SUMMARY: _summarize(counted, F.lit(1)), _REFLECTED: reflected})
 
 
@@ -53,7 +53,7 @@ def merge_changes(warehouse: Warehouse) -> DataFrame:
     with warehouse.transaction() as draft:
         tables = Tables(draft)
         reflected, stored = tables[_REFLECTED], tables[SUMMARY]
-        postings = tables.content.select(*_INPUT)
+        postings = tables.history.select(*_INPUT)
         if _MERGED_UP_TO in draft.marks:
             postings = postings.where(F.greatest("version_from", "version_to") > draft.marks[_MERGED_UP_TO])
         draft.marks[_MERGED_UP_TO] = highest(tables.versions, "ledger_version")

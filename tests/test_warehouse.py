@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.functions.times import utc_midnight
 from tallyhouse.operators.controls.queries import integrity_audit, stats_reconciliation
 from tallyhouse.operators.history.queries import postings_as_of
-from tallyhouse.schemas import BASE_TABLES, INPUT_TABLES
+from tallyhouse.schemas import ARCHIVE, BASE_TABLES, INPUT_TABLES
 from tallyhouse.sources.tables import open_tables
 from tallyhouse.warehouse import loader, maintenance, summary
 from tallyhouse.warehouse.snapshots import from_staged_rows
@@ -64,7 +64,10 @@ def test_a_load_records_its_provenance(warehouse):
     }
 
 
-def test_queries_run_on_a_warehouse_and_find_it_sound(spark, warehouse):
+@pytest.mark.parametrize("archived", [False, True])
+def test_queries_run_on_a_warehouse_and_find_it_sound(spark, warehouse, archived):
+    if archived:
+        assert maintenance.archive_closed_history(warehouse, utc_midnight(2026, 1, 1))
     assert integrity_audit(spark, warehouse.location).where("violations > 0").collect() == []
     assert stats_reconciliation(spark, warehouse.location).collect() == []
     earlier = postings_as_of(spark, warehouse.location, utc_midnight(2025, 1, 2))
@@ -90,17 +93,17 @@ def test_a_stop_at_the_very_end_of_a_load_leaves_nothing(warehouse):
 
 def test_a_rolled_back_load_can_be_applied_again_even_after_archiving(warehouse):
     assert maintenance.archive_closed_history(warehouse, utc_midnight(2026, 1, 1))
-    assert any("archive_year=2025" in path for path in warehouse.tables()[maintenance.ARCHIVE].inputFiles())
+    assert any("archive_year=2025" in path for path in warehouse.tables()[ARCHIVE].inputFiles())
     maintenance.roll_back(warehouse, utc_midnight(2025, 1, 5))
     assert history(warehouse) == [(1, 1, None), (5, 1, None)]
-    assert warehouse.tables()[maintenance.ARCHIVE].count() == 0
+    assert warehouse.tables()[ARCHIVE].count() == 0
     assert load(warehouse, 5, GIFT + MOVED_RENT, refresh=False) == ("versioned", 2, 2, 2, 0, 0)
 
 
 def test_purging_a_source_reaches_the_archive(warehouse):
     maintenance.archive_closed_history(warehouse, utc_midnight(2026, 1, 1))
     maintenance.purge_sources(warehouse, warehouse.tables().sources.select("ledger_label"))
-    assert all(warehouse.tables()[name].isEmpty() for name in [*BASE_TABLES, maintenance.ARCHIVE])
+    assert all(warehouse.tables()[name].isEmpty() for name in [*BASE_TABLES, ARCHIVE])
 
 
 def test_compacting_changes_no_row(warehouse):
