@@ -32,12 +32,12 @@ def _repeats(table_name: str, rows: DataFrame, key: list[str], rule: str = "prim
     return _tally(table_name, surplus, **{rule: F.col("count") > 0})
 
 
-def _links(tables: Tables, table_name: str, required: list[str], version_columns: list[str]) -> DataFrame:
+def _links(
+    rows: DataFrame, required: list[str], version_columns: list[str], source_ids: DataFrame, owners: DataFrame
+) -> DataFrame:
     """A table reduced to its distinct links, each with its ``count`` and what it points to."""
-    incomplete = (~has(*required)).alias("incomplete")
-    links = tables[table_name].groupBy("source_id", *version_columns, incomplete).count()
-    links = flag_members(links, "source_id", tables.sources.select("source_id").distinct(), "source_listed")
-    owners = tables.versions.groupBy("ledger_version").agg(F.struct(F.min("source_id").alias("source_id")))
+    links = rows.groupBy("source_id", *version_columns, (~has(*required)).alias("incomplete")).count()
+    links = flag_members(links, "source_id", source_ids, "source_listed")
     for column in version_columns:
         links = lookup(links, owners.toDF(column, f"{column}_row"), [column], "left")
     return links
@@ -60,6 +60,8 @@ def integrity_audit(tables: Tables) -> DataFrame:
         _repeats("ledger_sources", sources, ["ledger_label"], "unique_label"),
         _tally("ledger_sources", sources, not_null=~has("source_id", "ledger_label", "first_loaded")),
     ]
+    source_ids = sources.select("source_id").distinct()
+    owners = materialize(tables.versions.groupBy("ledger_version").agg(F.struct(F.min("source_id").alias("source_id"))))
     source_given = {"source_given": ~has("source_id")}
     version_order = {"version_order": F.col("version_to") <= F.col("version_from")}
     for name, key, also_required, version_columns, own_rules in (
@@ -68,7 +70,7 @@ def integrity_audit(tables: Tables) -> DataFrame:
         ("ledger_stats", ["ledger_version", "stats_label"], [], ["ledger_version"], source_given),
         ("ledger_content", POSTING_KEY, [], ["version_from", "version_to"], version_order),
     ):
-        links = _links(tables, name, [*key, *also_required], version_columns)
+        links = _links(tables[name], [*key, *also_required], version_columns, source_ids, owners)
         findings.append(_repeats(name, tables[name], key))
         findings.append(_tally(name, links, **_link_rules(version_columns), **own_rules))
     return reduce(DataFrame.union, findings)

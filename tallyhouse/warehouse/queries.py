@@ -191,8 +191,9 @@ def load_restart(spark: SparkSession, location: str) -> DataFrame:
         F.count_if(F.col("sign") > 0).alias("rows_opened"), F.count_if(F.col("sign") < 0).alias("rows_closed")
     )
     metadata = tables.metadata.groupBy("ledger_version").agg(F.count("*").alias("metadata_rows"))
-    described = reduce(lambda rows, more: rows.join(more, "ledger_version", "left"), [gained, log, postings, metadata])
-    return described.select(
+    for facts in (log, postings, metadata):
+        gained = gained.join(facts, "ledger_version", "left")
+    return gained.select(
         "ledger_version", "load_id", "ledger_label", "created_on", "rows_opened", "rows_closed", "metadata_rows"
     )
 
