@@ -8,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.schemas import BASE_TABLES, INPUT_TABLES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import job
-from tallyhouse.streaming.loads import RegisterValidation
+from tallyhouse.streaming.loads import LoadStream, RegisterValidation
 from tallyhouse.streaming.postings import AccountBalances
 from tallyhouse.streaming.requests import LoadSessions
+from tallyhouse.warehouse.storage import Warehouse
 from tests.support.builders import posting, request, staged_rows
 
 
@@ -67,3 +68,26 @@ def test_a_crash_between_storing_a_batch_and_noting_it_repeats_nothing(store, de
     deliver(validation, "register_rows", rows)
     assert validation.result().collect() == [(1, 3, 1, 6, 20, None, False)]
     assert [row.asDict() for row in validation.quarantine().collect()] == [rows[1]]
+
+
+def test_a_running_stream_sees_newly_staged_rows_and_skips_an_overtaken_request(spark, tmp_path):
+    def drop(table: str, rows: list[dict]) -> None:
+        spark.createDataFrame(rows, INPUT_TABLES[table]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}")
+
+    (tmp_path / "load_requests").mkdir()
+    warehouse = Warehouse.create(spark, f"{tmp_path}/warehouse")
+    loads = LoadStream(warehouse, lambda: spark.read.parquet(f"{tmp_path}/register_rows"))
+    requests = job.file_stream(spark, f"{tmp_path}/load_requests", INPUT_TABLES["load_requests"])
+    running = loads.start(requests, interval="1 second")
+    try:
+        for load_id in (1, 3, 2):
+            drop("register_rows", staged_rows(load_id, [posting(amount=load_id)]))
+            drop("load_requests", [request(load_id, "club")])
+            running.processAllAvailable()
+    finally:
+        running.stop()
+
+    tables = warehouse.tables()
+    outcomes = dict(tables["load_log"].select("load_id", "outcome").collect())
+    assert outcomes == {1: "versioned", 2: "superseded", 3: "versioned"}
+    assert [row.ledger_balance for row in tables["monthly_ledger_balances"].collect()] == [3]
