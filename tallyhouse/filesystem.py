@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, on any storage that Spark can reach."""
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,15 @@ class FileSystem:
         self._files.mkdirs(self._path(folder))
         self._files.deleteOnExit(self._path(folder))
 
+    @contextmanager
+    def folder_for_now(self, folder: str) -> Iterator[None]:
+        """Create a folder that is removed at the end of the block. It must not exist yet."""
+        self.make_temporary_folder(folder)
+        try:
+            yield
+        finally:
+            self._files.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._files.open(self._path(path))
@@ -66,9 +77,13 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file that must not exist yet."""
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, contents: bytes) -> None:
+        """Write a small file that must not exist yet."""
         stream = self._files.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.scratch import materialize, stored_bytes
+from tallyhouse.plans.scratch import materialize, rereadable, stored_bytes
 from tallyhouse.plans.skew import measure_skew
 from tallyhouse.session import broadcast_limit
 
@@ -16,28 +16,43 @@ def lookup(
     """Join ``rows`` to ``table`` on equally named keys, without sending a hot key to one task.
 
     Every table here grows with the data, so ``table`` is computed and measured first. Within the session's
-    broadcast threshold it is broadcast, and ``rows`` is not shuffled at all. Beyond it both are shuffled,
-    and hot keys are salted: their rows are cut into pieces, each of which meets a copy of the table's row.
-
-    Adaptive execution alone is not enough. It splits no join that it has turned into a broadcast after
-    the shuffle, and it judges by compressed bytes, of which a great many equal postings have few.
+    broadcast threshold it is broadcast, and ``rows`` is not shuffled at all. Beyond it this is a `salted_join`,
+    for which ``rows`` is computed only once.
 
     ``how`` is an inner or left join type. With ``null_safe``, a null key matches a null key.
     """
-    table, keys = materialize(table), list(keys)
+    table = materialize(table)
     if stored_bytes(table) <= broadcast_limit(rows.sparkSession):
-        table = F.broadcast(table)
-    elif skew := measure_skew(rows, keys):
-        # Unlike a random number, a row's partition is the same when a lost task is run again.
-        rows = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), skew.piece_count()))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), skew.piece_count() - 1)))
-        keys.append("_salt")
+        return _join(rows, F.broadcast(table), list(keys), how, null_safe)
+    return salted_join(rereadable(rows), table, keys, how, null_safe=null_safe)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, null_safe: bool = False
+) -> DataFrame:
+    """A join in which the rows of a hot key are cut into pieces, each of which meets a copy of the table's rows.
+
+    The keys of ``rows`` are read once more, to find the hot ones. Adaptive execution alone is not enough: it
+    splits no join that it has turned into a broadcast after the shuffle, and it judges by compressed bytes, of
+    which a great many equal rows have few.
+    """
+    skew = measure_skew(rows, keys)
+    if skew is None:
+        return _join(rows, table, list(keys), how, null_safe)
+    # Values split the rows of one partition, and partitions split equal rows. Unlike a random number, both are
+    # the same when a lost task is run again.
+    values = [F.col(f"`{name.replace('`', '``')}`") for name, kind in rows.dtypes if "map<" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *values), skew.piece_count()))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), skew.piece_count() - 1)))
+    return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
+
 
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
     if not null_safe:
-        return rows.join(table, keys, how).drop("_salt")
+        return rows.join(table, keys, how)
     renamed = {key: f"_table_{key}" for key in keys}
     matching = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), matching, how).drop("_salt", *renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
 def without(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:

@@ -1,14 +1,20 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.filesystem import FileSystem
-from tallyhouse.session import is_local
+from tallyhouse.session import defaults, is_local
+
+Store = Callable[[DataFrame], DataFrame]
 
 _CHECKPOINTS_PER_SPILL = 4
+_ROW_BY_ROW = {"Project", "Filter", "SubqueryAlias", "Union", "View", "ResolvedHint"}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -43,6 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows if _stored_at(rows) else rows.checkpoint()
 
 
+def _only_scans(plan) -> bool:
+    children = plan.children()
+    if children.isEmpty():
+        return True
+    return plan.nodeName() in _ROW_BY_ROW and all(_only_scans(children.apply(i)) for i in range(children.size()))
+
+
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Rows that are cheap to read again and come in the same order: a plain scan as it is, else a checkpoint."""
+    plan = rows._jdf.queryExecution().analyzed()
+    return rows if plan.deterministic() and _only_scans(plan) else materialize(rows)
+
+
 def stored_bytes(materialized: DataFrame) -> int:
     """The size on storage of a result of `materialize`."""
     folder = _stored_at(materialized)
@@ -56,6 +75,24 @@ def spill(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A function like `spill` for bulky steps of a job, whose tables last only until the end of the block.
+
+    The shuffle files behind a table are freed as soon as it is written, so the steps do not add up on disk.
+    """
+    folder = f"{_checkpoint_folder(spark)}/work-{uuid4().hex}"
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = f"{folder}/{uuid4().hex}"
+        with defaults(spark, _FREE_SHUFFLES):
+            rows.write.parquet(table)
+        return spark.read.schema(rows.schema).parquet(table)
+
+    with FileSystem(spark, folder).folder_for_now(folder):
+        yield store
+
+
 def materialize_step(rows: DataFrame, step: int) -> DataFrame:
     """`materialize` for the state of a loop, with steps counted from 1.
 
