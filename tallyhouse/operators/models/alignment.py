@@ -17,8 +17,6 @@ from tallyhouse.functions.text import plain_form
 from tallyhouse.plans.joins import flag_members, lookup
 from tallyhouse.plans.scratch import materialize
 
-# A clue speaks for a node if at least this share of its uses lies there, so for at most five per level.
-_MIN_CLUE_SHARE = 0.2
 _MIN_CONFIDENCE = 0.5
 _ACCOUNT = ["source_id", "ledger_account"]
 _CLUE = ["kind", "clue"]
@@ -121,7 +119,7 @@ def _best_nodes(evidence: DataFrame, votes: DataFrame) -> DataFrame:
     kinds = kinds.withColumn("kinds", F.count("*").over(Window.partitionBy(*_ACCOUNT)))
     weighted = lookup(known, kinds, [*_ACCOUNT, "kind"]).withColumn("say", F.expr("count / of_kind / kinds"))
 
-    ballots = lookup(weighted, votes.where(F.col("share") >= _MIN_CLUE_SHARE), _CLUE).where(_is_below_anchor())
+    ballots = lookup(weighted, votes, _CLUE).where(_is_below_anchor())
     scores = ballots.groupBy(*_ACCOUNT, "node").agg(F.round(F.sum(F.expr("say * share")), 6).alias("confidence"))
     deepest = F.max(F.struct(F.size("node"), "confidence", "node")).alias("best")
     best = scores.where(F.col("confidence") > _MIN_CONFIDENCE).groupBy(*_ACCOUNT).agg(deepest)

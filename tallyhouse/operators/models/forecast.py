@@ -5,11 +5,14 @@ twelve rows per group and year.
 
 - Spikes are clipped, since one large purchase says little about next year.
 - A group's season is its own as far as that stands out from its noise, and else that of all groups.
-- Growth is the median yearly growth of all groups, and only half of it is projected.
+- Growth is the median yearly growth of all groups, and only half of it is projected. One change is no trend.
 - The level is an average of the past years, brought up to date by that growth, in which each year
-  counts half as much as the next.
+  counts half as much as the next. Where the last year departs from that by more than its noise explains, the
+  level has shifted, and the last year counts alone.
 """
 
+from statistics import median
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -25,6 +28,8 @@ _SPIKE_FACTOR = 2.0
 _YEARLY_DECAY = 0.5
 _GROWTH_DAMPING = 0.5
 _GROWTH_RANGE = (0.5, 1.5)
+# A departure of up to this many standard errors is taken for noise.
+_SHIFT_ERRORS = 3.0
 
 
 def expense_forecast(content: DataFrame, year: int) -> DataFrame:
@@ -74,7 +79,8 @@ def _yearly_growth(history: DataFrame) -> float:
     levels = history.where("month = 1").withColumn("earlier", F.lag("level").over(_per_group().orderBy("year")))
     ratio = F.try_divide(F.sum("level"), F.sum("earlier")).alias("ratio")
     ratios = levels.where(has("earlier")).groupBy("year").agg(ratio)
-    growth = ratios.agg(F.coalesce(F.median("ratio"), F.lit(1.0))).first()[0]
+    seen = [row.ratio for row in ratios.where(has("ratio")).collect()]
+    growth = median(seen + [1.0] * (3 - len(seen)))
     return min(max(growth, _GROWTH_RANGE[0]), _GROWTH_RANGE[1])
 
 
@@ -96,5 +102,8 @@ def _predict(history: DataFrame, year: int) -> DataFrame:
     growth = _yearly_growth(history)
     age = year - 1 - F.col("year")
     level = F.sum(F.col("level") * F.pow(growth * _YEARLY_DECAY, age)) / F.sum(F.pow(_YEARLY_DECAY, age))
+    shift = F.max_by("level", "year") - level
+    level_noise = F.avg(F.col("residual") ** 2) * F.avg("level") ** 2 / 12
+    level += shift * F.greatest(1 - F.try_divide(_SHIFT_ERRORS**2 * level_noise, shift**2), F.lit(0.0))
     forecast = level * growth**_GROWTH_DAMPING * F.max("season")
     return rows.groupBy("expense_group", "month").agg(F.round(forecast, 2).alias("forecast"))

@@ -1,23 +1,24 @@
 """Peer groups of sources, by k-means on the share of their expense postings in each expense group.
 
-MLlib finds the segments on dense vectors of the commonest groups. They are then measured, and if need be
-refined, on the exact sparse profiles with joins, so any number of expense groups is allowed.
+MLlib finds the segments on sparse vectors over all expense groups. They are then measured exactly with joins,
+and refined until none is empty and nearly every source is nearest to its own centre.
 """
 
 from itertools import count
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.digests import multiset_digest
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.postings import account_group, is_expense, is_live
+from tallyhouse.plans.groups import number_rows
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize, materialize_step
 
-_DENSE_GROUPS = 64
 _SEEDS = (1, 2, 3)
 # Refinement ends when no more than this share of the sources is nearer to another centre than its own.
 _UNSETTLED_SHARE = 0.01
@@ -38,20 +39,21 @@ def source_segments(content: DataFrame, segments: int = 6, min_postings: int = 1
     wanted = min(segments, profiles.count())
     if wanted < 2:
         return sources.select("source_id", "postings", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    fitted = _refine(points, _dense_k_means(points, wanted), wanted)
+    fitted = _refine(points, _k_means(points, wanted), wanted)
     return lookup(sources, fitted, ["profile"]).select("source_id", "postings", "segment", "distance")
 
 
-def _dense_k_means(points: DataFrame, segments: int) -> DataFrame:
+def _k_means(points: DataFrame, segments: int) -> DataFrame:
     """``profile``, ``weight`` and ``segment``, from the best of a few starts."""
-    usage = points.groupBy("group").agg(F.sum("weight").alias("sources"))
-    commonest = [row.group for row in usage.orderBy(F.desc("sources"), "group").take(_DENSE_GROUPS)]
-    shares = [or_zero(F.max(F.when(F.col("group") == group, F.col("share")))) for group in commonest]
-    vectors = points.groupBy("profile", "weight").agg(array_to_vector(F.array(*shares)).alias("features"))
+    axes = materialize(number_rows(points.select("group").distinct(), ["group"], "axis", after=-1))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    # SQL has no function that makes a sparse vector, but one can be read from its stored form.
+    stored = {"type": F.lit(0), "size": F.lit(axes.count()), "indices": entries["axis"], "values": entries["share"]}
+    spelt = F.to_json(F.struct(F.struct(*[part.alias(name) for name, part in stored.items()]).alias("features")))
+    features = F.from_json(spelt, StructType().add("features", VectorUDT()))["features"].alias("features")
+    vectors = lookup(points, axes, ["group"]).groupBy("profile", "weight").agg(features)
     # A fixed order lets the seeds draw the same starting points in every run.
     vectors = materialize(vectors.sortWithinPartitions("profile"))
-    if vectors.select("features").distinct().limit(2).count() < 2:
-        return vectors.select("profile", "weight", F.lit(0).alias("segment"))
     k_means = KMeans(k=segments, maxIter=100, weightCol="weight", predictionCol="segment")
     best = min((k_means.setSeed(seed).fit(vectors) for seed in _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(vectors).drop("features")

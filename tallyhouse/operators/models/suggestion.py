@@ -1,8 +1,9 @@
 """Suggesting the expense group of a posting from how similar postings were booked before.
 
 The model is a table of clues, such as a payee or a word of a note. Each clue votes for the group in
-which it was seen most, and the purer and commoner it was, the more its vote weighs. The table grows with
-the vocabulary and is joined, so neither payees nor groups have to fit in any one machine's memory.
+which it was seen most, and the purer and commoner it was, the more its vote weighs. If the exact payee is
+known, only a group that one of its own clues names can win: the payee alone, or narrowed by source, amount or note.
+The table grows with the vocabulary and is joined, so neither payees nor groups have to fit in one machine's memory.
 """
 
 from datetime import date
@@ -23,26 +24,32 @@ _VOTE_POWER = 3
 
 
 def _clues() -> Column:
-    """Hashes of all that is known of a posting apart from its account."""
-    payee = F.col("ledger_payee")
-    single = F.array(
-        # Every posting has this clue, which makes the commonest group the fallback.
-        F.xxhash64(F.lit("any")),
-        F.xxhash64(F.lit("source"), "source_id"),
-        F.when(has("ledger_payee"), F.xxhash64(F.lit("payee"), payee)),
-        F.when(payee != "", F.xxhash64(F.lit("supplier"), "source_id", payee)),
-        F.when(payee != "", F.xxhash64(F.lit("charge"), "source_id", payee, "ledger_commodity", "ledger_amount")),
+    """Generator of a hashed ``clue`` for all that is known of a posting but its account, and if it ``names_payee``."""
+    payee, note_words = F.col("ledger_payee"), words("ledger_note")
+    of_payee = F.concat(
+        F.array(F.xxhash64(F.lit("payee"), payee)),
+        F.transform(note_words, lambda word: F.xxhash64(F.lit("purpose"), payee, word)),
+        F.array(
+            F.xxhash64(F.lit("supplier"), "source_id", payee),
+            F.xxhash64(F.lit("charge"), "source_id", payee, "ledger_commodity", "ledger_amount"),
+        ),
     )
-    return F.concat(
-        F.array_compact(single),
+    general = F.concat(
+        # Every posting has the first clue, which makes the commonest group the fallback.
+        F.array(F.xxhash64(F.lit("any")), F.xxhash64(F.lit("source"), "source_id")),
         F.transform(words(payee), lambda word: F.xxhash64(F.lit("payee word"), word)),
-        F.transform(words("ledger_note"), lambda word: F.xxhash64(F.lit("note word"), word)),
+        F.transform(note_words, lambda word: F.xxhash64(F.lit("note word"), word)),
     )
 
+    def marked(clues: Column, names_payee: bool) -> Column:
+        return F.transform(clues, lambda clue: F.struct(clue.alias("clue"), F.lit(names_payee).alias("names_payee")))
+
+    return F.inline(F.concat(marked(general, False), marked(F.when(has("ledger_payee"), of_payee).otherwise(F.array()), True)))
+
 
 def fit_clues(training: DataFrame) -> DataFrame:
     """``clue``, its ``suggested_group`` and ``reliability``, from postings with a ``booked_group``."""
-    seen = training.select("booked_group", F.explode(_clues()).alias("clue")).groupBy("clue", "booked_group").count()
+    seen = training.select("booked_group", _clues()).groupBy("clue", "booked_group").count()
     return seen.groupBy("clue").agg(
         with_greatest("booked_group", "count").alias("suggested_group"),
         # One imagined counter-example keeps a clue that was seen once from looking certain.
@@ -55,14 +62,15 @@ def suggest_groups(postings: DataFrame, clues: DataFrame, keep: list[str]) -> Da
 
     The confidence is the winner's share of the votes times the reliability of its best clue.
     """
-    ballots = lookup(postings.select(*keep, F.explode(_clues()).alias("clue")), clues, ["clue"])
+    ballots = lookup(postings.select(*keep, _clues()), clues, ["clue"])
     tally = ballots.groupBy(*keep, "suggested_group").agg(
         # Exact sums make ties come out the same in every run.
         F.sum(F.pow("reliability", _VOTE_POWER).cast("decimal(30,28)")).alias("votes"),
         F.max("reliability").alias("best_clue"),
+        F.bool_or("names_payee").alias("known_of_payee"),
     )
-    winner = F.min(F.struct(-F.col("votes"), "suggested_group", "best_clue"))
-    share = F.max("votes").cast("double") / F.sum("votes").cast("double")
+    winner = F.min(F.struct(~F.col("known_of_payee"), -F.col("votes"), "suggested_group", "best_clue", "votes"))
+    share = winner["votes"].cast("double") / F.sum("votes").cast("double")
     return tally.groupBy(*keep).agg(
         winner["suggested_group"].alias("suggested_group"), (winner["best_clue"] * share).alias("confidence")
     )

@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import product
+from random import Random
 
 import numpy as np
 import pytest
@@ -61,6 +63,27 @@ def test_suggestions_do_not_look_at_the_account(spark, folder_with):
     assert queries.account_suggestion(spark, folder_with(ledger_content=new)).collect() == []
 
 
+def test_a_known_payee_outweighs_the_words_that_it_shares_with_others(spark, folder_with):
+    old = [posting(entry=n, date=date(2023, 1, 1), payee="City Taxi", account="Expenses:Travel") for n in range(20)]
+    old.append(posting(entry=20, date=date(2023, 1, 1), payee="City Water", account="Expenses:Utilities"))
+    new = [posting(n, line=2, payee="City Water", amount=n, account="Expenses:Utilities") for n in range(5)]
+    suggestions = queries.account_suggestion(spark, folder_with(ledger_content=old + new))
+    assert [row.suggested_group for row in suggestions.collect()] == ["Utilities"] * 5
+
+
+@pytest.mark.parametrize("first_year", [2019, 2021])
+def test_forecast_follows_a_rent_that_rose_in_the_last_year(spark, folder_with, first_year):
+    random = Random(first_year)
+    content = [
+        posting(tenant, line=year, entry=month, date=date(year, month, 1), amount=f"{rent * random.gauss(1, 0.01):.2f}")
+        for tenant, year, month in product(range(50), range(first_year, 2024), range(1, 13))
+        for rent in [1500 if year >= 2022 else 1000]
+    ]
+    rows = rows_of(queries.expense_forecast(spark, folder_with(ledger_content=content)))
+    actual, year_before, forecast = np.array([row[2:] for row in rows], dtype=float).T
+    assert np.abs(forecast - actual).sum() <= 1.05 * np.abs(year_before - actual).sum()
+
+
 def test_forecast_beats_the_year_before(spark, sample_data):
     spent = Counter()
     for row in live_expenses(sample_data):
@@ -142,6 +165,12 @@ def test_segments_are_found_when_sources_differ_only_in_rare_groups(spark, folde
     assert check_segments(spark, folder_with(ledger_content=common + rare)) <= 0.7
 
 
+def test_segments_are_not_misled_by_small_differences_in_the_commonest_groups(spark, folder_with):
+    groups = {n: [*range(64), *[n % 6] * 2, *[f"rare {n // 6}"] * 60] for n in range(36)}
+    content = [posting(n, entry=e, account=f"Expenses:{group}") for n in groups for e, group in enumerate(groups[n])]
+    assert check_segments(spark, folder_with(ledger_content=content)) <= 0.7
+
+
 def test_alignment_recovers_accounts_whose_names_were_hidden(spark, sample_data, folder_with):
     content, hidden = read_table(sample_data, "ledger_content"), {}
     for row in content:
