@@ -6,23 +6,26 @@ partner form an arena; within it they are ranked, and runs of interchangeable on
 Only the lots are dealt in order, and the deals are turned back into pairs by joining on rank.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
+from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.postings import places_of
 from tallyhouse.operators.consolidation.dealing import DEALS, deal_lots
 from tallyhouse.operators.consolidation.transfers import MAX_DAYS, SUM_MOVED, ranked_transfer_postings, transfer_legs
-from tallyhouse.plans.groups import Windows, minimum, per_group, row_count
+from tallyhouse.plans.groups import Windows, per_group, row_count, running
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.scratch import materialize, spill
+from tallyhouse.plans.scratch import materialize, materialize_step, spill
 from tallyhouse.session import shuffle_partitions
 
-# A task deals at most this many debit lots of an arena, and twice as many credit lots of each of its days.
+# A task is given at most twice this many lots of a queue: an arena's debits, or its credits of one day.
 FRONT_LOTS = 100_000
 
+_QUEUE = ["arena", "is_debit", "credit_day"]
+
 
 def transfer_assignment(sources: DataFrame, content: DataFrame, max_days: int = MAX_DAYS) -> DataFrame:
     """Every transfer posting with its partner, or with nulls if it stays open."""
@@ -40,8 +43,8 @@ def transfer_assignment(sources: DataFrame, content: DataFrame, max_days: int =
         free = lookup(legs, common_sums, SUM_MOVED, "left_semi")
         for distance in distances:
             free = spill(free)
-            for found in _assign_front_by_front(_arenas_at(free, distance), distance):
-                partners, free = partners.union(found), free.join(found, "posting", "left_anti")
+            found = _assign_front_by_front(_arenas_at(free, distance), distance)
+            partners, free = partners.union(found), free.join(found, "posting", "left_anti")
 
     own = ["ledger_label", "version_from", "ledger_line", "ledger_entry", "ledger_date", "ledger_amount"]
     return postings.join(partners, "posting", "left").select(*own, *places_of("partner", "ledger_label"))
@@ -59,15 +62,25 @@ def _arenas_at(legs: DataFrame, distance: int) -> DataFrame:
     return lookup(legs, arenas, cell)
 
 
-def _assign_front_by_front(legs: DataFrame, distance: int) -> Iterator[DataFrame]:
-    """Deal arenas of any size. One that has more lots than a task may hold takes several passes."""
-    while not legs.isEmpty():
-        ranked = _rank(legs)
-        deals = materialize(_deal(_fronts(materialize(_lots(ranked))), [distance]))
-        found = materialize(_partners(deals.where("size > 0"), ranked))
-        yield found
-        unfinished = lookup(ranked, deals.where("size = 0"), ["arena"]).where("NOT is_debit OR place >= debit_place")
-        legs = spill(unfinished.join(found, "posting", "left_anti").select(*legs.columns))
+def _assign_front_by_front(legs: DataFrame, distance: int) -> DataFrame:
+    """Deal arenas of any size. One that has more lots than a task may hold takes several passes.
+
+    The lots are ranked and stored once. What passes on from one pass to the next is at most two open stretches of
+    each queue, and a pass reads only the pages in which these begin.
+    """
+    ranked = _rank(legs)
+    lots = materialize(_lots(ranked).withColumn("credit_day", F.when(F.col("is_debit"), 0).otherwise(F.col("day"))))
+    lots = running(lots, _QUEUE, ["place"], turn=row_count()).withColumn("page", F.expr(f"turn div {FRONT_LOTS}"))
+    lots = spill(lots.orderBy("page"))
+    unset = F.lit(None).cast("long")
+    stretches = lots.where("turn = 1").select(*_QUEUE, _stretch(F.struct("turn", "place"), unset, unset))
+    dealt, steps = [], count(1)
+    while not dealt or not stretches.isEmpty():
+        fronts = materialize(_fronts(lots, stretches))
+        deals = materialize(_deal(fronts.drop("credit_day", "turn"), [distance]))
+        dealt.append(deals.where("size > 0"))
+        stretches = materialize_step(_open_stretches(fronts, deals), next(steps))
+    return materialize(_partners(reduce(DataFrame.union, dealt), ranked))
 
 
 def _rank(legs: DataFrame) -> DataFrame:
@@ -87,24 +100,47 @@ def _lots(ranked: DataFrame) -> DataFrame:
     return runs.agg(F.min("place").alias("place"), F.count("*").alias("size")).drop("run")
 
 
-def _fronts(lots: DataFrame) -> DataFrame:
-    """The first lots of each queue, and a fence where there are more.
+def _stretch(start: Column, end_turn: Column, only_source: Column) -> Column:
+    """The free part of a queue from a ``turn`` and ``place`` on; if not null, up to a turn and of one source only."""
+    return F.struct(start["turn"].alias("turn"), start["place"].alias("place"), end_turn.alias("end_turn"), only_source.alias("only_source")).alias("stretch")
 
-    The credits of a day's leading source count as a queue of their own. That source's debits can therefore
-    always see past them, and every pass gets further than the last.
-    """
-    queue = ["arena", "credit_day"]
 
-    def cut(rows: DataFrame, windows: Windows) -> DataFrame:
-        rows = windows.overall(rows, queue, head=minimum(F.struct("place", "source_id")))
-        rows = rows.withColumn("leads", F.expr("NOT is_debit AND source_id = head.source_id"))
-        return windows.running(rows, [*queue, "leads"], ["place"], turn=row_count())
+def _fronts(lots: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The first lots of each stretch, and a fence where there are more."""
+    first_page = F.expr(f"stretch.turn div {FRONT_LOTS}")
+    paged = materialize(stretches.withColumn("page", F.explode(F.array(first_page, first_page + 1))))
+    pages = [row.page for row in paged.select("page").distinct().collect()]
+    near = lookup(lots.where(F.col("page").isin(pages)), paged, [*_QUEUE, "page"])
 
-    queued = per_group(lots.withColumn("credit_day", F.when(~F.col("is_debit"), F.col("day"))), queue, cut)
-    fronts = queued.where(F.col("turn") <= FRONT_LOTS + 1).withColumn("is_fence", F.col("turn") > FRONT_LOTS)
+    start, source_id = F.col("stretch.turn"), F.col("stretch.only_source")
+    is_fence, place = F.col("turn") == start + FRONT_LOTS, F.greatest("place", "stretch.place")
+    within = F.col("turn").between(start, F.least(start + FRONT_LOTS, F.col("stretch.end_turn") - 1))
+    fronts = near.where(within & (is_fence | source_id.isNull() | (source_id == F.col("source_id"))))
     # A fence before the lots of various sources belongs to none, so that no debit skips it.
-    source_id = F.when(F.col("leads") | ~F.col("is_fence"), F.col("source_id"))
-    return fronts.withColumn("source_id", source_id).select(*lots.columns, "is_fence")
+    owner = F.when(is_fence, source_id).otherwise(F.col("source_id"))
+    trimmed = {"is_fence": is_fence, "source_id": owner, "place": place, "size": F.col("place") + F.col("size") - place}
+    return fronts.withColumns(trimmed).drop("page", "stretch")
+
+
+def _open_stretches(fronts: DataFrame, deals: DataFrame) -> DataFrame:
+    """What is left of the queues of the arenas in which dealing reached a fence.
+
+    A debit skips only lots of its own source. So the first free lots of a queue are all of one source, and from
+    the first free lot of another source on, nothing has been touched.
+    """
+    stops = deals.where("size = 0").select("arena", "debit_place")
+    taken = deals.groupBy("arena", F.col("credit_end").alias("end")).agg(F.expr("max(credit_place + size) AS next_free"))
+    lots = lookup(fronts, stops, ["arena"]).withColumn("end", F.expr("place + size")).join(taken, ["arena", "end"], "left")
+    place = F.greatest("place", F.when(F.col("is_debit"), F.col("debit_place")).otherwise(F.col("next_free")))
+    free = lots.withColumn("place", place).where("place < end")
+
+    lot, unset = F.struct("turn", "place", "source_id"), F.lit(None).cast("long")
+    headed = free.withColumn("head", F.min(lot).over(Window.partitionBy(*_QUEUE)))
+    of_head = (F.col("source_id") == F.col("head.source_id")).eqNullSafe(True)
+    queues = headed.groupBy(*_QUEUE, "head").agg(F.min(F.when(~of_head, lot)).alias("rest"))
+    head, rest = F.col("head"), F.col("rest")
+    both = F.array(_stretch(head, rest["turn"], head["source_id"]), _stretch(rest, unset, unset))
+    return queues.select(*_QUEUE, F.explode(both).alias("stretch")).where("stretch.turn IS NOT NULL")
 
 
 def _deal(lots: DataFrame, distances: Sequence[int]) -> DataFrame:

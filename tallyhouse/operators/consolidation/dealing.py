@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 # Send this module along with the tasks, so that executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DEALS = "arena string, debit_place long, credit_place long, size long"
+DEALS = "arena string, debit_place long, credit_place long, size long, credit_end long"
 # Larger deals are cut up, so that many tasks share the work of turning them into pairs.
 _MAX_DEAL = 10_000
 _BATCH_ROWS = 10_000
@@ -84,12 +84,12 @@ def _deal(lots: Iterable[Lot], distances: Sequence[int]) -> Iterator[tuple]:
             offers = (queues[day].first_not_of(debit.source_id) for day in (debit.day - distance, debit.day + distance))
             credit = min(filter(None, offers), key=attrgetter("place"), default=None)
             if debit.is_fence or (credit and credit.is_fence):
-                yield debit.arena, debit.place, 0, 0
+                yield debit.arena, debit.place, 0, 0, 0
                 return
             if credit is None:
                 break
             size = min(debit.size, credit.size, _MAX_DEAL)
-            yield debit.arena, debit.place, credit.place, size
+            yield debit.arena, debit.place, credit.place, size, credit.place + credit.size
             debit.use(size)
             credit.use(size)
 
@@ -97,10 +97,10 @@ def _deal(lots: Iterable[Lot], distances: Sequence[int]) -> Iterator[tuple]:
 def deal_lots(batches: Iterator[pa.RecordBatch], distances: Sequence[int]) -> Iterator[pa.RecordBatch]:
     """For ``mapInArrow``: match lots, sorted by arena and place, at each of the distances in turn.
 
-    A deal pairs ``size`` debits with as many credits, from the given places on. A deal of size 0 says that
-    dealing reached a fence, and has to be resumed at its ``debit_place``.
+    A deal pairs ``size`` debits with as many credits, from the given places on; their lot ends at ``credit_end``.
+    A deal of size 0 says that dealing reached a fence, and has to be resumed at its ``debit_place``.
     """
     lots = (Lot(**row) for batch in batches for row in batch.to_pylist())
     deals = chain.from_iterable(_deal(arena, distances) for _, arena in groupby(lots, attrgetter("arena")))
     while rows := list(islice(deals, _BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*rows)), names=["arena", "debit_place", "credit_place", "size"])
+        yield pa.record_batch(list(zip(*rows)), names=DEALS.split()[::2])

@@ -8,6 +8,7 @@ from tallyhouse.functions.postings import account_root, has, is_live, is_real, t
 from tallyhouse.operators.reports.current import with_labels
 from tallyhouse.plans.graphs import ancestors
 from tallyhouse.plans.joins import flag_members, lookup
+from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import BALANCE
 
 
@@ -36,9 +37,9 @@ def group_consolidation(org_units: DataFrame, sources: DataFrame, content: DataF
         .groupBy("source_id", "account_root", "ledger_commodity", "counterparty")
         .agg(F.sum("ledger_amount").alias("amount"))
     )
-    in_groups = lookup(with_labels(booked, sources), members, ["ledger_label"])
+    in_groups = materialize(lookup(with_labels(booked, sources), members, ["ledger_label"]))
     insiders = members.toDF("counterparty", "group_label")
-    internal = in_groups.join(insiders, ["counterparty", "group_label"]).withColumnRenamed("amount", "internal")
+    internal = lookup(in_groups.where(has("counterparty")), insiders, insiders.columns).withColumnRenamed("amount", "internal")
 
     rows = in_groups.unionByName(internal, allowMissingColumns=True)
     totals = rows.groupBy("group_label", "account_root", "ledger_commodity").agg(

@@ -15,7 +15,7 @@ from tallyhouse.operators.reports.current import with_labels
 from tallyhouse.plans.graphs import connected_components
 from tallyhouse.plans.groups import running, total
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.pairs import Blocks, bundle, expand, is_mixed
+from tallyhouse.plans.pairs import Blocks, bundle, expand, is_mixed, meet
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import CONTENT_COLUMNS
 
@@ -56,7 +56,9 @@ def intersections(sets: DataFrame) -> DataFrame:
     """``source_a``, ``source_b`` and the number of ``shared`` items, for the pairs that share any."""
     bundles = bundle(shared_items(sets), ["item", "weight"], ["source_id"])
     left, right = (bundles.toDF("item", "weight", f"{side}_no", side) for side in "ab")
-    tiles = left.join(right, ["item", "weight"]).where("a_no <= b_no")
+    # Each bundle goes to those before it, so a common item's tiles are made in as many tasks as it has bundles.
+    visiting = right.withColumn("a_no", F.explode(F.sequence(F.lit(0), "b_no")))
+    tiles = left.join(visiting, ["item", "weight", "a_no"])
     pairs = expand(tiles, "a", "b").where("a.source_id < b.source_id")
     return pairs.groupBy(F.col("a.source_id").alias("source_a"), F.col("b.source_id").alias("source_b")).agg(
         F.sum("weight").alias("shared")
@@ -124,7 +126,7 @@ def _pairs_across_clusters(probes: DataFrame, held: DataFrame, components: DataF
         Blocks(_with_cluster(rows, components), ["item"], ["cluster_id", "source_id", "size"])
         for rows in (probes, held)
     )
-    matches = seekers.named("a").join(holders.named("b"), "item").where(is_mixed("a", "b"))
+    matches = meet(seekers.named("a"), holders.named("b"), ["item"]).where(is_mixed("a", "b"))
     tiles = holders.fill(seekers.fill(matches, "a"), "b")
     pairs = expand(tiles, "a", "b").where("a.cluster_id <> b.cluster_id AND a.size <= b.size")
     return pairs.select("a.source_id", F.col("b.source_id").alias("other_id"))
@@ -134,6 +136,6 @@ def _confirmed_links(candidates: DataFrame, held: DataFrame) -> DataFrame:
     """The candidates in which ``other_id`` holds at least half of the contents of ``source_id``."""
     pairs = candidates.where("source_id <> other_id").select("source_id", "other_id").distinct()
     others_items = held.select(F.col("source_id").alias("other_id"), "item")
-    common = lookup(held, pairs, ["source_id"]).join(others_items, ["other_id", "item"])
+    common = lookup(lookup(held, pairs, ["source_id"]), others_items, ["other_id", "item"])
     shared = common.groupBy("source_id", "other_id", "size").agg(F.sum("weight").alias("shared"))
     return shared.where("2 * shared >= size").select("source_id", "other_id")

@@ -1,20 +1,19 @@
 """Things that were booked twice within one set of books."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.digests import content_digest, multiset_digest
 from tallyhouse.functions.postings import has, is_live, is_payment, places_of
-from tallyhouse.functions.text import plain_form, without_character
-from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.pairs import Blocks, expand
+from tallyhouse.functions.text import plain_form
+from tallyhouse.plans.joins import lookup, salted_join
+from tallyhouse.plans.pairs import Blocks, expand, meet
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import JOURNAL_ORDER
 from tallyhouse.session import shuffle_partitions
 
-# Up to this many payees that might be alike are compared directly. More are matched through an index.
-DIRECT_COMPARISON_LIMIT = 32
-
+# Longer payees are cut into longer grams, which are rarer.
+_SHORTEST_GRAM, _LONGEST_GRAM = 2, 8
 _CHARGE = ["source_id", "ledger_commodity", "ledger_amount"]
 # The payments of one charge that are within reach of one period.
 _VICINITY = [*_CHARGE, "period"]
@@ -40,26 +39,43 @@ def _bands_in_reach(value: Column, reach: int) -> Column:
     return F.explode(F.sequence(_band(value - reach, reach), _band(value + reach, reach)))
 
 
+def _rarest_grams(spellings: DataFrame, max_edits: int) -> DataFrame:
+    """``form_id`` and a few ``keys``, such that forms within ``max_edits`` of each other are sure to share one.
+
+    An edit spoils at most q of a text's q-grams. So of its rarest ``max_edits * q + 1``, one is also among those of
+    the other text. All texts of about one length are given a common gram too, which matters only to the shortest.
+    """
+    banded = spellings.repartition(shuffle_partitions(spellings.sparkSession)).select(
+        "form_id", F.split("form", "").alias("letters"), _bands_in_reach(F.length("form"), max_edits).alias("band")
+    )
+    banded = banded.where("band >= 0").withColumn("q", F.least(F.col("band") + _SHORTEST_GRAM, F.lit(_LONGEST_GRAM)))
+    # Grams are cut short at both ends of the text, down to the empty one, which is the common gram.
+    ends = banded.withColumn("end", F.explode(F.sequence(F.lit(0), F.size("letters") + F.col("q") - 1)))
+    gram = F.expr("slice(letters, int(greatest(end - q, 0)) + 1, int(least(end, q)))")
+    grams = materialize(ends.select("form_id", "band", "q", F.xxhash64("band", gram).alias("key")).distinct())
+    rarest_first = Window.partitionBy("form_id", "band").orderBy("count", "key")
+    ranked = lookup(grams, grams.groupBy("key").count(), ["key"]).withColumn("place", F.row_number().over(rarest_first))
+    rarest = ranked.where(F.col("place") <= max_edits * F.col("q") + 1)
+    return rarest.groupBy("form_id").agg(F.collect_list("key").alias("keys"))
+
+
 def _similar_payees(forms: DataFrame, max_edits: int) -> DataFrame:
     """Pairs of ``form`` and ``other_form`` in one vicinity that are at most ``max_edits`` apart, in both orders.
 
-    Two texts within n edits can be made equal by deleting at most n characters from each. So where many
-    payees have about the same length, only those that share such a remnant are compared. No pair is missed.
+    Candidates are found by number, and only those get their texts back. No pair is missed.
     """
-    crowd = [*_VICINITY, "length_band"]
-    banded = forms.withColumn("length_band", _bands_in_reach(F.length("form"), max_edits))
-    sized = lookup(banded, banded.groupBy(*crowd).count(), crowd).repartition(shuffle_partitions(forms.sparkSession))
-    crowded = F.col("count") > DIRECT_COMPARISON_LIMIT
-    remnants = sized.withColumns({"remnant": F.when(crowded, F.col("form")).otherwise(""), "cut": F.length("form")})
-    for _ in range(max_edits):
-        # Cuts go from right to left, so that no two orders of the same cuts are tried.
-        cut = F.explode(F.sequence(F.lit(0), F.least("cut", F.length("remnant"))))
-        remnants = remnants.withColumn("cut", cut).withColumn("remnant", without_character("remnant", F.col("cut")))
-    index = remnants.select(*crowd, "form", F.xxhash64("remnant").alias("key")).distinct()
-
-    candidates = index.join(index.withColumnRenamed("form", "other_form"), [*crowd, "key"])
-    measured = candidates.withColumn("edits", F.levenshtein("form", "other_form", max_edits))
-    return measured.where(F.col("edits") >= 0).drop("length_band", "key").distinct()
+    varied = lookup(forms, forms.groupBy(*_VICINITY).count().where("count > 1"), _VICINITY, "left_semi")
+    spellings = materialize(varied.select("form").distinct().withColumn("form_id", F.monotonically_increasing_id()))
+    keyed = lookup(varied, spellings.join(_rarest_grams(spellings, max_edits), "form_id"), ["form"])
+    index = materialize(keyed.select(*_VICINITY, F.explode("keys").alias("key"), "form_id"))
+    met = meet(index, index.withColumnRenamed("form_id", "other_id"), [*_VICINITY, "key"])
+    candidates = materialize(met.where("form_id <> other_id").drop("key").distinct())
+
+    # Repeated texts compress so well that they could be mistaken for a table that is fit to broadcast.
+    texts = spellings.hint("merge")
+    spelt = salted_join(materialize(salted_join(candidates, texts, ["form_id"])), texts.toDF("other_form", "other_id"), ["other_id"])
+    measured = spelt.select(*_VICINITY, "form", "other_form", F.levenshtein("form", "other_form", max_edits).alias("edits"))
+    return measured.where("edits >= 0").union(forms.select(*_VICINITY, "form", "form", F.lit(0)))
 
 
 def near_duplicate_payments(content: DataFrame, max_days: int = 5, max_edits: int = 2) -> DataFrame:

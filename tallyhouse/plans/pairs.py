@@ -17,6 +17,7 @@ from tallyhouse.plans.scratch import materialize
 from tallyhouse.session import shuffle_partitions
 
 BUNDLE_ROWS = 256
+_MEETING_ROWS = 16
 
 
 def pack(rows: DataFrame, windows: Windows, by: Sequence[str], members: Sequence[str]) -> DataFrame:
@@ -35,6 +36,19 @@ def bundle(rows: DataFrame, by: Sequence[str], members: Sequence[str]) -> DataFr
     return per_group(rows, by, lambda part, windows: pack(part, windows, by, members))
 
 
+def meet(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
+    """An inner join for keys that have many rows on both sides, whose product no single task should make.
+
+    A key's left rows are cut into small pieces, and each piece meets a copy of its right rows.
+    """
+    left = materialize(left)
+    counts = materialize(left.groupBy(*by).agg(F.ceil(F.count("*") / _MEETING_ROWS).alias("_piece")))
+    pieces = lookup(left, counts, by).withColumn("_piece", F.pmod(F.xxhash64(*left.columns), F.col("_piece")))
+    copies = lookup(right, counts, by).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_piece") - 1)))
+    dealt = (side.repartition(shuffle_partitions(left.sparkSession), *by, "_piece") for side in (pieces, copies))
+    return DataFrame.join(*dealt, [*by, "_piece"]).drop("_piece")
+
+
 def expand(tiles: DataFrame, left: str, right: str) -> DataFrame:
     """Replace two bundle columns by their members, with one row per pair of members."""
     dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession))

@@ -5,11 +5,11 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import combinations, product
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
 from tallyhouse.operators.consolidation import assignment, queries
-from tallyhouse.operators.controls.duplicates import DIRECT_COMPARISON_LIMIT
 from tallyhouse.operators.controls.queries import near_duplicate_payments
 from tests.support.builders import posting, read_table, source
 from tests.support.compare import assert_has_records, assert_matches_definition, assert_same_rows, rows_of
@@ -81,16 +81,29 @@ def test_payee_clusters_miss_no_link(spark, data):
     assert_same_rows(rows_of(queries.payee_clusters(spark, data)), expected)
 
 
-def test_near_duplicates_among_too_many_payees_to_compare_directly(spark, folder_with):
+def test_near_duplicates_among_many_short_payees(spark, folder_with):
     random = Random(4)
     content = [
         posting(line=n, payee="".join(random.choices("abé", k=random.randrange(1, 9))), date=date(2024, 1, n % 9 + 1))
-        for n in range(10 * DIRECT_COMPARISON_LIMIT)
+        for n in range(320)
     ]
     folder = folder_with(ledger_content=content)
     assert_matches_definition(near_duplicate_payments(spark, folder), "near_duplicate_payments", folder)
 
 
+@pytest.mark.parametrize(("payees", "lengths"), [(33, [500]), (5_000, [500]), (600, range(8, 60))])
+def test_near_duplicates_among_many_long_payees(spark, folder_with, payees, lengths):
+    random = Random(payees)
+    names = ["".join(random.choices(ascii_lowercase + "😀", k=random.choice(lengths))) for _ in range(payees)]
+    for n in range(1, payees, 3):
+        letters = list(names[n - 1])
+        for place in random.sample(range(len(letters)), 2):
+            letters[place] = random.choice(["", "#", letters[place] + "#"])
+        names[n] = "".join(letters)
+    pairs = near_duplicate_payments(spark, folder_with(ledger_content=[posting(line=n, payee=name) for n, name in enumerate(names)]))
+    assert sorted(pairs.select("a_line", "b_line").collect()) == [(n - 1, n) for n in range(1, payees, 3)]
+
+
 def test_overlap_when_every_source_holds_one_common_posting(spark, folder_with, split_hot_groups):
     random = Random(6)
     content = [

@@ -1,16 +1,19 @@
 """The building blocks give the plain answer, and keep a hot key out of any single task."""
 
 from itertools import product
+from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.catalog import QUERIES
+from tallyhouse.operators.consolidation.overlap import describe_both
 from tallyhouse.plans import graphs, groups, pairs
 from tallyhouse.plans.joins import lookup
-from tallyhouse.plans.scratch import scratch_folder
+from tallyhouse.plans.scratch import scratch_folder, workspace
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.graphs import components
 
@@ -63,6 +66,33 @@ def test_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spark,
     assert largest_task_share(lookup(rows, sizes, ["key"], "left")) < 0.2
 
 
+def test_lookup_splits_a_hot_key_whose_rows_all_lie_in_one_partition(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = skewed(spark, 300_000).repartition("key")
+    assert largest_task_share(lookup(rows, rows.groupBy("key").count(), ["key"], "left")) < 0.2
+
+
+def test_lookups_compute_a_costly_left_side_once(spark, split_hot_groups):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    links = spark.range(500).selectExpr("id % 3 AS source_a", "id AS source_b")
+    sizes = spark.range(500).selectExpr("id AS source_id", "id AS size")
+    assert describe_both(links.mapInArrow(counting, links.schema), sizes).count() == seen.value == 500
+
+
+def test_a_key_with_many_rows_on_both_sides_is_joined_by_many_tasks(spark):
+    side = spark.range(600).withColumn("key", F.col("id") * 0)
+    met = pairs.meet(side, side.toDF("other", "key"), ["key"])
+    assert sorted(rows_of(met.select("id", "other"))) == list(product(range(600), repeat=2))
+    assert largest_task_share(met) < 0.3
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, split_hot_groups, how):
     rows = skewed(spark, 9000).fillna(7, ["key"])
@@ -102,6 +132,19 @@ def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "test").startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_gets_no_folder_on_one_machine():
+    cluster = Mock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None, "conf": {}})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "test")
+
+
+def test_a_workspace_takes_its_tables_with_it(spark):
+    with workspace(spark) as store:
+        [file] = store(spark.range(3).coalesce(1)).inputFiles()
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists()
+
+
 def test_the_monthly_summary_reads_only_live_rows_and_the_columns_it_needs(spark, sample_data, capsys):
     plan = plan_of(QUERIES["monthly_summary"](spark, sample_data), capsys)
     assert "IsNull(version_to)" in plan
