@@ -35,6 +35,15 @@ def monthly_summary(latest: DataFrame) -> DataFrame:
     return summary.select(*REPORT_TABLES["monthly_ledger_summary"].names)
 
 
+def monthly_summary_of_books(sources: DataFrame, versions: DataFrame, content: DataFrame) -> DataFrame:
+    """`monthly_summary` straight from the stored postings, which are summed before they are given their labels."""
+    months = content.where(is_live()).groupBy("source_id", ledger_month().alias("ledger_date"), *SUMMARY_DETAIL)
+    totals = months.agg(F.sum("ledger_amount").alias("ledger_amount"))
+    labelled = lookup(totals, newest_versions(sources, versions).select("source_id", "ledger_label"), ["source_id"])
+    # Sources that share a label are added up, in a shuffle that serves `monthly_balances` too.
+    return monthly_summary(labelled.repartition("ledger_label", "ledger_account"))
+
+
 def monthly_balances(summary: DataFrame) -> DataFrame:
     """Give each row of `monthly_summary` the balance of its account at the end of the month.
 

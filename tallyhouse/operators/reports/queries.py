@@ -20,7 +20,8 @@ def latest_ledger(spark: SparkSession, location: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, location: str) -> DataFrame:
     """What was booked each month, per label, account, commodity and flags."""
-    return current.monthly_summary(latest_ledger(spark, location))
+    tables = open_tables(spark, location)
+    return current.monthly_summary_of_books(tables.sources, tables.versions, tables.content)
 
 
 def monthly_balances(spark: SparkSession, location: str) -> DataFrame:
