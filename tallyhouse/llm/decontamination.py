@@ -81,7 +81,8 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment =
         "item_id": F.col(found)["item_id"],
         "containment": F.col(found)["containment"],
     }
-    return with_results(lookup(docs.withColumn(key, document_key()), summaries, [key], "left"), results).drop(key, found)
+    matched = lookup(docs.withColumn(key, document_key()), summaries, [key], "left")
+    return with_results(matched, results).drop(key, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:

@@ -85,7 +85,7 @@ def _grams(block: TextBlock) -> list[np.ndarray]:
     padded = np.concatenate([np.zeros(1, np.uint8), block.data * inside, np.zeros(2, np.uint8)])
     fours = np.ndarray(len(inside), "<u4", padded, strides=(1,))[inside]
     fours = np.where(fours & 0xFF0000, fours, fours & 0xFFFF)
-    hashed = ((fours << np.uint32(32 - 8 * length)) * np.uint32(0x9E3779B1) + np.uint32(length) for length in _GRAM_BYTES)
+    hashed = ((fours << 32 - 8 * length) * np.uint32(0x9E3779B1) + length for length in _GRAM_BYTES)
     return [((hashes ^ hashes >> 15) * np.uint32(0x85EBCA6B) >> 32 - _BITS).astype(np.intp) for hashes in hashed]
 
 

@@ -11,7 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyhouse.llm.tasks import Columns
-from tallyhouse.llm.textblocks import bounds_of, enumerate_groups, mix, rolling_hashes, run_starts, text_blocks, top_bits
+from tallyhouse.llm.textblocks import (
+    bounds_of,
+    enumerate_groups,
+    mix,
+    rolling_hashes,
+    run_starts,
+    text_blocks,
+    top_bits,
+)
 
 _BASE = 0xD1342543DE82EF95
 _SIGNATURES_AT_ONCE = 1024

@@ -59,7 +59,8 @@ class Recipe:
     def turn(self, epoch: Column, key: Column) -> Column:
         """What the documents of a leaf are sorted by in an epoch."""
         digest = F.md5(F.concat_ws(":", F.lit(self.seed), epoch, key["id"]))
-        return F.struct(F.conv(F.substring(digest, 1, _DRAW_DIGITS), 16, 10).cast("long").alias("draw"), key.alias("key"))
+        draw = F.conv(F.substring(digest, 1, _DRAW_DIGITS), 16, 10).cast("long")
+        return F.struct(draw.alias("draw"), key.alias("key"))
 
 
 def word_count() -> Column:

@@ -98,7 +98,7 @@ def _first_rows(rows: DataFrame, count: int, group: str, *order: str) -> DataFra
 
 def _ranks(found: DataFrame) -> DataFrame:
     hits = found.select("query_id", F.posexplode("hits").alias("place", "hit"))
-    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (0 - F.col("hit.loss")).alias("score"))
+    return hits.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "0 - hit.loss AS score")
 
 
 def _tune(vectors: DataFrame, queries: DataFrame, exhaustive: "_Index", search: Search) -> HashTables:
@@ -125,7 +125,8 @@ def _search(vectors: DataFrame, queries: DataFrame, index: "_Index", store: Stor
 
     dimensions = F.lit(index.hashing.dimensions)
     cells = filed.groupBy("cell").agg(pieces(dimensions, "rows"))
-    cells = materialize(cells.join(probes.groupBy("cell").agg(pieces(dimensions + F.size("buckets"), "columns")), "cell"))
+    visited = probes.groupBy("cell").agg(pieces(dimensions + F.size("buckets"), "columns"))
+    cells = materialize(cells.join(visited, "cell"))
 
     def tiles(side: DataFrame, cut: str, copied: str) -> DataFrame:
         side = lookup(side, cells, ["cell"]).withColumn(cut, F.pmod(F.xxhash64("vec_id"), F.col(cut)))
@@ -170,7 +171,8 @@ class _Index:
         for batch in batches:
             buckets = self.hashing.buckets(self.vector_points(batch))[..., None]
             bounds = np.arange(len(batch) + 1) * self.hashing.tables
-            yield batch.append_column("homes", lists_of(bounds, cell=self._cells(buckets).ravel(), bucket=buckets.ravel()))
+            homes = lists_of(bounds, cell=self._cells(buckets).ravel(), bucket=buckets.ravel())
+            yield batch.append_column("homes", homes)
 
     def probe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each query once for every cell that it probes, with the buckets that it probes there."""
@@ -182,7 +184,8 @@ class _Index:
                 order = np.lexsort((cells, owners))
                 firsts = np.flatnonzero(run_starts(owners) | run_starts(cells[order]))
                 lists = pa.ListArray.from_arrays(np.append(firsts, len(order)).astype(np.int32), buckets.ravel()[order])
-                yield some.take(owners[firsts]).append_column("cell", cells[order][firsts]).append_column("buckets", lists)
+                visits = some.take(owners[firsts]).append_column("cell", cells[order][firsts])
+                yield visits.append_column("buckets", lists)
 
     def scan(self, queries: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Brute force: the best hits of a few queries among all vectors of a partition."""
@@ -198,7 +201,8 @@ class _Index:
         ids, matrix, homes = vectors["vec_id"].to_numpy(), self._matrix(vectors), vectors["bucket"].to_numpy()
         probed = pc.list_flatten(queries["buckets"]).to_numpy()
         order = np.argsort(probed)
-        visitors, probed = enumerate_groups(pc.list_value_length(queries["buckets"]).to_numpy())[0][order], probed[order]
+        visitors, _ = enumerate_groups(pc.list_value_length(queries["buckets"]).to_numpy())
+        visitors, probed = visitors[order], probed[order]
         for first, end in pairwise([*np.flatnonzero(run_starts(homes)), len(homes)]):
             visits = slice(np.searchsorted(probed, homes[first]), np.searchsorted(probed, homes[first], "right"))
             ranking.offer(visitors[visits], ids[first:end], matrix[first:end])
@@ -216,7 +220,7 @@ class _Index:
 
 
 class _Ranking:
-    """The k best hits so far of each of some queries. A hit's loss is its negated score, so that the best sorts first."""
+    """The k best hits so far of some queries. A hit's loss is its negated score, so that the best sorts first."""
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int) -> None:
         self._query_ids, self._queries, self._k = ids, queries, k

@@ -78,7 +78,8 @@ class HashTables:
             trial = replace(scaled, projections=projections)
             sequences, homes = trial.probe_sequences(queries), trial.buckets(neighbours)
             found = np.array([(sequences[owner] == home[:, None]).any(axis=0) for owner, home in zip(owners, homes)])
-            return np.quantile(np.where(found.any(axis=1), found.argmax(axis=1), self.probes), recall, method="higher") + 1
+            turns = np.where(found.any(axis=1), found.argmax(axis=1), self.probes)
+            return np.quantile(turns, recall, method="higher") + 1
 
         too_fine = bisect_left(range(_MAX_PROJECTIONS + 1), True, key=lambda count: probes_needed(count) > self.probes)
         return replace(scaled, projections=too_fine - 1, probes=int(probes_needed(too_fine - 1)))

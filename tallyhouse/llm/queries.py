@@ -11,8 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import literal
-from tallyhouse.llm import decontamination, languages, mixing, near_duplicates, neighbours, quality, substrings
-from tallyhouse.llm import tokens, toxicity, urls
+from tallyhouse.llm import (
+    decontamination,
+    languages,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    substrings,
+    tokens,
+    toxicity,
+    urls,
+)
 from tallyhouse.llm.examples import fold_of
 
 _SOURCES = {"web": range(10), "reference": range(10, 16), "books": range(16, 18)}

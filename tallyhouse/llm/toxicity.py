@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.examples import MAX_EXAMPLES, labelled_sample
 from tallyhouse.llm.tasks import Columns, annotate, lists_of, ship_library
-from tallyhouse.llm.textblocks import DIGIT, Spans, TextBlock, bounds_of, enumerate_groups, mix, run_starts, text_blocks
+from tallyhouse.llm.textblocks import DIGIT, Spans, TextBlock, enumerate_groups, mix, run_starts, text_blocks
 from tallyhouse.plans.scratch import workspace
 
 MAX_CUES = 50_000
@@ -81,7 +81,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
             hazards = np.logaddexp(0, margins)
             scores = -np.expm1(-hazards)
             bad = np.flatnonzero(scores >= sentence_threshold)
-            start, end = (_in_characters(block, at[bad], sentences.owners[bad]) for at in (sentences.starts, sentences.ends))
+            ranges = np.array([sentences.starts[bad], sentences.ends[bad]])
+            start, end = _in_characters(block, ranges, sentences.owners[bad]).astype(np.int32)
             yield {
                 "score": 0.0 - np.expm1(-np.bincount(sentences.owners, hazards, len(block))),
                 "offending": lists_of(np.searchsorted(bad, sentences.bounds), start=start, end=end, score=scores[bad]),
@@ -101,7 +102,7 @@ def _sentences(block: TextBlock) -> Spans:
 def _in_characters(block: TextBlock, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
     continuing = np.flatnonzero(block.data & 0xC0 == 0x80)
     origins = block.offsets[owners]
-    return (places - origins - np.searchsorted(continuing, places) + np.searchsorted(continuing, origins)).astype(np.int32)
+    return places - origins - (np.searchsorted(continuing, places) - np.searchsorted(continuing, origins))
 
 
 def _features(block: TextBlock, sentences: Spans) -> tuple[np.ndarray, np.ndarray]:

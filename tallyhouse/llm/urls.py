@@ -7,6 +7,7 @@ import json
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,7 +75,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     to ``?`` or ``#``. Both are empty for a URL that is null or has no ``://``. Of equally long rules the first counts.
     """
     host, path = (F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2))
-    split = with_results(pages, {"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    split = with_results(pages, {"host": lowered, "path": path})
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     nothing = F.lit(None).cast("string")
     return with_results(
@@ -105,14 +107,14 @@ def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Ur
     """
     verdicts = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     examples = apply_rules(verdicts.select("url", (F.col("verdict") == BLOCK).cast("double").alias("label")), [])
-    examples = examples.select("host", "path", "label").distinct().withColumn("example", F.xxhash64("host", "path", "label"))
+    examples = examples.select("host", "path", "label", F.xxhash64("host", "path", "label").alias("example")).distinct()
     sample = examples.orderBy("example").limit(max_examples).select("example", "label", _features().alias("features"))
 
     weights = [0.0] * (_FEATURES + 1)
     with workspace(labelled.sparkSession) as store:
         sample = store(sample)
         if count := sample.count():
-            tasks = -(-count // _EXAMPLES_PER_TASK)
+            tasks = ceil(count / _EXAMPLES_PER_TASK)
             grams = sample.select("example", "label", F.explode("features"), 1 / F.sqrt(F.size("features")))
             entries = grams.union(sample.select("example", "label", F.lit(_BIAS), F.lit(1.0)))
             entries = store(entries.toDF("example", "label", "feature", "value")).coalesce(tasks)

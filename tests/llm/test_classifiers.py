@@ -78,7 +78,9 @@ def test_the_sample_is_bounded_and_ignores_unusable_labels(spark):
     assert labelled_sample(docs, labels, "quality", max_examples=1).count() == 1
 
 
-@pytest.mark.parametrize(("train", "score"), [(train_quality_model, score_quality), (train_toxicity_model, score_toxicity)])
+@pytest.mark.parametrize(
+    ("train", "score"), [(train_quality_model, score_quality), (train_toxicity_model, score_toxicity)]
+)
 def test_odd_rows_are_learnt_from_and_scored(spark, train, score):
     rows = [*enumerate(ODD_TEXTS), *enumerate(ODD_TEXTS), (None, "one")]
     docs = corpus.with_clashing_columns(table(spark, rows), "score").withColumn("label", F.lit("own"))
@@ -100,7 +102,9 @@ def test_models_without_examples_or_with_one_class(spark):
     ("query", "label", "folds", "fold", "least_recall"),
     [(queries.quality_scores, "quality", 5, 0, 0.9), (queries.toxicity_scores, "toxic", 3, 1, 0.6)],
 )
-def test_held_out_labels_are_predicted_but_never_used(spark, sample_data, tmp_path, query, label, folds, fold, least_recall):
+def test_held_out_labels_are_predicted_but_never_used(
+    spark, sample_data, tmp_path, query, label, folds, fold, least_recall
+):
     truth = {row["doc_id"]: row[label] for row in pq.read_table(f"{sample_data}/labels.parquet").to_pylist()}
     rows = sorted(query(spark, sample_data).collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % folds == fold) for row in rows)

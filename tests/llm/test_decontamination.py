@@ -26,7 +26,9 @@ def test_every_contained_item_is_found_whatever_its_size(spark, request, monkeyp
     draw = random.Random(3)
     items = [words(length, length) for length in (3, 5, 6, 8, 12, 19, 20, 35, 36, 68, 300)]
     quotes = [item[: round(len(item) * draw.uniform(0.6, 1.05))] for item in items for _ in range(12)]
-    texts = [f"{prose(draw.randrange(50), n)} {' '.join(quote)} {prose(9, -n)}" for n, quote in enumerate(quotes, 1_000)]
+    texts = [
+        f"{prose(draw.randrange(50), n)} {' '.join(quote)} {prose(9, -n)}" for n, quote in enumerate(quotes, 1_000)
+    ]
     texts += [*ODD_TEXTS, " ".join(items[0]), f"{prose(100_000, 'long')} {', '.join(items[4]).upper()}!"]
     item_texts = [*map(" ".join, items), *ODD_TEXTS]
 
@@ -46,7 +48,9 @@ def test_ties_null_ids_repeated_rows_and_further_columns(spark):
     benchmark = table(spark, [(9, item), (9, item), (4, item), (None, None)], ITEMS)
     docs = table(spark, [(1, f"Quiz: {item}"), (1, f"Quiz: {item}"), (1, clean), (None, item), (None, None)])
     flagged = flag_contaminated(corpus.with_clashing_columns(docs, "item_id", "contaminated"), benchmark)
-    verdicts = [(r.doc_id, r.contaminated, r.n_items, r.item_id) for r in corpus.assert_clashing_columns_survive(flagged)]
+    verdicts = [
+        (r.doc_id, r.contaminated, r.n_items, r.item_id) for r in corpus.assert_clashing_columns_survive(flagged)
+    ]
     expected = [(1, False, 0, None), (1, True, 2, 4), (1, True, 2, 4), (None, False, 0, None), (None, True, 2, 4)]
     assert sorted(verdicts, key=str) == expected
     kept = corpus.assert_clashing_columns_survive(drop_contaminated(corpus.with_clashing_columns(docs), benchmark))

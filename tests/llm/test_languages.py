@@ -34,7 +34,9 @@ def test_a_language_is_learnt_only_from_letters(model):
 
 
 def test_the_shares_of_a_mixed_text_are_estimated(spark, model):
-    texts = [f"{speak('sh', 30)} {speak('ka', 70)}", f"{speak('ka', 20_000)} {speak('sh', 30_000)} {speak('ru', 50_000)}"]
+    texts = [
+        f"{speak('sh', 30)} {speak('ka', 70)}", f"{speak('ka', 20_000)} {speak('sh', 30_000)} {speak('ru', 50_000)}"
+    ]
     two, three = identify(spark, model, texts)
     assert dict(two.languages) == pytest.approx({"ka": 0.7, "sh": 0.3}, abs=0.02)
     assert dict(three.languages) == pytest.approx({"ru": 0.5, "sh": 0.3, "ka": 0.2}, abs=0.02)

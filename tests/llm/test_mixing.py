@@ -28,7 +28,9 @@ def exact_quotas(supply: dict[tuple, int], recipe: Recipe, budget: Fraction, pat
         unit = Fraction(budget - sum(shares.values())) / sum(waiting.values())
         short = {child: capacities[child] for child, weight in waiting.items() if capacities[child] <= unit * weight}
         shares |= short or {child: unit * weight for child, weight in waiting.items()}
-    return {leaf: q for child, share in shares.items() for leaf, q in exact_quotas(supply, recipe, share, child).items()}
+    return {
+        leaf: q for child, share in shares.items() for leaf, q in exact_quotas(supply, recipe, share, child).items()
+    }
 
 
 def assert_is_the_mixture(result: list, rows: list[tuple], recipe: Recipe, percent: int) -> None:
@@ -64,7 +66,9 @@ def assert_is_the_mixture(result: list, rows: list[tuple], recipe: Recipe, perce
     ],
 )
 def test_shortages_go_to_siblings_before_ancestors(spark, budget, expected):
-    leaves = [["a", "en", "small"], ["a", "en", "wide"], ["a", "fr", "wide"], ["b", "en", "vast"], ["c", "en", "banned"]]
+    leaves = [
+        ["a", "en", "small"], ["a", "en", "wide"], ["a", "fr", "wide"], ["b", "en", "vast"], ["c", "en", "banned"]
+    ]
     supply = table(spark, zip(leaves, [10, 100, 1_000, 10**14, 50]), "leaf array<string>, tokens long")
     quotas = allocate(supply, Recipe(weights={("c",): 0}), budget)
     assert [row.quota for row in quotas.orderBy("leaf").collect()] == expected
@@ -86,7 +90,9 @@ def test_null_ids_repeated_rows_and_further_columns(spark):
     rows = [(1, "a b", "en", "s"), (1, "a b", "en", "s"), (1, "c", "en", "s"), (None, "d e f", None, None)]
     docs = corpus.with_clashing_columns(table(spark, rows, SOURCES), "epoch", "domain")
     result = corpus.assert_clashing_columns_survive(mix_sources(docs, Recipe(), budget=1_000))
-    assert sorted((row.text, row.epoch, row.tokens_taken) for row in result) == [("a b", 0, 2), ("c", 0, 1), ("d e f", 0, 3)]
+    assert sorted(
+        (row.text, row.epoch, row.tokens_taken) for row in result
+    ) == [("a b", 0, 2), ("c", 0, 1), ("d e f", 0, 3)]
 
 
 def test_an_empty_table(spark):

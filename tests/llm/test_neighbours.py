@@ -72,7 +72,8 @@ def test_buckets_are_probed_in_the_order_of_their_distance_from_the_query():
     home, within = (part[0, 0] for part in tables._locate(point))
     moves = np.array(list(product([-1, 0, 1], repeat=4)))
     costs = np.where(moves < 0, within**2, moves * (1 - within) ** 2).sum(axis=1)
-    assert tables.probe_sequences(point)[0, 0].tolist() == (home + moves @ tables._steps)[np.argsort(costs)[:30]].tolist()
+    nearest_first = home + moves[np.argsort(costs)] @ tables._steps
+    assert tables.probe_sequences(point)[0, 0].tolist() == nearest_first[:30].tolist()
 
 
 def test_the_query_finds_nine_tenths_of_the_true_neighbours(spark, sample_data):

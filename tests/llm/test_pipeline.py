@@ -48,7 +48,8 @@ def test_a_stage_takes_nulls_repeated_rows_and_further_columns(spark, folder, na
     docs = corpus.with_clashing_columns(table(spark, rows, DOCUMENTS)).selectExpr("*", "'own' score", "'own' n_removed")
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
     kept = corpus.assert_clashing_columns_survive(result)
-    assert result.dtypes[: len(docs.columns)] == docs.dtypes and {(row.score, row.n_removed) for row in kept} == {("own",) * 2}
+    assert result.dtypes[: len(docs.columns)] == docs.dtypes
+    assert {(row.score, row.n_removed) for row in kept} == {("own",) * 2}
     assert survivors is None or (len(kept), result.columns) == (survivors, docs.columns)
 
 
@@ -56,7 +57,9 @@ def test_an_unknown_script_goes_and_a_missing_language_is_filled_in(spark, folde
     known = words(200, "known")
     rows = [(1, " ".join(known), "en"), (2, " ".join(known[::3]), None), (3, "αβγ δεζ ηθι κλμ", None), (4, "42", None)]
     docs = table(spark, rows, DOCUMENTS)
-    assert sorted(keep_known_languages(spark, docs, folder).select("doc_id", "lang").collect()) == [(1, "en"), (2, "en")]
+    assert sorted(
+        keep_known_languages(spark, docs, folder).select("doc_id", "lang").collect()
+    ) == [(1, "en"), (2, "en")]
     assert {row.doc_id for row in keep_known_languages(spark, docs.where("doc_id > 1"), folder).collect()} == {2, 3}
 
 

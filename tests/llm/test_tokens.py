@@ -34,7 +34,9 @@ def expected_counts(path: Path, texts: list[str | None]) -> list[tuple[int, int]
     return [(len((text or "").encode()), len(tokens.ids)) for text, tokens in zip(texts, encoded)]
 
 
-@pytest.mark.parametrize(("name", "sample"), [("word_bpe_49k.json", 500), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 500)])
+@pytest.mark.parametrize(
+    ("name", "sample"), [("word_bpe_49k.json", 500), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 500)]
+)
 def test_awkward_texts_are_counted_exactly(spark, tokenizers, name, sample):
     draw = random.Random(5)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(30))) for _ in range(3_000)]
@@ -42,7 +44,9 @@ def test_awkward_texts_are_counted_exactly(spark, tokenizers, name, sample):
     docs = corpus.with_clashing_columns(table(spark, [(None, text) for text in texts]), "n_tokens", "n_bytes")
     rows = corpus.assert_clashing_columns_survive(count_tokens(docs, str(tokenizers / name), sample))
     assert len(rows) == len(texts)
-    assert [(row.n_bytes, row.n_tokens) for row in rows] == expected_counts(tokenizers / name, [row.text for row in rows])
+    assert [(row.n_bytes, row.n_tokens) for row in rows] == expected_counts(
+        tokenizers / name, [row.text for row in rows]
+    )
 
 
 def test_a_table_never_answers_for_another_piece():

@@ -31,7 +31,9 @@ TRACED = [
 def examples(seed: str) -> list[tuple[str, str]]:
     forms = [("{}-casino.example.org/{}", BLOCK), ("{}.example.org/pills/{}", BLOCK), ("{}.example.org/{}", ALLOW)]
     forms += [("{}-news.example.org/{}", ALLOW), ("{}.example.org/casino-history/{}", ALLOW)]
-    return [(f"https://{form.format(*words(2, (seed, form, n)))}", verdict) for n in range(40) for form, verdict in forms]
+    return [
+        (f"https://{form.format(*words(2, (seed, form, n)))}", verdict) for n in range(40) for form, verdict in forms
+    ]
 
 
 @pytest.fixture(scope="module")
