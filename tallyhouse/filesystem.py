@@ -87,6 +87,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def move(self, source: str, target: str) -> None:
+        """Give a folder a name that must not be taken, making the folders above it if need be."""
+        self._files.mkdirs(self._path(target).getParent())
+        if not self.rename_if_absent(source, target):
+            raise OSError(f"{source} could not be moved to {target}")
+
     def rename_if_absent(self, source: str, target: str) -> bool:
         """Give a file its final name, unless that name is taken."""
         return not self.exists(target) and self._files.rename(self._path(source), self._path(target))

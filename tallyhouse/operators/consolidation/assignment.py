@@ -102,7 +102,8 @@ def _lots(ranked: DataFrame) -> DataFrame:
 
 def _stretch(start: Column, end_turn: Column, only_source: Column) -> Column:
     """The free part of a queue from a ``turn`` and ``place`` on; if not null, up to a turn and of one source only."""
-    return F.struct(start["turn"].alias("turn"), start["place"].alias("place"), end_turn.alias("end_turn"), only_source.alias("only_source")).alias("stretch")
+    parts = {"turn": start["turn"], "place": start["place"], "end_turn": end_turn, "only_source": only_source}
+    return F.struct(*[part.alias(name) for name, part in parts.items()]).alias("stretch")
 
 
 def _fronts(lots: DataFrame, stretches: DataFrame) -> DataFrame:
@@ -129,8 +130,10 @@ def _open_stretches(fronts: DataFrame, deals: DataFrame) -> DataFrame:
     the first free lot of another source on, nothing has been touched.
     """
     stops = deals.where("size = 0").select("arena", "debit_place")
-    taken = deals.groupBy("arena", F.col("credit_end").alias("end")).agg(F.expr("max(credit_place + size) AS next_free"))
-    lots = lookup(fronts, stops, ["arena"]).withColumn("end", F.expr("place + size")).join(taken, ["arena", "end"], "left")
+    next_free = F.max(F.col("credit_place") + F.col("size")).alias("next_free")
+    taken = deals.groupBy("arena", F.col("credit_end").alias("end")).agg(next_free)
+    unfinished = lookup(fronts, stops, ["arena"]).withColumn("end", F.col("place") + F.col("size"))
+    lots = unfinished.join(taken, ["arena", "end"], "left")
     place = F.greatest("place", F.when(F.col("is_debit"), F.col("debit_place")).otherwise(F.col("next_free")))
     free = lots.withColumn("place", place).where("place < end")
 

@@ -39,7 +39,8 @@ def group_consolidation(org_units: DataFrame, sources: DataFrame, content: DataF
     )
     in_groups = materialize(lookup(with_labels(booked, sources), members, ["ledger_label"]))
     insiders = members.toDF("counterparty", "group_label")
-    internal = lookup(in_groups.where(has("counterparty")), insiders, insiders.columns).withColumnRenamed("amount", "internal")
+    transfers = in_groups.where(has("counterparty")).withColumnRenamed("amount", "internal")
+    internal = lookup(transfers, insiders, insiders.columns)
 
     rows = in_groups.unionByName(internal, allowMissingColumns=True)
     totals = rows.groupBy("group_label", "account_root", "ledger_commodity").agg(

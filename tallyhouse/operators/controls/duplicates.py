@@ -73,8 +73,10 @@ def _similar_payees(forms: DataFrame, max_edits: int) -> DataFrame:
 
     # Repeated texts compress so well that they could be mistaken for a table that is fit to broadcast.
     texts = spellings.hint("merge")
-    spelt = salted_join(materialize(salted_join(candidates, texts, ["form_id"])), texts.toDF("other_form", "other_id"), ["other_id"])
-    measured = spelt.select(*_VICINITY, "form", "other_form", F.levenshtein("form", "other_form", max_edits).alias("edits"))
+    half_spelt = materialize(salted_join(candidates, texts, ["form_id"]))
+    spelt = salted_join(half_spelt, texts.toDF("other_form", "other_id"), ["other_id"])
+    edits = F.levenshtein("form", "other_form", max_edits).alias("edits")
+    measured = spelt.select(*_VICINITY, "form", "other_form", edits)
     return measured.where("edits >= 0").union(forms.select(*_VICINITY, "form", "form", F.lit(0)))
 
 

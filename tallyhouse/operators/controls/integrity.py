@@ -70,8 +70,9 @@ def integrity_audit(tables: Tables) -> DataFrame:
         ("ledger_stats", ["ledger_version", "stats_label"], [], ["ledger_version"], source_given),
         ("ledger_content", POSTING_KEY, [], ["version_from", "version_to"], version_order),
     ):
-        links = _links(tables[name], [*key, *also_required], version_columns, source_ids, owners)
-        findings.append(_repeats(name, tables[name], key))
+        rows = tables.history if name == "ledger_content" else tables[name]
+        links = _links(rows, [*key, *also_required], version_columns, source_ids, owners)
+        findings.append(_repeats(name, rows, key))
         findings.append(_tally(name, links, **_link_rules(version_columns), **own_rules))
     return reduce(DataFrame.union, findings)
 

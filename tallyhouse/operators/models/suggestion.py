@@ -44,7 +44,8 @@ def _clues() -> Column:
     def marked(clues: Column, names_payee: bool) -> Column:
         return F.transform(clues, lambda clue: F.struct(clue.alias("clue"), F.lit(names_payee).alias("names_payee")))
 
-    return F.inline(F.concat(marked(general, False), marked(F.when(has("ledger_payee"), of_payee).otherwise(F.array()), True)))
+    of_known_payee = F.when(has("ledger_payee"), of_payee).otherwise(F.array())
+    return F.inline(F.concat(marked(general, False), marked(of_known_payee, True)))
 
 
 def fit_clues(training: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.scratch import materialize, rereadable, stored_bytes
 from tallyhouse.plans.skew import measure_skew
+from tallyhouse.schemas import JOURNAL_ORDER
 from tallyhouse.session import broadcast_limit
 
 
@@ -41,10 +42,16 @@ def salted_join(
         return _join(rows, table, list(keys), how, null_safe)
     # Values split the rows of one partition, and partitions split equal rows. Unlike a random number, both are
     # the same when a lost task is run again.
-    values = [F.col(f"`{name.replace('`', '``')}`") for name, kind in rows.dtypes if "map<" not in kind]
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *values), skew.piece_count()))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_identifying(rows.drop(*keys))), skew.piece_count())
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), skew.piece_count() - 1)))
-    return _join(salted, copies, [*keys, "_salt"], how, null_safe).drop("_salt")
+    return _join(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def _identifying(rows: DataFrame) -> list[Column]:
+    """The columns that tell rows apart. A posting's place is enough, and lets a scan skip the others."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    names = JOURNAL_ORDER if set(JOURNAL_ORDER) <= set(hashable) else hashable
+    return [F.col("`" + name.replace("`", "``") + "`") for name in names]
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:

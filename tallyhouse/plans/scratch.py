@@ -13,7 +13,7 @@ from tallyhouse.session import defaults, is_local
 Store = Callable[[DataFrame], DataFrame]
 
 _CHECKPOINTS_PER_SPILL = 4
-_ROW_BY_ROW = {"Project", "Filter", "SubqueryAlias", "Union", "View", "ResolvedHint"}
+_ROW_BY_ROW = {"Project", "Filter", "Generate", "Expand", "SubqueryAlias", "Union", "View", "ResolvedHint"}
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -53,11 +53,13 @@ def _only_scans(plan) -> bool:
     children = plan.children()
     if children.isEmpty():
         return True
+    if plan.nodeName() == "Join" and plan.right().simpleString(1) == "ResolvedHint (strategy=broadcast)":
+        return _only_scans(plan.left())
     return plan.nodeName() in _ROW_BY_ROW and all(_only_scans(children.apply(i)) for i in range(children.size()))
 
 
 def rereadable(rows: DataFrame) -> DataFrame:
-    """Rows that are cheap to read again and come in the same order: a plain scan as it is, else a checkpoint."""
+    """Rows that are cheap to read again, in the same order: a checkpoint, unless they need no shuffle."""
     plan = rows._jdf.queryExecution().analyzed()
     return rows if plan.deterministic() and _only_scans(plan) else materialize(rows)
 

@@ -13,6 +13,8 @@ from tallyhouse.session import shuffle_partitions
 HOT_GROUP_ROWS = "spark.tallyhouse.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = "50000"
 _BUCKETS_PER_PARTITION = 16
+# Pieces are dealt by hash, so they must be small enough for several to land in one task.
+_PIECES_PER_SHARE = 8
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def measure_skew(rows: DataFrame, keys: Sequence[str]) -> Skew | None:
 
     even_share = sum(sizes.values()) / partitions
     limit = max(int(spark.conf.get(HOT_GROUP_ROWS, _DEFAULT_HOT_GROUP_ROWS)), even_share)
-    pieces = {number: ceil(2 * size / even_share) for number, size in sizes.items() if size > limit}
+    pieces = {number: ceil(_PIECES_PER_SHARE * size / even_share) for number, size in sizes.items() if size > limit}
     return Skew(bucket, pieces) if pieces else None
 
 

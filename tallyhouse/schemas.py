@@ -139,15 +139,35 @@ LOAD_REQUESTS = StructType(
     ]
 )
 
+_OUTCOME = _column("outcome", StringType(), "superseded, missing, invalid, empty, unchanged or versioned")
+_FAULT_PLACE = [
+    _column("fault_file", StringType(), "The file that holds the fault"),
+    _column("fault_position", LongType(), "Its line, its transaction's first line, or its row"),
+]
+
+REFUSAL_TABLES = {
+    "load_refusals": StructType(
+        [*LOAD_REQUESTS, _OUTCOME, _column("reason", StringType(), "Why the load was refused"), *_FAULT_PLACE]
+    ),
+    "load_faults": StructType([_LOAD_ID, *_FAULT_PLACE, _column("problem", StringType(), "The kind of fault")]),
+    "refused_inputs": StructType(
+        [
+            _LOAD_ID,
+            _column("file_path", StringType(), "Null for the file that the request names"),
+            _column("line_no", LongType(), "The line or row; null if the text is a whole file"),
+            _column("text", StringType(), "What was sent; a staged row as JSON"),
+        ]
+    ),
+}
+
 # Tables that the loader keeps for itself beside the base tables.
-LOADER_TABLES = {
-    "posting_closures": StructType([BASE_TABLES["ledger_content"][c] for c in [*POSTING_KEY, "version_to"]]),
+LOADER_TABLES = REFUSAL_TABLES | {
     "load_log": StructType(
         [
             _LOAD_ID,
             _LABEL,
             LOAD_REQUESTS["requested_at"],
-            _column("outcome", StringType(), "superseded, missing, invalid, empty, unchanged or versioned"),
+            _OUTCOME,
             _VERSION,
             _column("unmodified_rows", LongType(), "Postings found on their old line"),
             _column("moved_rows", LongType(), "Postings found on another line"),
@@ -157,6 +177,10 @@ LOADER_TABLES = {
     ),
 }
 
+# The live postings, once a load or a compaction has set them apart from the closed ones.
+LIVE = "live_postings"
+LIVE_POSTING = StructType([field for field in BASE_TABLES["ledger_content"] if field.name != "version_to"])
+
 # Postings closed long ago: the columns of ``ledger_content`` and ``archive_year``. It exists once it is used.
 ARCHIVE = "ledger_archive"
 
@@ -176,6 +200,11 @@ REGISTER_FIELDS = [
 ]
 REGISTER_RECORD = StructType([StructField(name, StringType()) for name in REGISTER_FIELDS])
 
+# Written by whoever stages a snapshot, to say that it is complete.
+SNAPSHOT_SEAL = StructType([_LOAD_ID, _column("row_count", LongType(), "How many distinct rows the snapshot has")])
+
+_JOURNAL_TEXT = _column("journal_text", StringType(), "A whole journal file")
+
 INPUT_TABLES = {
     "org_units": StructType(
         [
@@ -189,5 +218,9 @@ INPUT_TABLES = {
         [_LOAD_ID, _column("row_pos", LongType(), "Order of the row in its load"), *REGISTER_RECORD]
     ),
     "export_files": StructType([_LOAD_ID, _column("csv_text", StringType(), "A whole register CSV file")]),
-    "journal_files": StructType([_LOAD_ID, _column("journal_text", StringType(), "A whole journal")]),
+    "journal_files": StructType([_LOAD_ID, _JOURNAL_TEXT]),
+    "full_journals": StructType([*(field for field in LOAD_REQUESTS if field.name != "input_kind"), _JOURNAL_TEXT]),
+    "included_files": StructType(
+        [_LOAD_ID, _column("file_path", StringType(), "The absolute path by which it is included"), _JOURNAL_TEXT]
+    ),
 }

@@ -1,9 +1,10 @@
 """Spark sessions set up for the library."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Options of the sessions that the library builds itself.
@@ -40,6 +41,13 @@ def defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent jobs at the same time, since a small one leaves most of a cluster idle. Returns their results."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"

@@ -1,93 +1,115 @@
-"""Splicing included journals into the journals that include them."""
+"""Journals that consist of several files, and the order in which their lines are read."""
 
-from functools import reduce
+from dataclasses import dataclass
 from itertools import count
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.filesystem import FileSystem
+from tallyhouse.filesystem import FileSystem, literal
 from tallyhouse.functions.postings import has
-from tallyhouse.plans.groups import row_count, running
+from tallyhouse.plans.groups import maximum, running
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize, materialize_step
-from tallyhouse.sources.text_files import TextFiles, read_file
+from tallyhouse.sources.journals.lines import split_off_notes
+from tallyhouse.sources.text_files import lines_of_texts
 
-INCLUDE = r"^!?include[ \t]+([^;]*[^; \t])"
+INCLUDE = r"(?s)^include[ \t]+(.+)\z"
+_FILE = ["load_id", "file"]
 
 
-def read_with_includes(spark: SparkSession, path: str, load_id: int) -> tuple[TextFiles, DataFrame]:
-    """One journal and all existing files that it includes, with the ``filename`` of each ``load_id``.
+@dataclass(frozen=True)
+class JournalFiles:
+    """Two tables of ``load_id``, ``file_path`` and ``journal_text``."""
 
-    The included files get ids that count down from the journal's own.
-    """
-    files = FileSystem(spark, path)
-    paths, texts = [files.absolute(path)], []
-    while len(texts) < len(paths):
-        current = paths[len(texts)]
-        texts.append(read_file(spark, current, load_id - len(texts)))
-        named = texts[-1].lines.select(F.regexp_extract("line", INCLUDE, 1).alias("name")).where("name <> ''")
-        found = {files.beside(current, row.name) for row in named.distinct().collect()}
-        paths += sorted(filter(files.is_file, found.difference(paths)))
-
-    lines = reduce(DataFrame.union, [text.lines for text in texts])
-    listed = spark.range(1).select(F.posexplode(F.lit(paths)).alias("index", "filename"))
-    return TextFiles(lines, texts[0].files), listed.withColumn("load_id", load_id - F.col("index").cast("long"))
+    # One row per load. Its path may be null, and then only absolute includes can be resolved.
+    main: DataFrame
+    # The other files that were sent with each load, by absolute path.
+    included: DataFrame
 
 
-def _normalized(path: Column) -> Column:
-    """A path as a list of names, without its file system and with ``.`` and ``..`` resolved."""
+def read_with_includes(spark: SparkSession, path: str, load_id: int) -> JournalFiles:
+    """One journal and all existing files that it includes, read one level of includes at a time."""
+    files = FileSystem(spark, path)
+    address = urlsplit(path := files.absolute(path))
+    root = f"{address.scheme}:{'//' * bool(address.netloc)}{address.netloc}"
+
+    def read(paths: set[str]) -> DataFrame:
+        scan = spark.read.text([literal(root + path) for path in paths], wholetext=True)
+        quoted = F.regexp_replace("_metadata.file_path", r"^\w+:(//[^/]*)?", "")
+        found_at = F.url_decode(F.replace(quoted, F.lit("+"), F.lit("%2B")))
+        # An empty file gives no row.
+        listed = spark.range(1).select(F.lit(load_id).cast("long"), F.explode(F.lit(sorted(paths))))
+        texts = scan.select(found_at.alias("file_path"), F.col("value").alias("journal_text"))
+        return materialize(listed.toDF("load_id", "file_path").join(texts, "file_path", "left").fillna(""))
+
+    seen = {path.removeprefix(root)}
+    level = main = read(seen)
+    included = main.limit(0)
+    while True:
+        named = {row.target for row in _includes(_bodies(level)).select("target").distinct().collect()}
+        if not (new := {target for target in named - seen if files.is_file(root + target)}):
+            return JournalFiles(main, included)
+        level, seen = read(new), seen | new
+        included = included.union(level)
+
+
+def lines_as_read(journals: JournalFiles) -> DataFrame:
+    """``load_id``, ``file``, ``line_no``, ``body`` and ``note`` for every time that a line is read.
+
+    ``via`` lists the lines of the includes that led to it, so that ``via`` followed by ``line_no`` sorts in reading
+    order. Comments are left out. An include that was followed is a blank line; one that names no file, or a file
+    that is still being read, stays as it is. There is one step per level of nesting.
+    """
+    own_path = ["load_id", "file_path"]
+    texts = journals.main.unionByName(journals.included.join(journals.main, own_path, "left_anti"))
+    texts = materialize(texts.fillna("", ["file_path"]))
+    lines = materialize(_without_comment_blocks(materialize(_bodies(texts))))
+    known = texts.select(*own_path).toDF("load_id", "target")
+    links = materialize(lookup(_includes(lines), known, known.columns, "left_semi"))
+
+    # One row for every time that a file is read.
+    file = F.coalesce("file_path", F.lit(""))
+    level = journals.main.select("load_id", file, F.array().cast("array<long>"), F.array(file))
+    readings = level = level.toDF(*_FILE, "via", "open_files")
+    is_followed = has("target") & ~F.array_contains("open_files", F.col("target"))
+    for step in count(1):
+        deeper = lookup(level, links, _FILE).where(is_followed)
+        onward = F.array_append("via", F.col("line_no")), F.array_append("open_files", F.col("target"))
+        level = materialize_step(deeper.select("load_id", "target", *onward).toDF(*readings.columns), step)
+        if level.isEmpty():
+            break
+        readings = readings.union(level)
+
+    read = lookup(lookup(lines, links, [*_FILE, "line_no"], "left"), readings, _FILE)
+    return read.select(*_FILE, "via", "line_no", F.when(is_followed, "").otherwise(F.col("body")).alias("body"), "note")
+
+
+def _bodies(texts: DataFrame) -> DataFrame:
+    lines = lines_of_texts(texts.withColumnRenamed("file_path", "file"), "journal_text", _FILE)
+    return split_off_notes(lines.where(~F.left("line", F.lit(1)).isin("#", "%", "|", "*")))
+
+
+def _without_comment_blocks(lines: DataFrame) -> DataFrame:
+    """Make one blank line of everything from ``comment`` to ``end comment``, or to the end of the file."""
+    opens, closes = F.col("body") == "comment", F.col("body").rlike(r"^end[ \t]+comment\z")
+    marker = F.when(opens | closes, F.struct("line_no", opens.alias("opens")))
+    marked = running(lines, _FILE, ["line_no"], marker=maximum(marker).before())
+    outside = marked.where(~F.col("marker.opens").eqNullSafe(True)).drop("marker")
+    return outside.withColumn("body", F.when(opens, "").otherwise(F.col("body")))
+
+
+def _includes(lines: DataFrame) -> DataFrame:
+    """The place of each include and its ``target`` path, with ``.`` and ``..`` resolved."""
 
     def enter(names: Column, name: Column) -> Column:
         parent = F.slice(names, 1, F.greatest(F.size(names) - 1, F.lit(0)))
         return F.when(name.isin("", "."), names).when(name == "..", parent).otherwise(F.array_append(names, name))
 
-    names = F.split(F.regexp_replace(path, r"^\w+:(//[^/]*)?", ""), "/")
-    return F.aggregate(names, F.array().cast("array<string>"), enter)
-
-
-def _directives(lines: DataFrame, filenames: DataFrame) -> DataFrame:
-    """``load_id``, ``line_no`` and the ``target`` file of each include whose path names a known file."""
-    wanted = F.regexp_extract("line", INCLUDE, 1)
-    beside_own_file = F.concat(F.col("filename"), F.lit("/../"), wanted)
-    path = _normalized(F.when(wanted.startswith("/"), wanted).otherwise(beside_own_file))
-    includes = lookup(lines.where(F.col("line").rlike(INCLUDE)), filenames, ["load_id"]).withColumn("path", path)
-    newest = filenames.groupBy(_normalized(F.col("filename")).alias("path")).agg(F.max("load_id").alias("target"))
-    return lookup(includes, newest, ["path"]).select("load_id", "line_no", "target")
-
-
-def expand_includes(lines: DataFrame, filenames: DataFrame) -> DataFrame:
-    """Put the lines of each included file behind its directive, and number all lines of a journal afresh.
-
-    ``filenames`` gives the ``filename`` of each ``load_id``; of several files with one name the newest
-    is included. A directive that was followed becomes a blank line. One that names no known file, or a
-    file that it is itself part of, stays as it is. There is one step per level of nesting.
-    """
-    directives = materialize(_directives(lines, filenames))
-    if directives.isEmpty():
-        return lines
-
-    # One row for every appearance of a file in a journal, with the directives that lead to it.
-    level = lines.select("load_id").distinct().withColumns(
-        {"file_id": F.col("load_id"), "via_lines": F.array().cast("array<long>"), "via_files": F.array("load_id")}
-    )
-    links = directives.withColumnRenamed("load_id", "file_id")
-    is_followed = has("target") & ~F.array_contains("via_files", F.col("target"))
-    appearances, steps = level, count(1)
-    while not level.isEmpty():
-        deeper = lookup(level, links, ["file_id"]).where(is_followed).select(
-            "load_id",
-            F.col("target").alias("file_id"),
-            F.array_append("via_lines", F.col("line_no")).alias("via_lines"),
-            F.array_append("via_files", F.col("target")).alias("via_files"),
-        )
-        level = materialize_step(deeper, next(steps))
-        appearances = appearances.unionByName(level)
-
-    marked = lines.withColumnRenamed("load_id", "file_id").join(links, ["file_id", "line_no"], "left")
-    spliced = lookup(marked, appearances, ["file_id"]).select(
-        "load_id",
-        F.array_append("via_lines", F.col("line_no")).alias("place"),
-        F.when(is_followed, "").otherwise(F.col("line")).alias("line"),
-    )
-    return running(materialize(spliced), ["load_id"], ["place"], line_no=row_count()).select(*lines.columns)
+    wanted = F.regexp_extract("body", INCLUDE, 1)
+    beside_own_file = F.when(F.col("file").startswith("/"), F.concat("file", F.lit("/../"), wanted))
+    path = F.when(wanted.startswith("/"), wanted).otherwise(beside_own_file)
+    names = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), enter)
+    target = F.concat(F.lit("/"), F.array_join(names, "/")).alias("target")
+    return lines.where(F.col("body").rlike(INCLUDE)).select(*_FILE, "line_no", target)

@@ -26,28 +26,21 @@ def journal_errors(spark: SparkSession, location: str) -> DataFrame:
     return _journals(spark, location).errors
 
 
-def _extended_journals(spark: SparkSession, location: str) -> ParsedJournals:
-    tables = open_tables(spark, location)
-    texts = tables["journal_files"]
-    filenames = tables.requests.select("load_id", "filename").join(texts, "load_id", "left_semi").distinct()
-    return parse_extended_journals(text_files.lines_of_texts(texts, "journal_text"), filenames)
-
-
 def journal_full_syntax(spark: SparkSession, location: str) -> DataFrame:
-    """The postings of every journal that is sound once includes, prices, formulas and rules are allowed."""
-    return _extended_journals(spark, location).postings
+    """The postings of every journal that is sound in the full language, with the files that they stand in."""
+    return parse_extended_journals(open_tables(spark, location).journals).postings
 
 
 def journal_full_syntax_errors(spark: SparkSession, location: str) -> DataFrame:
-    """The faults that remain in the extended language, such as an include whose file was never sent."""
-    return _extended_journals(spark, location).errors
+    """The faults in the full language by file and line, such as a false balance or an include that was never sent."""
+    return parse_extended_journals(open_tables(spark, location).journals).errors.drop("position").distinct()
 
 
 def register_csv_scan(spark: SparkSession, location: str) -> DataFrame:
     """Unpack the CSV exports to files and read their records in order, marking those that are malformed."""
-    inbox = scratch_folder(spark, "exports")
-    text_files.unpack_texts(open_tables(spark, location)["export_files"], "csv_text", inbox, "csv")
-    return register.parse_register(text_files.read_inbox(spark, inbox, "csv").lines)
+    inbox, exports = scratch_folder(spark, "exports"), open_tables(spark, location)["export_files"]
+    text_files.unpack_texts(exports, "csv_text", inbox, "csv")
+    return register.parse_register(text_files.read_inbox(inbox, "csv", exports).lines)
 
 
 def register_csv_write(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

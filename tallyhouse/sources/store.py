@@ -6,19 +6,18 @@ nothing visible, and no file is ever overwritten or deleted. There is one writer
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.filesystem import FileSystem, literal
+from tallyhouse.session import side_by_side
 
 _MANIFESTS = "_manifests"
 
@@ -60,10 +59,14 @@ class Edition:
         table = self.tables[name]
         return [*table.borrowed, *(f"{self.location}/{folder}" for folder in table.folders)]
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
-        table, paths = self.tables[name], [literal(path) for path in self.paths(name)]
-        schema = StructType.fromJson(table.schema)
+    def schema(self, name: str) -> StructType:
+        """A table's columns."""
+        return StructType.fromJson(self.tables[name].schema)
+
+    def read(self, name: str, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """All rows of a table, or those of its ``wanted`` paths."""
+        table, schema = self.tables[name], self.schema(name)
+        paths = [literal(path) for path in filter(wanted, self.paths(name))]
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema)
@@ -98,21 +101,19 @@ class Draft(Edition):
         """Leave a table without rows."""
         self.tables[name].folders, self.tables[name].borrowed = [], []
 
+    def new_folder(self, name: str) -> str:
+        """An unused folder for files of a table, relative to the store."""
+        return f"{name}/{self.number:010d}-{uuid4().hex[:12]}"
+
     def _write_all(self, rows: Mapping[str, DataFrame]) -> dict[str, str]:
         for name, table_rows in rows.items():
             self.declare(name, table_rows.schema)
-        # Small tables leave most of a cluster idle, so the writes run side by side.
-        with ThreadPoolExecutor() as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, table_rows)
-                for name, table_rows in rows.items()
-            }
-        return {name: write.result() for name, write in writes.items()}
+        return dict(zip(rows, side_by_side(self.spark, *[partial(self._write, *table) for table in rows.items()])))
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        table, folder = self.tables[name], f"{name}/{self.number:010d}-{uuid4().hex[:12]}"
-        conformed = rows.to(StructType.fromJson(table.schema))
-        conformed.write.partitionBy(*table.partition_by).parquet(f"{self.location}/{folder}")
+        folder = self.new_folder(name)
+        writer = rows.to(self.schema(name)).write.partitionBy(*self.tables[name].partition_by)
+        writer.parquet(f"{self.location}/{folder}")
         return folder
 
 
@@ -153,13 +154,11 @@ class TableStore:
 
         Deleting them is left to the store's owner, who knows when no run and no older reader needs them.
         """
-        edition = self.current()
-        return sorted(
-            f"{self.location}/{name}/{folder}"
-            for name, table in edition.tables.items()
-            for folder in self._files.names_in(f"{self.location}/{name}")
-            if f"{name}/{folder}" not in table.folders
-        )
+        tables = self.current().tables
+        used = {folder for table in tables.values() for folder in table.folders}
+        parents = {*tables, *(folder.rpartition("/")[0] for folder in used)}
+        found = {f"{parent}/{name}" for parent in parents for name in self._files.names_in(f"{self.location}/{parent}")}
+        return sorted(f"{self.location}/{path}" for path in found - used - parents if not path.endswith("/_SUCCESS"))
 
     def _manifest(self, number: int) -> str:
         return f"{self.location}/{_MANIFESTS}/{number:010d}.json"

@@ -1,10 +1,13 @@
 """The tables that jobs read, whether they lie in a warehouse or in a folder of Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.filesystem import FileSystem
-from tallyhouse.schemas import ARCHIVE, BASE_TABLES, INPUT_TABLES, POSTING_KEY
+from tallyhouse.schemas import ARCHIVE, BASE_TABLES, INPUT_TABLES, LIVE
+from tallyhouse.sources.journals.includes import JournalFiles
 from tallyhouse.sources.store import Edition, StoredTable, TableStore
 
 
@@ -17,16 +20,27 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.edition.tables:
             raise FileNotFoundError(f"{self.edition.location} has no table {name}")
-        rows = self.edition.read(name)
-        return self._with_closures(rows) if name == "ledger_content" else rows
-
-    def _with_closures(self, content: DataFrame) -> DataFrame:
-        """A load notes the postings that it closes in a side table, instead of rewriting their files."""
-        if "posting_closures" not in self.edition.tables or not self.edition.paths("posting_closures"):
-            return content
-        closures = self.edition.read("posting_closures").withColumnRenamed("version_to", "closed_by")
-        merged = content.join(closures, POSTING_KEY, "left")
-        return merged.withColumn("version_to", F.coalesce("version_to", "closed_by")).to(content.schema)
+        return self._postings(F.lit(True), archived=False) if name == "ledger_content" else self.edition.read(name)
+
+    def _postings(self, wanted: Column, archived: bool) -> DataFrame:
+        def closed(rows: DataFrame) -> DataFrame:
+            # Once the optimizer knows that version_to is never null here, readers of live rows skip these files.
+            ended = rows.where(wanted & F.col("version_to").isNotNull())
+            return ended.withColumn("version_to", F.coalesce("version_to", F.lit(0)))
+
+        rows = self.edition.read("ledger_content")
+        if LIVE in self.edition.tables:
+            live = self.edition.read(LIVE).withColumn("version_to", F.lit(None).cast("long"))
+            rows = live.where(wanted).to(rows.schema).unionByName(closed(rows))
+        else:
+            rows = rows.where(wanted)
+        if archived and ARCHIVE in self.edition.tables:
+            rows = rows.unionByName(closed(self[ARCHIVE].drop("archive_year")))
+        return rows
+
+    def touched_after(self, version: int) -> DataFrame:
+        """The postings of the whole history that a higher version opened or closed. Older files are skipped."""
+        return self._postings((F.col("version_from") > version) | (F.col("version_to") > version), archived=True)
 
     @property
     def sources(self) -> DataFrame:
@@ -56,24 +70,38 @@ class Tables:
     @property
     def history(self) -> DataFrame:
         """Every posting ever stored, archived ones included."""
-        if ARCHIVE not in self.edition.tables:
-            return self.content
-        return self.content.unionByName(self[ARCHIVE].drop("archive_year"))
+        return self._postings(F.lit(True), archived=True)
 
     @property
     def requests(self) -> DataFrame:
         """The loads that wait to be applied. A request may have been delivered twice."""
         return self["load_requests"]
 
+    @property
+    def journals(self) -> JournalFiles:
+        """All waiting journals with their paths. Those of ``full_journals`` go before others of the same load."""
+        columns = "load_id", F.col("filename").alias("file_path"), "journal_text"
+        names = self.requests.select("load_id", "filename").distinct()
+        plain = self["journal_files"].join(self["full_journals"], "load_id", "left_anti").join(names, "load_id", "left")
+        main = self["full_journals"].select(*columns).union(plain.select(*columns))
+        return JournalFiles(main, self["included_files"])
+
+
+def open_tables(spark: SparkSession, location: str, optional: Iterable[str] = ()) -> Tables:
+    """The tables of the warehouse at ``location``, or else its files named ``<table>.parquet``.
 
-def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The tables of the warehouse at ``location``, or else its files named ``<table>.parquet``."""
+    An ``optional`` table whose file is absent has no rows.
+    """
     edition = TableStore(spark, location).current()
     if edition.number == 0:
-        if not FileSystem(spark, location).exists(location):
+        files = FileSystem(spark, location)
+        if not files.exists(location):
             raise FileNotFoundError(f"There is nothing at {location}")
         edition.tables = {
             name: StoredTable(schema.jsonValue(), folders=[f"{name}.parquet"])
             for name, schema in (BASE_TABLES | INPUT_TABLES).items()
         }
+        for name in optional:
+            if not files.exists(f"{location}/{name}.parquet"):
+                edition.tables[name].folders.clear()
     return Tables(edition)

@@ -1,6 +1,6 @@
 """Text files as numbered lines: ``load_id``, ``line_no`` from 1, and ``line`` without its LF or CRLF."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 from uuid import uuid4
@@ -26,14 +26,28 @@ class TextFiles:
     files: DataFrame
 
 
-def lines_of_texts(texts: DataFrame, text_column: str) -> DataFrame:
+# Fetches the files of the ``load_id`` values that it is given.
+TextSource = Callable[[DataFrame], TextFiles]
+
+
+def table_of_texts(texts: DataFrame, text_column: str) -> TextSource:
+    """The files in a table that holds one whole file per row."""
+
+    def fetch(loads: DataFrame) -> TextFiles:
+        wanted = lookup(texts, loads.select("load_id"), ["load_id"], "left_semi")
+        return TextFiles(lines_of_texts(wanted, text_column), measure_texts(wanted, text_column))
+
+    return fetch
+
+
+def lines_of_texts(texts: DataFrame, text_column: str, keys: Sequence[str] = ("load_id",)) -> DataFrame:
     """The lines of a table that holds one whole file per row, spread over tasks whatever their file."""
-    pieces = texts.select("load_id", F.split(text_column, r"\r?\n").alias("pieces"))
+    pieces = texts.select(*keys, F.split(text_column, r"\r?\n").alias("pieces"))
     # What follows the last line end is a line only if it is not empty.
     length = F.size("pieces") - (F.element_at("pieces", -1) == "").cast("int")
-    lines = pieces.select("load_id", F.posexplode(F.slice("pieces", 1, length)).alias("index", "line"))
-    numbered = lines.select("load_id", (F.col("index") + 1).cast("long").alias("line_no"), "line")
-    return numbered.repartition("load_id", F.expr("line_no div 1024"))
+    lines = pieces.select(*keys, F.posexplode(F.slice("pieces", 1, length)).alias("index", "line"))
+    numbered = lines.select(*keys, (F.col("index") + 1).cast("long").alias("line_no"), "line")
+    return numbered.repartition(*keys, F.expr("line_no div 1024"))
 
 
 def measure_texts(texts: DataFrame, text_column: str) -> DataFrame:
@@ -43,15 +57,33 @@ def measure_texts(texts: DataFrame, text_column: str) -> DataFrame:
     return texts.select("load_id", line_feeds.alias("file_lines"), size.alias("file_bytes"))
 
 
-def read_inbox(spark: SparkSession, folder: str, extension: str) -> TextFiles:
-    """Read the files named ``<load_id>.<extension>`` in a folder. Other files are ignored."""
-    scan = spark.read.text(literal(folder), lineSep="\n", pathGlobFilter=f"*.{extension}")
-    return _number_lines(scan, F.regexp_extract("path", rf"/(-?[0-9]+)\.{extension}\z", 1).try_cast("long"))
+def read_inbox(folder: str, extension: str, loads: DataFrame) -> TextFiles:
+    """Read the files ``<load_id>.<extension>`` of some loads from a folder. Other files are ignored."""
+    wanted = materialize(loads.select("load_id").distinct())
+    load_id = F.regexp_extract("_metadata.file_name", rf"^(-?[0-9]+)\.{extension}\z", 1).try_cast("long")
+    scan = loads.sparkSession.read.text(literal(folder), lineSep="\n", pathGlobFilter=f"*.{extension}")
+    # Spark applies this to the listing, so the files of earlier loads are not even opened.
+    recent = scan.where(load_id.between(*wanted.agg(F.min("load_id"), F.max("load_id")).first()))
+    uri = _arrow_uri(loads.sparkSession, folder)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = ArrowFileSystem.from_uri(uri)
+        for batch in batches:
+            found = files.get_file_info([f"{root}/{number}.{extension}" for number in batch["load_id"].to_pylist()])
+            yield batch.append_column("file_bytes", pa.array([file.size for file in found], pa.int64())).drop_null()
+
+    def sizes_besides(read: DataFrame) -> DataFrame:
+        return wanted.join(read, "load_id", "left_anti").mapInArrow(measure, "load_id long, file_bytes long")
+
+    return _number_lines(lookup(_located(recent, load_id), wanted, ["load_id"], "left_semi"), sizes_besides)
 
 
 def read_file(spark: SparkSession, path: str, load_id: int) -> TextFiles:
     """Read one file of any name as the input of a load."""
-    return _number_lines(spark.read.text(literal(path), lineSep="\n"), F.lit(load_id).cast("long"))
+    number, size = (F.lit(value).cast("long") for value in (load_id, FileSystem(spark, path).size_of(path)))
+    sizes = spark.range(1).select(number.alias("load_id"), size.alias("file_bytes"))
+    located = _located(spark.read.text(literal(path), lineSep="\n"), number)
+    return _number_lines(located, lambda read: sizes.join(read, "load_id", "left_anti"))
 
 
 def pin_order(scan: DataFrame) -> DataFrame:
@@ -80,15 +112,20 @@ def line_number() -> Column:
     return F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + 1
 
 
-def _number_lines(scan: DataFrame, load_id: Column) -> TextFiles:
-    located = scan.select(
+def _located(scan: DataFrame, load_id: Column) -> DataFrame:
+    """The scanned lines with a ``row_id`` as in `pin_order`, which they must get before any join."""
+    return scan.select(
+        load_id.alias("load_id"),
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_size").alias("size"),
+        F.monotonically_increasing_id().alias("row_id"),
     )
-    rows = pin_order(located.withColumn("load_id", load_id).drop("path"))
 
+
+def _number_lines(located: DataFrame, sizes_besides: Callable[[DataFrame], DataFrame]) -> TextFiles:
+    """``sizes_besides`` gives the ``file_bytes`` of the files that exist besides those which yielded a line."""
+    rows = materialize(located)
     line_bytes = F.sum(F.octet_length("line") + 1).alias("bytes")
     splits = measure_splits(rows, "load_id", line_bytes, F.max("size").alias("file_bytes"))
     whole_file = Window.partitionBy("load_id")
@@ -103,11 +140,15 @@ def _number_lines(scan: DataFrame, load_id: Column) -> TextFiles:
     numbered = lookup(rows, splits, ["load_id", "split"]).withColumn("line_no", line_number())
     lines = numbered.select("load_id", "line_no", F.concat(mark, text).alias("line"))
 
-    # An empty file yields no row, so only the scan's listing knows of it.
-    listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
-    listed = scan.sparkSession.createDataFrame(listing).select(load_id.alias("load_id")).dropna()
+    # A file yields no line if it is empty, or holds nothing but a byte order mark.
+    silent = materialize(sizes_besides(splits))
+    marks = silent.where("file_bytes > 0").select("load_id", F.lit(1), F.lit(_BYTE_ORDER_MARK))
     sizes = splits.select("load_id", "file_lines", "file_bytes").distinct()
-    return TextFiles(lines, listed.join(sizes, "load_id", "left").fillna(0))
+    return TextFiles(lines.union(marks), sizes.union(silent.select("load_id", F.lit(0), "file_bytes")))
+
+
+def _arrow_uri(spark: SparkSession, folder: str) -> str:
+    return quote(FileSystem(spark, folder).absolute(folder).replace("s3a://", "s3://", 1), safe=":/@")
 
 
 def unpack_texts(texts: DataFrame, text_column: str, folder: str, extension: str) -> None:
@@ -116,8 +157,7 @@ def unpack_texts(texts: DataFrame, text_column: str, folder: str, extension: str
     Spark's text writer would add a line end, so the tasks write through Arrow's file systems. Each file
     gets its name only when it is complete, which makes a repeated or lost task harmless.
     """
-    address = FileSystem(texts.sparkSession, folder).absolute(folder)
-    uri = quote(address.replace("s3a://", "s3://", 1), safe=":/@")
+    uri = _arrow_uri(texts.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = ArrowFileSystem.from_uri(uri)

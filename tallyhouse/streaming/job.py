@@ -100,6 +100,17 @@ def fold_if_due(draft: Draft, name: str, fold: Callable[[DataFrame], DataFrame])
         draft.replace(**{name: fold(draft.read(name))})
 
 
+def merge_new_folders(draft: Draft, name: str, *order: str) -> None:
+    """Make one folder of the many that a table has gained since this last did so. No row is rewritten twice."""
+    table, mark = draft.tables[name], f"{name}_merged_folders"
+    merged = table.folders[: draft.marks.get(mark, 0)]
+    if len(table.folders) - len(merged) >= MAX_FOLDERS:
+        del table.folders[: len(merged)]
+        draft.replace(**{name: draft.read(name).orderBy(*order) if order else draft.read(name).hint("rebalance")})
+        table.folders[:0] = merged
+        draft.marks[mark] = len(table.folders)
+
+
 class UpsertJob(TableJob):
     """A streaming aggregation by ``keys``. A batch writes only its changed groups, and the newest row wins."""
 

@@ -1,44 +1,45 @@
 """Streams on the way into the warehouse."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import credit_amount, debit_amount
-from tallyhouse.functions.postings import is_live
+from tallyhouse.functions.postings import has, is_live
 from tallyhouse.operators.reports.current import with_labels
 from tallyhouse.plans.scratch import materialize, spill
-from tallyhouse.schemas import CONTENT_COLUMNS, REGISTER_FIELDS, TOTAL
+from tallyhouse.schemas import CONTENT_COLUMNS, INPUT_TABLES, REGISTER_FIELDS, SNAPSHOT_SEAL, TOTAL
 from tallyhouse.sources.staged import cast_rows
 from tallyhouse.sources.store import Draft
-from tallyhouse.streaming.job import StreamingJob, TableJob, fold_if_due
+from tallyhouse.streaming.job import StreamingJob, TableJob, file_stream, fold_if_due
 from tallyhouse.warehouse.loader import apply_loads
-from tallyhouse.warehouse.snapshots import from_staged_rows
+from tallyhouse.warehouse.snapshots import SnapshotReader, Snapshots, from_staged_rows
 from tallyhouse.warehouse.storage import Warehouse
 
 
 class LoadStream(StreamingJob):
-    """Applies staged snapshots as their requests arrive.
+    """Applies snapshots from a finished table of staged rows, as their requests arrive.
 
     It is the requests that stream, since a snapshot means something only as a whole. The load log makes
     a repeated request or batch harmless, and keeps a late request from undoing a newer one.
-    ``staged_rows`` is called for each batch, to see the rows that were staged in the meantime.
     """
 
     name = "loads"
 
-    def __init__(self, warehouse: Warehouse, staged_rows: Callable[[], DataFrame], refresh: bool = True) -> None:
+    def __init__(self, warehouse: Warehouse, read: SnapshotReader, refresh: bool = True) -> None:
         super().__init__(warehouse)
-        self.warehouse, self.staged_rows, self.refresh = warehouse, staged_rows, refresh
+        self.warehouse, self.read, self.refresh = warehouse, read, refresh
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("input_kind") == "staged")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        requests = spill(batch, self.warehouse.spark)
+        requests = self.due(spill(batch, self.warehouse.spark))
         if not requests.isEmpty():
-            apply_loads(self.warehouse, requests, from_staged_rows(self.staged_rows()), refresh=self.refresh)
+            apply_loads(self.warehouse, requests, self.read, refresh=self.refresh)
+
+    def due(self, arrived: DataFrame) -> DataFrame:
+        """The requests to try after a batch has arrived."""
+        return arrived
 
     def result(self) -> DataFrame:
         """The live postings by label, line and content, with their number of ``copies``."""
@@ -47,6 +48,34 @@ class LoadStream(StreamingJob):
         return live.groupBy("ledger_label", "ledger_line", *CONTENT_COLUMNS).agg(F.count("*").alias("copies"))
 
 
+class SealedLoadStream(LoadStream):
+    """A `LoadStream` for snapshots that are still being staged, as Parquet files in two folders.
+
+    A request is held, and logged as missing, until its `SNAPSHOT_SEAL` and all the rows that this counts are there.
+    The three may arrive in any order and any number of blocks; whichever comes last sets the load off.
+    """
+
+    def __init__(self, warehouse: Warehouse, rows_folder: str, seals_folder: str, refresh: bool = True) -> None:
+        super().__init__(warehouse, self._read_sealed, refresh)
+        self._folders = {rows_folder: INPUT_TABLES["register_rows"], seals_folder: SNAPSHOT_SEAL}
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        arrivals = super().transform(stream)
+        for folder, schema in self._folders.items():
+            news = file_stream(stream.sparkSession, folder, schema).select("load_id")
+            arrivals = arrivals.unionByName(news, allowMissingColumns=True)
+        return arrivals
+
+    def due(self, arrived: DataFrame) -> DataFrame:
+        held = self.warehouse.tables()["load_refusals"].where("outcome = 'missing' AND input_kind = 'staged'")
+        stirred = held.join(arrived.select("load_id").distinct(), "load_id").select(*arrived.columns)
+        return arrived.where(has("input_kind")).union(stirred)
+
+    def _read_sealed(self, loads: DataFrame) -> Snapshots:
+        staged = [self.warehouse.spark.read.schema(schema).parquet(folder) for folder, schema in self._folders.items()]
+        return from_staged_rows(*staged)(loads)
+
+
 class RegisterValidation(TableJob):
     """Checks and totals staged rows while they arrive, and sets the bad ones aside."""
 

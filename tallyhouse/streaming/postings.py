@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import sum_or_zero
 from tallyhouse.functions.postings import is_live, ledger_month, version_events
 from tallyhouse.operators.consolidation.transfers import (
+    MAX_DAYS,
     SUM_MOVED,
     transfer_candidates,
     transfer_legs,
@@ -17,7 +18,7 @@ from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize, spill
 from tallyhouse.schemas import BALANCE, SERIES, TOTAL
 from tallyhouse.sources.store import Draft, TableStore
-from tallyhouse.streaming.job import TableJob, UpsertJob, fold_if_due
+from tallyhouse.streaming.job import TableJob, UpsertJob, merge_new_folders
 
 
 class MonthlySummary(UpsertJob):
@@ -73,7 +74,8 @@ class TransferCandidates(TableJob):
     """Appends each possible transfer to a table in the batch that brings its second side.
 
     The sides seen so far lie in a table rather than in the state of a stream-to-stream join, whose fixed
-    partitions could not split a sum that very many transfers share.
+    partitions could not split a sum that very many transfers share. They lie in order of day, so that a batch
+    skips the files that are out of its reach.
     """
 
     name = "transfer_candidates"
@@ -84,11 +86,13 @@ class TransferCandidates(TableJob):
     def write(self, draft: Draft, batch: DataFrame) -> None:
         arrived = spill(batch, self.store.spark)
         draft.declare("transfer_legs", arrived.schema)
-        waiting = lookup(draft.read("transfer_legs"), arrived.select(*SUM_MOVED).distinct(), SUM_MOVED, "left_semi")
+        reach = arrived.agg(F.min("day") - MAX_DAYS, F.max("day") + MAX_DAYS).first()
+        nearby = draft.read("transfer_legs").where(F.col("day").between(*reach))
+        waiting = lookup(nearby, arrived.select(*SUM_MOVED).distinct(), SUM_MOVED, "left_semi")
         legs = arrived.withColumn("is_new", F.lit(True)).unionByName(waiting.withColumn("is_new", F.lit(False)))
-        draft.append(transfer_legs=arrived, **{self.name: transfer_candidates(legs)})
-        for name in ("transfer_legs", self.name):
-            fold_if_due(draft, name, lambda rows: rows.hint("rebalance"))
+        draft.append(transfer_legs=arrived.sortWithinPartitions("day"), **{self.name: transfer_candidates(legs)})
+        merge_new_folders(draft, "transfer_legs", "day")
+        merge_new_folders(draft, self.name)
 
     def result(self) -> DataFrame:
         """All pairs found so far."""

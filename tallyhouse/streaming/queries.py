@@ -9,6 +9,7 @@ from tallyhouse.streaming.loads import LoadStream, RegisterValidation
 from tallyhouse.streaming.postings import AccountBalances, MonthlySummary, TransferCandidates
 from tallyhouse.streaming.requests import LoadActivity, LoadSessions
 from tallyhouse.warehouse.refresh import refresh_reports
+from tallyhouse.warehouse.snapshots import from_staged_rows
 from tallyhouse.warehouse.storage import Warehouse
 
 
@@ -20,7 +21,7 @@ def stream_loads(spark: SparkSession, location: str) -> DataFrame:
     """Feed the requests to a working copy of the warehouse as a stream, and return its live books."""
     warehouse = Warehouse.working_copy(spark, location)
     tables = warehouse.tables()
-    books = LoadStream(warehouse, lambda: tables["register_rows"], refresh=False).replay(tables.requests)
+    books = LoadStream(warehouse, from_staged_rows(tables["register_rows"]), refresh=False).replay(tables.requests)
     refresh_reports(warehouse)
     return books
 

@@ -4,11 +4,12 @@ A load brings the complete books of one source. If they differ from the live pos
 which closes what is gone and opens what is new. Any number of loads, for any number of sources, are
 applied together and become visible together, with the result of applying them in ``load_id`` order.
 
-Every request gets a row in ``load_log``, and is never looked at again. Its outcome is the first of:
+Every request gets a row in ``load_log``, and a refused one also its reason, its faults and its input in the tables
+of `refusals`. Only a request that was missing is looked at again when it is sent again. The outcome is the first of:
 
 ==========  ==================================================================
 superseded  a later load of the same label was accepted in an earlier run
-missing     there is no input for it
+missing     its input has not arrived, or not in full
 invalid     the input has a fault
 empty       the input has no postings, which would wipe out the books
 unchanged   the books are as the warehouse has them
@@ -29,13 +30,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.postings import has
 from tallyhouse.plans.groups import number_rows
-from tallyhouse.plans.joins import lookup
+from tallyhouse.plans.joins import lookup, without
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import LOAD_REQUESTS, POSTING_KEY
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse import records
-from tallyhouse.warehouse.refresh import write_reports
+from tallyhouse.warehouse.postings import REPORTS_WRITTEN, change_postings, live_postings_near
+from tallyhouse.warehouse.refresh import announce_reports, update_reports, write_reports
+from tallyhouse.warehouse.refusals import refusal_rows
 from tallyhouse.warehouse.snapshots import SnapshotReader, Snapshots, from_file
 from tallyhouse.warehouse.storage import Warehouse
 from tallyhouse.warehouse.versioning import count_changes, plan_changes
@@ -60,19 +64,24 @@ def apply_loads(
     With ``refresh``, the stored reports change in the same instant as the postings. With ``allow_empty``,
     a file without postings is accepted and closes all postings of its source. ``progress`` is told of
     each stage that is done. If the run stops anywhere, it can simply be started again.
+
+    Raises a ValueError, and applies nothing, if an id that is in the log comes back with another label.
     """
     with warehouse.transaction() as draft:
-        pending = materialize(_pending_requests(requests, draft.read("load_log")))
+        could_catch_up = refresh and REPORTS_WRITTEN in draft.marks
+        pending = _pending_requests(requests, draft.read("load_log"))
         if not pending.isEmpty():
-            brought = read(pending.where("NOT superseded").select("load_id"))
+            brought = read(pending.where("was_missing OR NOT superseded"))
             loads = materialize(_check_inputs(pending, brought, allow_empty))
             progress("inputs checked")
-            _apply(draft, loads, brought.postings, progress)
+            if not loads.isEmpty():
+                _apply(draft, loads, brought, could_catch_up, progress)
         if refresh:
-            write_reports(draft)
+            if REPORTS_WRITTEN not in draft.marks:
+                write_reports(draft)
             progress("reports written")
     if refresh:
-        warehouse.create_views()
+        announce_reports(warehouse)
     return warehouse.tables()["load_log"].join(requests.select("load_id"), "load_id", "left_semi")
 
 
@@ -81,11 +90,11 @@ def load_file(
 ) -> Row:
     """Load one journal or register CSV as the books of ``label``, now and as the current user.
 
-    The load takes the next id after the highest in the log, so a warehouse that is also fed from a table
-    of requests must leave that id free.
+    Such loads count down from -1, and so never take the id of a queued request. They stand outside the order of
+    the queue: they neither supersede a request nor are superseded.
     """
     spark = warehouse.spark
-    load_id = records.highest(warehouse.tables()["load_log"], "load_id") + 1
+    load_id = min(warehouse.tables()["load_log"].agg(F.min("load_id")).first()[0] or 0, 0) - 1
     values = (load_id, label, datetime.now(UTC), input_kind, path, socket.gethostname(), getpass.getuser())
     request = spark.range(1).select(*map(F.lit, values)).toDF(*LOAD_REQUESTS.names).to(LOAD_REQUESTS)
     read = from_file(spark, path, input_kind, load_id)
@@ -95,22 +104,28 @@ def load_file(
 def register_sources(warehouse: Warehouse, requests: DataFrame) -> None:
     """Make a source of every requested label that is none yet, without waiting for its load."""
     with warehouse.transaction() as draft:
-        _register_labels(draft, requests, ["ledger_sources"])
-
-
-def _apply(draft: Draft, loads: DataFrame, postings: DataFrame, progress: Callable[[str], None]) -> None:
-    tables = Tables(draft)
-    accepted = loads.where(~has("refusal"))
-    changes = plan_changes(accepted, postings, tables.sources, tables.content)
-    last_version = records.highest(tables.versions, "ledger_version")
-    versions = number_rows(count_changes(changes), ["load_id"], "ledger_version", last_version)
-    # Rows whose source was lost still carry its id, which the books of a new source must not inherit.
-    _register_labels(draft, accepted, ["ledger_sources", "ledger_versions", "ledger_content"])
-    log = materialize(_log_rows(loads, versions, tables.sources))
-    versioned = log.where(has("ledger_version"))
+        if _register_labels(draft, requests, ["ledger_sources"]):
+            draft.marks.pop(REPORTS_WRITTEN, None)
+
+
+def _apply(draft: Draft, loads: DataFrame, brought: Snapshots, catch_up: bool, progress: Callable[[str], None]) -> None:
+    any_retried, any_refused = loads.agg(F.bool_or("was_missing"), F.bool_or(has("refusal"))).first()
+    if any_retried:
+        retried = loads.where("was_missing").select("load_id")
+        draft.replace(**{name: without(draft.read(name), "load_id", retried) for name in ("load_log", "load_refusals")})
+    (changes, log), _ = side_by_side(
+        draft.spark,
+        lambda: _plan(draft, loads, brought.postings),
+        lambda: draft.append(**(refusal_rows(loads, brought) if any_refused else {})),
+    )
     progress("changes planned")
 
-    _write_postings(draft, changes, versioned)
+    versioned = log.where(has("ledger_version"))
+    if versioned.isEmpty():
+        draft.append(load_log=log)
+        return
+    opened, closed = _with_versions(changes, versioned)
+    change_postings(draft, _sources_of(versioned, draft), opened, closed)
     progress(POSTINGS_WRITTEN)
 
     owner = ["source_id", "ledger_version"]
@@ -121,30 +136,65 @@ def _apply(draft: Draft, loads: DataFrame, postings: DataFrame, progress: Callab
         load_log=log,
     )
     progress("versions written")
+    if catch_up:
+        update_reports(draft, versioned, opened)
+
+
+def _plan(draft: Draft, loads: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Register the new labels, and return the postings that change and the rows for the log."""
+    tables = Tables(draft)
+    accepted = loads.where(~has("refusal"))
+    changes = plan_changes(accepted, postings, tables.sources, live_postings_near(draft, _sources_of(accepted, draft)))
+    last_version = records.highest(tables.versions, "ledger_version")
+    versions = number_rows(count_changes(changes), ["load_id"], "ledger_version", last_version)
+    # Rows whose source was lost still carry its id, which the books of a new source must not inherit.
+    _register_labels(draft, accepted, ["ledger_sources", "ledger_versions", "ledger_content"])
+    return changes, materialize(_log_rows(loads, versions, tables.sources))
+
+
+def _sources_of(loads: DataFrame, draft: Draft) -> DataFrame:
+    """All sources with the labels of some loads. In a damaged warehouse, a label may have several."""
+    return draft.read("ledger_sources").join(loads.select("ledger_label").distinct(), "ledger_label")
 
 
 def _pending_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
+    """The requests that are new or ``was_missing`` before, and whether each is ``superseded``."""
     newest = log.where(F.col("outcome").isin(*ACCEPTED)).groupBy("ledger_label").agg(F.max("load_id").alias("newest"))
-    unseen = requests.select(*LOAD_REQUESTS.names).dropDuplicates(["load_id"]).join(log, "load_id", "left_anti")
-    superseded = (F.col("newest") > F.col("load_id")).eqNullSafe(True)
-    return lookup(unseen, newest, ["ledger_label"], "left").withColumn("superseded", superseded)
+    logged = log.select("load_id", F.struct("ledger_label", "outcome").alias("logged"))
+    compared = requests.select(*LOAD_REQUESTS.names).dropDuplicates(["load_id"]).join(logged, "load_id", "left")
+    flags = {
+        "was_missing": F.col("logged.outcome").eqNullSafe("missing"),
+        "clashes": has("logged") & (F.col("logged.ledger_label") != F.col("ledger_label")),
+    }
+    unseen = compared.withColumns(flags).where("logged IS NULL OR was_missing OR clashes")
+    superseded = ((F.col("newest") > F.col("load_id")) & (F.col("load_id") >= 0)).eqNullSafe(True)
+    pending = materialize(lookup(unseen, newest, ["ledger_label"], "left").withColumn("superseded", superseded))
+    if clash := pending.where("clashes").first():
+        raise ValueError(f"Load {clash.load_id} was for {clash.logged.ledger_label}, not for {clash.ledger_label}")
+    return pending.drop("logged", "clashes")
 
 
 def _check_inputs(pending: DataFrame, brought: Snapshots, allow_empty: bool) -> DataFrame:
-    """Add each request's totals and its ``refusal``, which is null if the load is accepted."""
+    """Add each request's totals and its ``refusal``, which is null if the load is accepted.
+
+    A request that is still missing has nothing new to say, and is left out.
+    """
     loads = pending.join(brought.inputs, "load_id", "left")
     loads = loads.join(records.snapshot_totals(brought.postings), "load_id", "left")
     usable = has("row_count") | (F.lit(allow_empty) & F.col("refusal").eqNullSafe("empty"))
     refusal = F.when(F.col("superseded"), "superseded").when(~usable, F.coalesce("refusal", F.lit("missing")))
-    return loads.withColumn("refusal", refusal).fillna(0, ["row_count", "accounts"])
+    news = loads.where("NOT was_missing OR refusal IS NOT NULL")
+    return news.withColumn("refusal", refusal).fillna(0, ["row_count", "accounts"])
 
 
-def _register_labels(draft: Draft, requests: DataFrame, id_holders: Sequence[str]) -> None:
-    """Add the unknown labels as sources, with ids above all that the ``id_holders`` tables have."""
+def _register_labels(draft: Draft, requests: DataFrame, id_holders: Sequence[str]) -> bool:
+    """Add the unknown labels as sources, with ids above all that the ``id_holders`` tables have. Were there any?"""
     unknown = materialize(records.unknown_labels(draft.read("ledger_sources"), requests))
-    if not unknown.isEmpty():
-        ids = reduce(DataFrame.union, [draft.read(name).select("source_id") for name in id_holders])
-        draft.append(ledger_sources=number_rows(unknown, ["load_id"], "source_id", records.highest(ids, "source_id")))
+    if unknown.isEmpty():
+        return False
+    ids = reduce(DataFrame.union, [Tables(draft)[name].select("source_id") for name in id_holders])
+    draft.append(ledger_sources=number_rows(unknown, ["load_id"], "source_id", records.highest(ids, "source_id")))
+    return True
 
 
 def _log_rows(loads: DataFrame, versions: DataFrame, sources: DataFrame) -> DataFrame:
@@ -159,18 +209,13 @@ def _log_rows(loads: DataFrame, versions: DataFrame, sources: DataFrame) -> Data
     )
 
 
-def _write_postings(draft: Draft, changes: DataFrame, versioned: DataFrame) -> None:
-    """Append the opened postings, and note the closing of stored ones. Untouched rows are not rewritten."""
+def _with_versions(changes: DataFrame, versioned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The postings that the loads open, and the stored ones that they close, as rows of ``ledger_content``."""
     closers = versioned.select(F.col("load_id").alias("closed_by"), F.col("ledger_version").alias("version_to"))
     openers = versioned.select(
         F.col("load_id").alias("opened_by"), "source_id", F.col("ledger_version").alias("version_from")
     )
     dated = lookup(changes, closers, ["closed_by"], "left")
     opened = lookup(dated.drop("source_id", "version_from"), openers, ["opened_by"])
-    stored = opened.select(*POSTING_KEY, "version_to", "content.*")
-    draft.append(ledger_content=_by_source(stored), posting_closures=_by_source(dated.where(~has("opened_by"))))
-
-
-def _by_source(rows: DataFrame) -> DataFrame:
-    """Lay rows out in files of even size in which a source lies together, so that later loads can skip it."""
-    return rows.hint("rebalance", "source_id").sortWithinPartitions(*POSTING_KEY)
+    columns = *POSTING_KEY, "version_to", "content.*"
+    return opened.select(*columns), dated.where(~has("opened_by")).select(*columns)

@@ -9,13 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.postings import has
 from tallyhouse.functions.times import utc_date
 from tallyhouse.plans.joins import flag_members, lookup, without
 from tallyhouse.plans.scratch import spill
-from tallyhouse.schemas import ARCHIVE, BASE_TABLES, POSTING_KEY
+from tallyhouse.schemas import ARCHIVE, BASE_TABLES, LOADER_TABLES, POSTING_KEY, REFUSAL_TABLES
 from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Tables
+from tallyhouse.warehouse.postings import replace_tables
 from tallyhouse.warehouse.storage import Warehouse
 from tallyhouse.warehouse.summary import forget_summary
 
@@ -29,12 +29,6 @@ _VERSION_COLUMNS = {
 }
 
 
-def _rewrite(draft: Draft, rows: dict[str, DataFrame]) -> None:
-    """Replace tables, among them ``ledger_content``, whose new files include the closures so far."""
-    draft.replace(**rows)
-    draft.clear("posting_closures")
-
-
 def _without_versions(draft: Draft, versions: DataFrame) -> dict[str, DataFrame]:
     """Each table that names versions, less the rows that name one of these."""
     survivors = {name: Tables(draft)[name] for name in _VERSION_COLUMNS if name in draft.tables}
@@ -44,6 +38,12 @@ def _without_versions(draft: Draft, versions: DataFrame) -> dict[str, DataFrame]
     return survivors
 
 
+def _log_without(draft: Draft, versions: DataFrame) -> dict[str, DataFrame]:
+    """The load log with nulls for deleted versions, whose numbers a later load may get."""
+    log = flag_members(draft.read("load_log"), "ledger_version", versions, "deleted")
+    return {"load_log": log.withColumn("ledger_version", F.when(~F.col("deleted"), F.col("ledger_version")))}
+
+
 def dormant_sources(tables: Tables, since: datetime) -> DataFrame:
     """Id and label of the sources that have no version from ``since`` on."""
     active = tables.versions.where(F.col("created_on") >= since).select("source_id").distinct()
@@ -66,7 +66,8 @@ def purge_sources(warehouse: Warehouse, labels: DataFrame) -> None:
         doomed = spill(tables.sources.join(labels, labels.columns, "left_semi").select("source_id"))
         versions = lookup(tables.versions, doomed, ["source_id"], "left_semi").select("ledger_version")
         survivors = _without_versions(draft, versions) | {"ledger_sources": tables.sources}
-        _rewrite(draft, {name: without(rows, "source_id", doomed) for name, rows in survivors.items()})
+        survivors = {name: without(rows, "source_id", doomed) for name, rows in survivors.items()}
+        replace_tables(draft, survivors | _log_without(draft, versions))
         forget_summary(draft)
 
 
@@ -76,8 +77,8 @@ def purge_versions(warehouse: Warehouse, versions: DataFrame) -> None:
     This is no undo: the postings that they closed are deleted too. See `roll_back` for that.
     """
     with warehouse.transaction() as draft:
-        listed = Tables(draft).versions.join(versions, "ledger_version", "left_semi").select("ledger_version")
-        _rewrite(draft, _without_versions(draft, spill(listed)))
+        listed = spill(Tables(draft).versions.join(versions, "ledger_version", "left_semi").select("ledger_version"))
+        replace_tables(draft, _without_versions(draft, listed) | _log_without(draft, listed))
         forget_summary(draft)
 
 
@@ -98,7 +99,9 @@ def roll_back(warehouse: Warehouse, since: datetime) -> None:
                 restored(ARCHIVE).where("reopened").drop("archive_year")
             )
         rows["load_log"] = tables["load_log"].where(F.col("requested_at") < since)
-        _rewrite(draft, rows)
+        forgotten = tables["load_log"].where(F.col("requested_at") >= since).select("load_id")
+        rows |= {name: without(tables[name], "load_id", forgotten) for name in REFUSAL_TABLES if draft.paths(name)}
+        replace_tables(draft, rows)
         forget_summary(draft)
 
 
@@ -115,17 +118,18 @@ def archive_closed_history(warehouse: Warehouse, before: datetime) -> bool:
         draft.declare(ARCHIVE, due.schema, partition_by=["archive_year"])
         # Rebalancing gathers each year into few files, and still splits a large year over many tasks.
         draft.append(**{ARCHIVE: due.hint("rebalance", "archive_year")})
-        _rewrite(draft, {"ledger_content": without(tables.content, "version_to", years.select("version_to"))})
+        replace_tables(draft, {"ledger_content": without(tables.content, "version_to", years.select("version_to"))})
         return True
 
 
 def compact(warehouse: Warehouse) -> None:
-    """Fold the small files and closures of many loads into few, sorted files. No row changes.
+    """Fold the small files of many loads into few, sorted files. No row changes.
 
-    Live postings come to lie together and by source, so that Parquet statistics let reports skip the rest.
+    The live postings get as many buckets as their size now calls for, and the closed ones lie in the order in which
+    they were closed, so that Parquet statistics let incremental jobs skip the old ones.
     """
     with warehouse.transaction() as draft:
         tables = Tables(draft)
-        rows = {name: tables[name].hint("rebalance") for name in [*BASE_TABLES, "load_log"]}
-        rows["ledger_content"] = tables.content.orderBy(has("version_to"), *POSTING_KEY)
-        _rewrite(draft, rows)
+        rows = {name: tables[name].hint("rebalance") for name in BASE_TABLES | LOADER_TABLES}
+        rows["ledger_content"] = tables.content.orderBy("version_to", *POSTING_KEY)
+        replace_tables(draft, rows, separate=True)

@@ -5,21 +5,22 @@ Each shows what a job would do to the real warehouse, and reads its answer back
 
 from contextlib import suppress
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import literal
 from tallyhouse.functions.money import debit_amount, sum_or_zero
 from tallyhouse.functions.postings import has, version_events
 from tallyhouse.functions.times import utc_midnight
 from tallyhouse.operators.reports.current import with_labels
-from tallyhouse.plans.scratch import scratch_folder
+from tallyhouse.plans.scratch import materialize, scratch_folder
 from tallyhouse.schemas import ARCHIVE, BALANCE, BASE_TABLES, POSTING_COLUMNS, REPORT_TABLES
 from tallyhouse.sources.staged import of_loads, requests_of_kind, typed_postings
 from tallyhouse.sources.tables import Tables, open_tables
 from tallyhouse.sources.text_files import read_inbox, unpack_texts
-from tallyhouse.warehouse import loader, maintenance, preview, records, refresh, summary
+from tallyhouse.warehouse import backlog, loader, maintenance, preview, publishing, records, refresh, summary
 from tallyhouse.warehouse.snapshots import FILE_READERS, from_staged_rows
 from tallyhouse.warehouse.storage import Warehouse
 
@@ -55,23 +56,25 @@ def warehouse_init(spark: SparkSession, location: str, target: str | None = None
     return reduce(DataFrame.union, sizes)
 
 
+def _control_totals(name: str, report: DataFrame, *more: Column) -> DataFrame:
+    date, amount = _CONTROL_COLUMNS[name]
+    return report.agg(
+        F.lit(name).alias("report_name"),
+        *more,
+        F.count("*").alias("row_count"),
+        F.min(date).alias("first_date"),
+        F.max(date).alias("last_date"),
+        (F.sum(F.abs(amount)) if amount else F.lit(None)).cast(BALANCE).alias("absolute_total"),
+    )
+
+
 def refresh_reports(spark: SparkSession, location: str) -> DataFrame:
     """Store the four reports, replace them by a second refresh, and give control totals for each."""
     warehouse = Warehouse.working_copy(spark, location)
     refresh.refresh_reports(warehouse)
     refresh.refresh_reports(warehouse)
     tables = warehouse.tables()
-    totals = [
-        tables[name].agg(
-            F.lit(name).alias("report_name"),
-            F.count("*").alias("row_count"),
-            F.min(date).alias("first_date"),
-            F.max(date).alias("last_date"),
-            (F.sum(F.abs(amount)) if amount else F.lit(None)).cast(BALANCE).alias("absolute_total"),
-        )
-        for name, (date, amount) in _CONTROL_COLUMNS.items()
-    ]
-    return reduce(DataFrame.union, totals)
+    return reduce(DataFrame.union, [_control_totals(name, tables[name]) for name in REPORT_TABLES])
 
 
 def register_sources(spark: SparkSession, location: str) -> DataFrame:
@@ -114,7 +117,7 @@ def _load_files(warehouse: Warehouse, input_kind: str, table: str, text_column:
     spark, tables = warehouse.spark, warehouse.tables()
     inbox = scratch_folder(spark, "inbox")
     unpack_texts(tables[table], text_column, inbox, input_kind)
-    read = FILE_READERS[input_kind](read_inbox(spark, inbox, input_kind))
+    read = FILE_READERS[input_kind](partial(read_inbox, inbox, input_kind))
     return loader.apply_loads(warehouse, requests_of_kind(tables.requests, input_kind), read)
 
 
@@ -159,6 +162,30 @@ def load_to_balances(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.tables()["monthly_ledger_balances"]
 
 
+def load_backlog(spark: SparkSession, location: str) -> DataFrame:
+    """Apply the waiting loads of every kind in one run, and say why and where each refused one failed."""
+    warehouse = Warehouse.working_copy(spark, location)
+    return backlog.load_backlog(warehouse, warehouse.tables())
+
+
+def publish_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Publish the reports, and give the control totals that an outside tool finds before and after the staged loads."""
+    warehouse = Warehouse.working_copy(spark, location)
+
+    def found(stage: str) -> DataFrame:
+        totals = []
+        for name in REPORT_TABLES:
+            place = publishing.place_of(name)
+            report = spark.read.parquet(literal(f"{warehouse.location}/{place}"))
+            totals.append(_control_totals(name, report, F.lit(place).alias("location")))
+        return materialize(reduce(DataFrame.union, totals).select(F.lit(stage).alias("stage"), "*"))
+
+    refresh.publish_reports(warehouse)
+    before = found("before")
+    _load_staged(warehouse)
+    return before.union(found("after"))
+
+
 class _DrillStop(Exception):
     """Ends a load on purpose, as a crash would."""
 
@@ -235,12 +262,12 @@ def rollback_versions(spark: SparkSession, location: str, since: datetime = ROLL
 def archive_closed_history(spark: SparkSession, location: str, before: datetime = YEAR_START) -> DataFrame:
     """Archive the postings closed before an instant, and total each source's rows by where they now lie."""
     warehouse = Warehouse.working_copy(spark, location)
-    archived = maintenance.archive_closed_history(warehouse, before)
+    maintenance.archive_closed_history(warehouse, before)
     if maintenance.archive_closed_history(warehouse, before):
         raise RuntimeError("A second run found postings that the first should have archived")
     tables = warehouse.tables()
     rows = tables.content.withColumn("archive_year", F.lit(None).cast("int"))
-    if archived:
+    if ARCHIVE in tables.edition.tables:
         rows = rows.unionByName(tables[ARCHIVE])
     return rows.groupBy("source_id", "archive_year").agg(
         F.count("*").alias("row_count"), sum_or_zero(debit_amount()).alias("debits")

@@ -8,6 +8,7 @@ from tallyhouse.plans.scratch import scratch_folder
 from tallyhouse.schemas import BASE_TABLES, INPUT_TABLES, LOADER_TABLES, REPORT_TABLES
 from tallyhouse.sources.store import StoredTable, TableStore, empty_table
 from tallyhouse.sources.tables import Tables, open_tables
+from tallyhouse.warehouse.postings import replace_tables
 
 _HISTORY_TAKEN_OVER = "history_taken_over"
 
@@ -48,6 +49,7 @@ class Warehouse(TableStore):
                 draft.tables.setdefault(name, StoredTable(table.schema, table.partition_by, [], edition.paths(name)))
             for name, schema in (REPORT_TABLES | LOADER_TABLES).items():
                 draft.declare(name, schema)
+            draft.marks = edition.marks | draft.marks
         return warehouse
 
     def tables(self) -> Tables:
@@ -61,7 +63,7 @@ class Warehouse(TableStore):
                 return
             if not draft.read("ledger_sources").isEmpty():
                 raise ValueError(f"{self.location} has sources of its own, whose ids would clash")
-            draft.replace(**{name: origin[name] for name in BASE_TABLES} | {"ledger_content": origin.history})
+            replace_tables(draft, {name: origin[name] for name in BASE_TABLES} | {"ledger_content": origin.history})
             draft.marks[_HISTORY_TAKEN_OVER] = draft.number
 
     def set_org_units(self, org_units: DataFrame) -> None:

@@ -13,12 +13,14 @@ from tallyhouse.operators.reports.current import SUMMARY_DETAIL
 from tallyhouse.plans.joins import flag_members
 from tallyhouse.plans.scratch import materialize
 from tallyhouse.schemas import TOTAL
+from tallyhouse.sources.buckets import Bucketed
 from tallyhouse.sources.store import Draft
 from tallyhouse.sources.tables import Tables
 from tallyhouse.warehouse.records import highest
 from tallyhouse.warehouse.storage import Warehouse
 
 SUMMARY = "posting_summary"
+_STORED = Bucketed(SUMMARY, "source_id")
 _REFLECTED = "posting_summary_versions"
 _GROUP = ["source_id", "ledger_month", *SUMMARY_DETAIL]
 _INPUT = ["source_id", "version_from", "version_to", "ledger_date", "ledger_amount", *SUMMARY_DETAIL]
@@ -45,29 +47,34 @@ def store_summary(warehouse: Warehouse, versions: DataFrame) -> None:
     with warehouse.transaction() as draft:
         forget_summary(draft)
         counted = _mark_counted(Tables(draft).history, reflected).where("counted")
-        draft.replace(**{SUMMARY: _summarize(counted, F.lit(1)), _REFLECTED: reflected})
+        _STORED.replace(draft, _summarize(counted, F.lit(1)))
+        draft.replace(**{_REFLECTED: reflected})
 
 
 def merge_changes(warehouse: Warehouse) -> DataFrame:
-    """Make the stored summary describe the live postings. Returns each group with the ``action`` taken."""
+    """Make the stored summary describe the live postings. Returns each group with the ``action`` taken.
+
+    Only the buckets of the sources that changed are rewritten.
+    """
     with warehouse.transaction() as draft:
         tables = Tables(draft)
         reflected, stored = tables[_REFLECTED], tables[SUMMARY]
-        postings = tables.history.select(*_INPUT)
-        if _MERGED_UP_TO in draft.marks:
-            postings = postings.where(F.greatest("version_from", "version_to") > draft.marks[_MERGED_UP_TO])
+        postings = tables.touched_after(draft.marks[_MERGED_UP_TO]) if _MERGED_UP_TO in draft.marks else tables.history
         draft.marks[_MERGED_UP_TO] = highest(tables.versions, "ledger_version")
 
         is_news = ~F.col("opened") | ~(is_live() | F.col("closed"))
-        news = materialize(_mark_counted(postings, reflected).where(is_news))
+        news = materialize(_mark_counted(postings.select(*_INPUT), reflected).where(is_news))
         if news.isEmpty():
             return stored.withColumn("action", F.lit("kept"))
 
         deltas = _summarize(news.where(is_live() != F.col("counted")), F.when(is_live(), 1).otherwise(-1))
-        merged = materialize(_merge(stored, deltas))
+        buckets = _STORED.touched_by(draft, news)
+        untouched = _STORED.read(draft, _STORED.all_but(draft, buckets)).withColumn("action", F.lit("kept"))
+        merged = materialize(_merge(_STORED.read(draft, buckets), deltas))
         all_versions = reflected.union(news.select(version_events()).select("ledger_version")).distinct()
-        draft.replace(**{SUMMARY: merged.where(F.col("action") != "deleted"), _REFLECTED: all_versions})
-        return merged
+        _STORED.replace(draft, merged.where(F.col("action") != "deleted"), buckets)
+        draft.replace(**{_REFLECTED: all_versions})
+        return merged.unionByName(untouched)
 
 
 def _merge(stored: DataFrame, deltas: DataFrame) -> DataFrame:

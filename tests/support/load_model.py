@@ -2,11 +2,13 @@
 
 from collections import defaultdict, deque
 from collections.abc import Callable
+from functools import partial
 from operator import itemgetter
 
-from tallyhouse.schemas import CONTENT_COLUMNS, JOURNAL_ORDER
+from tallyhouse.schemas import CONTENT_COLUMNS, JOURNAL_ORDER, POSTING_COLUMNS
 from tests.support import parsers
 from tests.support.builders import read_table
+from tests.support.full_language import Fault, Journal
 
 
 def _pair_off(incoming: list[dict], live: list[dict], key: Callable) -> tuple[list[dict], list[dict]]:
@@ -25,10 +27,22 @@ def _journal_postings(text: str) -> list[dict]:
     return postings
 
 
+def _full_journal_postings(text: str, path: str, included: dict[str, str]) -> list[dict]:
+    journal = Journal(included)
+    try:
+        journal.read(text, path)
+    except Fault as fault:
+        raise ValueError(journal.place) from fault
+    return [dict(zip(POSTING_COLUMNS, row[1:])) for row in journal.rows]
+
+
 class LoadModel:
-    """The ``history``, ``log`` and ``stats`` after applying a folder's requests of one kind."""
+    """The ``history``, ``log`` and ``stats`` after applying a folder's requests of one kind.
+
+    Without a kind, all requests and full journals are applied, and journals are read in the full language.
+    """
 
-    def __init__(self, folder: str, input_kind: str) -> None:
+    def __init__(self, folder: str, input_kind: str | None = None) -> None:
         labels = {row["source_id"]: row["ledger_label"] for row in read_table(folder, "ledger_sources")}
         self._books = defaultdict(list)
         for row in read_table(folder, "ledger_content"):
@@ -37,11 +51,20 @@ class LoadModel:
         self._version = max((row["ledger_version"] for row in read_table(folder, "ledger_versions")), default=0)
         self.log, self.stats = [], []
 
-        inputs, parse = self._inputs(folder, input_kind)
-        requests = {row["load_id"]: row for row in read_table(folder, "load_requests")}
-        for load_id, request in sorted(requests.items()):
-            if request["input_kind"] == input_kind:
-                self.log.append(request | self._load(request, inputs.get(load_id), parse))
+        readers = {kind: self._inputs(folder, kind) for kind in ("journal", "csv", "staged")}
+        waiting, included = read_table(folder, "load_requests"), defaultdict(dict)
+        if input_kind is None:
+            waiting += [row | {"input_kind": "journal"} for row in read_table(folder, "full_journals")]
+            for row in read_table(folder, "included_files"):
+                included[row["load_id"]][row["file_path"]] = row["journal_text"]
+        for load_id, request in sorted({row["load_id"]: row for row in waiting}.items()):
+            inputs, parse = readers.get(request["input_kind"], ({}, None))
+            if (input_kind, request["input_kind"]) == (None, "journal"):
+                parse = partial(_full_journal_postings, path=request["filename"], included=included[load_id])
+            if input_kind in (None, request["input_kind"]):
+                entry = request | self._load(request, request.get("journal_text", inputs.get(load_id)), parse)
+                live = [row for row in self._books[request["ledger_label"]] if row["version_to"] is None]
+                self.log.append(entry | {"live_rows": len(live)})
         self.history = [row | {"ledger_label": label} for label, rows in self._books.items() for row in rows]
 
     @staticmethod
@@ -62,8 +85,8 @@ class LoadModel:
             return {"outcome": "missing"}
         try:
             snapshot = parse(raw)
-        except ValueError:
-            return {"outcome": "invalid"}
+        except ValueError as error:
+            return {"outcome": "invalid", "fault": error.args}
         if not snapshot:
             return {"outcome": "empty"}
 

@@ -13,7 +13,7 @@ from tests.support.builders import posting, staged_rows
 from tests.support.compare import assert_has_records, assert_matches_definition, assert_same_rows, rows_of
 
 LONG_TEXT = "".join(f"{n}\r\n" for n in range(9000))
-TEXTS = ["", "\n", "a", "a\r", "a\r\n\r\n", "é\rb\n\nc", "\ufeffa\n", "\ufeffa", LONG_TEXT]
+TEXTS = ["", "\n", "a", "a\r", "a\r\n\r\n", "é\rb\n\nc", "\ufeffa\n", "\ufeffa", "\ufeff", LONG_TEXT]
 
 
 @pytest.fixture
@@ -31,13 +31,22 @@ def test_files_keep_their_bytes_lines_and_order_across_splits(spark, tmp_path, s
 
     lines = [(n, *line) for n, text in enumerate(TEXTS) for line in enumerate(parsers.file_lines(text), 1)]
     sizes = [(n, text.count("\n"), len(text.encode())) for n, text in enumerate(TEXTS)]
-    files = text_files.read_inbox(spark, str(inbox), "csv")
+    files = text_files.read_inbox(str(inbox), "csv", spark.range(99).toDF("load_id"))
     assert_same_rows(rows_of(files.lines), lines)
     assert_same_rows(rows_of(files.files), sizes)
     assert_same_rows(rows_of(text_files.lines_of_texts(table, "text")), lines)
     assert_same_rows(rows_of(text_files.measure_texts(table, "text")), sizes)
 
 
+def test_the_files_of_earlier_loads_are_not_opened_again(spark, tmp_path):
+    for load_id in range(1, 5):
+        (tmp_path / f"{load_id}.csv").write_text("line")
+    # A checksum spoilt on purpose, which makes reading that file fail.
+    (tmp_path / ".1.csv.crc").write_bytes(b"crc\0\0\0\2\0fake")
+    files = text_files.read_inbox(str(tmp_path), "csv", spark.range(2, 7, 2).toDF("load_id"))
+    assert sorted(files.lines.collect()) == [(2, 1, "line"), (4, 1, "line")]
+
+
 def test_random_records_are_split_like_the_plain_parser(spark):
     random = Random(3)
 

@@ -100,7 +100,9 @@ def test_near_duplicates_among_many_long_payees(spark, folder_with, payees, leng
         for place in random.sample(range(len(letters)), 2):
             letters[place] = random.choice(["", "#", letters[place] + "#"])
         names[n] = "".join(letters)
-    pairs = near_duplicate_payments(spark, folder_with(ledger_content=[posting(line=n, payee=name) for n, name in enumerate(names)]))
+    pairs = near_duplicate_payments(
+        spark, folder_with(ledger_content=[posting(line=n, payee=name) for n, name in enumerate(names)])
+    )
     assert sorted(pairs.select("a_line", "b_line").collect()) == [(n - 1, n) for n in range(1, payees, 3)]
 
 

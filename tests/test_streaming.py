@@ -5,11 +5,11 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.schemas import BASE_TABLES, INPUT_TABLES
+from tallyhouse.schemas import BASE_TABLES, INPUT_TABLES, SNAPSHOT_SEAL
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import job
-from tallyhouse.streaming.loads import LoadStream, RegisterValidation
-from tallyhouse.streaming.postings import AccountBalances
+from tallyhouse.streaming.loads import RegisterValidation, SealedLoadStream
+from tallyhouse.streaming.postings import AccountBalances, TransferCandidates
 from tallyhouse.streaming.requests import LoadSessions
 from tallyhouse.warehouse.storage import Warehouse
 from tests.support.builders import posting, request, staged_rows
@@ -53,6 +53,16 @@ def test_a_late_posting_corrects_later_balances_also_after_folding(store, delive
     assert sorted(rows.collect()) == [(1, -9, -9, True), (2, 5, -4, False), (3, 1, -3, False)]
 
 
+def test_transfers_are_paired_across_batches_whose_folders_are_merged_once(store, deliver, monkeypatch):
+    monkeypatch.setattr(job, "MAX_FOLDERS", 2)
+    candidates, folders = TransferCandidates(store), []
+    for source_id, amount in enumerate([5, -5, 5, -5]):
+        deliver(candidates, "ledger_content", [posting(source_id, account="Assets:Transfer:x", amount=amount)])
+        folders.append(store.current().paths("transfer_legs"))
+    assert candidates.result().count() == 4
+    assert list(map(len, folders)) == [1, 1, 2, 2] and folders[3][0] == folders[1][0]
+
+
 def test_a_crash_between_storing_a_batch_and_noting_it_repeats_nothing(store, deliver):
     class Crashing(RegisterValidation):
         def handle(self, batch, batch_id):
@@ -70,24 +80,30 @@ def test_a_crash_between_storing_a_batch_and_noting_it_repeats_nothing(store, de
     assert [row.asDict() for row in validation.quarantine().collect()] == [rows[1]]
 
 
-def test_a_running_stream_sees_newly_staged_rows_and_skips_an_overtaken_request(spark, tmp_path):
-    def drop(table: str, rows: list[dict]) -> None:
-        spark.createDataFrame(rows, INPUT_TABLES[table]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{table}")
-
-    (tmp_path / "load_requests").mkdir()
+def test_a_running_stream_holds_a_request_until_its_snapshot_is_whole(spark, tmp_path):
+    schemas = {name: INPUT_TABLES[name] for name in ("load_requests", "register_rows")} | {"seals": SNAPSHOT_SEAL}
+    for name in schemas:
+        (tmp_path / name).mkdir()
     warehouse = Warehouse.create(spark, f"{tmp_path}/warehouse")
-    loads = LoadStream(warehouse, lambda: spark.read.parquet(f"{tmp_path}/register_rows"))
-    requests = job.file_stream(spark, f"{tmp_path}/load_requests", INPUT_TABLES["load_requests"])
-    running = loads.start(requests, interval="1 second")
+    loads = SealedLoadStream(warehouse, f"{tmp_path}/register_rows", f"{tmp_path}/seals")
+    running = loads.start(job.file_stream(spark, f"{tmp_path}/load_requests", schemas["load_requests"]), "1 second")
+
+    def outcomes_after(**deliveries: list) -> dict[int, str]:
+        for name, rows in deliveries.items():
+            spark.createDataFrame(rows, schemas[name]).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+        running.processAllAvailable()
+        return dict(warehouse.tables()["load_log"].select("load_id", "outcome").collect())
+
+    books = {n: staged_rows(n, [posting(amount=n), posting(amount=10)]) for n in (1, 2, 3)}
     try:
-        for load_id in (1, 3, 2):
-            drop("register_rows", staged_rows(load_id, [posting(amount=load_id)]))
-            drop("load_requests", [request(load_id, "club")])
-            running.processAllAvailable()
+        assert outcomes_after(
+            register_rows=books[1], seals=[(1, 2)], load_requests=[request(1, "club")]
+        ) == {1: "versioned"}
+        assert outcomes_after(load_requests=[request(3, "club")])[3] == "missing"
+        assert outcomes_after(register_rows=books[3][:1] * 2, seals=[(3, 2)])[3] == "missing"
+        assert outcomes_after(register_rows=books[3][1:])[3] == "versioned"
+        overtaken = outcomes_after(register_rows=books[2], seals=[(2, 2)], load_requests=[request(2, "club")])
     finally:
         running.stop()
-
-    tables = warehouse.tables()
-    outcomes = dict(tables["load_log"].select("load_id", "outcome").collect())
-    assert outcomes == {1: "versioned", 2: "superseded", 3: "versioned"}
-    assert [row.ledger_balance for row in tables["monthly_ledger_balances"].collect()] == [3]
+    assert overtaken == {1: "versioned", 2: "superseded", 3: "versioned"}
+    assert [row.ledger_balance for row in warehouse.tables()["monthly_ledger_balances"].collect()] == [13]

@@ -1,16 +1,21 @@
 """The life of a warehouse over several runs."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.functions.times import utc_midnight
 from tallyhouse.operators.controls.queries import integrity_audit, stats_reconciliation
 from tallyhouse.operators.history.queries import postings_as_of
-from tallyhouse.schemas import ARCHIVE, BASE_TABLES, INPUT_TABLES
+from tallyhouse.operators.reports.queries import trial_balance
+from tallyhouse.schemas import ARCHIVE, BASE_TABLES, INPUT_TABLES, LIVE, REPORT_TABLES
+from tallyhouse.sources.buckets import MIN_BUCKETS
 from tallyhouse.sources.tables import open_tables
-from tallyhouse.warehouse import loader, maintenance, summary
+from tallyhouse.warehouse import loader, maintenance, publishing, queries, refresh, summary
+from tallyhouse.warehouse.postings import live_postings_near
 from tallyhouse.warehouse.snapshots import from_staged_rows
 from tallyhouse.warehouse.storage import Warehouse
 from tests.support.builders import posting, request, staged_rows
@@ -106,10 +111,94 @@ def test_purging_a_source_reaches_the_archive(warehouse):
     assert all(warehouse.tables()[name].isEmpty() for name in [*BASE_TABLES, ARCHIVE])
 
 
+def test_a_second_archiving_still_reports_the_archive(spark, warehouse):
+    maintenance.archive_closed_history(warehouse, utc_midnight(2026, 1, 1))
+    totals = queries.archive_closed_history(spark, warehouse.location).collect()
+    assert {row.archive_year: row.row_count for row in totals} == {None: 4, 2025: 2}
+
+
+def test_the_log_forgets_the_number_of_a_purged_version(spark, warehouse):
+    maintenance.purge_versions(warehouse, spark.range(2, 3).toDF("ledger_version"))
+    assert load(warehouse, 9, GIFT, "newcomer", refresh=False)[:2] == ("versioned", 2)
+    assert dict(warehouse.tables()["load_log"].select("load_id", "ledger_version").collect()) == {1: 1, 5: None, 9: 2}
+
+
+def test_a_report_on_loaded_books_needs_no_join_and_no_closed_row(spark, warehouse, split_hot_groups):
+    report = trial_balance(spark, warehouse.location)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    assert report.inputFiles() and all(LIVE in path for path in report.inputFiles())
+
+
+def test_loads_of_few_and_of_many_sources_read_only_their_buckets(spark, folder_with, configure):
+    configure(MIN_BUCKETS, "300")
+    warehouse = Warehouse.working_copy(spark, folder_with(ledger_content=[posting(n) for n in range(600)]))
+    maintenance.compact(warehouse)
+    for count in (1, 101):
+        near = live_postings_near(warehouse.current(), spark.range(count).toDF("source_id"))
+        assert len(near.inputFiles()) <= count == near.where(f"source_id < {count}").count()
+
+
+def test_a_small_load_rewrites_one_bucket_of_each_table_and_equals_a_full_refresh(spark, sample_data):
+    warehouse = Warehouse.working_copy(spark, sample_data)
+    maintenance.compact(warehouse)
+    refresh.refresh_reports(warehouse)
+    before = warehouse.current()
+    label = warehouse.tables()["latest_ledger"].first().ledger_label
+    assert load(warehouse, 9, [posting(date=date(2031, 1, 1))], label)[0] == "versioned"
+    after = warehouse.tables()
+    for name in [LIVE, *REPORT_TABLES]:
+        assert len(set(after.edition.paths(name)) - set(before.paths(name))) == 1
+    refresh.refresh_reports(warehouse)
+    for name in REPORT_TABLES:
+        assert_same_rows(rows_of(after[name]), rows_of(warehouse.tables()[name]))
+
+
+def test_a_request_that_came_before_its_rows_can_be_sent_again(warehouse):
+    assert load(warehouse, 9, [], refresh=False)[0] == "missing"
+    edition = warehouse.current().number
+    assert load(warehouse, 9, [], refresh=False)[0] == "missing" and warehouse.current().number == edition
+    assert load(warehouse, 9, GIFT, refresh=False) == ("versioned", 3, 2, 0, 0, 2)
+    assert warehouse.tables()["load_log"].count() == 3 and warehouse.tables()["load_refusals"].isEmpty()
+
+
+def test_a_load_by_hand_takes_no_id_from_the_queue(warehouse, tmp_path):
+    (tmp_path / "books.journal").write_text("2024/01/05 Shop\n    Expenses  $1\n    Assets\n")
+    assert loader.load_file(warehouse, "club", str(tmp_path / "books.journal")).outcome == "versioned"
+    assert load(warehouse, 6, GIFT, "guild", refresh=False) == ("versioned", 4, 0, 0, 2, 0)
+    with pytest.raises(ValueError, match="Load 6 was for guild, not for club"):
+        load(warehouse, 6, GIFT)
+
+
+def test_a_refusal_keeps_its_reason_its_faults_and_its_input(warehouse):
+    # Two dates spoilt on purpose.
+    spoilt = [GIFT[0], *(row | {"ledger_date": "soon"} for row in RENT)]
+    assert load(warehouse, 9, spoilt, refresh=False)[0] == "invalid"
+    tables = warehouse.tables()
+    assert tables["load_refusals"].first()[-3:] == ("The value of tx_date cannot be read", "/books/club.journal", 6)
+    assert sorted(row.fault_position for row in tables["load_faults"].collect()) == [6, 9]
+    assert ["soon" in row.text for row in tables["refused_inputs"].orderBy("line_no").collect()] == [False, True, True]
+
+
+def test_published_reports_follow_loads_and_survive_a_failed_refresh(warehouse, monkeypatch):
+    def published() -> list[Decimal]:
+        report = pq.read_table(Path(warehouse.location.removeprefix("file:"), publishing.place_of("latest_ledger")))
+        assert report.column_names == REPORT_TABLES["latest_ledger"].names
+        return sorted(report["ledger_amount"].to_pylist())
+
+    refresh.publish_reports(warehouse)
+    assert published() == [-100, -30, 30, 100]
+    load(warehouse, 9, GIFT)
+    assert published() == [-100, 100]
+    monkeypatch.setattr(refresh, "monthly_balances", None)
+    with pytest.raises(TypeError):
+        load(warehouse, 10, RENT)
+    assert published() == [-100, 100]
+
+
 def test_compacting_changes_no_row(warehouse):
     before = warehouse.tables()
     maintenance.compact(warehouse)
-    assert warehouse.current().paths("posting_closures") == []
     for name in [*BASE_TABLES, "load_log"]:
         assert len(warehouse.current().paths(name)) == 1
         assert_same_rows(rows_of(warehouse.tables()[name]), rows_of(before[name]))

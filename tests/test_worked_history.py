@@ -23,19 +23,27 @@ ANSWERS = {
         [(1, 1, None, 2, 0, 2), (3, 2, 1, 1, 2, 1), (4, 3, 3, 2, 1, 2)],
     ),
     # January was not over at version 1, so deleting the gift restates nothing. Bringing it back does.
-    "restated_months": ("ledger_version ledger_month restated_by", [(4, date(2023, 12, 1), 5), (4, date(2024, 1, 1), -100)]),
-    "year_end_then_and_now": ("balance_year ledger_account known_version balance_then balance_now", [(2023, "Rent", 3, 30, 35)]),
+    "restated_months": (
+        "ledger_version ledger_month restated_by", [(4, date(2023, 12, 1), 5), (4, date(2024, 1, 1), -100)]
+    ),
+    "year_end_then_and_now": (
+        "balance_year ledger_account known_version balance_then balance_now", [(2023, "Rent", 3, 30, 35)]
+    ),
     "version_change_feed": (
         "ledger_version change_type old_line new_line",
         [(1, "new", None, 1), (1, "new", None, 5), (3, "moved", 1, 2), (3, "removed", 5, None)]
         + [(4, "removed", 2, None), (4, "new", None, 2), (4, "new", None, 6)],
     ),
-    "posting_edits": ("ledger_version ledger_line field_name old_value new_value", [(4, 2, "ledger_amount", "30.00", "35.00")]),
+    "posting_edits": (
+        "ledger_version ledger_line field_name old_value new_value", [(4, 2, "ledger_amount", "30.00", "35.00")]
+    ),
     "content_lifetimes": (
         "ledger_amount spell_no spell_from spell_to stored_rows",
         [(30, 1, 1, 4, 2), (35, 1, 4, None, 1), (-100, 1, 1, 3, 1), (-100, 2, 4, None, 1)],
     ),
-    "posting_lineage": ("ledger_line origin_version origin_line origin_amount moves edits", [(2, 1, 1, 30, 1, 1), (6, 4, 6, -100, 0, 0)]),
+    "posting_lineage": (
+        "ledger_line origin_version origin_line origin_amount moves edits", [(2, 1, 1, 30, 1, 1), (6, 4, 6, -100, 0, 0)]
+    ),
     "posting_provenance": (
         "ledger_line created_on loaded_at hostname username",
         [(line, CREATED[4], datetime(2024, 5, 1, 0, 30, tzinfo=UTC), None, "keeper") for line in (2, 6)],

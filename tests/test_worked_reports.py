@@ -15,7 +15,9 @@ UNITS = [{"ledger_label": label, "parent_label": parent} for label, parent in [(
 def expect(spark, folder_with):
     """Runs a query on postings of the sources 1 to 3, labelled a to c, and compares some of its columns."""
 
-    def check(name: str, content: list[dict], columns: str, expected: list[tuple], where: str = "true", **tables) -> None:
+    def check(
+        name: str, content: list[dict], columns: str, expected: list[tuple], where: str = "true", **tables
+    ) -> None:
         numbered = [row | {"ledger_entry": entry} for entry, row in enumerate(content)]
         folder = folder_with(ledger_sources=list(map(source, (1, 2, 3), "abc")), ledger_content=numbered, **tables)
         assert_same_rows(rows_of(QUERIES[name](spark, folder).where(where).select(*columns.split())), expected)
@@ -34,13 +36,16 @@ def test_periods_include_idle_days_and_closed_postings(expect):
 def test_spending_on_the_one_summer_holiday(expect):
     content = [posting(date=date(2024, 7, 4), **fields) for fields in ({}, {"amount": -3}, {"virtual": True})]
     columns = "year period weekend americanholiday calendar_days active_days postings spent"
-    expect("calendar_activity", content, columns, [(2024, "Summer break", "Weekday", "Holiday", 1, 1, 2, 7)], "spent > 0")
+    expect(
+        "calendar_activity", content, columns, [(2024, "Summer break", "Weekday", "Holiday", 1, 1, 2, 7)], "spent > 0"
+    )
 
 
 def test_a_balance_runs_on_to_the_last_month_of_its_source(expect):
     content = [posting(account="A"), posting(account="B", amount=None, date=date(2024, 3, 1))]
     expected = [("A", date(2024, 1, 31), 10, 10), ("A", date(2024, 2, 29), 0, 10), ("A", date(2024, 3, 31), 0, 10)]
-    expect("month_end_balances", content, "ledger_account month_end movement balance", [*expected, ("B", date(2024, 3, 31), 0, 0)])
+    expected += [("B", date(2024, 3, 31), 0, 0)]
+    expect("month_end_balances", content, "ledger_account month_end movement balance", expected)
 
 
 def test_a_fiscal_year_is_named_for_the_year_in_which_it_ends(expect):
@@ -52,7 +57,9 @@ def test_a_fiscal_year_is_named_for_the_year_in_which_it_ends(expect):
 
 
 def test_an_account_is_not_above_one_that_only_begins_like_it(expect):
-    content = [posting(account=name, amount=amount) for name, amount in (("A:Bank", 1), ("A:Bank:X", 2), ("A:Banking", 4))]
+    content = [
+        posting(account=name, amount=amount) for name, amount in (("A:Bank", 1), ("A:Bank:X", 2), ("A:Banking", 4))
+    ]
     expected = [("A", 0, 7, 3), ("A:Bank", 1, 3, 2), ("A:Bank:X", 2, 2, 1), ("A:Banking", 4, 4, 1)]
     expect("account_tree_totals", content, "account_node own_amount total_amount postings", expected)
 
@@ -71,7 +78,8 @@ def test_top_payees_break_ties_by_name_and_share_with_those_unlisted(expect):
 
 def test_one_missed_month_ends_a_run_of_payments(expect):
     content = [posting(date=date(2024, month, 9)) for month in (1, 2, 2, 4, 5)] + [posting(date=date(2023, 12, 31))]
-    expect("recurring_payments", content, "first_month last_month months postings", [(date(2023, 12, 1), date(2024, 2, 1), 3, 4)])
+    expected = [(date(2023, 12, 1), date(2024, 2, 1), 3, 4)]
+    expect("recurring_payments", content, "first_month last_month months postings", expected)
 
 
 def test_credits_flow_to_debits_in_proportion_even_if_they_do_not_balance(expect):
@@ -82,9 +90,12 @@ def test_credits_flow_to_debits_in_proportion_even_if_they_do_not_balance(expect
 
 def test_holdings_are_valued_at_the_price_that_all_sources_paid(expect):
     euros = {"account": "Assets:Purse", "commodity": "EUR"}
-    content = [posting(date=date(2023, 5, 1), **euros), posting(amount=10, cost=12, **euros), posting(2, amount=-30, cost=-48, **euros)]
+    content = [posting(date=date(2023, 5, 1), **euros), posting(amount=10, cost=12, **euros)]
+    content += [posting(2, amount=-30, cost=-48, **euros)]
     expect("implied_prices", content, "price_date price postings", [(date(2024, 1, 15), 1.5, 2)])
-    expected = [(1, date(2023, 12, 31), 10, None), (1, date(2024, 12, 31), 20, 30.0), (2, date(2024, 12, 31), -30, -45.0)]
+    expected = [
+        (1, date(2023, 12, 31), 10, None), (1, date(2024, 12, 31), 20, 30.0), (2, date(2024, 12, 31), -30, -45.0)
+    ]
     expect("holdings_valuation", content, "source_id valued_on quantity market_value", expected)
 
 
@@ -107,7 +118,9 @@ def test_a_posting_is_drawn_once_for_each_sampling_point_that_it_covers(expect):
 
 
 def test_a_repeated_transaction_has_each_posting_equally_often(expect):
-    content = [posting(line=line, amount=amount) for line, amounts in enumerate(["12", "21", "112", "1"]) for amount in amounts]
+    content = [
+        posting(line=line, amount=amount) for line, amounts in enumerate(["12", "21", "112", "1"]) for amount in amounts
+    ]
     expect("repeated_transactions", content, "ledger_line first_line copies postings", [(1, 0, 2, 2)])
 
 
@@ -125,7 +138,9 @@ def test_a_posting_that_two_sources_hold_is_reported_and_counted_as_often_as_eit
     content = [posting(1), posting(1), posting(2), posting(2, note=None, amount=1), posting(3, 1, 2)]
     expected = [(False, "a", 20, 1), (False, "b", 11, 1), (True, None, 31, 2)]
     expect("consolidated_summary", content, "all_sources ledger_label ledger_amount sources", expected)
-    expect("deduplicated_consolidation", content, "gross_postings gross_amount kept_postings kept_amount", [(4, 31, 3, 21)])
+    expect(
+        "deduplicated_consolidation", content, "gross_postings gross_amount kept_postings kept_amount", [(4, 31, 3, 21)]
+    )
     expect("cross_source_duplicates", content, "ledger_amount labels copies", [(10, ["a", "b"], 3)])
 
 
@@ -134,8 +149,11 @@ def test_transfers_are_reconciled_and_eliminated_within_a_group(expect):
     content = [posting(owner, account=account, amount=amount) for owner, account, amount in booked]
     expected = [("a", "b", 10, -9, False), ("b", "c", 4, 0, False)]
     expect("transfer_reconciliation", content, "label_a label_b booked_a booked_b agreed", expected)
-    expected = [("a", "Assets", 2, 14, 4), ("a", "Liabilities", 1, -9, 0), ("b", "Assets", 1, 4, 4), ("b", "Liabilities", 1, -9, -9)]
-    expect("group_consolidation", content, "group_label account_root members gross consolidated", expected, org_units=UNITS)
+    expected = [("a", "Assets", 2, 14, 4), ("a", "Liabilities", 1, -9, 0)]
+    expected += [("b", "Assets", 1, 4, 4), ("b", "Liabilities", 1, -9, -9)]
+    expect(
+        "group_consolidation", content, "group_label account_root members gross consolidated", expected, org_units=UNITS
+    )
 
 
 def test_an_unlisted_parent_makes_a_top_and_a_loop_has_none(expect):
