@@ -1,16 +1,17 @@
 """Near-duplicate detection by one-permutation MinHash, banded buckets and stars of candidates.
 
 Equal sets are first collapsed into one node. Each bucket then compares its members with one centre only, so a
-bucket of n members costs n - 1 comparisons. That settles nearly all buckets, but two members may resemble each
-other and not the centre. Buckets that still hold several components therefore get further centres, until none is
-left. No comparison is made within a component, or where counts of shingles prove that it must fail; this keeps
-both crowds of near copies and unrelated texts with a common passage from being paired off. The components are
-exactly those that comparing all pairs of every bucket would give.
+bucket of n members costs n - 1 comparisons. That finds nearly all links, but two members may resemble each other
+and not the centre.
+
+The members of buckets that still hold several components are therefore finished off exactly. They are seated anew
+by their rarest shingles, of which two linked sets must share one, and these buckets get centre after centre until
+each is down to one component. No comparison is made within a component, or where counts of shingles prove that it
+must fail. This keeps both crowds of near copies and unrelated texts with a common passage from being paired off.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, repeat
 from math import ceil
 
 import numpy as np
@@ -25,8 +26,8 @@ from tallyhouse.plans.graphs import connected_components
 from tallyhouse.plans.joins import salted_join
 from tallyhouse.plans.scratch import Store, rereadable, spill, workspace
 
-# Centres per bucket in the first passes and in all later ones. Up to 1,000, Spark picks them before the shuffle.
-_FIRST_CENTRES, _LATER_CENTRES = (1, 256), 1000
+# Centres per bucket in each pass after the first. Up to 1,000, Spark picks them before the shuffle.
+_LATER_CENTRES = 256
 _LINKS_PER_TASK = 1_000_000
 _SETS_PER_BATCH = 256
 
@@ -85,8 +86,8 @@ def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
     """A seat for each node in each bucket that holds another.
 
     A seat carries what is known of its node: its ``component`` and that component's number of nodes, ``family``;
-    at most how many of its shingles are ``shared`` with another component; and the ``company`` that it has in all
-    its buckets, which is largest for the most typical text of a group.
+    at most how many shingles it has ``shared`` with a partner that it finds here; and the ``company`` that it has
+    in all its buckets, which is largest for the most typical text of a group.
     """
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
     crowds = members.groupBy("bucket").count().where("count > 1")
@@ -99,8 +100,8 @@ def _shared_buckets(nodes: DataFrame, store: Store) -> DataFrame:
 
 def _settle(seats: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """``node`` and ``component`` of every node that has a link."""
-    components = seats.select("node", "component").limit(0)
-    for centres in chain(_FIRST_CENTRES, repeat(_LATER_CENTRES)):
+
+    def link_stars(seats: DataFrame, components: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
         stars = store(_stars(seats, centres, similarity))
         edges = store(stars.select("node", F.explode("partners").alias("centre")).distinct())
         links = store(_confirmed(edges, texts, similarity))
@@ -108,10 +109,14 @@ def _settle(seats: DataFrame, texts: DataFrame, similarity: Similarity, store: S
         if not links.isEmpty():
             components = store(_components(links.union(components)))
             seats = store(_with_components(seats, components))
-        seats = store(_unsettled(seats, similarity))
-        if seats.isEmpty():
-            return components
-        seats = store(_with_shared_shingles(seats, texts, similarity, store))
+        return store(_unsettled(seats, similarity)), components
+
+    seats, components = link_stars(seats, seats.select("node", "component").limit(0), 1)
+    if not seats.isEmpty():
+        seats = store(_unsettled(store(_seated_by_rare_shingles(seats, texts, similarity, store)), similarity))
+    while not seats.isEmpty():
+        seats, components = link_stars(seats, components, _LATER_CENTRES)
+    return components
 
 
 def _may_link(shared: Column, size: Column, other_size: Column, similarity: Similarity) -> Column:
@@ -179,20 +184,21 @@ def _unsettled(seats: DataFrame, similarity: Similarity) -> DataFrame:
     return salted_join(seats, buckets, ["bucket"]).where(hopeful).select(*seats.columns)
 
 
-def _with_shared_shingles(seats: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Lower ``shared`` to the number of a component's shingles that another seated component has too.
+def _seated_by_rare_shingles(seats: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """New seats for the same nodes, with shingles as buckets: the prefix filter of Xiao et al. (2008).
 
-    A node whose text is mostly its own can then be linked with nothing, and gives up its seats.
+    Two sets meet at the rarest shingle that they share, and can have only commoner ones besides. So a node is seated
+    at a shingle only if enough of its set is at least as common. A text that is mostly its own gets no seat.
     """
-    nodes = store(seats.select("node", "component").distinct().join(texts, "node"))
-    held = nodes.mapInArrow(partial(_held_shingles, similarity), "component long, shingle long").distinct()
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("component").alias("component"))
-    private = holders.where("holders = 1").select("component", F.lit(-1))
-    shared = held.select("component", F.lit(1).alias("tally")).union(private)
-    shared = shared.groupBy("component").agg(F.sum("tally").alias("limit"))
-    limits = salted_join(nodes.select("node", "component"), shared, ["component"]).select("node", "limit")
-    bounded = seats.join(limits, "node").withColumn("shared", F.least("shared", "limit")).drop("limit")
-    return bounded.where(_may_link(F.col("shared"), F.col("size"), F.col("shared"), similarity))
+    nodes = store(seats.drop("bucket", "shared").distinct())
+    held = nodes.select("node", "component").join(texts, "node")
+    held = store(held.mapInArrow(partial(_held_shingles, similarity), "node long, component long, bucket long"))
+    mixed = (F.min("component") != F.max("component")).alias("mixed")
+    holders = held.groupBy("bucket").agg(F.count("*").alias("holders"), mixed).where("mixed")
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    ranked = salted_join(held.drop("component"), holders, ["bucket"])
+    ranked = ranked.select("node", "bucket", F.row_number().over(commonest_first).cast("long").alias("shared"))
+    return ranked.join(nodes, "node").where(_may_link(F.col("shared"), F.col("size"), F.col("shared"), similarity))
 
 
 def _held_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,5 +206,5 @@ def _held_shingles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) ->
         for first in range(0, len(batch), _SETS_PER_BATCH):
             some = batch.slice(first, _SETS_PER_BATCH)
             sets = list(similarity.sets(some["text"]))
-            components = np.repeat(some["component"].to_numpy(), [len(shingles) for shingles in sets])
-            yield pa.record_batch({"component": components, "shingle": np.concatenate(sets).view(np.int64)})
+            owners = some.drop_columns("text").take(np.repeat(np.arange(len(some)), list(map(len, sets))))
+            yield owners.append_column("bucket", np.concatenate(sets).view(np.int64))
