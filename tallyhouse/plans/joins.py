@@ -43,8 +43,17 @@ def salted_join(
     # Values split the rows of one partition, and partitions split equal rows. Unlike a random number, both are
     # the same when a lost task is run again.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_identifying(rows.drop(*keys))), skew.piece_count())
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), skew.piece_count() - 1)))
-    return _join(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how, null_safe).drop("_salt")
+    name = unused_name(rows, "_salt")
+    copies = table.withColumn(name, F.explode(F.sequence(F.lit(0), skew.piece_count() - 1)))
+    return _join(rows.withColumn(name, salt), copies, [*keys, name], how, null_safe).drop(name)
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
 
 
 def _identifying(rows: DataFrame) -> list[Column]:
