@@ -22,7 +22,6 @@ from tallyhouse.llm.tasks import Columns, annotate, lists_of, ship_library
 from tallyhouse.llm.textblocks import bounds_of, enumerate_groups, mix, rolling_hashes, run_starts, text_blocks
 from tallyhouse.plans.joins import salted_join
 from tallyhouse.plans.scratch import rereadable, spill, workspace
-from tallyhouse.session import shuffle_partitions
 
 WINDOW_WORDS = 35
 
@@ -67,7 +66,7 @@ def _repeated_intervals(docs: DataFrame, window_words: int, passes: int) -> Data
     ship_library(spark)
     texts = docs.select(document_key().alias("key"), "text").select("key.id", "key.digest", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = _WindowCount(window_words, passes, max(passes * shuffle_partitions(spark), ceil(size / _BUCKET_BYTES)))
+    count = _WindowCount(window_words, passes, max(passes, ceil(size / _BUCKET_BYTES)))
     with workspace(spark) as store:
         shares = (texts.mapInArrow(partial(count.deal, share), _PACKETS) for share in range(passes))
         repeats = [store(_per_bucket(share, count.keep_repeated, _PACKETS)) for share in shares]
