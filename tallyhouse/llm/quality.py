@@ -104,14 +104,17 @@ def _train_epoch(examples: DataFrame, shards: int, state: np.ndarray, ftrl: Ftrl
                 bounds, features, values = _vectors(block)
                 for (first, end), label in zip(pairwise(bounds), labels[rows]):
                     ftrl.update(own, features[first:end], values[first:end], label)
-        return pa.table({"state": [own.tobytes()]})
+        touched = np.flatnonzero((own != shared.value).any(axis=0))
+        z, n = (own - shared.value)[:, touched]
+        return pa.table({"feature": touched.astype(np.int32), "z": z, "n": n})
 
-    trained = examples.withColumn("shard", F.pmod("draw", F.lit(shards))).groupBy("shard")
-    total = np.zeros(state.size)
-    for row in trained.applyInArrow(train, "state binary").collect():
-        total += np.frombuffer(row.state, state.dtype)
+    sharded = examples.withColumn("shard", F.pmod("draw", F.lit(shards))).groupBy("shard")
+    changes = sharded.applyInArrow(train, "feature int, z float, n float").groupBy("feature")
+    mean = changes.agg(*[(F.sum(name) / shards).cast("float").alias(name) for name in "zn"]).toArrow()
     shared.destroy()
-    return (total / shards).astype(state.dtype).reshape(state.shape)
+    advanced = state.copy()
+    advanced[:, mean["feature"].to_numpy()] += [mean[name].to_numpy() for name in "zn"]
+    return advanced
 
 
 def _vectors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
