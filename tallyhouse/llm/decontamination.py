@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import document_key, id_of, unused_name, with_results
-from tallyhouse.plans.joins import lookup, salted_join
+from tallyhouse.llm.documents import document_key, id_of, with_results
+from tallyhouse.plans.joins import lookup, salted_join, unused_name
 from tallyhouse.plans.scratch import materialize, rereadable, spill
 
 # Up to this many hashes of eight bytes are broadcast.

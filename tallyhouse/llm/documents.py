@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.joins import unused_name
+
 # A word, as a regular expression: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -28,14 +30,6 @@ def id_of(key: Column) -> Column:
     return F.when(~key["nameless"], key["id"])
 
 
-def unused_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def with_results(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Set the result columns, in place of any that have their names."""
     clashing = [name.lower() for name in rows.columns if name.lower() in results]

@@ -15,8 +15,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import WORD, document_key, unused_name, with_results
-from tallyhouse.plans.joins import lookup
+from tallyhouse.llm.documents import WORD, document_key, with_results
+from tallyhouse.plans.joins import lookup, unused_name
 from tallyhouse.plans.scratch import materialize, rereadable, workspace
 
 LEVELS = ("domain", "lang", "source")

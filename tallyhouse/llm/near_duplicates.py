@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import document_key, id_of, unused_name
+from tallyhouse.llm.documents import document_key, id_of
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.tasks import annotate
 from tallyhouse.plans.graphs import connected_components
-from tallyhouse.plans.joins import salted_join
+from tallyhouse.plans.joins import salted_join, unused_name
 from tallyhouse.plans.scratch import Store, rereadable, spill, workspace
 
 # Centres per bucket in each pass after the first. Up to 1,000, Spark picks them before the shuffle.

@@ -25,8 +25,8 @@ from tallyhouse.llm import (
 )
 from tallyhouse.llm.examples import fold_of
 
-_SOURCES = {"web": range(10), "reference": range(10, 16), "books": range(16, 18)}
-_DOMAIN_WEIGHTS = {"web": 5, "reference": 2, "books": 2, "other": 1}
+_SOURCES = {"web": range(10), "encyclopedia": range(10, 16), "books": range(16, 18)}
+_DOMAIN_WEIGHTS = {"web": 5, "encyclopedia": 2, "books": 2, "other": 1}
 _LANGUAGE_WEIGHTS = {"en": 4, "de": 2, "es": 2, "fr": 2}
 
 RECIPE = mixing.Recipe(

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import document_key, unused_name, with_results
+from tallyhouse.llm.documents import document_key, with_results
 from tallyhouse.llm.tasks import Columns, annotate, lists_of, ship_library
 from tallyhouse.llm.textblocks import bounds_of, enumerate_groups, mix, rolling_hashes, run_starts, text_blocks
-from tallyhouse.plans.joins import salted_join
+from tallyhouse.plans.joins import salted_join, unused_name
 from tallyhouse.plans.scratch import rereadable, spill, workspace
 
 WINDOW_WORDS = 35

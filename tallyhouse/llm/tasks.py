@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.filesystem import FileSystem
-from tallyhouse.llm.documents import unused_name, with_results
+from tallyhouse.llm.documents import with_results
+from tallyhouse.plans.joins import unused_name
 from tallyhouse.plans.scratch import scratch_folder
 
 Columns = dict[str, np.ndarray | pa.Array | list]

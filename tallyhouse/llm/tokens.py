@@ -135,7 +135,7 @@ def _require_independent_pieces(counter: _Counter, name: str) -> None:
 
 
 def _frequent_pieces(docs: DataFrame, definition: str, sample_documents: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and lengths of the pieces that recur in a sample, commonest first. Each task sends a tableful at most."""
+    """Hashes and lengths of the pieces in a sample, commonest first. Each task sends a tableful at most."""
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(_Counter(definition))
     sample = docs.sample(min(1.0, sample_documents / max(docs.count(), 1)), seed=0)

@@ -40,7 +40,7 @@ def test_texts_of_few_words_with_null_and_repeated_ids(spark, split_hot_groups,
     assert outcome(remove_repeats(table(spark, rows), width, passes).collect()) == brute_force(rows, width)
 
 
-def test_a_passage_must_fill_a_window_and_the_rest_of_the_text_is_untouched(spark):
+def test_a_passage_must_fill_a_window_and_the_rest_of_the_text_is_untouched(spark, split_hot_groups):
     long, short, twice = prose(35, "long"), prose(34, "short"), prose(40, "twice")
     texts = [f" One\n{long}\n\nTwo  three\t", f"Four {long}", f"{short} five", f"six {short}", f"{twice} x {twice}"]
     docs = corpus.with_clashing_columns(table(spark, enumerate([*texts, long.upper(), None, ""])), "n_words", "removed")
