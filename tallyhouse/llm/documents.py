@@ -17,12 +17,13 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def document_key() -> Column:
-    """A key that tells documents apart even where ids are null or repeated. It sorts by id, nulls last."""
+    """A key that tells documents apart even where ids are null or repeated. It sorts by id, nulls last.
+
+    Its type is the one that it has when read back from a table, so that no cast makes a join shuffle again.
+    """
     return F.struct(
-        F.col("doc_id").isNull().alias("nameless"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64("text").alias("digest"),
-    )
+        F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64("text")
+    ).cast("struct<nameless: boolean, id: long, digest: long>")
 
 
 def id_of(key: Column) -> Column:

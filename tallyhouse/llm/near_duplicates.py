@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = _keepers(docs, similarity).where("key = keeper").select(F.col("key").alias(key)).distinct()
     numbered = docs.withColumn(key, document_key())
     numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).join(kept, key, "left_semi").drop(key, copy)
+    return numbered.where(F.col(copy) == 1).join(kept, key).drop(key, copy)
 
 
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:
