@@ -6,15 +6,19 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import credit_amount, debit_amount
 from tallyhouse.functions.postings import has, is_live
 from tallyhouse.operators.reports.current import with_labels
+from tallyhouse.plans.joins import without
 from tallyhouse.plans.scratch import materialize, spill
 from tallyhouse.schemas import CONTENT_COLUMNS, INPUT_TABLES, REGISTER_FIELDS, SNAPSHOT_SEAL, TOTAL
 from tallyhouse.sources.staged import cast_rows
-from tallyhouse.sources.store import Draft
-from tallyhouse.streaming.job import StreamingJob, TableJob, file_stream, fold_if_due
+from tallyhouse.sources.store import Draft, TableStore
+from tallyhouse.streaming.job import StreamingJob, TableJob, file_stream, fold_if_due, merge_new_folders
 from tallyhouse.warehouse.loader import apply_loads
 from tallyhouse.warehouse.snapshots import SnapshotReader, Snapshots, from_staged_rows
 from tallyhouse.warehouse.storage import Warehouse
 
+SEEN_ROWS = "seen_rows"
+_ROW_KEY = ["load_id", "row_pos"]
+
 
 class LoadStream(StreamingJob):
     """Applies snapshots from a finished table of staged rows, as their requests arrive.
@@ -77,18 +81,27 @@ class SealedLoadStream(LoadStream):
 
 
 class RegisterValidation(TableJob):
-    """Checks and totals staged rows while they arrive, and sets the bad ones aside."""
+    """Checks and totals staged rows while they arrive, and sets the bad ones aside.
+
+    The key of every row is kept, so that a repeat counts once however late it comes. Given the ``warehouse`` that
+    the rows are bound for, the job ignores further rows of the loads that are decided there and drops their keys.
+    Its state then grows with the waiting loads only, which a watermark could not achieve without losing late rows.
+    """
 
     name = "register_validation"
 
+    def __init__(self, store: TableStore, warehouse: Warehouse | None = None) -> None:
+        super().__init__(store)
+        self.warehouse = warehouse
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        return cast_rows(stream.dropDuplicates(["load_id", "row_pos"]))
+        return stream
 
     def write(self, draft: Draft, batch: DataFrame) -> None:
         is_bad = F.col("is_bad")
         rows = materialize(
-            batch.select(
-                "load_id",
+            cast_rows(self._unseen(draft, batch)).select(
+                *_ROW_KEY,
                 F.lit(1).alias("row_count"),
                 is_bad.cast("int").alias("bad_rows"),
                 F.when(is_bad, F.col("row_pos")).alias("first_bad_pos"),
@@ -98,8 +111,12 @@ class RegisterValidation(TableJob):
             )
         )
         bad_rows = rows.where("bad_rows > 0").select("load_id", "raw.*")
-        draft.append(quarantine=bad_rows, **{self.name: self._per_load(rows)})
+        draft.append(quarantine=bad_rows, **{self.name: self._per_load(rows), SEEN_ROWS: rows.select(*_ROW_KEY)})
         fold_if_due(draft, self.name, self._per_load)
+        if self.warehouse is None:
+            merge_new_folders(draft, SEEN_ROWS, *_ROW_KEY)
+        else:
+            fold_if_due(draft, SEEN_ROWS, self._undecided)
 
     def result(self) -> DataFrame:
         """Counts and sums for each load, and whether it is ``loadable`` so far."""
@@ -110,6 +127,21 @@ class RegisterValidation(TableJob):
         """The bad rows as they were delivered, each once."""
         return self.store.current().read("quarantine")
 
+    def _unseen(self, draft: Draft, batch: DataFrame) -> DataFrame:
+        arrived = spill(batch, draft.spark)
+        draft.declare(SEEN_ROWS, arrived.select(*_ROW_KEY).schema)
+        # Load ids rise with time, so their range lets the scan skip the files of old keys.
+        lowest, highest = arrived.agg(F.min("load_id"), F.max("load_id")).first()
+        seen = draft.read(SEEN_ROWS).where(F.col("load_id").between(lowest, highest))
+        # The keys compress so well that they could be mistaken for a table that is fit to broadcast.
+        return self._undecided(arrived).dropDuplicates(_ROW_KEY).join(seen.hint("merge"), _ROW_KEY, "left_anti")
+
+    def _undecided(self, rows: DataFrame) -> DataFrame:
+        if self.warehouse is None:
+            return rows
+        decided = self.warehouse.tables()["load_log"].where("outcome <> 'missing'")
+        return without(rows, "load_id", decided.select("load_id"))
+
     @staticmethod
     def _per_load(totals: DataFrame) -> DataFrame:
         return totals.groupBy("load_id").agg(

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.schemas import BASE_TABLES, INPUT_TABLES, SNAPSHOT_SEAL
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import job
-from tallyhouse.streaming.loads import RegisterValidation, SealedLoadStream
+from tallyhouse.streaming.loads import SEEN_ROWS, RegisterValidation, SealedLoadStream
 from tallyhouse.streaming.postings import AccountBalances, TransferCandidates
 from tallyhouse.streaming.requests import LoadSessions
+from tallyhouse.warehouse.loader import apply_loads
+from tallyhouse.warehouse.snapshots import from_staged_rows
 from tallyhouse.warehouse.storage import Warehouse
 from tests.support.builders import posting, request, staged_rows
 
@@ -80,6 +82,26 @@ def test_a_crash_between_storing_a_batch_and_noting_it_repeats_nothing(store, de
     assert [row.asDict() for row in validation.quarantine().collect()] == [rows[1]]
 
 
+def test_validation_forgets_the_rows_of_decided_loads_and_still_counts_them_once(
+    spark, store, deliver, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(job, "MAX_FOLDERS", 2)
+    warehouse = Warehouse.create(spark, f"{tmp_path}/warehouse")
+    validation = RegisterValidation(store, warehouse)
+    applied, waiting = (staged_rows(load_id, [posting(), posting()]) for load_id in (1, 2))
+    deliver(validation, "register_rows", [*applied, waiting[0]])
+
+    requests = spark.createDataFrame([request(1, "club"), request(2, "guild")], INPUT_TABLES["load_requests"])
+    staged = spark.createDataFrame(applied, INPUT_TABLES["register_rows"])
+    log = apply_loads(warehouse, requests, from_staged_rows(staged), refresh=False)
+    assert dict(log.select("load_id", "outcome").collect()) == {1: "versioned", 2: "missing"}
+
+    for _ in range(2):
+        deliver(validation, "register_rows", [*applied, *waiting])
+        assert sorted(store.current().read(SEEN_ROWS).collect()) == [(2, 3), (2, 6)]
+        assert dict(validation.result().select("load_id", "row_count").collect()) == {1: 2, 2: 2}
+
+
 def test_a_running_stream_holds_a_request_until_its_snapshot_is_whole(spark, tmp_path):
     schemas = {name: INPUT_TABLES[name] for name in ("load_requests", "register_rows")} | {"seals": SNAPSHOT_SEAL}
     for name in schemas:
