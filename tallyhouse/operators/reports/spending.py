@@ -14,7 +14,7 @@ from tallyhouse.functions.postings import (
     ledger_month,
 )
 from tallyhouse.plans.groups import Windows, per_group, total
-from tallyhouse.plans.pairs import expand, pack
+from tallyhouse.plans.pairs import BUNDLE_ROWS, expand, pack
 
 
 def top_payees(content: DataFrame, top: int = 5) -> DataFrame:
@@ -70,12 +70,15 @@ def account_flows(content: DataFrame) -> DataFrame:
         cost = F.col("cost").cast("double")
         weight = F.when(F.col("is_debit"), cost / F.col("side_cost").cast("double")).otherwise(cost)
         weighed = windows.overall(rows, side, side_cost=total("cost")).withColumn("weight", weight)
-        return pack(weighed, windows, side, ["ledger_account", "weight"])
+        counted = windows.overall(weighed, transaction, credit_legs=total((~F.col("is_debit")).cast("int")))
+        return pack(counted, windows, [*side, "credit_legs"], ["ledger_account", "weight"])
 
     bundles = per_group(legs, transaction, weigh)
-    credits = bundles.where(~F.col("is_debit")).select(*transaction, F.col("members").alias("credit"))
-    debits = bundles.where(F.col("is_debit")).select(*transaction, F.col("members").alias("debit"))
-    flows = expand(credits.join(debits, transaction), "credit", "debit").select(
+    credits = bundles.where(~F.col("is_debit")).select(*transaction, "bundle_no", F.col("members").alias("credit"))
+    # Debits go to each bundle of credits, so a long transaction's tiles are made in as many tasks as it has of those.
+    visited = F.explode(F.expr(f"sequence(0, (credit_legs - 1) div {BUNDLE_ROWS})")).alias("bundle_no")
+    debits = bundles.where(F.col("is_debit")).select(*transaction, visited, F.col("members").alias("debit"))
+    flows = expand(credits.join(debits, [*transaction, "bundle_no"]), "credit", "debit").select(
         "source_id",
         F.col("credit.ledger_account").alias("from_account"),
         F.col("debit.ledger_account").alias("to_account"),

@@ -88,6 +88,14 @@ def test_credits_flow_to_debits_in_proportion_even_if_they_do_not_balance(expect
     expect("account_flows", [*content, posting(line=2, amount=-1)], "from_account to_account flow", expected)
 
 
+def test_every_credit_of_a_very_long_transaction_reaches_every_debit_once(expect, split_hot_groups):
+    credits = [posting(account=f"Income:{n}", amount=-257) for n in range(513)]
+    debits = [posting(account=f"Assets:{n}", amount=513) for n in range(257)]
+    expected = [(credit["ledger_account"], 1.0, 1) for credit in credits] * 2
+    first_and_last = "to_account IN ('Assets:0', 'Assets:99')"
+    expect("account_flows", credits + debits, "from_account flow transactions", expected, first_and_last)
+
+
 def test_holdings_are_valued_at_the_price_that_all_sources_paid(expect):
     euros = {"account": "Assets:Purse", "commodity": "EUR"}
     content = [posting(date=date(2023, 5, 1), **euros), posting(amount=10, cost=12, **euros)]
