@@ -21,8 +21,14 @@ from tallyhouse.schemas import CONTENT_COLUMNS
 
 
 def cross_source_duplicates(sources: DataFrame, content: DataFrame) -> DataFrame:
-    """The contents that are live under more than one label, with those labels and all their copies."""
-    per_label = with_labels(content.where(is_live()), sources).groupBy(*CONTENT_COLUMNS, "ledger_label").count()
+    """The contents that are live under more than one label, with those labels and all their copies.
+
+    Most contents have one source. Their hashes show that, so only the others are labelled and compared in full.
+    """
+    live = content.where(is_live()).select("source_id", *CONTENT_COLUMNS, F.xxhash64(*CONTENT_COLUMNS).alias("hash"))
+    hashes = live.groupBy("hash").agg((F.min("source_id") != F.max("source_id")).alias("shared"))
+    suspects = lookup(live, hashes.where("shared").select("hash"), ["hash"], "left_semi")
+    per_label = with_labels(suspects, sources).groupBy(*CONTENT_COLUMNS, "ledger_label").count()
     contents = per_label.groupBy(*CONTENT_COLUMNS).agg(
         F.sort_array(F.collect_list("ledger_label")).alias("labels"),
         F.count("*").alias("label_count"),
