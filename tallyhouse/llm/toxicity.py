@@ -2,7 +2,8 @@
 
 A logistic model scores each sentence by the words and word beginnings in it, and a noisy-or combines the sentences.
 Only documents are labelled, so training maximises the likelihood of the noisy-or; the sentence scores that result
-then locate the offence. Weights are never negative: harmless words cannot excuse an insult.
+then locate the offence. Weights are never negative: harmless words cannot excuse an insult. Nor can they add up to
+one, as they would in a plain noisy-or over a text far longer than the examples.
 
 Spark counts the features of the examples and reduces them to those that lean towards toxic documents. The model is
 fitted to that reduction, whose size is bounded by `MAX_CUES` and `MAX_OCCURRENCES`.
@@ -36,11 +37,16 @@ _NEVER, _ALWAYS = -40.0, 40.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the features that count, their weights, and the log-odds of a sentence without any."""
+    """The ascending hashes of the features that count, their weights, and the log-odds of a sentence without any.
+
+    Those odds are known to hold for up to ``longest`` sentences, the most in any example. A text with more sentences
+    that lack a cue spreads the risk of that many over them.
+    """
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    longest: float = np.inf
 
 
 def train_toxicity_model(
@@ -60,7 +66,7 @@ def train_toxicity_model(
         schema = "label int, sentences long, hits array<struct<sentence: long, cue: long>>"
         bags = examples.mapInArrow(partial(_reduce, cues), schema).toArrow()
     weights, bias = _fit(bags, len(cues))
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, pc.max(bags["sentences"]).as_py())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -76,9 +82,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     def score(texts: pa.Array) -> Iterator[Columns]:
         for _, block in text_blocks(texts):
             sentences = _sentences(block)
-            holders, cues = _hits(block, sentences, shared.value.cues)
-            margins = np.bincount(holders, shared.value.weights[cues], len(sentences.starts)) + shared.value.bias
-            hazards = np.logaddexp(0, margins)
+            hazards = _hazards(block, sentences, shared.value)
             scores = -np.expm1(-hazards)
             bad = np.flatnonzero(scores >= sentence_threshold)
             ranges = np.array([sentences.starts[bad], sentences.ends[bad]])
@@ -91,6 +95,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     return annotate(docs, score, "score double, offending array<struct<start: int, end: int, score: double>>")
 
 
+def _hazards(block: TextBlock, sentences: Spans, model: ToxicityModel) -> np.ndarray:
+    """For each sentence, the negated logarithm of the probability that it is harmless."""
+    holders, cues = _hits(block, sentences, model.cues)
+    evidence = np.bincount(holders, model.weights[cues], len(sentences.starts))
+    hazards, plain = np.logaddexp(0, evidence + model.bias), evidence == 0
+    owners = sentences.owners[plain]
+    hazards[plain] *= np.minimum(model.longest / np.bincount(owners)[owners], 1)
+    return hazards
+
+
 def _sentences(block: TextBlock) -> Spans:
     words = block.words()
     closes = np.isin(block.data[words.ends - 1], _SENTENCE_ENDS)

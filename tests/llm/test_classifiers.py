@@ -51,6 +51,16 @@ def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity_model):
     assert row.score == pytest.approx(1 - np.prod([1 - sentence.score for sentence in row.offending]), rel=1e-12)
 
 
+def test_length_alone_neither_condemns_a_text_nor_hides_an_insult(spark, toxicity_model):
+    book = " ".join(sentences(50, "book") * 4_000)
+    # A plain noisy-or would be all but sure of an offence among so many harmless sentences.
+    assert 200_000 * np.logaddexp(0, toxicity_model.bias) > 3
+    docs = table(spark, enumerate([book, f"{book} You {INSULTS[0]}. {book}"]))
+    clean, spoilt = score_toxicity(docs, toxicity_model).drop("text").orderBy("doc_id").collect()
+    assert clean.score < 0.05 and clean.offending == []
+    assert spoilt.score > 0.9 and len(spoilt.offending) == 1
+
+
 def test_shards_learn_junk_that_is_spelt_with_unseen_words(spark, monkeypatch):
     monkeypatch.setattr(quality, "_EXAMPLES_PER_SHARD", 100)
     styles = [str, lambda word: f"{word.upper()}!!", lambda word: f"{word} {word} {word}"]
