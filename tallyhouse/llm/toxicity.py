@@ -5,8 +5,8 @@ Only documents are labelled, so training maximises the likelihood of the noisy-o
 then locate the offence. Weights are never negative: harmless words cannot excuse an insult. Nor can they add up to
 one, as they would in a plain noisy-or over a text far longer than the examples.
 
-Spark counts the features of the examples and reduces them to those that lean towards toxic documents. The model is
-fitted to that reduction, whose size is bounded by `MAX_CUES` and `MAX_OCCURRENCES`.
+Spark counts the features of the examples and reduces each example to its cues, the features that lean towards toxic
+documents. The model is fitted to that reduction, whose size is bounded by leaving out examples, never cues.
 """
 
 from collections.abc import Iterator
@@ -24,15 +24,15 @@ from tallyhouse.llm.tasks import Columns, annotate, lists_of, ship_library
 from tallyhouse.llm.textblocks import DIGIT, Spans, TextBlock, enumerate_groups, mix, run_starts, text_blocks
 from tallyhouse.plans.scratch import workspace
 
-MAX_CUES = 50_000
 MAX_OCCURRENCES = 2_000_000
 
 _STEM_BYTES = (4, 5, 6, 7)
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
-# By how many standard deviations a feature's toxic documents must exceed chance.
-_LEAST_LEANING = 3.0
+# By how many standard deviations a cue's toxic documents exceed chance, and by what factor it raises their odds.
+_LEAST_LEANING, _LEAST_ODDS_RATIO = 3.0, 2.0
 _STEPS, _LASSO, _DAMPING = 300, 0.1, 10.0
 _NEVER, _ALWAYS = -40.0, 40.0
+_BAGS = "draw long, label int, sentences long, hits array<struct<sentence: long, cue: long>>"
 
 
 @dataclass(frozen=True)
@@ -50,10 +50,15 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    max_examples: int = MAX_EXAMPLES,
+    max_occurrences: int = MAX_OCCURRENCES,
 ) -> ToxicityModel:
     """Fit a model to a `labelled_sample` of at most ``max_examples`` texts.
 
+    If their sentences hold more than ``max_occurrences`` cues between them, the texts with the most are left out.
     Without a toxic example no sentence is toxic, and with nothing but toxic examples every sentence is.
     """
     ship_library(docs.sparkSession)
@@ -61,10 +66,12 @@ def train_toxicity_model(
         examples = store(labelled_sample(docs, labels, label, max_examples))
         toxic_share = examples.agg(F.avg("label")).first()[0] or 0
         if toxic_share in (0, 1):
-            return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _ALWAYS if toxic_share else _NEVER)
+            return _constant_model(toxic_share == 1)
         cues = _screen(examples, toxic_share)
-        schema = "label int, sentences long, hits array<struct<sentence: long, cue: long>>"
-        bags = examples.mapInArrow(partial(_reduce, cues), schema).toArrow()
+        reduced = examples.withColumn("draw", F.xxhash64("text")).mapInArrow(partial(_reduce, cues), _BAGS)
+        bags = _lightest(store(reduced), max_occurrences).toArrow()
+    if not bags["label"].to_numpy().any():
+        return _constant_model(False)
     weights, bias = _fit(bags, len(cues))
     return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, pc.max(bags["sentences"]).as_py())
 
@@ -95,6 +102,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     return annotate(docs, score, "score double, offending array<struct<start: int, end: int, score: double>>")
 
 
+def _constant_model(toxic: bool) -> ToxicityModel:
+    return ToxicityModel(np.empty(0, np.uint64), np.empty(0), _ALWAYS if toxic else _NEVER)
+
+
 def _hazards(block: TextBlock, sentences: Spans, model: ToxicityModel) -> np.ndarray:
     """For each sentence, the negated logarithm of the probability that it is harmless."""
     holders, cues = _hits(block, sentences, model.cues)
@@ -138,19 +149,19 @@ def _hits(block: TextBlock, sentences: Spans, cues: np.ndarray) -> tuple[np.ndar
     holders, hashes = _features(block, sentences)
     numbers = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
     found = np.flatnonzero(numbers >= 0)
-    return np.divmod(np.unique(holders[found] * MAX_CUES + numbers[found]), MAX_CUES)
+    return np.divmod(np.unique(holders[found] * len(cues) + numbers[found]), len(cues))
 
 
 def _screen(examples: DataFrame, toxic_share: float) -> np.ndarray:
-    """The features that are in more toxic documents than chance explains."""
-    counts = examples.mapInArrow(_count_features, "feature long, toxic long, documents long, occurrences long")
+    """The features that are in markedly more toxic documents than chance explains."""
+    counts = examples.mapInArrow(_count_features, "feature long, toxic long, documents long")
     totals = counts.groupBy("feature").agg(*[F.sum(name).alias(name) for name in counts.columns[1:]])
     expected = F.col("documents") * toxic_share
     leaning = (F.col("toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
-    suspects = totals.where((F.col("toxic") > 1) & (leaning > _LEAST_LEANING))
-    best = suspects.orderBy(leaning.desc(), "feature").limit(MAX_CUES).toArrow()
-    affordable = np.cumsum(best["occurrences"].to_numpy()) <= MAX_OCCURRENCES
-    return np.sort(best["feature"].to_numpy()[affordable].view(np.uint64))
+    least_odds = _LEAST_ODDS_RATIO * toxic_share / (1 - toxic_share)
+    telling = F.col("toxic") >= least_odds * (F.col("documents") - F.col("toxic"))
+    cues = totals.where((F.col("toxic") > 1) & (leaning > _LEAST_LEANING) & telling).select("feature").toArrow()
+    return np.sort(cues["feature"].to_numpy().view(np.uint64))
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,7 +178,6 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                     "feature": hashes[order][firsts].view(np.int64),
                     "toxic": np.add.reduceat(new_document * batch["label"].to_numpy()[rows][owners], firsts),
                     "documents": np.add.reduceat(new_document, firsts),
-                    "occurrences": np.diff(firsts, append=len(hashes)),
                 }
             )
 
@@ -179,7 +189,18 @@ def _reduce(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             sentences = _sentences(block)
             holders, numbers = _hits(block, sentences, cues)
             hits = lists_of(np.searchsorted(holders, sentences.bounds), sentence=holders, cue=numbers)
-            yield pa.record_batch({"label": batch["label"][rows], "sentences": sentences.counts, "hits": hits})
+            given = {name: batch[name][rows] for name in ("draw", "label")}
+            yield pa.record_batch({**given, "sentences": sentences.counts, "hits": hits})
+
+
+def _lightest(bags: DataFrame, max_occurrences: int) -> DataFrame:
+    """As many examples as have at most ``max_occurrences`` hits between them. Their ``draw`` decides ties."""
+    ranks = sorted(bags.select(F.size("hits"), "draw").collect())
+    fitting = np.searchsorted(np.cumsum([size for size, _ in ranks]), max_occurrences, "right")
+    if fitting == len(ranks):
+        return bags
+    size, draw = ranks[fitting]
+    return bags.where((F.size("hits") < size) | (F.size("hits") == size) & (F.col("draw") < draw))
 
 
 def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:

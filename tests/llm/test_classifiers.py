@@ -61,6 +61,14 @@ def test_length_alone_neither_condemns_a_text_nor_hides_an_insult(spark, toxicit
     assert spoilt.score > 0.9 and len(spoilt.offending) == 1
 
 
+def test_one_endless_rant_among_the_examples_costs_no_cue(spark):
+    texts = [" ".join([*sentences(10, n), INSULTS[0] * (n % 3 == 0)]) for n in range(90)] + [f"{INSULTS[0]}! " * 5_000]
+    docs, labels = table(spark, enumerate(texts)), table(spark, [(n, 0, int(n % 3 == 0)) for n in range(91)], LABELS)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels, max_occurrences=1_000)).collect()
+    assert all((row.score >= 0.7) == (row.doc_id % 3 == 0) for row in scored)
+    assert not len(train_toxicity_model(docs, labels, max_occurrences=0).cues)
+
+
 def test_shards_learn_junk_that_is_spelt_with_unseen_words(spark, monkeypatch):
     monkeypatch.setattr(quality, "_EXAMPLES_PER_SHARD", 100)
     styles = [str, lambda word: f"{word.upper()}!!", lambda word: f"{word} {word} {word}"]
