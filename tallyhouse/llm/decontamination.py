@@ -7,6 +7,9 @@ more than the shingles that its largest item may lack, so no contained item can
 largest hash in its signatures. A document skips the partitions whose items it is too short to contain. Candidates
 are verified on the shingles themselves.
 
+Items often share a template, such as the wording of a question. Shingles that several items have therefore come last
+in a signature, or every document with that wording would be paired with all of them.
+
 Everything is done with built-in functions.
 """
 
@@ -98,7 +101,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFram
     items = materialize(_signed_items(benchmark, rule))
     candidates = materialize(_candidates(texts, items, rule))
 
-    item_shingles = items.select("item", "size", F.inline("shingles"))
+    item_shingles = items.select("item", "size", F.inline("shingles")).drop("holders")
     suspects = lookup(texts, candidates.select("key").distinct(), ["key"])
     present = _among(rule.shingles(suspects), item_shingles).select("key", "shingle").distinct()
     found = lookup(candidates, item_shingles.drop("hash"), ["item"]).join(present, ["key", "shingle"])
@@ -110,11 +113,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFram
 def _signed_items(benchmark: DataFrame, rule: Containment) -> DataFrame:
     """Each ``item`` with its ``shingles``, their number ``size``, its size ``partition`` and its ``signature``."""
     texts = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
-    by_hash = F.sort_array(F.collect_set(F.struct("hash", "shingle")))
-    items = rule.shingles(texts).groupBy(F.col("key").alias("item")).agg(by_hash.alias("shingles"))
+    held = materialize(rule.shingles(texts).select(F.col("key").alias("item"), "hash", "shingle").distinct())
+    counted = lookup(held, held.groupBy("hash").agg(F.count("*").alias("holders")), ["hash"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "hash", "shingle")))
+    items = counted.groupBy("item").agg(rarest_first.alias("shingles"))
     items = items.withColumn("size", F.size("shingles")).withColumn("partition", F.length(F.bin("size")))
     largest_size = F.expr("shiftleft(1L, partition) - 1")
-    return items.withColumn("signature", F.slice("shingles.hash", 1, (rule.may_lack(largest_size) + 1).cast("int")))
+
+    def signs(shingle: Column, place: Column) -> Column:
+        """Commoner shingles are taken only as far as the item itself needs them, not to fill up its partition's k."""
+        is_rarest = shingle["holders"] == F.col("shingles")[0]["holders"]
+        return place <= rule.may_lack(F.when(is_rarest, largest_size).otherwise(F.col("size")))
+
+    return items.withColumn("signature", F.filter("shingles", signs)["hash"])
 
 
 def _candidates(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 import regex
 
 from tallyhouse.llm import decontamination, queries
-from tallyhouse.llm.decontamination import contained_items, drop_contaminated, flag_contaminated
+from tallyhouse.llm.decontamination import Containment, contained_items, drop_contaminated, flag_contaminated
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, prose, table, words
 
@@ -43,6 +43,20 @@ def test_every_contained_item_is_found_whatever_its_size(spark, request, monkeyp
     assert {0.75, 1.0} <= {containment for *_, containment in expected}
 
 
+def test_a_template_that_all_items_share_pairs_no_document_with_all_of_them(spark):
+    template = prose(30, "template")
+    items = [f"{template} {prose(15, n)}" for n in range(200)]
+    # This one is nearly all template, so every document contains it.
+    benchmark = table(spark, [*enumerate(items), (200, f"{template} why")], ITEMS)
+    docs = table(spark, [(n, items[n] if n % 50 == 0 else f"{template} {prose(40, -n)}") for n in range(200)])
+    expected = [(n, n) for n in range(0, 200, 50)] + [(n, 200) for n in range(200)]
+    assert sorted(row[:2] for row in contained_items(docs, benchmark).collect()) == sorted(expected)
+
+    signed = decontamination._signed_items(benchmark, Containment()).collect()
+    hashes = [value for item in signed for value in item.signature]
+    assert len(hashes) == len(set(hashes))
+
+
 def test_ties_null_ids_repeated_rows_and_further_columns(spark):
     item, clean = prose(20, "item"), prose(60, "clean")
     benchmark = table(spark, [(9, item), (9, item), (4, item), (None, None)], ITEMS)
