@@ -42,7 +42,7 @@ def test_planted_cases_go_at_their_stage(spark, folder):
     assert all(row.text == texts[row.doc_id] for row in mixture)
 
 
-@pytest.mark.parametrize(("name", "survivors"), zip(STAGE_NAMES, [9, 9, 19, 19, None]))
+@pytest.mark.parametrize(("name", "survivors"), list(zip(STAGE_NAMES, [9, 9, 19, 19, None])))
 def test_a_stage_takes_nulls_repeated_rows_and_further_columns(spark, folder, name, survivors):
     rows = [(n, text, "en", None, None) for n, text in enumerate(ODD_TEXTS)] * 2 + [(None, "one", None, "src1", 3)]
     docs = corpus.with_clashing_columns(table(spark, rows, DOCUMENTS)).selectExpr("*", "'own' score", "'own' n_removed")
