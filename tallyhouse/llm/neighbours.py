@@ -4,7 +4,7 @@ One more coordinate puts all vectors on a sphere, where the largest inner produc
 vector is filed in a few hash tables, and a query visits the buckets of each in the order of their estimated success.
 Buckets are grouped into cells, which Spark brings together with the queries that probe them. A crowded or popular
 cell is cut into tiles of bounded size. Each tile ranks its candidates by their exact scores, and the tiles' lists
-are merged for each query.
+are merged for each query, in several steps if there are many.
 
 How fine the buckets are and how many are probed is tuned against brute force for a sample of the queries.
 """
@@ -29,6 +29,8 @@ from tallyhouse.plans.scratch import Store, materialize, spill, workspace
 
 # A tile holds about this many components of vectors, and at most about this many probes.
 TILE_NUMBERS = 1 << 21
+# About this many lists of one query are merged at a time.
+LISTS_PER_MERGE = 1 << 10
 _SCORES_AT_ONCE = 1 << 20
 _QUERIES_AT_ONCE = 128
 _HITS = "query_id long, hits array<struct<loss: double, vec_id: long>>"
@@ -134,16 +136,27 @@ def _search(vectors: DataFrame, queries: DataFrame, index: "_Index", store: Stor
 
     tile = "cell", "rows", "columns"
     paired = tiles(filed, "rows", "columns").groupBy(*tile).cogroup(tiles(probes, "columns", "rows").groupBy(*tile))
-    return _merge(paired.applyInArrow(lambda _, held, visiting: index.rank_tile(held, visiting), _HITS), index)
+    lists = paired.applyInArrow(lambda _, held, visiting: index.rank_tile(held, visiting), _HITS)
 
+    # A query gets one list from each piece of each cell that it probes.
+    most_lists = F.least(F.sum("rows"), F.max("rows") * index.hashing.tables * index.hashing.probes)
+    shares = cells.agg(most_lists).first()[0] or 1
+    while (shares := ceil(shares / LISTS_PER_MERGE)) > 1:
+        lists = _merge(lists, shares, index)
+    return _merge(lists, 1, index)
 
-def _merge(lists: DataFrame, index: "_Index") -> DataFrame:
-    """Keep each query's k best distinct hits. A vector is found at most once in each table."""
+
+def _merge(lists: DataFrame, shares: int, index: "_Index") -> DataFrame:
+    """Deal each query's lists into shares, and keep the k best distinct hits of each share.
+
+    A vector is found at most once in each table, so few lists begin with the same one.
+    """
+    share = F.pmod(F.xxhash64(F.get("hits", 0)["vec_id"]), F.lit(shares))
     ordered = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, index.k * index.hashing.tables)
-    merged = lists.groupBy("query_id").agg(ordered.alias("hits")).withColumn("ids", F.col("hits.vec_id"))
+    merged = lists.where(F.size("hits") > 0).groupBy("query_id", share).agg(ordered.alias("hits"))
     best = F.slice(F.array_distinct("ids"), 1, index.k)
     hits = F.transform(best, lambda vec_id: F.element_at("hits", F.array_position("ids", vec_id).cast("int")))
-    return merged.select("query_id", hits.alias("hits"))
+    return merged.withColumn("ids", F.col("hits.vec_id")).select("query_id", hits.alias("hits"))
 
 
 @dataclass(frozen=True)

@@ -52,6 +52,20 @@ def test_crowds_of_equal_and_nearly_equal_vectors_are_cut_into_tiles(spark, spli
     assert [row.vec_id for row in sorted(result) if row.query_id in (0, 60)] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_merging_many_lists_in_steps_changes_no_result(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(600, 8))
+    at_once, merge, steps = search(spark, vectors, 5), neighbours._merge, []
+
+    def noted_merge(lists, shares, index):
+        steps.append(shares)
+        return merge(lists, shares, index)
+
+    for name, value in {"TILE_NUMBERS": 1_000, "LISTS_PER_MERGE": 4, "_merge": noted_merge}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    assert sorted(search(spark, vectors, 5)) == sorted(at_once)
+    assert steps[0] > steps[1] > 1
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(0, [1, 0]), (1, [2, 5]), (1, [2, 5]), (1, [9, 9]), (2, [2]), (3, [-1, 0]), (None, [7, 7])]
