@@ -5,9 +5,9 @@ may repeat. Other columns are passed on untouched, whatever their names, unless
 same name, which then replaces them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.joins import unused_name
@@ -31,6 +31,16 @@ def id_of(key: Column) -> Column:
     return F.when(~key["nameless"], key["id"])
 
 
+def first_rows(rows: DataFrame, count: int, group: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """At most ``count`` rows of each group, the first by ``order`` if there is one.
+
+    Spark applies this limit before the shuffle too, so a group may be of any size.
+    """
+    place = unused_name(rows, "place")
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*group).orderBy(*(order or group))))
+    return numbered.where(F.col(place) <= count).drop(place)
+
+
 def with_results(rows: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     """Set the result columns, in place of any that have their names."""
     clashing = [name.lower() for name in rows.columns if name.lower() in results]

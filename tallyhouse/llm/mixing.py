@@ -15,7 +15,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import WORD, document_key, with_results
+from tallyhouse.llm.documents import WORD, document_key, first_rows, with_results
 from tallyhouse.plans.joins import lookup, unused_name
 from tallyhouse.plans.scratch import materialize, rereadable, workspace
 
@@ -82,7 +82,7 @@ def mix_sources(
     orders documents whose ids are equal or null.
     """
     docs = rereadable(docs)
-    leaf, key, size, plan, copy = (unused_name(docs, name) for name in ("leaf", "key", "size", "plan", "copy"))
+    leaf, key, size, plan = (unused_name(docs, name) for name in ("leaf", "key", "size", "plan"))
     tokens = F.coalesce(word_count() if tokens is None else tokens, F.lit(0)).cast("long")
     placed = docs.withColumns({leaf: recipe.leaf(), key: document_key()})
 
@@ -96,15 +96,14 @@ def mix_sources(
         readings = _readings(sizes, materialize(allocate(supply, recipe, budget)), recipe)
         readings = materialize(readings.toDF(leaf, key, size, plan))
 
-    numbered = placed.withColumn(copy, F.row_number().over(Window.partitionBy(leaf, key).orderBy(key)))
-    chosen = numbered.where(F.col(copy) == 1).join(readings, [leaf, key]).withColumn(plan, F.explode(plan))
+    chosen = first_rows(placed, 1, [leaf, key]).join(readings, [leaf, key]).withColumn(plan, F.explode(plan))
     results = {
         "domain": F.col(leaf)[0],
         "epoch": F.col(plan)["epoch"],
         "n_tokens": F.col(size),
         "tokens_taken": F.col(plan)["taken"],
     }
-    return with_results(chosen, results).drop(leaf, key, size, plan, copy)
+    return with_results(chosen, results).drop(leaf, key, size, plan)
 
 
 def allocate(supply: DataFrame, recipe: Recipe, budget: int) -> DataFrame:

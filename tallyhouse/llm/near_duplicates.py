@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import document_key, id_of
+from tallyhouse.llm.documents import document_key, first_rows, id_of
 from tallyhouse.llm.minhash import Similarity
 from tallyhouse.llm.tasks import annotate
 from tallyhouse.plans.graphs import connected_components
@@ -52,11 +52,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each document that `near_duplicate_groups` keeps."""
     docs = rereadable(docs)
-    key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
+    key = unused_name(docs, "key")
     kept = _keepers(docs, similarity).where("key = keeper").select(F.col("key").alias(key)).distinct()
-    numbered = docs.withColumn(key, document_key())
-    numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).join(kept, key).drop(key, copy)
+    return first_rows(docs.withColumn(key, document_key()), 1, [key]).join(kept, key).drop(key)
 
 
 def _keepers(docs: DataFrame, similarity: Similarity) -> DataFrame:

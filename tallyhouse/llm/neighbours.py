@@ -18,9 +18,10 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.documents import first_rows
 from tallyhouse.llm.pstable import HashTables
 from tallyhouse.llm.tasks import lists_of, ship_library
 from tallyhouse.llm.textblocks import enumerate_groups, mix, run_starts
@@ -84,18 +85,12 @@ def _usable(rows: DataFrame) -> DataFrame:
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, part: total + part.cast("double") * part))
     measured = rows.select(F.col("vec_id").cast("long"), "embedding", length.alias("length"))
     usable = measured.where(F.col("vec_id").isNotNull() & (F.col("length") > 0) & (F.col("length") < float("inf")))
-    return _first_rows(usable, 1, "vec_id", "embedding")
+    return first_rows(usable, 1, ["vec_id"], ["embedding"])
 
 
 def _contenders(vectors: DataFrame, k: int) -> DataFrame:
     """Equal vectors tie for every query, so none but their k + 1 smallest ids can be in any result."""
-    return _first_rows(vectors, k + 1, "embedding", "vec_id")
-
-
-def _first_rows(rows: DataFrame, count: int, group: str, *order: str) -> DataFrame:
-    """Spark applies this limit before the shuffle too, so a group may be of any size."""
-    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
-    return numbered.where(F.col("place") <= count).drop("place")
+    return first_rows(vectors, k + 1, ["embedding"], ["vec_id"])
 
 
 def _ranks(found: DataFrame) -> DataFrame:
@@ -106,7 +101,7 @@ def _ranks(found: DataFrame) -> DataFrame:
 def _tune(vectors: DataFrame, queries: DataFrame, exhaustive: "_Index", search: Search) -> HashTables:
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(search.tuning_queries).toArrow().sort_by("vec_id")
     hits = vectors.mapInArrow(partial(exhaustive.scan, sample), _HITS).select("query_id", F.inline("hits"))
-    truth = _first_rows(hits, exhaustive.k, "query_id", "loss", "vec_id")
+    truth = first_rows(hits, exhaustive.k, ["query_id"], ["loss", "vec_id"])
     truth = vectors.join(F.broadcast(truth), "vec_id").select("query_id", "embedding").toArrow()
     if not len(truth):
         return exhaustive.hashing
