@@ -1,12 +1,13 @@
 """Substring deduplication: removing every passage that occurs more than once in a corpus.
 
 Every window of a fixed number of words gets two Rabin-Karp hashes. One deals it to a bucket, and the other is
-counted there. The number of buckets grows with the corpus, so the memory of a task and the chance that a window
-is taken for another (about 2 ** -44) are the same at any size. Repeated windows are then dealt back by document
-and merged into maximal intervals. Windows travel in packed arrays, since a row each would be mostly overhead.
+counted there. The number of buckets grows with the corpus, so the distinct windows of a bucket, which are all that
+its task remembers, and the chance that a window is taken for another (about 2 ** -44) are the same at any size.
+Repeated windows are then dealt back by document and merged into maximal intervals. Windows travel in packed arrays,
+since a row each would be mostly overhead.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import document_key, with_results
+from tallyhouse.llm.documents import document_key, first_rows, with_results
 from tallyhouse.llm.tasks import Columns, annotate, lists_of, ship_library
 from tallyhouse.llm.textblocks import bounds_of, enumerate_groups, mix, rolling_hashes, run_starts, text_blocks
 from tallyhouse.plans.joins import salted_join, unused_name
@@ -28,6 +29,8 @@ WINDOW_WORDS = 35
 # The text whose windows fill one bucket, and the text within which a task finds repeats before the shuffle.
 _BUCKET_BYTES = 4 << 20
 _COMBINE_BYTES = 2 << 20
+# A bucket that a common passage has swollen is counted in parts of about this many windows.
+_WINDOWS_AT_ONCE = 1 << 20
 _COUNTING_BASE, _DEALING_BASE = 0xD1342543DE82EF95, 0xF1357AEA2E62A9C5
 _PLACE = np.dtype([("id", "<i8"), ("digest", "<i8"), ("start", "<i4")])
 _WINDOW = np.dtype([("hash", "<u8"), ("place", _PLACE)])
@@ -65,16 +68,21 @@ def _repeated_intervals(docs: DataFrame, window_words: int, passes: int) -> Data
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(document_key().alias("key"), "text").select("key.id", "key.digest", "text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    documents = texts.groupBy("id", "digest", F.octet_length("text").alias("bytes")).count()
+    size, copies = documents.agg(F.sum("bytes"), F.max("count")).fillna(0).first()
     count = _WindowCount(window_words, passes, max(passes, ceil(size / _BUCKET_BYTES)))
-    with workspace(spark) as store:
-        shares = (texts.mapInArrow(partial(count.deal, share), _PACKETS) for share in range(passes))
-        repeats = [store(_per_bucket(share, count.keep_repeated, _PACKETS)) for share in shares]
-        return spill(_per_bucket(reduce(DataFrame.union, repeats), count.merge, _INTERVALS))
 
+    def keep_repeated(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count.keep_repeated(packets)
 
-def _per_bucket(packets: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    return packets.groupBy("bucket").applyInArrow(lambda _, table: step(table), schema)
+    with workspace(spark) as store:
+        if copies > 2:
+            # Two equal rows prove all that more of them would, and all of them would be merged in one bucket.
+            texts = store(first_rows(texts, 2, ["id", "digest"]))
+        shares = (texts.mapInArrow(partial(count.deal, share), _PACKETS) for share in range(passes))
+        repeats = [store(share.groupBy("bucket").applyInArrow(keep_repeated, _PACKETS)) for share in shares]
+        by_document = reduce(DataFrame.union, repeats).groupBy("bucket")
+        return spill(by_document.applyInArrow(lambda packets: count.merge(packets), _INTERVALS))
 
 
 @dataclass(frozen=True)
@@ -104,12 +112,21 @@ class _WindowCount:
                 np.concatenate([homes[going_home], salted[np.cumsum(firsts[repeated]) - 1]]),
             )
 
-    def keep_repeated(self, packets: pa.Table) -> pa.Table:
-        """Address the places of a bucket's repeated windows to the buckets of their documents."""
-        windows = _unpack(packets, _WINDOW)
-        order = np.argsort(windows["hash"])
-        places = windows["place"].take(np.sort(order[_runs(windows["hash"][order])[1]]))
-        return pa.Table.from_batches([_pack(places, self._bucket_of(_document_hashes(places)))])
+    def keep_repeated(self, packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Address the places of a bucket's repeated windows to the buckets of their documents.
+
+        From one part of the bucket to the next, it keeps the windows seen once and the hashes of the others.
+        """
+        single, known = np.empty(0, _WINDOW), np.empty(0, np.uint64)
+        for arrived in _unpack_in_parts(packets):
+            windows = np.concatenate([single, arrived]) if len(single) else arrived
+            order = np.argsort(windows["hash"])
+            hashes = windows["hash"][order]
+            (firsts, repeated), old = _runs(hashes), np.isin(hashes, known)
+            known = np.concatenate([known, hashes[firsts & repeated & ~old]])
+            single = windows.take(order[~(repeated | old)])
+            places = windows["place"].take(np.sort(order[repeated | old]))
+            yield _pack(places, self._bucket_of(_document_hashes(places)))
 
     def merge(self, packets: pa.Table) -> pa.Table:
         """Join each document's windows where they overlap or touch."""
@@ -169,6 +186,18 @@ def _unpack(packets: pa.Table, record: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(packet.as_buffer() for packet in packets["records"]), record)
 
 
+def _unpack_in_parts(packets: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    waiting, size = [], 0
+    for batch in packets:
+        waiting.append(batch)
+        size += batch["records"].nbytes
+        if size >= _WINDOWS_AT_ONCE * _WINDOW.itemsize:
+            yield _unpack(pa.Table.from_batches(waiting), _WINDOW)
+            waiting, size = [], 0
+    if waiting:
+        yield _unpack(pa.Table.from_batches(waiting), _WINDOW)
+
+
 def _cut(texts: pa.Array, intervals: pa.Array) -> Iterator[Columns]:
     for rows, block in text_blocks(texts):
         words = block.words()

@@ -70,5 +70,25 @@ def test_an_empty_table(spark):
     assert remove_repeats(table(spark, [])).collect() == []
 
 
+def test_a_swollen_bucket_is_counted_part_by_part(monkeypatch):
+    monkeypatch.setattr(substrings, "_WINDOWS_AT_ONCE", 100)
+    windows = np.zeros(1_000, substrings._WINDOW)
+    windows["hash"], windows["place"]["id"] = np.random.default_rng(1).integers(1, 900, 1_000), np.arange(1_000)
+    windows["hash"][::3] = 0
+    packets = (substrings._pack(some, np.zeros(len(some), np.int64)) for some in np.split(windows, 20))
+    parts = list(substrings._WindowCount(width=35, passes=1, buckets=4).keep_repeated(packets))
+    found = np.concatenate([substrings._unpack(part, substrings._PLACE)["id"] for part in parts])
+    hashes = windows["hash"].tolist()
+    assert len(parts) == 10
+    assert sorted(found) == [place for place, value in enumerate(hashes) if hashes.count(value) > 1]
+
+
+def test_thousands_of_equal_rows_still_mark_their_passage_elsewhere(spark):
+    passage, own = prose(40, "passage"), prose(40, "own")
+    docs = table(spark, [(None, passage)] * 3_000 + [(1, f"{passage} {own}"), (2, prose(40, 2))])
+    cut = remove_repeats(docs).groupBy("doc_id", "text").count().collect()
+    assert set(cut) == {(None, "", 3_000), (1, own, 1), (2, prose(40, 2), 1)}
+
+
 def test_the_query_returns_what_its_statement_does(spark, sample_data):
     corpus.assert_matches_statement(queries.repeated_substrings, spark, sample_data)
