@@ -6,6 +6,7 @@ frequent ones, then a cache that lives in the worker. Only what both miss is enc
 """
 
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, partial
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.documents import with_results
@@ -29,6 +31,8 @@ _SAMPLE_TASKS = 4
 _LONGEST_ENTRY = np.iinfo(np.uint8).max
 _IS_BLANK = np.isin(np.arange(256), list(b" \t\n\r"))
 _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+# What SentencePiece writes for a space.
+_SPACE_MARK = "▁"
 _TRIAL_TEXT = "It's 12, isn't it?  Yes:\n\n\tnaïve x2.  The end.\r\n"
 
 
@@ -52,28 +56,29 @@ class LengthTable:
 
 
 @dataclass
-class _Counter:
+class _Counter(ABC):
     """Broadcast to the workers, each of which keeps its copy, with a tokenizer and a cache, from task to task."""
 
-    definition: str
+    definition: bytes
     frequent: LengthTable = field(default_factory=lambda: LengthTable(_TABLE_BITS))
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     @cached_property
     def _cache(self) -> LengthTable:
         return LengthTable(_CACHE_BITS)
 
+    @abstractmethod
     def encode(self, texts: list[str]) -> np.ndarray:
         """The number of tokens in each text, according to the tokenizer itself."""
-        return np.fromiter(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)), np.int64)
+
+    @abstractmethod
+    def pieces(self, block: TextBlock) -> Spans:
+        """The texts, cut where a pre-token is sure to end."""
+
+    def has_independent_pieces(self) -> bool:
+        """Whether the tokens of a text's pieces add up to its own."""
+        block = TextBlock(pa.array([_TRIAL_TEXT]))
+        pieces = self.pieces(block)
+        return self.lengths(block, pieces, block.hashes(pieces)).sum() == self.encode([_TRIAL_TEXT])[0]
 
     def lengths(self, block: TextBlock, pieces: Spans, hashes: np.ndarray) -> np.ndarray:
         """The number of tokens in each piece."""
@@ -89,24 +94,80 @@ class _Counter:
         return lengths
 
 
+class _JsonCounter(_Counter):
+    """For a file of the ``tokenizers`` library."""
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_buffer(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        return np.fromiter(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)), np.int64)
+
+    def pieces(self, block: TextBlock) -> Spans:
+        """Cut before white space, and between an ASCII word and punctuation."""
+        data, kinds = block.data, block.kinds
+        cuts = np.ones(len(data), bool)
+        cuts[1:] = _IS_BLANK.take(data[1:]) & (kinds[:-1] != SPACE)
+        cuts[1:] |= _IS_STOP.take(data[1:]) & (kinds[:-1] >= DIGIT) & (data[:-1] < 0x80)
+        added_line_feeds = block.offsets[1:] - 1
+        cuts[block.offsets[:-1]] = cuts[added_line_feeds] = True
+        edges = np.flatnonzero(cuts)
+        own = np.delete(np.arange(len(edges)), np.searchsorted(edges, added_line_feeds))
+        return block.spans(edges[own], edges[own + 1])
+
+
+class _SentencePieceCounter(_Counter):
+    """For a model of the ``sentencepiece`` library."""
+
+    @cached_property
+    def _model(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self.definition, num_threads=1)
+
+    def encode(self, texts: list[str]) -> np.ndarray:
+        return np.fromiter(map(len, self._model.encode(texts)), np.int64)
+
+    def pieces(self, block: TextBlock) -> Spans:
+        """Cut out the first space of each gap, since the model puts one in front of every text that is not empty."""
+        starts, ends = block.offsets[:-1], block.offsets[1:] - 1
+        cuts, before = block.data == ord(" "), np.roll(block.data, 1)
+        cuts &= (before != ord(" ")) & (before != _SPACE_MARK.encode()[-1])
+        cuts[starts] = cuts[ends - 1] = False
+        spaces = np.flatnonzero(cuts)
+        return block.spans(np.sort(np.append(starts, spaces + 1)), np.sort(np.append(ends, spaces)))
+
+    def has_independent_pieces(self) -> bool:
+        vocabulary = map(self._model.id_to_piece, range(len(self._model)))
+        spans_words = any(_SPACE_MARK in token.lstrip(_SPACE_MARK) for token in vocabulary)
+        return not spans_words and super().has_independent_pieces()
+
+
 def count_tokens(docs: DataFrame, tokenizer_file: str, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, as the ``tokenizers`` library would encode it.
+    """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, as the tokenizer's own library would encode it.
 
-    No special token is added, and those spelt out in a text count as one. ``tokenizer_file`` is read where the
-    application runs. Its tokenizer must split at white space and punctuation, as byte-level and word-level BPE do;
-    another is refused. The frequent pieces are learnt from about ``sample_documents`` rows, which affects speed only.
+    ``tokenizer_file`` is read where the application runs: by ``sentencepiece`` if it ends in ``.model``, else by
+    ``tokenizers``. No special token is added, and those spelt out in a text are left to that library. A tokenizer
+    whose tokens reach from one word into the next is refused. The frequent pieces are learnt from about
+    ``sample_documents`` rows, which affects speed only.
 
     Every row is returned, repeated ones too. A null text counts as an empty one.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    _require_independent_pieces(_Counter(definition), tokenizer_file)
-    counter = _Counter(definition)
-    counter.frequent.put(*_frequent_pieces(docs, definition, sample_documents))
+    kind = _SentencePieceCounter if tokenizer_file.endswith(".model") else _JsonCounter
+    counter = kind(Path(tokenizer_file).read_bytes())
+    # The trial gets a counter of its own, so that no tokenizer or cache is broadcast.
+    if not kind(counter.definition).has_independent_pieces():
+        raise ValueError(f"The tokenizer in {tokenizer_file} does not encode words independently of each other")
+    counter.frequent.put(*_frequent_pieces(docs, counter, sample_documents))
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     def count(texts: pa.Array) -> Iterator[Columns]:
         for _, block in text_blocks(texts):
-            pieces = _pieces(block)
+            pieces = shared.value.pieces(block)
             lengths = shared.value.lengths(block, pieces, block.hashes(pieces))
             yield {"n_tokens": np.bincount(pieces.owners, lengths, len(block)).astype(np.int64)}
 
@@ -114,30 +175,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, sample_documents: int = S
     return annotate(measured, count, "n_tokens long")
 
 
-def _pieces(block: TextBlock) -> Spans:
-    """Cut where a pre-token is sure to end: before white space, and between an ASCII word and punctuation."""
-    data, kinds = block.data, block.kinds
-    cuts = np.ones(len(data), bool)
-    cuts[1:] = _IS_BLANK.take(data[1:]) & (kinds[:-1] != SPACE)
-    cuts[1:] |= _IS_STOP.take(data[1:]) & (kinds[:-1] >= DIGIT) & (data[:-1] < 0x80)
-    added_line_feeds = block.offsets[1:] - 1
-    cuts[block.offsets[:-1]] = cuts[added_line_feeds] = True
-    edges = np.flatnonzero(cuts)
-    own = np.delete(np.arange(len(edges)), np.searchsorted(edges, added_line_feeds))
-    return block.spans(edges[own], edges[own + 1])
-
-
-def _require_independent_pieces(counter: _Counter, name: str) -> None:
-    block = TextBlock(pa.array([_TRIAL_TEXT]))
-    pieces = _pieces(block)
-    if counter.lengths(block, pieces, block.hashes(pieces)).sum() != counter.encode([_TRIAL_TEXT])[0]:
-        raise ValueError(f"The tokenizer in {name} does not encode words independently of each other")
-
-
-def _frequent_pieces(docs: DataFrame, definition: str, sample_documents: int) -> tuple[np.ndarray, np.ndarray]:
+def _frequent_pieces(docs: DataFrame, counter: _Counter, sample_documents: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes and lengths of the pieces in a sample, commonest first. Each task sends a tableful at most."""
     ship_library(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(_Counter(definition))
+    shared = docs.sparkSession.sparkContext.broadcast(counter)
     sample = docs.sample(min(1.0, sample_documents / max(docs.count(), 1)), seed=0)
     sample = sample.select(F.make_valid_utf8("text").alias("text")).repartition(_SAMPLE_TASKS)
     tally = _commonest([sample.mapInArrow(partial(_tally, shared), "hash long, length long, count long").toArrow()])
@@ -149,7 +190,7 @@ def _tally(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     tallies = []
     for batch in batches:
         for _, block in text_blocks(batch["text"]):
-            pieces = _pieces(block)
+            pieces = shared.value.pieces(block)
             hashes = block.hashes(pieces)
             lengths = shared.value.lengths(block, pieces, hashes)
             seen = pa.table({"hash": hashes.view(np.int64), "length": lengths, "count": np.ones_like(lengths)})

@@ -21,7 +21,9 @@ ODD_TEXTS = [
     None, "", " \t\r\n\x0b\x0c", "one", "12 + 34", "a\u00a0b\u2003c", "\x00", "İ ß ǅ e\u0301 😀 漢字", "x" * 70_000
 ]
 # Names that the operators use for their own working columns, and some that are hard to quote.
-CLASHING = ["key", "Key_", "copy", "size", "leaf", "plan", "found", "intervals", "annotation", "_salt", "a.b", "c`d"]
+CLASHING = [
+    "key", "Key_", "copy", "place", "size", "leaf", "plan", "found", "intervals", "annotation", "_salt", "a.b", "c`d"
+]
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str = TEXTS, partitions: int = 3) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models
 
 from tallyhouse.llm import queries
@@ -18,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, prose, table
 FRAGMENTS = [
     *" \t\n\r\x0b\x1c\x85\u00a0\u2028\u3000.,;:!?'-_<|>",
     *["  ", "the", "The", "'s", "'LL", "42", "İ", "Σ", "ß", "e\u0301", "\u0301", "\u0338", "\u037e", "漢字", "😀", "\x00"],
-    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"],
+    *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<s>", "</s>", "▁"],
 ]
 
 
@@ -30,12 +31,17 @@ def tokenizers() -> Path:
 
 
 def expected_counts(path: Path, texts: list[str | None]) -> list[tuple[int, int]]:
-    encoded = Tokenizer.from_file(str(path)).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [(len((text or "").encode()), len(tokens.ids)) for text, tokens in zip(texts, encoded)]
+    texts = [text or "" for text in texts]
+    if path.suffix == ".model":
+        encoded = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    else:
+        encoded = [one.ids for one in Tokenizer.from_file(str(path)).encode_batch(texts, add_special_tokens=False)]
+    return [(len(text.encode()), len(ids)) for text, ids in zip(texts, encoded)]
 
 
 @pytest.mark.parametrize(
-    ("name", "sample"), [("word_bpe_49k.json", 500), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 500)]
+    ("name", "sample"),
+    [("word_bpe_49k.json", 500), ("word_bpe_49k.json", 0), ("byte_bpe_50k.json", 500), ("piece_bpe_32k.model", 500)],
 )
 def test_awkward_texts_are_counted_exactly(spark, tokenizers, name, sample):
     draw = random.Random(5)
