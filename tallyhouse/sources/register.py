@@ -1,14 +1,23 @@
 """Register files: CSV without a header, with one posting of eleven fields on each line."""
 
+from collections.abc import Iterator
+from itertools import chain, groupby, islice
+from operator import itemgetter
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem as ArrowFileSystem
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.filesystem import FileSystem
 from tallyhouse.functions.postings import is_live
 from tallyhouse.plans.joins import lookup
 from tallyhouse.schemas import JOURNAL_ORDER, REGISTER_FIELDS, REGISTER_RECORD
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import defaults, shuffle_partitions
 from tallyhouse.sources.staged import bad_values
-from tallyhouse.sources.text_files import line_number, measure_splits, pin_order
+from tallyhouse.sources.text_files import arrow_uri, line_number, measure_splits, pin_order
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and commas.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -16,8 +25,7 @@ _SOUND_RECORD = rf"^{_FIELD}(?:,{_FIELD}){{{len(REGISTER_FIELDS) - 1}}}\z"
 # No line holds a line feed, so naming it switches a special character off. This keeps "" from being
 # read as null, and a carriage return or NUL inside a field from being interpreted.
 _CSV_OPTIONS = {"escape": '"', "nullValue": "\n", "lineSep": "\n", "charToEscapeQuoteEscaping": "\n"}
-# Spark names a file after the task that wrote it and its place among that task's files.
-_PART_FILE = r"/source_id=(-?[0-9]+)/part-([0-9]+)-[^/]*c([0-9]+)\.txt\z"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def parse_register(lines: DataFrame) -> DataFrame:
@@ -72,13 +80,55 @@ def write_registers(content: DataFrame, folder: str) -> None:
     order = ["source_id", *JOURNAL_ORDER]
     ranges = content.where(is_live()).repartitionByRange(shuffle_partitions(content.sparkSession), *order)
     records = ranges.sortWithinPartitions(*order).select("source_id", register_record().alias("value"))
-    records.write.partitionBy("source_id").text(folder)
+    files = FileSystem(content.sparkSession, folder)
+    target = files.absolute(folder)
+    if not target.startswith("file:") or files.exists(target):
+        records.write.partitionBy("source_id").text(folder)
+        return
+    unfinished = files.beside(target, f"_{uuid4().hex}")
+    _write_to_mounted_folder(records, unfinished)
+    files.create_text(f"{unfinished}/_SUCCESS", "")
+    files.move(unfinished, target)
+
+
+def _write_to_mounted_folder(records: DataFrame, folder: str) -> None:
+    """Lay out sorted records as Spark's text writer does, but through Arrow's file system.
+
+    On a mounted folder, Hadoop without its native library starts three processes for each source to set permissions.
+    Each file gets its name only when it is complete, which makes a repeated or lost task harmless.
+    """
+    uri = arrow_uri(records.sparkSession, folder)
+    per_file = int(records.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    after_first = per_file - 1 if per_file > 0 else None
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (files, root), task = ArrowFileSystem.from_uri(uri), TaskContext.get().partitionId()
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for source_id, own in groupby(rows, itemgetter(0)):
+            place = f"{root}/source_id={'__HIVE_DEFAULT_PARTITION__' if source_id is None else source_id}"
+            files.create_dir(place)
+            for part, first in enumerate(own):
+                unfinished = f"{place}/_{uuid4().hex}"
+                with files.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
+                    stream.writelines(line for _, line in chain([first], islice(own, after_first)))
+                files.move(unfinished, f"{place}/part-{task:05d}-register.c{part:03d}.txt")
+        yield from ()
+
+    lines = records.select("source_id", F.concat("value", F.lit("\n")).cast("binary").alias("line"))
+    lines.mapInArrow(write, "source_id long").count()
 
 
 def read_registers(spark: SparkSession, folder: str) -> DataFrame:
     """``source_id``, ``record_no`` and ``csv_line`` of the records that `write_registers` wrote."""
-    scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    source_id, task, part = (F.regexp_extract("_metadata.file_path", _PART_FILE, n).cast("long") for n in (1, 2, 3))
+
+    def between(field: str, start: str, end: str) -> Column:
+        return F.substring_index(F.substring_index(f"_metadata.{field}", start, -1), end, 1).cast("long")
+
+    with defaults(spark, {_LISTING_TASKS: str(shuffle_partitions(spark))}):
+        scan = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    # A file is named after the task that wrote it and its place among that task's files.
+    task, part = between("file_name", "part-", "-"), between("file_name", ".c", ".")
+    source_id = between("file_path", "/source_id=", "/")
     split = F.array(task, part, "_metadata.file_block_start").alias("split")
     rows = pin_order(scan.select(source_id.alias("source_id"), split, F.col("value").alias("csv_line")))
     numbered = lookup(rows, measure_splits(rows, "source_id"), ["source_id", "split"])

@@ -14,8 +14,11 @@ from tallyhouse.filesystem import FileSystem, literal
 from tallyhouse.functions.money import or_zero
 from tallyhouse.plans.joins import lookup
 from tallyhouse.plans.scratch import materialize
+from tallyhouse.session import defaults
 
 _BYTE_ORDER_MARK = "\ufeff"
+# Spark counts each file as 4 MB at least, which gives every few dozen small ones a task in all later steps too.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ def read_inbox(folder: str, extension: str, loads: DataFrame) -> TextFiles:
     scan = loads.sparkSession.read.text(literal(folder), lineSep="\n", pathGlobFilter=f"*.{extension}")
     # Spark applies this to the listing, so the files of earlier loads are not even opened.
     recent = scan.where(load_id.between(*wanted.agg(F.min("load_id"), F.max("load_id")).first()))
-    uri = _arrow_uri(loads.sparkSession, folder)
+    uri = arrow_uri(loads.sparkSession, folder)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = ArrowFileSystem.from_uri(uri)
@@ -91,7 +94,13 @@ def pin_order(scan: DataFrame) -> DataFrame:
 
     Spark sizes splits by the cores at hand, so scanning twice could give other splits and other ids.
     """
-    return materialize(scan.withColumn("row_id", F.monotonically_increasing_id()))
+    return _scan_once(scan.withColumn("row_id", F.monotonically_increasing_id()))
+
+
+def _scan_once(scan: DataFrame) -> DataFrame:
+    """Materialize scanned lines, in as many tasks as their bytes call for, however many files they lie in."""
+    with defaults(scan.sparkSession, _SMALL_FILES):
+        return materialize(scan)
 
 
 def measure_splits(rows: DataFrame, key: str, *extras: Column) -> DataFrame:
@@ -147,7 +156,8 @@ def _number_lines(located: DataFrame, sizes_besides: Callable[[DataFrame], DataF
     return TextFiles(lines.union(marks), sizes.union(silent.select("load_id", F.lit(0), "file_bytes")))
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """A folder as Arrow's file systems name it."""
     return quote(FileSystem(spark, folder).absolute(folder).replace("s3a://", "s3://", 1), safe=":/@")
 
 
@@ -157,7 +167,7 @@ def unpack_texts(texts: DataFrame, text_column: str, folder: str, extension: str
     Spark's text writer would add a line end, so the tasks write through Arrow's file systems. Each file
     gets its name only when it is complete, which makes a repeated or lost task harmless.
     """
-    uri = _arrow_uri(texts.sparkSession, folder)
+    uri = arrow_uri(texts.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = ArrowFileSystem.from_uri(uri)
