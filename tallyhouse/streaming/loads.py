@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import credit_amount, debit_amount
 from tallyhouse.functions.postings import has, is_live
 from tallyhouse.operators.reports.current import with_labels
-from tallyhouse.plans.joins import without
-from tallyhouse.plans.scratch import materialize, spill
+from tallyhouse.plans.joins import sift, without
+from tallyhouse.plans.scratch import materialize, rereadable, spill
 from tallyhouse.schemas import CONTENT_COLUMNS, INPUT_TABLES, REGISTER_FIELDS, SNAPSHOT_SEAL, TOTAL
 from tallyhouse.sources.staged import cast_rows
 from tallyhouse.sources.store import Draft, TableStore
@@ -48,8 +48,13 @@ class LoadStream(StreamingJob):
     def result(self) -> DataFrame:
         """The live postings by label, line and content, with their number of ``copies``."""
         tables = self.warehouse.tables()
-        live = with_labels(tables.content.where(is_live()), tables.sources)
-        return live.groupBy("ledger_label", "ledger_line", *CONTENT_COLUMNS).agg(F.count("*").alias("copies"))
+        keys = ["ledger_label", "ledger_line", *CONTENT_COLUMNS]
+        live = rereadable(with_labels(tables.content.where(is_live()), tables.sources).select(*keys))
+        # A posting that shares its hash with no other has no copy, and need not be shuffled to be counted.
+        hashed = live.withColumn("hash", F.xxhash64(*keys))
+        alike, single = sift(hashed, hashed.groupBy("hash").count().where("count > 1"), ["hash"])
+        counted = alike.groupBy(*keys).agg(F.count("*").alias("copies"))
+        return counted.union(single.select(*keys, F.lit(1)))
 
 
 class SealedLoadStream(LoadStream):
