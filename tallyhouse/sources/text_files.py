@@ -138,7 +138,7 @@ def _located(scan: DataFrame, load_id: Column) -> DataFrame:
 
 def _number_lines(located: DataFrame, sizes_besides: Callable[[DataFrame], DataFrame]) -> TextFiles:
     """``sizes_besides`` gives the ``file_bytes`` of the files that exist besides those which yielded a line."""
-    rows = materialize(located)
+    rows = _scan_once(located)
     line_bytes = F.sum(F.octet_length("line") + 1).alias("bytes")
     splits = measure_splits(rows, "load_id", line_bytes, F.max("size").alias("file_bytes"))
     whole_file = Window.partitionBy("load_id")
